@@ -54,20 +54,22 @@ def customer_base_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def campaign_candidates(spark: SparkSession, data_dir: str, model: str = "dr_learner") -> DataFrame:
-    """Subscribers with both scores, priced, with uplift capped by their base churn."""
+def _capped_pool(spark: SparkSession, data_dir: str, model: str = "dr_learner") -> DataFrame:
     tables = Tables(spark, data_dir)
     scored = inputs.with_scores(inputs.context_inputs(tables), tables, model)
     capped = candidates.capped_by_base_churn(scored.dropna(subset=["tau_hat", "clv"]))
-    priced = candidates.price(capped).select(
-        *inputs.KEYS, "base_churn", "tau_hat", "clv", *_PRICES, "bang_per_buck"
-    )
-    return candidates.require_candidates(pin(priced))
+    columns = (*inputs.KEYS, "base_churn", "tau_hat", "clv", *_PRICES, "bang_per_buck")
+    return pin(candidates.price(capped).select(*columns))
+
+
+def campaign_candidates(spark: SparkSession, data_dir: str, model: str = "dr_learner") -> DataFrame:
+    """Subscribers with both scores, priced, with uplift capped by their base churn."""
+    return candidates.require_candidates(_capped_pool(spark, data_dir, model))
 
 
 def segment_gain_for_budget(spark: SparkSession, data_dir: str, budget: float = 2500) -> DataFrame:
     """With this budget, how many do we target in each segment, and what do we gain?"""
-    chosen = selection.greedy_prefix(campaign_candidates(spark, data_dir), [budget])
+    chosen = selection.greedy_prefix(_capped_pool(spark, data_dir), [budget])
     return reporting.with_returns(reporting.selection_sums(chosen, ["segment"])).select(
         "segment", "customers", "total_cost", "gross_value", "net_value"
     )
