@@ -1,5 +1,7 @@
 """Errors that callers may want to tell apart."""
 
+from collections.abc import Collection, Iterable
+
 
 class MissingInputError(FileNotFoundError):
     """A table, column, saved model or earlier output is not there."""
@@ -7,3 +9,9 @@ class MissingInputError(FileNotFoundError):
 
 class InvalidDataError(ValueError):
     """The input is there, but no right answer can be computed from it."""
+
+
+def check_choices(kind: str, chosen: Iterable[str], known: Collection[str]) -> None:
+    """Refuse names that are not on offer, saying which are."""
+    if unknown := [repr(name) for name in chosen if name not in known]:
+        raise ValueError(f"unknown {kind} {', '.join(unknown)}; choose from {', '.join(known)}")

@@ -1,6 +1,8 @@
 """Arithmetic that stays well defined on nulls, NaN, infinities and zero divisors."""
 
-import sys
+import math
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,11 +15,8 @@ def column(value: ColumnOrName) -> Column:
 
 
 def is_finite(*values: ColumnOrName) -> Column:
-    """True where every value is a real number. Spark sorts NaN above infinity, so a range does."""
-    first, *others = (column(v).between(-sys.float_info.max, sys.float_info.max) for v in values)
-    for other in others:
-        first = first & other
-    return first
+    """True where every value is a real number. Spark sorts NaN above infinity, so one test does."""
+    return reduce(and_, (F.abs(value) < math.inf for value in values))
 
 
 def finite(value: ColumnOrName) -> Column:

@@ -12,7 +12,8 @@ DECIMAL = "-?[0-9]+([.][0-9]+)?"
 ANY_NUMBER = "[+-]?([0-9]++[.]?[0-9]*+|[.][0-9]+)([eE][+-]?[0-9]+)?"
 
 # One RFC 4180 field. Possessive repeats keep matching linear and off the stack on long texts.
-_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
+ANY_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
+FILLED_FIELD = r'(?:[^",\r\n]++|"(?:[^"]++|"")++")'
 
 
 def matches(text: ColumnOrName, pattern: str) -> Column:
@@ -29,15 +30,19 @@ def coerce_number(text: ColumnOrName, fill: float | None = None) -> Column:
     return F.coalesce(finite(parse_number(F.trim(text), ANY_NUMBER)), F.lit(fill))
 
 
-def csv_fields(line: ColumnOrName, width: int) -> Column:
-    """The unquoted fields of a line that is one CSV record of exactly `width` fields, else null.
+def field_of(pattern: str) -> str:
+    """The pattern of a CSV field, quoted or not, whose content matches `pattern`."""
+    return f'(?:{pattern}|"(?:{pattern})")'
 
-    `from_csv` repairs stray quotes and pads short records, which would hide damaged lines.
+
+def csv_fields(record: ColumnOrName) -> Column:
+    """The fields of a well-formed CSV record, with quoting undone and nothing else changed.
+
+    `from_csv` is not that exact: it drops a byte-order mark and ends a record at U+FFFF.
     """
-    line = column(line)
-    raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"))
-    fields = F.when(line.contains('"'), F.transform(raw, _unquote)).otherwise(F.split(line, ","))
-    return F.when(matches(line, f"{_CSV_FIELD}(?:,{_CSV_FIELD}){{{width - 1}}}"), fields)
+    record = column(record)
+    raw = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({ANY_FIELD}),"))
+    return F.when(record.contains('"'), F.transform(raw, _unquote)).otherwise(F.split(record, ","))
 
 
 def _unquote(field: Column) -> Column:

@@ -25,10 +25,10 @@ def dashboard_refresh_job(
     """
     tables = Tables(spark, data_dir)
     tables.require({"subscribers": KEYS})
-    customers = tables.distinct("subscribers").select(*KEYS)
+    customers = tables.distinct("subscribers", "study_group")
 
     if tables.has("clv_scores"):
-        customers = customers.join(customer_values(tables).drop("study_group"), "customer_id", "left")
+        customers = customers.join(customer_values(tables), "customer_id", "left")
     else:
         log.warning("table clv_scores is missing; every customer's value is shown as 0")
         customers = customers.withColumn("clv", F.lit(0.0))
@@ -41,7 +41,7 @@ def dashboard_refresh_job(
         customers = customers.withColumns(dict.fromkeys(scores.SCORE_COLUMNS.values(), F.lit(0.0)))
 
     if tables.has("uplift_backtest"):
-        known = tables.distinct("uplift_backtest").select("customer_id", "true_uplift")
+        known = tables.distinct("uplift_backtest", "true_uplift")
         customers = customers.join(known, "customer_id", "left")
     else:
         customers = customers.withColumn("true_uplift", F.lit(None).cast("double"))

@@ -26,8 +26,9 @@ def subscriber_merge(
     """
     tables = Tables(spark, data_dir)
     table = KeyedTable(Versions(output_folder(spark, output)), _newest_per_customer)
-    checked = lines.check_lines(tables.lines(source))
-    changes = lines.valid_records(checked).withColumns(
+    delivered = tables.lines(source)
+    records = lines.valid_records(delivered).drop("file_name")
+    changes = records.withColumns(
         {"study_group": F.lit(None).cast("string"), "was_subscriber": F.lit(False)}
     )
     if not table.versions.all():
@@ -40,7 +41,7 @@ def subscriber_merge(
         concurrently(
             spark,
             lambda: table.upsert(draft, changes),
-            lambda: (draft / "quarantine").write_table(lines.quarantined(checked).distinct()),
+            lambda: (draft / "quarantine").write_table(lines.quarantined(delivered)),
         )
     origin = (
         F.when(F.isnull("line_id"), "kept")

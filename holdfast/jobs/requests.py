@@ -40,7 +40,7 @@ def optimize_requests_job(
     requests = check_requests(tables.declared("campaign_requests").distinct())
 
     learners = scores.learner_scores(tables.raw("uplift_scores"))
-    scored = learners.join(inputs.customer_values(tables), "customer_id")
+    scored = learners.join(inputs.customer_values(tables, "study_group"), "customer_id")
     eligible = candidates.above_floor(scores.per_model(scored, [*inputs.KEYS, "clv"]), rules)
     pool = candidates.price(eligible, rules).where(candidates.is_profitable())
     with publish(spark, output) as folder:

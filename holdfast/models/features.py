@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from holdfast.errors import InvalidDataError
+from holdfast.functions.sql import numbers_sql, quoted, text_sql
 
 # Tenure is the survival target itself, and value is computed from the charges.
 HIDDEN_FROM_SURVIVAL = ("tenure",)
@@ -33,32 +34,15 @@ class Feature(NamedTuple):
 
     @property
     def sql(self) -> str:
-        value = _quoted(self.column)
+        value = quoted(self.column)
         if self.level is not None:
-            # Written as bytes, a level needs no escaping whatever it holds.
-            value += f" = CAST(X'{self.level.encode().hex()}' AS STRING)"
+            value += f" = {text_sql(self.level)}"
         value = f"CAST({value} AS DOUBLE)"
-        return f"{value} * {_quoted(self.times)}" if self.times else value
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+        return f"{value} * {quoted(self.times)}" if self.times else value
 
 
 def feature_array(features: Sequence[Feature]) -> Column:
-    return F.expr(f"CAST(array({', '.join(f.sql for f in features)}) AS ARRAY<DOUBLE>)")
-
-
-def number_sql(value: float) -> str:
-    return f"CAST('{float(value)!r}' AS DOUBLE)"
-
-
-def sum_sql(terms: Sequence[str]) -> str:
-    """The sum of SQL terms, nested by halves so that long sums stay shallow."""
-    if len(terms) <= 1:
-        return terms[0] if terms else number_sql(0)
-    middle = len(terms) // 2
-    return f"({sum_sql(terms[:middle])} + {sum_sql(terms[middle:])})"
+    return F.expr(numbers_sql(feature.sql for feature in features))
 
 
 def source_columns(features: Sequence[Feature]) -> list[str]:

@@ -1,14 +1,16 @@
 """Scoring with a proportional-hazards model, whether delivered as a table or fitted here."""
 
-from dataclasses import dataclass, replace
+from collections import defaultdict
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.models.features import Feature, number_sql, sum_sql
+from holdfast.functions.sql import number_sql, numbers_sql, quoted, sum_sql, texts_sql
+from holdfast.models.features import Feature
 from holdfast.operators.summaries import take_parameters
-from holdfast.operators.survival import StepFunction, baseline_hazard
+from holdfast.operators.survival import StepFunction
 from holdfast.sources.folders import Folder
 from holdfast.sources.schemas import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS
 
@@ -53,14 +55,18 @@ class HazardModel:
 
     def contributions(self) -> Column:
         """Each term's part of the row's log hazard, as an array."""
-        return F.expr(f"CAST(array({', '.join(t.sql for t in self.terms)}) AS ARRAY<DOUBLE>)")
+        return F.expr(numbers_sql(term.sql for term in self.terms))
 
     def risk(self) -> Column:
         """The row's hazard relative to a customer at the training means."""
-        return F.expr(f"exp({sum_sql([term.sql for term in self.terms])})")
-
-    def with_baseline(self, train: DataFrame) -> "HazardModel":
-        return replace(self, baseline=baseline_hazard(train, self.risk()))
+        parts, by_column = [], defaultdict(list)
+        for term in self.terms:
+            if term.feature and term.feature.level is not None:
+                by_column[term.feature.column].append(term)
+            else:
+                parts.append(term.sql)
+        parts += [_levels_sql(column, terms) for column, terms in by_column.items()]
+        return F.expr(f"exp({sum_sql(parts)})")
 
     def survival(self, horizon: float, risk: Column) -> Column:
         """The chance that a customer of this `risk` stays beyond the horizon."""
@@ -83,3 +89,14 @@ class HazardModel:
             for term in saved["terms"]
         ]
         return cls(terms, saved["baseline"] and StepFunction(**saved["baseline"]))
+
+
+def _levels_sql(column: str, terms: list[Term]) -> str:
+    """The sum of one column's indicator terms, looked up by level to keep generated code short."""
+    effects = defaultdict(float)
+    for term in terms:
+        effects[term.feature.level] += term.coefficient
+    centre = sum(term.coefficient * term.mean for term in terms)
+    table = numbers_sql(number_sql(effect - centre) for effect in (0.0, *effects.values()))
+    position = f"int(array_position({texts_sql(effects)}, {quoted(column)}))"
+    return f"coalesce(get({table}, {position}), 0)"

@@ -8,9 +8,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.numeric import finite
+from holdfast.functions.numeric import finite, is_finite
+from holdfast.functions.sql import quoted, texts_sql
 from holdfast.models.features import HIDDEN_FROM_SURVIVAL, HIDDEN_FROM_VALUE, Feature
-from holdfast.operators.distributions import MEDIAN, percentiles
+from holdfast.operators.distributions import MEDIAN, counted_percentiles
 from holdfast.operators.summaries import take_if_few, take_parameters
 from holdfast.sources.folders import Folder
 from holdfast.sources.schemas import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS
@@ -25,13 +26,22 @@ def value_counts(
     categorical: Sequence[str] = CATEGORICAL_COLUMNS,
 ) -> DataFrame:
     """`rows` per `source_column` and finite `number` or non-null `level`, in one pass."""
-    cells = [f"'{name}', CAST(`{name}` AS DOUBLE), CAST(NULL AS STRING)" for name in numeric]
-    cells += [f"'{name}', CAST(NULL AS DOUBLE), `{name}`" for name in categorical]
-    return (
-        df.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (source_column, number, level)")
-        .where(F.isnotnull(finite("number")) | F.isnotnull("level"))
-        .groupBy("source_column", "number", "level")
-        .agg(F.count("*").alias("rows"))
+    # Spark counts much faster under keys that are never null, so the unused one is 0 or empty.
+    cells = [f"struct(CAST({quoted(name)} AS DOUBLE) AS number, '' AS level)" for name in numeric]
+    cells += [f"struct(0D AS number, {quoted(name)} AS level)" for name in categorical]
+    counts = (
+        df.selectExpr(f"posexplode(array({', '.join(cells)})) AS (position, cell)")
+        .select("position", "cell.*")
+        .where(is_finite("number") & F.isnotnull("level"))
+        .groupBy("position", "number", "level")
+        .count()
+    )
+    is_numeric = F.col("position") < len(numeric)
+    return counts.select(
+        F.get(F.lit([*numeric, *categorical]), "position").alias("source_column"),
+        F.when(is_numeric, F.col("number")).alias("number"),
+        F.when(~is_numeric, F.col("level")).alias("level"),
+        F.col("count").alias("rows"),
     )
 
 
@@ -40,17 +50,19 @@ def feature_audit(train: DataFrame) -> DataFrame:
     # A numeric column is a feature even if it has no finite value.
     totals = train.agg(*(F.count(finite(name)).alias(name) for name in NUMERIC_COLUMNS))
     numbers = totals.unpivot([], None, "source_column", "rows")
-    counts = value_counts(train, numeric=()).unionByName(numbers, allowMissingColumns=True)
-    name = F.concat_ws("_", "source_column", "level")
+    levels = value_counts(train, numeric=()).select(
+        "source_column", "rows", F.concat_ws("_", "source_column", "level").alias("feature")
+    )
+    counts = levels.unionByName(numbers.withColumn("feature", F.col("source_column")))
     in_value_model = ~F.col("source_column").isin(*HIDDEN_FROM_VALUE)
     return counts.select(
-        name.alias("feature"),
+        "feature",
         "source_column",
         F.col("rows").alias("train_rows"),
         (~F.col("source_column").isin(*HIDDEN_FROM_SURVIVAL)).alias("in_survival"),
         in_value_model.alias("in_clv"),
         F.lit(True).alias("in_uplift"),
-        (in_value_model & name.rlike("|".join(HIDDEN_FROM_VALUE))).alias("leaks"),
+        (in_value_model & F.col("feature").rlike("|".join(HIDDEN_FROM_VALUE))).alias("leaks"),
     )
 
 
@@ -117,23 +129,26 @@ class Preprocessor:
 
         The index is null for a level that training never saw.
         """
-        pairs = [(F.lit(index), F.col(name)) for index, name in enumerate(self.medians)]
-        first = len(pairs)
+        pairs = [(str(index), quoted(name)) for index, name in enumerate(self.medians)]
+        before = len(pairs) - 1
         for name, levels in self.levels.items():
-            position = F.array_position(F.lit(levels).cast("array<string>"), F.col(name))
-            pairs.append((F.nullifzero(position).cast("int") + (first - 1), F.lit(1.0)))
-            first += len(levels)
-        return F.array(
-            *(F.struct(i.alias("feature_index"), v.alias("feature_value")) for i, v in pairs)
-        )
+            pairs.append((f"{before} + nullifzero({self._position_sql(name)})", "1D"))
+            before += len(levels)
+        entries = (f"struct({i} AS feature_index, {v} AS feature_value)" for i, v in pairs)
+        return F.expr(f"array({', '.join(entries)})")
 
     def indicator_names(self) -> Column:
-        """The names of a filled row's indicators that are 1, in column order."""
+        """Per categorical column of a filled row, the name of its indicator; null if unseen."""
         names = [
-            F.when(F.col(name).isin(levels), F.concat(F.lit(f"{name}_"), name))
+            f"get({texts_sql(Feature(name, level).name for level in levels)}, "
+            f"{self._position_sql(name)} - 1)"
             for name, levels in self.levels.items()
         ]
-        return F.array_compact(F.array(*names))
+        return F.expr(f"array({', '.join(names)})")
+
+    def _position_sql(self, name: str) -> str:
+        """The place, from 1, of the row's level among the column's levels; 0 if it has none."""
+        return f"int(array_position({texts_sql(self.levels[name])}, {quoted(name)}))"
 
     def save(self, folder: Folder) -> None:
         (folder / "preprocessor.json").write_document(asdict(self))
@@ -145,7 +160,8 @@ class Preprocessor:
 
 def _levels_and_medians(counts: DataFrame) -> DataFrame:
     """The counts with each numeric column reduced, on the cluster, to its median."""
-    medians = percentiles(counts, "number", [MEDIAN], ["source_column"], frequency="rows").select(
+    numbers = counts.where(F.isnull("level")).withColumnRenamed("number", "value")
+    medians = counted_percentiles(numbers, [MEDIAN], ["source_column"]).select(
         "source_column", F.get("percentiles", 0).alias("number"), F.lit(1).alias("rows")
     )
     return counts.where(F.isnotnull("level")).unionByName(medians, allowMissingColumns=True)

@@ -15,10 +15,11 @@ from holdfast.sources.scratch import shared_folder
 
 # The least and most rows for a task: every pass pays for each task, and each is cached whole.
 _ROWS_PER_TASK = (4_000, 1_000_000)
-_ROWS_PER_CHUNK = 100_000
+_ROWS_PER_CHUNK = 20_000
 _VALUES_PER_PIECE = 8_192
 # Partial sums of more values than this in all are added up on the cluster first.
-MAX_COLLECTED_VALUES = 8_000_000
+MAX_COLLECTED_VALUES = 4_000_000
+_MAX_SUM_VALUES = 50_000_000
 
 
 class TrainingSet(NamedTuple):
@@ -72,6 +73,8 @@ def add_up(
     data: TrainingSet, measure: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
     """One pass: the sum over all chunks of `measure`, an array whose shape is fixed in advance."""
+    if math.prod(shape) > _MAX_SUM_VALUES:
+        raise InvalidDataError(f"sums of shape {shape} are too large; use fewer levels or durations")
 
     def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(map(measure, chunks(batches)), np.zeros(shape)).ravel()

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.errors import InvalidDataError
+from holdfast.errors import InvalidDataError, check_choices
 from holdfast.functions.numeric import clip, is_finite, or_zero
 from holdfast.operators.context import with_context
 from holdfast.operators.distributions import with_percentiles
@@ -140,8 +140,7 @@ def scenario_net_values(
     candidates: DataFrame, scenarios: Sequence[str] = tuple(VALUE_FACTORS)
 ) -> DataFrame:
     """The net value of treating each candidate under each scenario."""
-    if unknown := [name for name in scenarios if name not in VALUE_FACTORS]:
-        raise ValueError(f"unknown scenario {', '.join(unknown)}; choose from {[*VALUE_FACTORS]}")
+    check_choices("scenario", scenarios, VALUE_FACTORS)
     factors = {name: F.lit(VALUE_FACTORS[name]) for name in scenarios}
     if "best_case" in factors:
         candidates = with_percentiles(candidates, "clv", {"top_value": TOP_VALUE_SHARE})

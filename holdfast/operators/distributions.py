@@ -10,33 +10,59 @@ from pyspark.sql import functions as F
 from holdfast.functions.numeric import ceil_div, floor_div, or_zero, ratio
 from holdfast.functions.statistics import correlation_p_value, pearson, varies
 from holdfast.operators.ordering import running, value_ranks
-from holdfast.operators.summaries import attach
+from holdfast.operators.summaries import attach, attach_sized
 
 MEDIAN = Fraction(1, 2)
+# A percentile from Spark's sketch is off by at most one rank in this many.
+SKETCH_ACCURACY = 10_000
 
 
 def percentiles(
-    df: DataFrame,
-    value: str,
+    df: DataFrame, value: str, shares: Sequence[Fraction], by: Sequence[str] = ()
+) -> DataFrame:
+    """Per group, `percentiles`: the exact, linearly interpolated value at each of `shares`.
+
+    Spark's own `percentile` holds a group's distinct values in one task. Here a sketch first puts
+    a narrow bracket around each answer. Values outside the brackets are then moved to a bracket's
+    edge, which changes no rank inside one, so only a sliver of the rows is shuffled and sorted.
+    `df` is read twice.
+    """
+    values = df.select(*by, F.col(value).cast("double").alias("value")).dropna(subset="value")
+    margin = 2 / SKETCH_ACCURACY
+    probes = [min(max(s + side, 0.0), 1.0) for s in sorted(shares) for side in (-margin, margin)]
+    sketches = values.groupBy(*by).agg(
+        F.percentile_approx("value", probes, SKETCH_ACCURACY).alias("edges"),
+        F.count("*").alias("size"),
+    )
+    bracketed, largest = attach_sized(values, sketches, by, "size")
+
+    # In a small group the margin is less than a row, so all its values stay as they are.
+    small = 4 * SKETCH_ACCURACY
+    into_bracket = " ".join(
+        f"WHEN value <= edges[{low + 1}] THEN greatest(value, edges[{low}])"
+        for low in range(0, len(probes), 2)
+    )
+    moved = f"CASE WHEN size <= {small} THEN value {into_bracket} ELSE element_at(edges, -1) END"
+    counts = bracketed.groupBy(*by, F.expr(moved).alias("value")).agg(F.count("*").alias("rows"))
+    if largest is not None:
+        largest = max(small, math.ceil(len(shares) * 4 * margin * largest))
+    return counted_percentiles(counts, shares, by, largest)
+
+
+def counted_percentiles(
+    counts: DataFrame,
     shares: Sequence[Fraction],
     by: Sequence[str] = (),
-    frequency: str | None = None,
+    largest_group: int | None = None,
 ) -> DataFrame:
-    """Per group, `percentiles`: the exact, linearly interpolated value at each of `shares`.
+    """As `percentiles`, from a table of each distinct `value` and its number of `rows`.
 
-    Spark's own `percentile` holds a group's distinct values in one task; this sorts them across
-    the cluster and picks the neighbours of each position. Positions are found in integers, so one
-    that falls on a row yields exactly that row's value. `frequency` names a column of row counts.
+    Positions are found in integers, so one that falls on a row yields exactly that row's value.
     """
     scale = math.lcm(*(share.denominator for share in shares))
-    counts = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*by, F.col(value).cast("double").alias("value"))
-        .agg(F.sum(frequency or F.lit(1)).alias("rows"))
-    )
     position = (F.col("total_rows") - 1) * F.col("share")
     neighbours = (
-        running(counts, ["value"], by, ["rows"])
+        running(counts, ["value"], by, ["rows"], largest_group)
         .select("*", F.posexplode(F.lit([int(s * scale) for s in shares])).alias("index", "share"))
         .where(F.col("running_rows") > floor_div(position, scale))
         .where(F.col("running_rows") - F.col("rows") <= ceil_div(position, scale))
@@ -75,14 +101,12 @@ def with_deciles(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame
     )
 
 
-def approximate_deciles(
-    df: DataFrame, value: str, by: Sequence[str] = (), accuracy: int = 10_000
-) -> DataFrame:
-    """The nine inner decile cut points from a mergeable sketch, off by about 1/accuracy in rank."""
+def approximate_deciles(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """The nine inner decile cut points, in one pass, from a mergeable sketch."""
     shares = [step / 10 for step in range(1, 10)]
     sketched = df.groupBy(*by).agg(
         F.count(value).alias("customers"),
-        F.percentile_approx(value, shares, accuracy).alias("cuts"),
+        F.percentile_approx(value, shares, SKETCH_ACCURACY).alias("cuts"),
     )
     cuts = sketched.select(*by, "customers", F.posexplode("cuts").alias("index", "cut_point"))
     return cuts.select(*by, (10 * F.col("index") + 10).alias("pct"), "customers", "cut_point")

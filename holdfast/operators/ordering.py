@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.numeric import ColumnOrName, ceil_div, or_zero
 from holdfast.operators.reshaping import stacked
-from holdfast.operators.summaries import attach, local_table, take_if_few
+from holdfast.operators.summaries import attach, attach_sized
 from holdfast.sources.scratch import pin
 
 # Groups proven to be no larger than this are ordered by a plain window.
 WINDOW_ROWS = 100_000
-_SALTS = 1024
+# A value is hot if it has more rows than a window takes, and more than this share of its group.
+_HOT_SHARE = 1e-4
 _BANDS_PER_DOUBLING = 64
 
 
@@ -55,16 +56,18 @@ def running(
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = slices.select(
         "_slice",
+        "_first",
         (or_zero(F.sum("_rows").over(earlier)) - F.col("_first") + 1).alias("place"),
         F.sum("_rows").over(whole).alias("group_size"),
         *(or_zero(F.sum(name).over(earlier)).alias(f"running_{name}") for name in sums),
         *(F.sum(name).over(whole).alias(f"total_{name}") for name in sums),
     )
 
-    so_far = Window.partitionBy("_slice").orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
+    in_slice = Window.partitionBy("_first", *by).orderBy("_row")
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, 0)
     within = {"place": F.col("_row")} | {f"running_{c}": F.sum(c).over(so_far) for c in sums}
     shifted = {name: F.col(name) + value for name, value in within.items()}
-    return attach(rows, offsets, ["_slice"]).withColumns(shifted).drop(*position)
+    return attach(rows, offsets, ["_slice"]).withColumns(shifted).drop("_first", *position)
 
 
 def _fits_window(largest_group: int | None) -> bool:
@@ -98,8 +101,8 @@ def value_ranks(
 ) -> DataFrame:
     """Add `<c>_dense_rank` and `<c>_mean_rank`, ascending, for columns without nulls.
 
-    Only the distinct values are sorted. Their ranks are joined back under a salt taken from
-    `customer_id`, and copied to just the salts that occur, so only common values are copied much.
+    Only the distinct values are sorted. When their ranks are joined back, the rows of a hot value
+    are spread by `customer_id` over as many salts as they need.
     """
     if _fits_window(largest_group):
         for name in columns:
@@ -113,24 +116,24 @@ def value_ranks(
             )
         return df
 
-    group = F.struct(*by) if by else F.lit(0)
-    df = df.withColumns({"_group": group, "_salt": F.pmod(F.xxhash64("customer_id"), _SALTS)})
-    values = (
-        df.select("_group", "_salt", stacked("column", "value", {c: c for c in columns}))
-        .groupBy("_group", "column", "value")
-        .agg(F.count("*").alias("rows"), F.collect_set("_salt").alias("salts"))
-    )
-    ranks = running(values, ["value"], ["_group", "column"], ["rows"])
+    df = df.withColumn("_group", F.struct(*by) if by else F.lit(0))
+    values = df.select("_group", stacked("column", "value", {name: name for name in columns}))
+    ranks = running(values.groupBy(values.columns).count(), ["value"], values.columns[:2], ["count"])
+    salts = F.ceil(F.col("count") / F.greatest(_HOT_SHARE * F.col("total_count"), F.lit(WINDOW_ROWS)))
     for name in columns:
         own = ranks.where(F.col("column") == name).select(
             "_group",
-            F.explode("salts").alias("_salt"),
             F.col("value").alias(name),
+            salts.alias("_salts"),
             F.col("place").alias(f"{name}_dense_rank"),
-            (F.col("running_rows") - (F.col("rows") - 1) / 2).alias(f"{name}_mean_rank"),
+            (F.col("running_count") - (F.col("count") - 1) / 2).alias(f"{name}_mean_rank"),
         )
-        df = df.join(own, ["_group", "_salt", name])
-    return df.drop("_group", "_salt")
+        keys = ["_group", name]
+        marked = attach(df, own.where(F.col("_salts") > 1).select(*keys, "_salts"), keys)
+        salted = marked.withColumn("_salt", or_zero(F.pmod(F.xxhash64("customer_id"), "_salts")))
+        copies = own.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+        df = salted.join(copies, [*keys, "_salt"]).drop("_salt", "_salts")
+    return df.drop("_group")
 
 
 class Shortlist(NamedTuple):
@@ -160,9 +163,5 @@ def shortlist(
         .groupBy(*by)
         .agg(F.min("lowest").alias("_cut"), or_zero(F.sum("rows")).alias("_kept"))
     )
-    largest_group = None
-    if (few := take_if_few(cuts)) is not None:
-        cuts = local_table(df.sparkSession, few, cuts.schema)
-        largest_group = max((row["_kept"] for row in few), default=0)
-    kept = attach(df, cuts, by).where(F.col(score) >= F.col("_cut")).drop("_cut", "_kept")
-    return Shortlist(kept, largest_group)
+    rows, largest_group = attach_sized(df, cuts, by, "_kept")
+    return Shortlist(rows.where(F.col(score) >= F.col("_cut")).drop("_cut", "_kept"), largest_group)

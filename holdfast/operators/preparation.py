@@ -3,11 +3,12 @@
 import logging
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.draws import random_bits
 from holdfast.functions.numeric import ceil_div, flag, or_zero
+from holdfast.functions.text import matches
 from holdfast.operators.ordering import running
 from holdfast.settings import SEED, TEST, TRAIN, VAL
 
@@ -23,15 +24,18 @@ def in_group(df: DataFrame, *groups: str) -> DataFrame:
     return df.where(F.col("study_group").isin(*groups))
 
 
-def with_targets(subscribers: DataFrame, keep_negative: bool = False) -> DataFrame:
-    """Add `churned`, 1 for a churn of yes in any case, and `duration`, the tenure with gaps as 0.
+def targets(keep_negative: bool = False) -> list[Column]:
+    """`churned`, 1 for a churn of yes in any case, and `duration`, the tenure with gaps as 0.
 
     A negative tenure also counts as 0, unless it is kept for validation to find.
     """
     duration = or_zero("tenure") if keep_negative else F.greatest("tenure", F.lit(0))
-    return subscribers.withColumns(
-        {"churned": flag(F.lower("churn") == "yes"), "duration": duration}
-    )
+    # A pattern spares each executor the seconds it takes to load the case tables of `lower`.
+    return [flag(matches("churn", "(?i)yes")).alias("churned"), duration.alias("duration")]
+
+
+def with_targets(subscribers: DataFrame, keep_negative: bool = False) -> DataFrame:
+    return subscribers.drop("churned", "duration").select("*", *targets(keep_negative))
 
 
 def warn_of_missing_tenure(subscribers: DataFrame) -> None:
@@ -50,24 +54,29 @@ def stratified_split(
 
     Customers are shuffled by a hash of their id, so the draw ignores row order and file layout.
     """
-    order = [random_bits("split", "customer_id", seed=seed), "customer_id"]
     held = ceil_div(F.col("group_size") * held_out.numerator, held_out.denominator)
     split = (
         F.when(F.col("place") <= ceil_div(held, 2), TEST)
         .when(F.col("place") <= held, VAL)
         .otherwise(TRAIN)
     )
-    return running(customers, order, [stratum]).select(*customers.columns, split.alias("split"))
+    shuffled = _shuffled(customers, stratum, "split", seed)
+    return shuffled.select(*customers.columns, split.alias("split"))
 
 
 def stratified_folds(customers: DataFrame, stratum: str, folds: int, seed: int = SEED) -> DataFrame:
     """Add `fold`, from 0, by dealing out each shuffled stratum in turn."""
-    order = [random_bits("fold", "customer_id", seed=seed), "customer_id"]
     fold = (F.col("place") % folds).cast("int")
-    return running(customers, order, [stratum]).select(*customers.columns, fold.alias("fold"))
+    shuffled = _shuffled(customers, stratum, "fold", seed)
+    return shuffled.select(*customers.columns, fold.alias("fold"))
+
+
+def _shuffled(customers: DataFrame, stratum: str, purpose: str, seed: int) -> DataFrame:
+    drawn = customers.withColumn("_draw", random_bits(purpose, "customer_id", seed=seed))
+    return running(drawn, ["_draw", "customer_id"], [stratum])
 
 
-def _content_hash(df: DataFrame):
+def _content_hash(df: DataFrame) -> Column:
     """Aggregate: a digest of the rows as a multiset, whatever their order or file layout.
 
     Hashing skips nulls, so which columns are null is hashed as well.

@@ -3,12 +3,12 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.draws import random_bits
 from holdfast.functions.numeric import ceil_div, floor_div, or_zero, ratio
-from holdfast.operators.candidates import at_flat_cost
+from holdfast.operators.candidates import CampaignRules, at_flat_cost
 from holdfast.operators.distributions import with_deciles
 from holdfast.operators.ordering import running, value_ranks
 from holdfast.operators.reshaping import repeat_for, stacked
@@ -25,7 +25,7 @@ CURVE_POINTS = 2000
 STRATEGY_SAMPLE = {"sleeping_dog": 500, "other": 2000}
 
 
-def _sums() -> list:
+def _sums() -> list[Column]:
     return [
         F.count("*").alias("customers"),
         or_zero(F.sum("treatment_cost")).alias("total_cost"),
@@ -75,7 +75,11 @@ def budget_sanity(
 
 
 def campaign_summary(
-    candidates: DataFrame, members: DataFrame, budgets: Sequence[float], by: Sequence[str] = ()
+    candidates: DataFrame,
+    members: DataFrame,
+    budgets: Sequence[float],
+    by: Sequence[str] = (),
+    rules: CampaignRules = CampaignRules(),
 ) -> DataFrame:
     """Per audience and budget: both methods' figures, their difference and the budget's use.
 
@@ -92,12 +96,17 @@ def campaign_summary(
     for name, amount in {"clv": F.col("clv"), "value": value}.items():
         greedy = F.when(chosen["greedy"], amount)
         figures += [F.min(greedy).alias(f"min_{name}"), F.max(greedy).alias(f"max_{name}")]
+    for segment in rules.segments:
+        inside = chosen["optimal"] & (F.col("segment") == segment.name)
+        figures.append(F.count_if(inside).alias(f"{segment.name}_count"))
     sums = members.groupBy(*by, "budget").agg(*figures)
     roi = {label: ratio(f"{label}_net", f"{label}_cost") for label in chosen}
     return zero_filled(budget_sanity(candidates, budgets, by), sums).withColumns(
         {
             "greedy_roi": roi["greedy"],
             "optimal_roi": roi["optimal"],
+            "greedy_value_per_dollar": ratio("greedy_gross", "greedy_cost"),
+            "optimal_value_per_dollar": ratio("optimal_gross", "optimal_cost"),
             "roi_diff": roi["optimal"] - roi["greedy"],
             "net_diff": F.round(F.col("optimal_net") - F.col("greedy_net"), 2),
             "customer_diff": F.col("optimal_customers") - F.col("greedy_customers"),
@@ -230,18 +239,25 @@ def population_gain_curve(
     )
 
 
-def strategy_sample(customers: DataFrame, sizes: Mapping[str, int] = STRATEGY_SAMPLE) -> DataFrame:
+def strategy_sample(
+    customers: DataFrame,
+    selected: DataFrame | None = None,
+    sizes: Mapping[str, int] = STRATEGY_SAMPLE,
+) -> DataFrame:
     """A repeatable sample of "sleeping dogs", whom an offer would drive away, and of the others.
 
-    `sleeping_dog_pct` is their share of all customers, scored or not.
+    `sleeping_dog_pct` is their share of all customers, scored or not. The members of a selection
+    can be laid over the sample as a stratum of their own.
     """
     tau = F.col("tau_hat")
-    strata = customers.withColumn("stratum", F.when(tau < 0, "sleeping_dog").when(tau >= 0, "other"))
+    stratum = F.when(tau < 0, "sleeping_dog").when(tau >= 0, "other")
     draw = [random_bits("strategy", "customer_id"), "customer_id"]
     samples = [
-        strata.where(F.col("stratum") == name).orderBy(*draw).limit(size)
+        customers.withColumn("stratum", stratum).where(stratum == name).orderBy(*draw).limit(size)
         for name, size in sizes.items()
     ]
+    if selected is not None:
+        samples.append(selected.select(*customers.columns, F.lit("selected").alias("stratum")))
     share = customers.agg(ratio(100 * F.count_if(tau < 0), F.count("*")).alias("sleeping_dog_pct"))
     return attach(reduce(DataFrame.unionByName, samples), share)
 

@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.errors import check_choices
 from holdfast.functions.numeric import ColumnOrName, column, finite
 from holdfast.operators.reshaping import latest_rows, stacked
 from holdfast.settings import ENSEMBLE_WEIGHTS, UPLIFT_MODELS
@@ -56,8 +57,7 @@ def learner_scores(log: DataFrame) -> DataFrame:
 
 def current_uplift(log: DataFrame, model: str) -> DataFrame:
     """Per customer, one model's current `tau_hat` and `tau_se`. The ensemble has no `tau_se`."""
-    if model not in UPLIFT_MODELS:
-        raise ValueError(f"unknown model {model!r}; choose from {', '.join(UPLIFT_MODELS)}")
+    check_choices("model", [model], UPLIFT_MODELS)
     if model == "ensemble":
         current = learner_scores(log).withColumns(
             {"tau_hat": finite(blend()), "tau_se": F.lit(None).cast("double")}

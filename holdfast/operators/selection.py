@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.errors import check_choices
 from holdfast.functions.numeric import flag, floor_div
 from holdfast.operators import quotas
 from holdfast.operators.candidates import CampaignRules, is_profitable
@@ -127,8 +128,7 @@ def select(
     audiences, or a table of distinct rows of `by` and `budget`. Between equally profitable optimal
     selections the smaller ids decide or, with `cheapest_first`, the lower cost.
     """
-    if unknown := [method for method in methods if method not in METHODS]:
-        raise ValueError(f"unknown method {', '.join(unknown)}; choose from {', '.join(METHODS)}")
+    check_choices("method", methods, METHODS)
     if isinstance(budgets, DataFrame):
         highest = budgets.agg(F.max("budget")).first()[0] or 0.0
     else:

@@ -60,3 +60,14 @@ def attach(df: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFra
     same_group = [F.col(own).eqNullSafe(F.col(other)) for own, other in keys.items()]
     summary = broadcast_if_few(summary.withColumnsRenamed(keys))
     return df.join(summary, same_group, "left").drop(*keys.values())
+
+
+def attach_sized(
+    df: DataFrame, summary: DataFrame, by: Sequence[str], size: str
+) -> tuple[DataFrame, int | None]:
+    """As `attach`, with the greatest value of the column `size`; None if the groups are many."""
+    rows = take_if_few(summary)
+    if rows is None:
+        return attach(df, summary, by), None
+    collected = local_table(df.sparkSession, rows, summary.schema)
+    return attach(df, collected, by), max((row[size] for row in rows), default=0)

@@ -76,18 +76,20 @@ def event_times(train: DataFrame) -> list[int]:
     return sorted(row.duration for row in take_parameters(times, "durations", MAX_DURATIONS))
 
 
-def censoring_curve(train: DataFrame) -> StepFunction:
-    """The chance of still being observed, for one study group. Events precede tied censorings."""
+def censoring_curve(table: DataFrame) -> StepFunction:
+    """The chance of still being observed, from one study group's life table.
+
+    Events precede tied censorings.
+    """
     observed = 1 - ratio("censored", F.col("at_risk") - F.col("events"))
-    table = life_table(train, ["study_group"])
     return StepFunction.of(table, F.product(observed).over(_until_now(["study_group"])), 1.0)
 
 
-def baseline_hazard(train: DataFrame, risk: Column) -> StepFunction:
-    """Breslow's cumulative hazard of a customer with risk 1, for one study group."""
+def baseline_hazard(train: DataFrame) -> StepFunction:
+    """Breslow's cumulative hazard of a customer with `risk` 1, for one study group."""
     by = ["study_group"]
     table = train.groupBy(*by, "duration").agg(
-        F.count_if(F.col("churned") == 1).alias("events"), F.sum(risk).alias("risk")
+        F.count_if(F.col("churned") == 1).alias("events"), F.sum("risk").alias("risk")
     )
     table = table.withColumn("hazard", ratio("events", F.sum("risk").over(_from_now_on(by))))
     return StepFunction.of(table, F.sum("hazard").over(_until_now(by)), 0.0)

@@ -43,7 +43,9 @@ def input_compatibility(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     tables.require(CAMPAIGN_INPUTS)
     return compatibility(
-        tables.distinct("subscribers"), tables.raw("uplift_scores"), inputs.customer_values(tables)
+        tables.distinct("subscribers", "study_group"),
+        tables.raw("uplift_scores"),
+        inputs.customer_values(tables, "study_group"),
     )
 
 
@@ -142,6 +144,15 @@ def budget_sweep(spark: SparkSession, data_dir: str, output: str | None = None)
         return (folder / "budget_sweep").write_csv(whatif.budget_sweep(_pool(spark, data_dir)))
 
 
+def peak_budget(
+    spark: SparkSession, data_dir: str, lowest: float = 500, highest: float = 10_000
+) -> DataFrame:
+    """Per study group and method, the least swept budget within a range that earns the most."""
+    budgets = [budget for budget in whatif.SWEEP_BUDGETS if lowest <= budget <= highest]
+    sweep = whatif.budget_sweep(_pool(spark, data_dir), budgets, by=["study_group"])
+    return sweep.where("is_peak").select("study_group", "method", "budget", "customers", "net_value")
+
+
 def scenario_analysis(
     spark: SparkSession, data_dir: str, output: str | None = None, budget: float = DEFAULT_BUDGET
 ) -> DataFrame:
@@ -229,8 +240,7 @@ def spend_gain_curve(
 
 def _population(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
-    everyone = tables.distinct("subscribers").select("customer_id")
-    return inputs.with_scores(everyone, tables).drop("tau_se")
+    return inputs.with_scores(tables.distinct("subscribers"), tables).drop("tau_se")
 
 
 def population_gain_curve(
@@ -240,9 +250,13 @@ def population_gain_curve(
     return reporting.population_gain_curve(_population(spark, data_dir), budget)
 
 
-def strategy_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A sample for a value-against-uplift view, and the share whom an offer would drive away."""
-    return reporting.strategy_sample(pin(_population(spark, data_dir))).select(
+def strategy_matrix(spark: SparkSession, data_dir: str, budget: float | None = None) -> DataFrame:
+    """A sample for a value-against-uplift view, and the share whom an offer would drive away.
+
+    With a `budget`, its optimal selection is added as the stratum `selected`.
+    """
+    selected = _optimum(_pool(spark, data_dir), budget).members() if budget else None
+    return reporting.strategy_sample(pin(_population(spark, data_dir)), selected).select(
         "customer_id", "stratum", F.col("tau_hat").alias("tau"), "clv", "sleeping_dog_pct"
     )
 

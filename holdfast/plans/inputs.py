@@ -1,17 +1,20 @@
 """The views of the input tables that several queries and jobs start from."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.numeric import finite
 from holdfast.models.features import Feature
+from holdfast.models.hazards import HazardModel
 from holdfast.models.preprocessor import Preprocessor
 from holdfast.operators import candidates, context, scores
 from holdfast.operators.candidates import CampaignRules
-from holdfast.operators.preparation import in_group, with_targets
+from holdfast.operators.preparation import in_group, targets
+from holdfast.operators.survival import baseline_hazard
 from holdfast.settings import TRAIN
 from holdfast.sources.schemas import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS
 from holdfast.sources.scratch import pin
@@ -19,6 +22,7 @@ from holdfast.sources.tables import Tables
 
 KEYS = ("customer_id", "study_group")
 ATTRIBUTES = (*NUMERIC_COLUMNS, *CATEGORICAL_COLUMNS)
+OFFER_NUMBERS = ("market_competition", *NUMERIC_COLUMNS)
 
 
 class Cohort(NamedTuple):
@@ -42,50 +46,69 @@ class Cohort(NamedTuple):
         return self.preprocessor.complete_features
 
 
-def train_subscribers(tables: Tables) -> DataFrame:
-    return tables.distinct("subscribers", where=F.col("study_group") == TRAIN)
+def train_subscribers(tables: Tables, *columns: str | Column) -> DataFrame:
+    return tables.distinct("subscribers", *columns, where=F.col("study_group") == TRAIN)
 
 
-def survival_cohort(tables: Tables) -> Cohort:
-    """All subscribers with `churned` and `duration`."""
-    subscribers = with_targets(tables.distinct("subscribers"))
-    return Cohort.of(subscribers.select(*KEYS, "churned", "duration", *ATTRIBUTES))
+def survival_cohort(tables: Tables, train_only: bool = False) -> Cohort:
+    """All subscribers, or just those to learn from, with `churned` and `duration`."""
+    wanted = F.col("study_group") == TRAIN if train_only else None
+    columns = ("study_group", *targets(), *ATTRIBUTES)
+    return Cohort.of(tables.distinct("subscribers", *columns, where=wanted))
 
 
 def offer_cohort(tables: Tables, subscribers: DataFrame | None = None) -> Cohort:
     """The subscribers whose `treated` and `churned` after the past offer are both known."""
-    subscribers = tables.distinct("subscribers") if subscribers is None else subscribers
+    if subscribers is None:
+        subscribers = tables.distinct("subscribers", "study_group", *ATTRIBUTES)
     known = F.col("treated").isin(0, 1) & F.col("churned").isin(0, 1)
-    outcomes = tables.distinct("offer_outcomes", where=known).select(
-        "customer_id", "treated", "churned", "market_competition"
+    outcomes = tables.distinct(
+        "offer_outcomes", "treated", "churned", "market_competition", where=known
     )
     cases = subscribers.select(*KEYS, *ATTRIBUTES).join(outcomes, "customer_id")
-    return Cohort.of(cases, ("market_competition", *NUMERIC_COLUMNS))
+    return Cohort.of(cases, OFFER_NUMBERS)
+
+
+def with_market(subscribers: DataFrame, tables: Tables) -> DataFrame:
+    """Add `market_competition` as seen at the past offer; null for those it did not cover."""
+    markets = tables.distinct("offer_outcomes", "market_competition")
+    return subscribers.join(markets, "customer_id", "left")
 
 
 def context_inputs(tables: Tables) -> DataFrame:
     """Each subscriber with just the columns that base churn is derived from, gaps filled."""
-    preprocessor = Preprocessor.fit(
-        train_subscribers(tables), context.NUMERIC_INPUTS, context.CATEGORICAL_INPUTS
-    )
-    return preprocessor.fill(tables.distinct("subscribers").select(*KEYS, *context.INPUTS))
+    train = train_subscribers(tables, *context.INPUTS)
+    preprocessor = Preprocessor.fit(train, context.NUMERIC_INPUTS, context.CATEGORICAL_INPUTS)
+    return preprocessor.fill(tables.distinct("subscribers", "study_group", *context.INPUTS))
+
+
+def stored_model(tables: Tables) -> HazardModel:
+    """The delivered churn model."""
+    return HazardModel.from_table(tables.raw("hazard_terms"))
+
+
+def with_current_baseline(model: HazardModel, tables: Tables) -> HazardModel:
+    """The model with a baseline hazard estimated on today's training subscribers."""
+    risks = train_subscribers(tables, "study_group", *targets(), model.risk().alias("risk"))
+    return replace(model, baseline=baseline_hazard(risks))
 
 
-def customer_values(tables: Tables) -> DataFrame:
-    """Each valued customer's study group and forecast `clv`, null unless finite."""
-    return tables.distinct("clv_scores").select(*KEYS, finite("predicted_clv").alias("clv"))
+def customer_values(tables: Tables, *columns: str) -> DataFrame:
+    """Each valued customer's `columns` and forecast `clv`, null unless finite."""
+    return tables.distinct("clv_scores", *columns, finite("predicted_clv").alias("clv"))
 
 
 def scored_customers(tables: Tables, model: str = "dr_learner") -> DataFrame:
     """Customers whose current `tau_hat` and `clv` are both finite."""
     uplift = scores.current_uplift(tables.raw("uplift_scores"), model)
-    return uplift.join(customer_values(tables), "customer_id").dropna(subset=["tau_hat", "clv"])
+    values = customer_values(tables, "study_group")
+    return uplift.join(values, "customer_id").dropna(subset=["tau_hat", "clv"])
 
 
 def with_scores(customers: DataFrame, tables: Tables, model: str = "dr_learner") -> DataFrame:
     """Add the current `tau_hat`, `tau_se` and `clv`, null where absent or not finite."""
     uplift = scores.current_uplift(tables.raw("uplift_scores"), model)
-    values = customer_values(tables).drop("study_group")
+    values = customer_values(tables)
     return customers.join(uplift, "customer_id", "left").join(values, "customer_id", "left")
 
 

@@ -8,7 +8,7 @@ from holdfast.models.features import refuse_leaks
 from holdfast.models.preprocessor import MAX_LEVELS, Preprocessor, feature_audit, value_counts
 from holdfast.operators import lines, preparation, validation
 from holdfast.operators.summaries import take_parameters
-from holdfast.plans.inputs import ATTRIBUTES, KEYS, train_subscribers
+from holdfast.plans.inputs import ATTRIBUTES, train_subscribers
 from holdfast.sources import group_files
 from holdfast.sources.schemas import LAYOUTS, NUMERIC_COLUMNS, SUBSCRIBER_FIELDS
 from holdfast.sources.tables import Tables
@@ -21,8 +21,8 @@ def scan_subscriber_csv(
     """Each delivered line with its status and typed fields; malformed text is kept aside."""
     delivered = Tables(spark, data_dir).lines(source).select("line_id", "file_name", "csv_line")
     with publish(spark, output) as folder:
-        malformed = lines.parse_lines(delivered).where(F.col("status") == "malformed")
-        (folder / "malformed").write_table(malformed.select(delivered.columns).distinct())
+        malformed = delivered.where(lines.line_status() == "malformed")
+        (folder / "malformed").write_table(malformed.distinct())
     scanned = lines.scan_lines(delivered.distinct())
     return scanned.select("line_id", "file_name", "status", *SUBSCRIBER_FIELDS)
 
@@ -53,10 +53,9 @@ def survival_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subscriber's event flag and duration, and the billed total as a number."""
     tables = Tables(spark, data_dir)
     preparation.warn_of_missing_tenure(tables.raw("subscribers"))
-    return preparation.with_targets(tables.distinct("subscribers"), keep_negative=True).select(
-        "customer_id",
-        "churned",
-        "duration",
+    return tables.distinct(
+        "subscribers",
+        *preparation.targets(keep_negative=True),
         F.isnull("tenure").alias("tenure_missing"),
         coerce_number("total_charges").alias("total_billed"),
     )
@@ -80,17 +79,17 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """All subscribers with gaps filled by the training group's medians and commonest levels."""
     tables = Tables(spark, data_dir)
-    preprocessor = Preprocessor.fit(train_subscribers(tables))
-    return preprocessor.fill(tables.distinct("subscribers")).select(*KEYS, *ATTRIBUTES)
+    preprocessor = Preprocessor.fit(train_subscribers(tables, *ATTRIBUTES))
+    return preprocessor.fill(tables.distinct("subscribers", "study_group", *ATTRIBUTES))
 
 
 def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every subscriber's non-zero features, numbered by the training group's vocabulary."""
     tables = Tables(spark, data_dir)
-    preprocessor = Preprocessor.fit(train_subscribers(tables))
+    preprocessor = Preprocessor.fit(train_subscribers(tables, *ATTRIBUTES))
     name = F.get(F.lit(preprocessor.feature_names), "feature_index")
     return (
-        preprocessor.fill(tables.distinct("subscribers"))
+        preprocessor.fill(tables.distinct("subscribers", *ATTRIBUTES))
         .select("customer_id", F.inline(preprocessor.entries()))
         .where(F.isnotnull("feature_index") & (F.col("feature_value") != 0))
         .select("customer_id", "feature_index", name.alias("feature"), "feature_value")
@@ -99,7 +98,7 @@ def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_leakage_audit(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Which model may use each feature. With `strict`, a leak into the value model fails."""
-    audit = feature_audit(train_subscribers(Tables(spark, data_dir)))
+    audit = feature_audit(train_subscribers(Tables(spark, data_dir), *ATTRIBUTES))
     if strict:
         leaking = take_parameters(audit.where("leaks"), "leaking features", MAX_LEVELS)
         refuse_leaks([row.feature for row in leaking])
@@ -119,19 +118,16 @@ def encode_new_lines(
         folder = latest(spark, prepared, "saved preprocessor")
     else:
         with publish(spark, output) as folder:
-            Preprocessor.fit(train_subscribers(tables)).save(folder)
+            Preprocessor.fit(train_subscribers(tables, *ATTRIBUTES)).save(folder)
     preprocessor = Preprocessor.load(folder)
 
-    records = (
-        lines.parse_lines(tables.lines().select("line_id", "csv_line").distinct())
-        .where(F.col("status") == "ok")
-        .withColumns({name: parse_number(name, DECIMAL) for name in NUMERIC_COLUMNS})
-    )
-    encoded = preprocessor.fill(records).withColumn("known", preprocessor.indicator_names())
-    return encoded.select(
+    records = lines.text_records(tables.lines().select("line_id", "csv_line").distinct())
+    numbers = {name: parse_number(name, DECIMAL) for name in NUMERIC_COLUMNS}
+    filled = preprocessor.fill(records.withColumns(numbers))
+    return filled.withColumn("names", preprocessor.indicator_names()).select(
         "line_id",
         "customer_id",
         *NUMERIC_COLUMNS,
-        F.array_join("known", "|").alias("indicators"),
-        (len(preprocessor.levels) - F.size("known")).alias("unseen_levels"),
+        F.array_join("names", "|").alias("indicators"),
+        F.size(F.filter("names", F.isnull)).alias("unseen_levels"),
     )

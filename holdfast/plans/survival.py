@@ -1,5 +1,6 @@
 """Modelling when subscribers leave, and judging forecasts of it."""
 
+import math
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,10 +11,16 @@ from holdfast.models import explain, scorecard
 from holdfast.models.cox import fit_cox
 from holdfast.models.features import for_survival
 from holdfast.models.forest import SurvivalForest
-from holdfast.models.hazards import HazardModel
 from holdfast.operators import concordance, forecast_quality, survival
-from holdfast.operators.preparation import with_targets
-from holdfast.plans.inputs import KEYS, survival_cohort, train_subscribers
+from holdfast.operators.preparation import targets
+from holdfast.plans.inputs import (
+    ATTRIBUTES,
+    KEYS,
+    stored_model,
+    survival_cohort,
+    train_subscribers,
+    with_current_baseline,
+)
 from holdfast.session import concurrently
 from holdfast.settings import REPORT_HORIZONS, TRAIN, VALUE_HORIZON
 from holdfast.sources.tables import Tables
@@ -27,7 +34,7 @@ _OUTCOME = ("duration", "churned")
 
 def cox_fit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and save a ridge Cox model of churn, and summarise each feature."""
-    cohort = survival_cohort(Tables(spark, data_dir))
+    cohort = survival_cohort(Tables(spark, data_dir), train_only=True)
     fit = fit_cox(cohort.train, for_survival(cohort.features))
     with publish(spark, output) as folder:
         cohort.preprocessor.save(folder)
@@ -37,27 +44,20 @@ def cox_fit(spark: SparkSession, data_dir: str, output: str | None = None) -> Da
 
 def significant_hazards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features that a Cox model finds significant, from most protective to most harmful."""
-    cohort = survival_cohort(Tables(spark, data_dir))
+    cohort = survival_cohort(Tables(spark, data_dir), train_only=True)
     return fit_cox(cohort.train, for_survival(cohort.features)).notable_hazards(spark)
 
 
 def cox_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every subscriber's relative churn hazard under the stored model."""
     tables = Tables(spark, data_dir)
-    model = HazardModel.from_table(tables.raw("hazard_terms"))
-    return tables.raw("subscribers").select(*KEYS, model.risk().alias("risk")).distinct()
-
-
-def stored_model_with_baseline(tables: Tables) -> HazardModel:
-    """The stored model, with a baseline hazard estimated on today's training subscribers."""
-    model = HazardModel.from_table(tables.raw("hazard_terms"))
-    return model.with_baseline(with_targets(train_subscribers(tables)))
+    return tables.distinct("subscribers", "study_group", stored_model(tables).risk().alias("risk"))
 
 
 def cox_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subscriber's chance of staying 6, 12 and 18 months under the stored model."""
     tables = Tables(spark, data_dir)
-    model = stored_model_with_baseline(tables)
+    model = with_current_baseline(stored_model(tables), tables)
     points = [
         F.struct(
             F.lit(horizon).alias("horizon"),
@@ -66,14 +66,13 @@ def cox_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for horizon in REPORT_HORIZONS
     ]
-    risks = tables.raw("subscribers").select("customer_id", model.risk().alias("risk")).distinct()
+    risks = tables.distinct("subscribers", model.risk().alias("risk"))
     return risks.select("customer_id", F.inline(F.array(*points)))
 
 
 def kaplan_meier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed retention per contract type, allowing for customers who have not left yet."""
-    subscribers = with_targets(Tables(spark, data_dir).raw("subscribers"))
-    customers = subscribers.select("customer_id", "contract", *_OUTCOME).distinct()
+    customers = Tables(spark, data_dir).distinct("subscribers", "contract", *targets())
     return survival.kaplan_meier(customers, ["contract"])
 
 
@@ -105,7 +104,7 @@ def forest_permutation_importance(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Features ranked by how far a survival forest's concordance falls when each is shuffled."""
-    cohort = survival_cohort(Tables(spark, data_dir))
+    cohort = survival_cohort(Tables(spark, data_dir), train_only=True)
     forest = SurvivalForest.fit(cohort.train, for_survival(cohort.features))
     importances = explain.forest_importances(forest, cohort.train).drop("base_c")
     with publish(spark, output) as folder:
@@ -116,9 +115,8 @@ def forest_permutation_importance(
 def cox_permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the stored model's concordance on today's customers rests on each term."""
     tables = Tables(spark, data_dir)
-    model = HazardModel.from_table(tables.raw("hazard_terms"))
-    train = with_targets(train_subscribers(tables))
-    return explain.term_importances(model, train).drop("importance_rank")
+    train = train_subscribers(tables, *targets(), *ATTRIBUTES)
+    return explain.term_importances(stored_model(tables), train).drop("importance_rank")
 
 
 def survival_scorecard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -133,15 +131,18 @@ def survival_scorecard(spark: SparkSession, data_dir: str, output: str | None =
         return (folder / "survival_metrics").write_json(metrics)
 
 
+def _panel(spark: SparkSession, data_dir: str, name: str, forecast: Column) -> DataFrame:
+    """The outcomes of the back-test customers whose forecast is a number, with that number."""
+    columns = (*_BY, *_OUTCOME, forecast.alias(name))
+    return Tables(spark, data_dir).distinct("survival_backtest", *columns, where=is_finite(forecast))
+
+
 def _risks(spark: SparkSession, data_dir: str) -> DataFrame:
-    panel = Tables(spark, data_dir).raw("survival_backtest")
-    return panel.where(is_finite("risk")).select(*KEYS, *_OUTCOME, "risk").distinct()
+    return _panel(spark, data_dir, "risk", F.col("risk"))
 
 
 def _horizon_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    predicted = (1 - F.get("curve", VALUE_HORIZON)).alias("predicted")
-    panel = Tables(spark, data_dir).raw("survival_backtest")
-    return panel.select(*KEYS, *_OUTCOME, predicted).where(is_finite("predicted")).distinct()
+    return _panel(spark, data_dir, "predicted", 1 - F.get("curve", VALUE_HORIZON))
 
 
 def km_by_risk_decile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,17 +176,21 @@ def calibration_table(spark: SparkSession, data_dir: str, output: str | None = N
 
 def integrated_brier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The censoring-weighted error of the delivered curves over time, and its average."""
-    complete = (F.size("curve") == LAST_CURVE_MONTH + 1) & F.forall("curve", lambda s: is_finite(s))
-    tables = Tables(spark, data_dir)
-    panel = tables.distinct("survival_backtest", complete)
-    train = tables.distinct("survival_backtest", complete & (F.col("study_group") == TRAIN))
+    # The search for NaN is undecided, and so fails too, if the curve holds a null.
+    complete = (
+        (F.size("curve") == LAST_CURVE_MONTH + 1)
+        & is_finite(F.array_min("curve"), F.array_max("curve"))
+        & ~F.array_contains("curve", math.nan)
+    )
+    columns = (*_BY, *_OUTCOME, "curve")
+    panel = Tables(spark, data_dir).distinct("survival_backtest", *columns, where=complete)
 
     def forecast(times: Column) -> Column:
         return F.transform(
             times, lambda time: F.get("curve", F.least(time, F.lit(LAST_CURVE_MONTH)).cast("int"))
         )
 
-    return forecast_quality.integrated_brier(panel, forecast, survival.censoring_curve(train), _BY)
+    return forecast_quality.integrated_brier(panel, forecast)
 
 
 def horizon_roc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,17 @@ from holdfast.models.cox import fit_cox
 from holdfast.models.explain import partial_dependence
 from holdfast.models.features import Feature, for_survival
 from holdfast.models.preprocessor import Preprocessor
-from holdfast.models.trees import Boosting
-from holdfast.models.value import VALUE_BOOSTING, Bagging, ValueModel, with_value_target
+from holdfast.models.trees import Bagging, Boosting
+from holdfast.models.value import (
+    QUICK_VALUE_BOOSTING,
+    VALUE_BOOSTING,
+    ValueModel,
+    with_value_target,
+)
 from holdfast.operators import valuation
 from holdfast.operators.preparation import in_group
-from holdfast.plans.inputs import ATTRIBUTES, KEYS, Cohort, survival_cohort, train_subscribers
-from holdfast.plans.survival import stored_model_with_baseline
+from holdfast.plans import inputs
+from holdfast.plans.inputs import ATTRIBUTES, KEYS, Cohort
 from holdfast.session import concurrently
 from holdfast.settings import TEST, VALUE_HORIZON
 from holdfast.sources.scratch import pin
@@ -26,6 +31,7 @@ DEPENDENCE_FEATURES = (
     Feature("contract", "Two year"),
 )
 _BY = ["study_group"]
+_CHARGES = "monthly_charges"
 _FORECAST = (*KEYS, "actual_clv", "predicted_clv")
 
 
@@ -34,11 +40,10 @@ def clv_target(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     hazards, charges = concurrently(
         spark,
-        lambda: stored_model_with_baseline(tables),
-        lambda: Preprocessor.fit(train_subscribers(tables), ["monthly_charges"], []),
+        lambda: inputs.with_current_baseline(inputs.stored_model(tables), tables),
+        lambda: Preprocessor.fit(inputs.train_subscribers(tables, _CHARGES), [_CHARGES], []),
     )
-    risk = hazards.risk().alias("cox_risk")
-    scored = tables.raw("subscribers").select(*KEYS, "monthly_charges", risk).distinct()
+    scored = tables.distinct("subscribers", *_BY, _CHARGES, hazards.risk().alias("cox_risk"))
     valued = with_value_target(charges.fill(scored), hazards)
     return valued.select(*KEYS, "survival", F.col("actual_clv").alias("clv"))
 
@@ -51,9 +56,9 @@ def clv_model(
 ) -> DataFrame:
     """Learn and save a model of six-month value, and score every subscriber with it."""
     tables = Tables(spark, data_dir)
-    hazards = stored_model_with_baseline(tables)
+    hazards = inputs.with_current_baseline(inputs.stored_model(tables), tables)
     risk = hazards.risk().alias("cox_risk")
-    cohort = Cohort.of(tables.distinct("subscribers").select(*KEYS, *ATTRIBUTES, risk))
+    cohort = Cohort.of(tables.distinct("subscribers", *_BY, *ATTRIBUTES, risk))
     model = ValueModel.fit(with_value_target(cohort.train, hazards), cohort.features, settings)
     with publish(spark, output) as folder:
         cohort.preprocessor.save(folder)
@@ -63,10 +68,10 @@ def clv_model(
 
 
 def clv_partial_dependence(
-    spark: SparkSession, data_dir: str, settings: Boosting | Bagging = Bagging()
+    spark: SparkSession, data_dir: str, settings: Boosting | Bagging = QUICK_VALUE_BOOSTING
 ) -> DataFrame:
     """How the test group's predicted value responds to seniority, support and a long contract."""
-    cohort = survival_cohort(Tables(spark, data_dir))
+    cohort = inputs.survival_cohort(Tables(spark, data_dir))
     hazards = fit_cox(cohort.train, for_survival(cohort.features)).model
     train = with_value_target(cohort.train.withColumn("cox_risk", hazards.risk()), hazards)
     model = ValueModel.fit(train, cohort.features, settings)

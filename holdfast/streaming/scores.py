@@ -11,6 +11,7 @@ from holdfast.sources.keyed_table import KeyedTable
 from holdfast.sources.scratch import output_folder
 from holdfast.sources.tables import Tables
 from holdfast.sources.versions import Versions
+from holdfast.streaming.repeats import first_deliveries
 from holdfast.streaming.runner import Pace, publish_batches
 
 
@@ -42,7 +43,7 @@ def stream_campaign_pool(
     """
     tables = Tables(spark, data_dir)
     table = KeyedTable(Versions(output_folder(spark, output)), scores.latest_scores)
-    values = customer_values(tables).select("customer_id", "clv")
+    values = customer_values(tables)
     pool = None
 
     def contributions(current: DataFrame, sign: int) -> DataFrame:
@@ -85,7 +86,7 @@ def stream_score_monitor(
 ) -> DataFrame:
     """Keep `weekly_activity`, each model's volume, reach and scores per week, and return it."""
     versions = Versions(output_folder(spark, output))
-    log = _score_log(Tables(spark, data_dir), pace).drop("tau_se").dropDuplicates(["score_id"])
+    log = first_deliveries(_score_log(Tables(spark, data_dir), pace).drop("tau_se"), "score_id")
 
     def write(draft: Folder, weeks: DataFrame) -> None:
         (draft / "weekly_activity").write_table(weeks)

@@ -1,14 +1,14 @@
 """Handling subscriber CSV lines as they land. Each line counts once, however late it is resent."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from holdfast.models.hazards import HazardModel
 from holdfast.operators import lines
+from holdfast.plans.inputs import stored_model
 from holdfast.sources.folders import Folder
 from holdfast.sources.scratch import output_folder
 from holdfast.sources.tables import Tables
 from holdfast.sources.versions import Versions
+from holdfast.streaming.repeats import first_deliveries
 from holdfast.streaming.runner import Pace, appended, publish_batches, run
 
 
@@ -20,15 +20,15 @@ def stream_validate_lines(
     landed = Tables(spark, data_dir).stream("subscriber_lines", pace.files_per_batch)
 
     def write(draft: Folder, batch: DataFrame) -> None:
-        checked = lines.check_lines(batch).persist()
+        batch.persist()
         try:
-            (draft / "records").write_table(lines.valid_records(checked))
-            (draft / "quarantine").write_table(lines.quarantined(checked))
-            (draft / "counts").write_table(lines.count_verdicts(checked))
+            records = (draft / "records").write_table(lines.valid_records(batch))
+            (draft / "quarantine").write_table(lines.quarantined(batch))
+            (draft / "counts").write_table(lines.count_verdicts(batch, records))
         finally:
-            checked.unpersist()
+            batch.unpersist()
 
-    publish_batches(landed.dropDuplicates(["line_id"]), versions, write, pace)
+    publish_batches(first_deliveries(landed, "line_id"), versions, write, pace)
     return lines.delivery_report(appended(versions, "counts"))
 
 
@@ -37,13 +37,10 @@ def stream_risk_scoring(
 ) -> DataFrame:
     """Append each valid line's churn risk under the stored model to `risks`, and return them."""
     tables, root = Tables(spark, data_dir), output_folder(spark, output)
-    model = HazardModel.from_table(tables.raw("hazard_terms"))
-    risks = (
-        lines.check_lines(tables.stream("subscriber_lines", pace.files_per_batch))
-        .where(F.col("verdict") == "valid")
-        .select("line_id", "customer_id", "exported_at", model.risk().alias("risk"))
-        .dropDuplicates(["line_id"])
-    )
+    records = lines.valid_records(tables.stream("subscriber_lines", pace.files_per_batch))
+    risk = stored_model(tables).risk().alias("risk")
+    risks = records.select("line_id", "customer_id", "exported_at", risk)
     path = (root / "risks").path
-    run(spark, risks.writeStream.format("parquet").option("path", path), root, pace)
+    writer = first_deliveries(risks, "line_id").writeStream.format("parquet").option("path", path)
+    run(spark, writer, root, pace)
     return spark.read.schema(risks.schema).parquet(path)
