@@ -4,7 +4,7 @@ A model has an expression per feature. Sent to Spark as one text, they take mill
 as `Column` objects, each operation is a call of its own from Python to the JVM.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 
 def quoted(name: str) -> str:
@@ -26,11 +26,3 @@ def number_sql(value: float) -> str:
 
 def numbers_sql(terms: Iterable[str]) -> str:
     return f"CAST(array({', '.join(terms)}) AS ARRAY<DOUBLE>)"
-
-
-def sum_sql(terms: Sequence[str]) -> str:
-    """The sum of terms, nested by halves so that long sums stay shallow."""
-    if len(terms) <= 1:
-        return terms[0] if terms else number_sql(0)
-    middle = len(terms) // 2
-    return f"({sum_sql(terms[:middle])} + {sum_sql(terms[middle:])})"

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.sql import number_sql, numbers_sql, quoted, sum_sql, texts_sql
+from holdfast.functions.sql import number_sql, numbers_sql, quoted, texts_sql
 from holdfast.models.features import Feature
 from holdfast.operators.summaries import take_parameters
 from holdfast.operators.survival import StepFunction
@@ -61,12 +61,12 @@ class HazardModel:
         """The row's hazard relative to a customer at the training means."""
         parts, by_column = [], defaultdict(list)
         for term in self.terms:
-            if term.feature and term.feature.level is not None:
-                by_column[term.feature.column].append(term)
-            else:
+            if term.feature and term.feature.level is None:
                 parts.append(term.sql)
+            elif term.feature:
+                by_column[term.feature.column].append(term)
         parts += [_levels_sql(column, terms) for column, terms in by_column.items()]
-        return F.expr(f"exp({sum_sql(parts)})")
+        return F.expr(f"exp({' + '.join(parts) or 0})")
 
     def survival(self, horizon: float, risk: Column) -> Column:
         """The chance that a customer of this `risk` stays beyond the horizon."""

@@ -34,7 +34,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     pairs = zip(sorted(actual, key=_order), sorted(expected, key=_order), strict=True)
     for found, wanted in pairs:
         assert list(found) == list(wanted)

@@ -1,12 +1,16 @@
 """One local session for all tests, and the folders of tables that they read."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from holdfast.operators import ordering, summaries
 from holdfast.session import start_session
+from holdfast.sources.folders import Folder
 from tests import made_up
+from tests.outcomes import Outcome
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +23,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         # Small tables must still be spread over several tasks for the tests to mean anything.
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
     }
@@ -40,6 +45,12 @@ def small_tables() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def medium_tables() -> str:
+    """About 50,000 subscribers."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_tables(tmp_path_factory) -> str:
     """A few hundred subscribers, with far more ties, gaps and oddities than real tables have."""
@@ -49,3 +60,49 @@ def odd_tables(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_tables(tmp_path_factory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("empty"), **made_up.empty_tables())
+
+
+@pytest.fixture
+def folder(spark, tmp_path) -> Folder:
+    return Folder(spark, str(tmp_path / "output"))
+
+
+@pytest.fixture(params=["as_small", "as_large"])
+def any_size(request, monkeypatch):
+    """Run a test twice: as it is, and with every shortcut for small tables closed."""
+    if request.param == "as_large":
+        monkeypatch.setattr(ordering, "WINDOW_ROWS", 2)
+        monkeypatch.setattr(summaries, "FEW_ROWS", 1)
+
+
+def pytest_collection_modifyitems(items):
+    """Tests of whole queries go first, so that none is running when others patch the library."""
+    items.sort(key=lambda test: "outcome" not in test.fixturenames)
+
+
+@pytest.fixture(scope="session")
+def started_queries(request, spark, tmp_path_factory):
+    """Start the queries of all selected tests. Small ones mostly wait, so they overlap."""
+    wanted = dict.fromkeys(
+        test.callspec.params["outcome"]
+        for test in request.session.items
+        if "outcome" in test.fixturenames
+    )
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (query, tables): pool.submit(
+            Outcome.of,
+            spark,
+            query,
+            request.getfixturevalue(tables),
+            str(tmp_path_factory.mktemp("output")),
+        )
+        for query, tables in wanted
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def outcome(request, started_queries) -> Outcome:
+    """What the query named by `outcomes.of` returned and stored."""
+    return started_queries[request.param].result()
