@@ -36,13 +36,15 @@ def field_of(pattern: str) -> str:
 
 
 def csv_fields(record: ColumnOrName) -> Column:
-    """The fields of a well-formed CSV record, with quoting undone and nothing else changed.
+    """The fields of a well-formed CSV record, with quoting undone and empty ones as null.
 
     `from_csv` is not that exact: it drops a byte-order mark and ends a record at U+FFFF.
     """
     record = column(record)
     raw = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({ANY_FIELD}),"))
-    return F.when(record.contains('"'), F.transform(raw, _unquote)).otherwise(F.split(record, ","))
+    quoted, plain = F.transform(raw, _unquote), F.split(record, ",")
+    fields = F.when(record.contains('"'), quoted).otherwise(plain)
+    return F.transform(fields, lambda field: F.when(field != "", field))
 
 
 def _unquote(field: Column) -> Column:

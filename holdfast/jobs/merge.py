@@ -27,8 +27,7 @@ def subscriber_merge(
     tables = Tables(spark, data_dir)
     table = KeyedTable(Versions(output_folder(spark, output)), _newest_per_customer)
     delivered = tables.lines(source)
-    records = lines.valid_records(delivered).drop("file_name")
-    changes = records.withColumns(
+    changes = lines.valid_records(delivered).withColumns(
         {"study_group": F.lit(None).cast("string"), "was_subscriber": F.lit(False)}
     )
     if not table.versions.all():

@@ -79,8 +79,9 @@ def answer_requests(
     figures = ("customers", "total_cost", "net_value", "roi")
     answers = reporting.with_returns(chosen.totals()).withColumnRenamed("roi_ratio", "roi")
     # A question has no answer row if nobody is profitable: the empty selection is then the best.
+    status = F.when(valid, F.coalesce("status", F.lit("complete"))).otherwise("rejected")
     return attach(requests, answers.select(*_QUESTION, "status", *figures), _QUESTION).select(
         "request_id",
-        F.when(valid, F.coalesce("status", F.lit("complete"))).otherwise("rejected").alias("status"),
+        status.alias("status"),
         *(F.when(valid, or_zero(name)).alias(name) for name in figures),
     )

@@ -1,6 +1,7 @@
 """Filling gaps and encoding levels with what was learned from training rows only."""
 
 from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from itertools import accumulate
@@ -48,12 +49,13 @@ def value_counts(
 def feature_audit(train: DataFrame) -> DataFrame:
     """Per encoded feature: its training rows, the models that may use it, and whether it leaks."""
     # A numeric column is a feature even if it has no finite value.
-    totals = train.agg(*(F.count(finite(name)).alias(name) for name in NUMERIC_COLUMNS))
-    numbers = totals.unpivot([], None, "source_column", "rows")
-    levels = value_counts(train, numeric=()).select(
-        "source_column", "rows", F.concat_ws("_", "source_column", "level").alias("feature")
+    numeric = [{"source_column": name, "rows": 0} for name in NUMERIC_COLUMNS]
+    counts = value_counts(train)
+    counts = (
+        counts.unionByName(local_table(train.sparkSession, numeric, counts.schema))
+        .groupBy("source_column", F.concat_ws("_", "source_column", "level").alias("feature"))
+        .agg(F.sum("rows").alias("rows"))
     )
-    counts = levels.unionByName(numbers.withColumn("feature", F.col("source_column")))
     in_value_model = ~F.col("source_column").isin(*HIDDEN_FROM_VALUE)
     return counts.select(
         "feature",
@@ -67,14 +69,39 @@ def feature_audit(train: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class Preprocessor:
-    """Exact medians of the numeric columns, and levels and commonest level of the others.
+class Imputer:
+    """The exact median of each numeric column and the commonest level of each other one.
 
-    Levels are exact text in code-point order. A column without a training value has no fill.
+    Ties go to the smallest level. A column without a training value has no fill.
     """
 
     medians: dict[str, float | None]
     modes: dict[str, str | None]
+
+    @classmethod
+    def fit(
+        cls,
+        train: DataFrame,
+        numeric: Sequence[str] = NUMERIC_COLUMNS,
+        categorical: Sequence[str] = CATEGORICAL_COLUMNS,
+    ) -> "Imputer":
+        seen = _collect_counts(value_counts(train, numeric, categorical), all_levels=False)
+        return cls({c: _median(seen[c]) for c in numeric}, {c: _mode(seen[c]) for c in categorical})
+
+    def fill(self, df: DataFrame) -> DataFrame:
+        """Replace nulls and non-finite numbers. Numeric columns become doubles."""
+        numbers = {
+            name: F.coalesce(finite(name).cast("double"), F.lit(median))
+            for name, median in self.medians.items()
+        }
+        texts = {name: F.coalesce(name, F.lit(mode)) for name, mode in self.modes.items()}
+        return df.withColumns(numbers | texts)
+
+
+@dataclass(frozen=True)
+class Preprocessor(Imputer):
+    """An imputer that also knows every training level, as exact text in code-point order."""
+
     levels: dict[str, list[str]]
 
     @classmethod
@@ -84,20 +111,11 @@ class Preprocessor:
         numeric: Sequence[str] = NUMERIC_COLUMNS,
         categorical: Sequence[str] = CATEGORICAL_COLUMNS,
     ) -> "Preprocessor":
-        # Months and prices repeat, so their counts are usually few enough to settle everything.
-        counts = value_counts(train, numeric, categorical)
-        rows = take_if_few(counts)
-        if rows is None:
-            rows = take_parameters(_levels_and_medians(pin(counts)), "levels", MAX_LEVELS)
-
-        seen = {name: {} for name in (*numeric, *categorical)}
-        for name, number, level, count in rows:
-            seen[name][number if level is None else level] = count
-        levels = {name: sorted(seen[name]) for name in categorical}
+        seen = _collect_counts(value_counts(train, numeric, categorical), all_levels=True)
         return cls(
             medians={name: _median(seen[name]) for name in numeric},
-            modes={name: max(levels[name], key=seen[name].get, default=None) for name in levels},
-            levels=levels,
+            modes={name: _mode(seen[name]) for name in categorical},
+            levels={name: sorted(seen[name]) for name in categorical},
         )
 
     @property
@@ -115,15 +133,6 @@ class Preprocessor:
         """The features that have no gaps after filling, which are those a model can learn from."""
         return [f for f in self.features if self.medians.get(f.column, 0.0) is not None]
 
-    def fill(self, df: DataFrame) -> DataFrame:
-        """Replace nulls and non-finite numbers. Numeric columns become doubles."""
-        numbers = {
-            name: F.coalesce(finite(name).cast("double"), F.lit(median))
-            for name, median in self.medians.items()
-        }
-        texts = {name: F.coalesce(name, F.lit(mode)) for name, mode in self.modes.items()}
-        return df.withColumns(numbers | texts)
-
     def entries(self) -> Column:
         """A filled row in sparse form: (feature_index, feature_value) per column.
 
@@ -158,13 +167,34 @@ class Preprocessor:
         return cls(**(folder / "preprocessor.json").read_document("saved preprocessor"))
 
 
-def _levels_and_medians(counts: DataFrame) -> DataFrame:
-    """The counts with each numeric column reduced, on the cluster, to its median."""
-    numbers = counts.where(F.isnull("level")).withColumnRenamed("number", "value")
-    medians = counted_percentiles(numbers, [MEDIAN], ["source_column"]).select(
-        "source_column", F.get("percentiles", 0).alias("number"), F.lit(1).alias("rows")
-    )
-    return counts.where(F.isnotnull("level")).unionByName(medians, allowMissingColumns=True)
+def _collect_counts(counts: DataFrame, all_levels: bool) -> dict[str, dict]:
+    """Per column, the rows of each value.
+
+    Months, prices and levels repeat, so there are usually few. If not, each column is first
+    reduced on the cluster to its median or, unless all levels are needed, its commonest level.
+    """
+    rows = take_if_few(counts)
+    if rows is None:
+        counts, by = pin(counts), ["source_column"]
+        numbers = counts.where(F.isnull("level")).withColumnRenamed("number", "value")
+        medians = counted_percentiles(numbers, [MEDIAN], by).select(
+            *by, F.get("percentiles", 0).alias("number")
+        )
+        levels = counts.where(F.isnotnull("level"))
+        if not all_levels:
+            commonest = F.min_by("level", F.struct(-F.col("rows"), "level"))
+            levels = levels.groupBy(*by).agg(commonest.alias("level"), F.max("rows").alias("rows"))
+        reduced = levels.unionByName(medians, allowMissingColumns=True).fillna({"rows": 1})
+        rows = take_parameters(reduced, "levels", MAX_LEVELS)
+
+    seen = defaultdict(dict)
+    for row in rows:
+        seen[row.source_column][row.number if row.level is None else row.level] = row.rows
+    return seen
+
+
+def _mode(counts: dict[str, int]) -> str | None:
+    return max(sorted(counts), key=counts.get, default=None)
 
 
 def _median(counts: dict[float, int]) -> float | None:

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 
 from holdfast.errors import InvalidDataError
 from holdfast.models.features import as_matrix
-from holdfast.sources.scratch import shared_folder
 
-# The least and most rows for a task: every pass pays for each task, and each is cached whole.
-_ROWS_PER_TASK = (4_000, 1_000_000)
+# Every pass pays for each task, and a task's rows are cached whole.
+_LEAST_ROWS_PER_TASK = 4_000
+_MOST_ROWS_PER_TASK = 1_000_000
 _ROWS_PER_CHUNK = 20_000
 _VALUES_PER_PIECE = 8_192
 # Partial sums of more values than this in all are added up on the cluster first.
@@ -23,28 +23,36 @@ _MAX_SUM_VALUES = 50_000_000
 
 
 class TrainingSet(NamedTuple):
+    """Training rows, how many they are, and over how many tasks they are spread."""
+
     rows: DataFrame
     size: int
     tasks: int
 
 
-@contextmanager
-def training_set(train: DataFrame, keys: Sequence[str] = ("customer_id",)) -> Iterator[TrainingSet]:
-    """Cache the rows for many passes, laid out by their keys alone.
+def laid_out(
+    train: DataFrame, keys: Sequence[str], least_per_task: int = _LEAST_ROWS_PER_TASK
+) -> TrainingSet:
+    """The rows in evenly sized partitions and an order that depend on their unique `keys` alone.
 
     Samples taken per partition are then the same whatever the input order, and the same again if a
     lost partition is rebuilt.
     """
-    spark = train.sparkSession
-    shared_folder(spark)
     size = train.count()
     if size == 0:
         raise InvalidDataError("there are no training rows to learn from")
-    most, fewest = (math.ceil(size / rows) for rows in _ROWS_PER_TASK)
-    tasks = max(fewest, min(most, spark.sparkContext.defaultParallelism))
-    rows = train.repartition(tasks, *keys).sortWithinPartitions(*keys).persist()
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(size / _MOST_ROWS_PER_TASK), min(math.ceil(size / least_per_task), cores))
+    return TrainingSet(train.repartition(tasks, *keys).sortWithinPartitions(*keys), size, tasks)
+
+
+@contextmanager
+def training_set(train: DataFrame) -> Iterator[TrainingSet]:
+    """Customers laid out and cached for many passes. A lost part of the cache is computed again."""
+    data = laid_out(train, ["customer_id"])
+    rows = data.rows.drop("customer_id").persist()
     try:
-        yield TrainingSet(rows, size, tasks)
+        yield data._replace(rows=rows)
     finally:
         rows.unpersist()
 
@@ -74,7 +82,7 @@ def add_up(
 ) -> np.ndarray:
     """One pass: the sum over all chunks of `measure`, an array whose shape is fixed in advance."""
     if math.prod(shape) > _MAX_SUM_VALUES:
-        raise InvalidDataError(f"sums of shape {shape} are too large; use fewer levels or durations")
+        raise InvalidDataError(f"too many levels or durations for sums of shape {shape}")
 
     def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(map(measure, chunks(batches)), np.zeros(shape)).ravel()
@@ -89,7 +97,7 @@ def add_up(
         yield pa.record_batch({"start": batch["start"][:1], "values": [total]})
 
     schema = "start long, values array<double>"
-    pieces = data.rows.drop("customer_id").mapInArrow(sum_task, schema)
+    pieces = data.rows.mapInArrow(sum_task, schema)
     if data.tasks * math.prod(shape) > MAX_COLLECTED_VALUES:
         pieces = pieces.groupBy("start").applyInArrow(sum_piece, schema)
     total = np.zeros(math.prod(shape))

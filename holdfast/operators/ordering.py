@@ -118,8 +118,10 @@ def value_ranks(
 
     df = df.withColumn("_group", F.struct(*by) if by else F.lit(0))
     values = df.select("_group", stacked("column", "value", {name: name for name in columns}))
-    ranks = running(values.groupBy(values.columns).count(), ["value"], values.columns[:2], ["count"])
-    salts = F.ceil(F.col("count") / F.greatest(_HOT_SHARE * F.col("total_count"), F.lit(WINDOW_ROWS)))
+    counts = values.groupBy("_group", "column", "value").count()
+    ranks = running(counts, ["value"], ["_group", "column"], ["count"])
+    rows_per_salt = F.greatest(_HOT_SHARE * F.col("total_count"), F.lit(WINDOW_ROWS))
+    salts = F.ceil(F.col("count") / rows_per_salt)
     for name in columns:
         own = ranks.where(F.col("column") == name).select(
             "_group",

@@ -5,14 +5,62 @@ selection is just a count per segment. Spark ranks the candidates and finds wher
 out; this module sees only the few dozen rows around that point.
 """
 
+import math
+from collections.abc import Sequence
+from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
+from holdfast.operators.candidates import CampaignRules
+
+SETTLED_COLUMNS = "segment string, affordable long, quota long, quota_value double, status string"
 # Net values closer than this many dollars are taken as equal.
 _TOLERANCE = 1e-9
 
 
+class Tariff(NamedTuple):
+    """The campaign's rules in whole numbers.
+
+    Attributes:
+        step: The largest amount of dollars that divides every segment's cost.
+        units: The cost of an offer per segment, in steps.
+        cheapest_first: Whether, between equally profitable selections, cost decides before ids.
+    """
+
+    step: Fraction
+    units: dict[str, int]
+    minimum: int
+    cheapest_first: bool
+
+    @classmethod
+    def of(cls, rules: CampaignRules, cheapest_first: bool = False) -> "Tariff":
+        costs = {segment.name: Fraction(str(segment.cost)) for segment in rules.segments}
+        step = Fraction(
+            math.gcd(*(cost.numerator for cost in costs.values())),
+            math.lcm(*(cost.denominator for cost in costs.values())),
+        )
+        units = {name: int(cost / step) for name, cost in costs.items()}
+        return cls(step, units, rules.min_per_segment, cheapest_first)
+
+    @property
+    def dearest(self) -> int:
+        return max(self.units.values())
+
+    @property
+    def reach(self) -> int:
+        """How far from the greedy count an optimal count can lie, in any segment.
+
+        With whole costs of at most w, among more than 2w swapped rows some added and some dropped
+        rows cost the same in total, and swapping those back loses nothing (Polak, Rohwedder and
+        Węgrzycki, "Knapsack and Subset Sum with Small Items", 2021). Segment minimums move the
+        greedy cut by at most the rows that their cost displaces.
+        """
+        costs = self.units.values()
+        return 2 * max(costs) + (self.minimum * sum(costs) + max(costs)) // min(costs) + 1
+
+
 class Margin(NamedTuple):
     """Consecutive rows of one segment's ranking, around the point where the budget runs out.
 
@@ -20,6 +68,7 @@ class Margin(NamedTuple):
         cost: Of one offer, in whole cost units.
         affordable: How many of the segment are in the longest affordable prefix of all candidates.
         skipped: How many of the segment rank before the first of these rows.
+        worth: The value of the segment's best up to just before the first row, then up to each.
     """
 
     cost: int
@@ -28,6 +77,20 @@ class Margin(NamedTuple):
     net_values: np.ndarray
     returns: np.ndarray
     customer_ids: np.ndarray
+    worth: np.ndarray
+
+    @classmethod
+    def of(cls, rows: dict[str, np.ndarray], tariff: Tariff) -> "Margin":
+        cost, values = tariff.units[rows["segment"][0]], rows["incremental_value"]
+        return cls(
+            cost=cost,
+            affordable=int(rows["affordable"][0]),
+            skipped=int(rows["segment_place"][0]) - 1,
+            net_values=values - float(cost * tariff.step),
+            returns=rows["bang_per_buck"],
+            customer_ids=rows["customer_id"],
+            worth=np.append(rows["segment_value"][0] - values[0], rows["segment_value"]),
+        )
 
     def wanted(self, minimum: int) -> int:
         """The segment's minimum, or all it has if that is less."""
@@ -37,15 +100,37 @@ class Margin(NamedTuple):
         return list(zip(-self.returns[start:stop], self.customer_ids[start:stop], strict=True))
 
 
-def reach(costs: list[int], minimum: int) -> int:
-    """How far from the greedy count an optimal count can lie, in any segment.
-
-    With whole costs of at most w, among more than 2w swapped rows some added and some dropped rows
-    cost the same in total, and swapping those back loses nothing (Polak, Rohwedder and Węgrzycki,
-    "Knapsack and Subset Sum with Small Items", 2021). Segment minimums move the greedy cut by at
-    most the rows that their cost displaces.
-    """
-    return 2 * max(costs) + (minimum * sum(costs) + max(costs)) // min(costs) + 1
+def settle(table: pa.Table, keys: Sequence[str], tariff: Tariff) -> pa.Table:
+    """From the marginal rows of one selection: its `keys` and `SETTLED_COLUMNS` per segment."""
+    table = table.sort_by([("segment", "ascending"), ("segment_place", "ascending")])
+    rows = {name: table[name].to_numpy() for name in table.column_names}
+    _, firsts, sizes = np.unique(rows["segment"], return_index=True, return_counts=True)
+    margins = [
+        Margin.of({name: column[first : first + size] for name, column in rows.items()}, tariff)
+        for first, size in zip(firsts, sizes, strict=True)
+    ]
+    status, counts = _apply_method(rows["method"][0], margins, int(rows["funds"][0]), tariff)
+    worth = [m.worth[count - m.skipped] for m, count in zip(margins, counts, strict=True)]
+    return (
+        table.select([*keys, "segment", "affordable"])
+        .take(firsts)
+        .append_column("quota", pa.array(counts, pa.int64()))
+        .append_column("quota_value", pa.array(worth, pa.float64()))
+        .append_column("status", pa.array([status] * len(counts), pa.string()))
+    )
+
+
+def _apply_method(
+    method: str, margins: list[Margin], funds: int, tariff: Tariff
+) -> tuple[str, list[int]]:
+    prefix, minimum = [margin.affordable for margin in margins], tariff.minimum
+    if method == "greedy":
+        return "complete", prefix
+    if method == "fair":
+        return "complete", topped_up(margins, prefix, funds, minimum)
+    if (best := optimal_counts(margins, funds, minimum, tariff.cheapest_first)) is not None:
+        return "complete", best
+    return "fallback", topped_up(margins, greedy_counts(margins, funds), funds, minimum)
 
 
 def topped_up(margins: list[Margin], counts: list[int], budget: int, minimum: int) -> list[int]:

@@ -14,16 +14,14 @@ budgets, not with their product.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from fractions import Fraction
-from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.errors import check_choices
-from holdfast.functions.numeric import flag, floor_div
+from holdfast.functions.numeric import flag, floor_div, or_zero
+from holdfast.functions.sql import quoted
 from holdfast.operators import quotas
 from holdfast.operators.candidates import CampaignRules, is_profitable
 from holdfast.operators.ordering import running, shortlist
@@ -35,6 +33,7 @@ METHODS = ("greedy", "fair", "optimal")
 # The exact search grows with the dearest offer, counted in steps that divide all costs.
 MAX_COST_UNITS = 200
 _MOST_UNITS = 2**62
+_BUDGETS_PER_TASK = 50
 
 
 def check_budgets(budgets: Sequence[float]) -> None:
@@ -102,7 +101,7 @@ class Selections:
         An audience without a profitable candidate has no rows.
         """
         quota, segment = F.col("quota"), F.col("segment")
-        cost = _per_segment(self.rules, [F.lit(float(s.cost)) for s in self.rules.segments])
+        cost = _per_segment(self.rules, [float(s.cost) for s in self.rules.segments])
         return self.quotas.groupBy(*self.by, "method", "budget", "status").agg(
             F.sum(quota).alias("customers"),
             F.sum(quota * cost).alias("total_cost"),
@@ -130,51 +129,39 @@ def select(
     """
     check_choices("method", methods, METHODS)
     if isinstance(budgets, DataFrame):
-        highest = budgets.agg(F.max("budget")).first()[0] or 0.0
+        highest, count = budgets.agg(or_zero(F.max("budget")), F.count("*")).first()
     else:
         check_budgets(budgets)
-        highest = max(budgets)
+        highest, count = max(budgets), len(budgets)
         rows = [{"budget": float(budget)} for budget in sorted(set(budgets))]
         budgets = local_table(candidates.sparkSession, rows, "budget double")
 
-    units = _CostUnits.of(rules)
-    if "optimal" in methods and max(units.costs) > MAX_COST_UNITS:
+    tariff = quotas.Tariff.of(rules, cheapest_first)
+    if "optimal" in methods and tariff.dearest > MAX_COST_UNITS:
         raise ValueError(f"exact selection needs costs of at most {MAX_COST_UNITS} common steps")
+
     keys = [*by, "method"]
-    queue = pin(_queue(candidates, methods, by, rules, units, highest))
-    margins = _margins(queue, _break_points(queue, budgets, keys, units), keys, rules, units)
-    settled = _settle(margins, [*keys, "budget"], rules, units, cheapest_first)
+    queue = pin(_queue(candidates, methods, by, rules, highest))
+    margins = _margins(queue, _break_points(queue, budgets, keys, tariff), keys, tariff)
+    settled = _settle(margins, [*keys, "budget"], tariff, count)
     largest = int(highest // min(segment.cost for segment in rules.segments)) + 1
     ranked = queue.select(*candidates.columns, "method", "segment_place")
     return Selections(ranked, settled, tuple(by), rules, largest)
 
 
-class _CostUnits(NamedTuple):
-    """Money in whole steps of the largest amount that divides every segment's cost."""
-
-    step: Fraction
-    costs: list[int]
-
-    @classmethod
-    def of(cls, rules: CampaignRules) -> "_CostUnits":
-        costs = [Fraction(str(segment.cost)) for segment in rules.segments]
-        step = Fraction(
-            math.gcd(*(c.numerator for c in costs)), math.lcm(*(c.denominator for c in costs))
-        )
-        return cls(step, [int(cost / step) for cost in costs])
-
-    def within(self, dollars: Column) -> Column:
-        units = dollars * self.step.denominator / self.step.numerator
-        return F.floor(F.least(units, F.lit(float(_MOST_UNITS))))
-
-
-def _per_segment(rules: CampaignRules, values: Sequence[Column]) -> Column:
+def _per_segment(rules: CampaignRules, values: Sequence[Column | float]) -> Column:
     """Of one value per segment, that of the row's own."""
     pairs = zip(rules.segments, values, strict=True)
     return F.coalesce(*(F.when(F.col("segment") == s.name, value) for s, value in pairs))
 
 
-def _queue(candidates, methods, by, rules, units, highest_budget) -> DataFrame:
+def _queue(
+    candidates: DataFrame,
+    methods: Sequence[str],
+    by: Sequence[str],
+    rules: CampaignRules,
+    highest_budget: float,
+) -> DataFrame:
     """Rank by return per dollar, tracking spend and each segment's count and value so far."""
     cost, value = F.col("treatment_cost"), F.col("incremental_value")
     allowance = max(highest_budget, rules.min_per_segment * max(s.cost for s in rules.segments))
@@ -190,7 +177,7 @@ def _queue(candidates, methods, by, rules, units, highest_budget) -> DataFrame:
         "customer_id",
     ]
     indices = range(len(rules.segments))
-    tracked = {"units": _per_segment(rules, [F.lit(c) for c in units.costs])}
+    tracked = {"units": _per_segment(rules, list(quotas.Tariff.of(rules).units.values()))}
     for index, segment in enumerate(rules.segments):
         inside = flag(F.col("segment") == segment.name)
         tracked |= {f"count{index}": inside, f"value{index}": inside * value}
@@ -209,22 +196,24 @@ def _queue(candidates, methods, by, rules, units, highest_budget) -> DataFrame:
     )
 
 
-def _break_points(queue, budgets, keys, units) -> DataFrame:
+def _break_points(
+    queue: DataFrame, budgets: DataFrame, keys: Sequence[str], tariff: quotas.Tariff
+) -> DataFrame:
     """Per budget, the first row it cannot pay for, or the last row if it can pay for all.
 
     Spend is cut into bands as wide as the dearest offer, which makes this an equi-join: the row
     starts in the budget's own band or in the one before. Last rows get a band of their own too.
     """
-    width, end_band = max(units.costs), F.lit(-2)
-    start, funds = F.col("running_units") - F.col("units"), F.col("funds")
-    own_band = F.array(floor_div(start, width))
-    rows = queue.withColumn(
-        "band",
-        F.explode(F.when(F.col("is_last"), F.array_append(own_band, end_band)).otherwise(own_band)),
-    )
-    probes = budgets.withColumn("funds", units.within(F.col("budget"))).withColumn(
-        "band", F.explode(F.array(floor_div(funds, width), floor_div(funds, width) - 1, end_band))
-    )
+    start, funds, end_band = F.col("running_units") - F.col("units"), F.col("funds"), F.lit(-2)
+    own_band = F.array(floor_div(start, tariff.dearest))
+    bands = F.when(F.col("is_last"), F.array_append(own_band, end_band)).otherwise(own_band)
+    rows = queue.withColumn("band", F.explode(bands))
+
+    in_units = F.col("budget") * tariff.step.denominator / tariff.step.numerator
+    band = floor_div(funds, tariff.dearest)
+    probes = budgets.withColumn("funds", F.floor(F.least(in_units, F.lit(float(_MOST_UNITS)))))
+    probes = probes.withColumn("band", F.explode(F.array(band, band - 1, end_band)))
+
     paid = funds >= F.col("running_units")
     found = F.when(F.col("band") == end_band, paid).otherwise((start <= funds) & ~paid)
     shared = [name for name in keys if name in budgets.columns]
@@ -235,18 +224,15 @@ def _break_points(queue, budgets, keys, units) -> DataFrame:
     )
 
 
-def _margins(queue, break_points, keys, rules, units) -> DataFrame:
+def _margins(
+    queue: DataFrame, break_points: DataFrame, keys: Sequence[str], tariff: quotas.Tariff
+) -> DataFrame:
     """Per budget, each segment's rows that the method might add to or drop from the prefix."""
-    minimum = rules.min_per_segment
-    names = F.lit([segment.name for segment in rules.segments])
-    per_segment = break_points.select(
-        "*", F.inline(F.arrays_zip(names, "counts")).alias("segment", "count")
-    )
+    per_segment = F.inline(F.arrays_zip(F.lit(list(tariff.units)), "counts"))
     affordable = F.col("count") - flag(F.col("segment") == F.col("unpaid"))
-    reach = F.when(F.col("method") == "optimal", quotas.reach(units.costs, minimum))
-    reach = reach.otherwise(max(minimum, 1))
+    reach = F.when(F.col("method") == "optimal", tariff.reach).otherwise(max(tariff.minimum, 1))
     places = F.sequence(F.greatest(affordable - reach, F.lit(1)), affordable + reach)
-    wanted = per_segment.select(
+    wanted = break_points.select("*", per_segment.alias("segment", "count")).select(
         *keys,
         "budget",
         "funds",
@@ -254,68 +240,19 @@ def _margins(queue, break_points, keys, rules, units) -> DataFrame:
         affordable.alias("affordable"),
         F.explode(places).alias("segment_place"),
     )
-    rows = queue.select(
-        *keys,
-        "segment",
-        "segment_place",
-        "segment_value",
-        "customer_id",
-        "bang_per_buck",
-        "incremental_value",
-    )
-    return wanted.join(rows, [*keys, "segment", "segment_place"])
+    position = [*keys, "segment", "segment_place"]
+    figures = ("segment_value", "customer_id", "bang_per_buck", "incremental_value")
+    return wanted.join(queue.select(*position, *figures), position)
 
 
-def _settle(margins, keys, rules, units, cheapest_first) -> DataFrame:
+def _settle(margins: DataFrame, keys: list[str], tariff: quotas.Tariff, count: int) -> DataFrame:
     """Per selection and segment: `quota`, its value, and the selection's `status`."""
-    minimum = rules.min_per_segment
-    prices = {s.name: (s.cost, c) for s, c in zip(rules.segments, units.costs, strict=True)}
-
-    def settle(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("segment", "ascending"), ("segment_place", "ascending")])
-        rows = {name: table[name].to_numpy() for name in table.column_names}
-        names, firsts, sizes = np.unique(rows["segment"], return_index=True, return_counts=True)
-        found, values = [], []
-        for name, first, size in zip(names, firsts, sizes, strict=True):
-            own = {key: column[first : first + size] for key, column in rows.items()}
-            dollars, cost = prices[name]
-            found.append(
-                quotas.Margin(
-                    cost=cost,
-                    affordable=int(own["affordable"][0]),
-                    skipped=int(own["segment_place"][0]) - 1,
-                    net_values=own["incremental_value"] - dollars,
-                    returns=own["bang_per_buck"],
-                    customer_ids=own["customer_id"],
-                )
-            )
-            before = own["segment_value"][0] - own["incremental_value"][0]
-            values.append([before, *own["segment_value"]])
-
-        status, counts = _apply_method(
-            rows["method"][0], found, int(rows["funds"][0]), minimum, cheapest_first
-        )
-        worth = [v[n - m.skipped] for v, n, m in zip(values, counts, found, strict=True)]
-        return (
-            table.select([*keys, "segment", "affordable"])
-            .take(firsts)
-            .append_column("quota", pa.array(counts, pa.int64()))
-            .append_column("quota_value", pa.array(worth, pa.float64()))
-            .append_column("status", pa.array([status] * len(counts)))
-        )
 
-    schema = ", ".join(f"`{name}` {kind}" for name, kind in margins.select(*keys).dtypes)
-    schema += ", segment string, affordable long, quota long, quota_value double, status string"
-    return margins.groupBy(*keys).applyInArrow(settle, schema)
-
-
-def _apply_method(method, margins, funds, minimum, cheapest_first) -> tuple[str, list[int]]:
-    prefix = [margin.affordable for margin in margins]
-    if method == "greedy":
-        return "complete", prefix
-    if method == "fair":
-        return "complete", quotas.topped_up(margins, prefix, funds, minimum)
-    if (best := quotas.optimal_counts(margins, funds, minimum, cheapest_first)) is not None:
-        return "complete", best
-    prefix = quotas.greedy_counts(margins, funds)
-    return "fallback", quotas.topped_up(margins, prefix, funds, minimum)
+    def settle(rows: pa.Table) -> pa.Table:
+        return quotas.settle(rows, keys, tariff)
+
+    schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in margins.select(*keys).dtypes)
+    # The work lies in the `count` of budgets, not in their few bytes, so tasks must not be merged.
+    tasks = min(count // _BUDGETS_PER_TASK, margins.sparkSession.sparkContext.defaultParallelism)
+    spread = margins.repartition(tasks, *keys) if tasks > 1 else margins
+    return spread.groupBy(*keys).applyInArrow(settle, f"{schema}, {quotas.SETTLED_COLUMNS}")

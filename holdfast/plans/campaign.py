@@ -150,7 +150,8 @@ def peak_budget(
     """Per study group and method, the least swept budget within a range that earns the most."""
     budgets = [budget for budget in whatif.SWEEP_BUDGETS if lowest <= budget <= highest]
     sweep = whatif.budget_sweep(_pool(spark, data_dir), budgets, by=["study_group"])
-    return sweep.where("is_peak").select("study_group", "method", "budget", "customers", "net_value")
+    peaks = sweep.where("is_peak")
+    return peaks.select("study_group", "method", "budget", "customers", "net_value")
 
 
 def scenario_analysis(

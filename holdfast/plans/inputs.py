@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.numeric import finite
 from holdfast.models.features import Feature
 from holdfast.models.hazards import HazardModel
-from holdfast.models.preprocessor import Preprocessor
+from holdfast.models.preprocessor import Imputer, Preprocessor
 from holdfast.operators import candidates, context, scores
 from holdfast.operators.candidates import CampaignRules
 from holdfast.operators.preparation import in_group, targets
@@ -78,8 +78,8 @@ def with_market(subscribers: DataFrame, tables: Tables) -> DataFrame:
 def context_inputs(tables: Tables) -> DataFrame:
     """Each subscriber with just the columns that base churn is derived from, gaps filled."""
     train = train_subscribers(tables, *context.INPUTS)
-    preprocessor = Preprocessor.fit(train, context.NUMERIC_INPUTS, context.CATEGORICAL_INPUTS)
-    return preprocessor.fill(tables.distinct("subscribers", "study_group", *context.INPUTS))
+    imputer = Imputer.fit(train, context.NUMERIC_INPUTS, context.CATEGORICAL_INPUTS)
+    return imputer.fill(tables.distinct("subscribers", "study_group", *context.INPUTS))
 
 
 def stored_model(tables: Tables) -> HazardModel:

@@ -112,7 +112,8 @@ learners AS (
            max(tau_se) FILTER (model_name = 'dr_learner') AS tau_se
     FROM current_scores WHERE model_name IN ('s_learner', 'dr_learner') GROUP BY customer_id),
 valued AS (
-    SELECT DISTINCT customer_id, study_group, if(isfinite(predicted_clv), predicted_clv, NULL) AS clv
+    SELECT DISTINCT customer_id, study_group,
+           if(isfinite(predicted_clv), predicted_clv, NULL) AS clv
     FROM clv_scores),
 scored AS (
     SELECT customer_id, study_group, dr_score AS tau, tau_se, clv

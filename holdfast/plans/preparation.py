@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.text import DECIMAL, coerce_number, parse_number
 from holdfast.models.features import refuse_leaks
-from holdfast.models.preprocessor import MAX_LEVELS, Preprocessor, feature_audit, value_counts
+from holdfast.models.preprocessor import (
+    MAX_LEVELS,
+    Imputer,
+    Preprocessor,
+    feature_audit,
+    value_counts,
+)
 from holdfast.operators import lines, preparation, validation
 from holdfast.operators.summaries import take_parameters
 from holdfast.plans.inputs import ATTRIBUTES, train_subscribers
@@ -79,8 +85,8 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """All subscribers with gaps filled by the training group's medians and commonest levels."""
     tables = Tables(spark, data_dir)
-    preprocessor = Preprocessor.fit(train_subscribers(tables, *ATTRIBUTES))
-    return preprocessor.fill(tables.distinct("subscribers", "study_group", *ATTRIBUTES))
+    imputer = Imputer.fit(train_subscribers(tables, *ATTRIBUTES))
+    return imputer.fill(tables.distinct("subscribers", "study_group", *ATTRIBUTES))
 
 
 def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from holdfast.plans.inputs import (
     with_current_baseline,
 )
 from holdfast.session import concurrently
-from holdfast.settings import REPORT_HORIZONS, TRAIN, VALUE_HORIZON
+from holdfast.settings import REPORT_HORIZONS, VALUE_HORIZON
 from holdfast.sources.tables import Tables
 from holdfast.sources.versions import publish
 
@@ -133,8 +133,9 @@ def survival_scorecard(spark: SparkSession, data_dir: str, output: str | None =
 
 def _panel(spark: SparkSession, data_dir: str, name: str, forecast: Column) -> DataFrame:
     """The outcomes of the back-test customers whose forecast is a number, with that number."""
-    columns = (*_BY, *_OUTCOME, forecast.alias(name))
-    return Tables(spark, data_dir).distinct("survival_backtest", *columns, where=is_finite(forecast))
+    return Tables(spark, data_dir).distinct(
+        "survival_backtest", *_BY, *_OUTCOME, forecast.alias(name), where=is_finite(forecast)
+    )
 
 
 def _risks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ baseline AS (
 _RANKED = "panel AS (SELECT DISTINCT * FROM survival_backtest WHERE isfinite(risk))"
 _FORECASTS = """
 panel AS (
-    SELECT DISTINCT *, 1 - curve[7] AS predicted, if(churned = 1 AND duration <= 6, 1, 0) AS observed
+    SELECT DISTINCT *, 1 - curve[7] AS predicted,
+           if(churned = 1 AND duration <= 6, 1, 0) AS observed
     FROM survival_backtest WHERE isfinite(curve[7]))"""
 
 

@@ -7,7 +7,7 @@ from holdfast.functions.numeric import finite, is_finite
 from holdfast.models.cox import fit_cox
 from holdfast.models.explain import partial_dependence
 from holdfast.models.features import Feature, for_survival
-from holdfast.models.preprocessor import Preprocessor
+from holdfast.models.preprocessor import Imputer
 from holdfast.models.trees import Bagging, Boosting
 from holdfast.models.value import (
     QUICK_VALUE_BOOSTING,
@@ -41,7 +41,7 @@ def clv_target(spark: SparkSession, data_dir: str) -> DataFrame:
     hazards, charges = concurrently(
         spark,
         lambda: inputs.with_current_baseline(inputs.stored_model(tables), tables),
-        lambda: Preprocessor.fit(inputs.train_subscribers(tables, _CHARGES), [_CHARGES], []),
+        lambda: Imputer.fit(inputs.train_subscribers(tables, _CHARGES), [_CHARGES], []),
     )
     scored = tables.distinct("subscribers", *_BY, _CHARGES, hazards.risk().alias("cox_risk"))
     valued = with_value_target(charges.fill(scored), hazards)

@@ -36,7 +36,7 @@ class KeyedTable:
         return rows if len(parts) == 1 else self.combine(rows)
 
     def upsert(self, draft: Folder, rows: DataFrame) -> DataFrame | None:
-        """Write `rows` into a version that is being published. Returns the snapshot, if it is one."""
+        """Write `rows` into a version being published. If that is a snapshot, return it."""
         parts = self._parts()
         if 0 < len(parts) < self.snapshot_every:
             (draft / "changes").write_table(self.combine(rows))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+def first_deliveries(stream: DataFrame, key: str, forget_after: str | None = None) -> DataFrame:
     """The rows whose whole-number `key` has not been seen before.
 
     Unlike its batch namesake, a stream's `dropDuplicates` shuffles every copy to the task that
@@ -20,4 +20,8 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
         first[np.unique(keys, return_index=True)[1]] = True
         return pa.array(first)
 
-    return stream.where(is_first_nearby.asNondeterministic()(key)).dropDuplicates([key])
+    thinned = stream.where(is_first_nearby.asNondeterministic()(key))
+    if forget_after:
+        recent = thinned.withWatermark("received_at", forget_after)
+        return recent.dropDuplicates([key, "received_at"])
+    return thinned.dropDuplicates([key])

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from holdfast.sources.folders import Folder
 from holdfast.sources.versions import Versions
 
-# A repeat may come at any time, so ids are remembered for good. That state belongs on disk.
+# A repeat may come at any time, so many ids are remembered. That state belongs on disk.
 _STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -27,10 +27,13 @@ class Pace:
         files_per_batch: The most input files in one batch.
         every: An interval such as "5 minutes" to keep running at. Without one, the stream works
             off what has landed and stops; the next run with the same output goes on from there.
+        forget_after: An interval such as "30 days" that bounds the memory of ids. Rows received
+            that long before the newest one are then dropped as repeats. Without it, none is lost.
     """
 
     files_per_batch: int = 1000
     every: str | None = None
+    forget_after: str | None = None
 
 
 def run(spark: SparkSession, writer: DataStreamWriter, root: Folder, pace: Pace) -> None:

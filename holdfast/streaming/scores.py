@@ -1,5 +1,7 @@
 """Following the scoring service's log, in which rows come late, twice and out of order."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,16 +17,13 @@ from holdfast.streaming.repeats import first_deliveries
 from holdfast.streaming.runner import Pace, publish_batches
 
 
-def _score_log(tables: Tables, pace: Pace) -> DataFrame:
-    return tables.stream("uplift_scores", pace.files_per_batch).drop("received_at")
-
-
 def stream_latest_scores(
     spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Upsert each batch into a table of current scores per customer and model, and return it."""
+    """Keep a table of each customer's current score per model, and return it."""
+    log = Tables(spark, data_dir).stream("uplift_scores", pace.files_per_batch)
     table = KeyedTable(Versions(output_folder(spark, output)), scores.latest_scores)
-    publish_batches(_score_log(Tables(spark, data_dir), pace), table.versions, table.upsert, pace)
+    publish_batches(log.drop("received_at"), table.versions, table.upsert, pace)
     return table.read()
 
 
@@ -35,61 +34,68 @@ def stream_campaign_pool(
     pace: Pace = Pace(),
     rules: CampaignRules = CampaignRules(),
 ) -> DataFrame:
-    """Keep `pool`, the size, cost and value of the profitable audience per segment, and return it.
-
-    A batch takes back what its customers contributed before and adds what they contribute now.
-    The sums are taken afresh at each snapshot, which stops rounding errors from building up, and
-    in the first batch of a run, since values or rules may have changed between runs.
-    """
+    """Keep the size, cost and value of the profitable audience per segment, and return them."""
     tables = Tables(spark, data_dir)
+    log = tables.stream("uplift_scores", pace.files_per_batch).drop("received_at")
     table = KeyedTable(Versions(output_folder(spark, output)), scores.latest_scores)
-    values = customer_values(tables)
-    pool = None
-
-    def contributions(current: DataFrame, sign: int) -> DataFrame:
-        eligible = candidates.above_floor(current, rules).join(values, "customer_id")
-        return (
-            candidates.price(eligible, rules)
-            .where(candidates.is_profitable())
-            .select(
-                "segment",
-                F.lit(sign).alias("customers"),
-                (sign * F.col("treatment_cost")).alias("total_cost"),
-                (sign * F.col("incremental_value")).alias("total_value"),
-            )
-        )
-
-    def write(draft: Folder, batch: DataFrame) -> None:
-        nonlocal pool
-        snapshot = table.upsert(draft, batch)
-        if snapshot is not None:
-            parts = contributions(snapshot, 1)
-        elif pool is None:
-            parts = contributions(scores.latest_scores(batch.unionByName(table.stored_rows())), 1)
-        else:
-            before = table.stored_rows().join(batch.select("customer_id").distinct(), "customer_id")
-            taken_back = contributions(scores.latest_scores(before), -1)
-            added = contributions(scores.latest_scores(batch.unionByName(before)), 1)
-            parts = pool.unionByName(taken_back).unionByName(added)
-        sums = parts.groupBy("segment").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
-        net = F.col("total_value") - F.col("total_cost")
-        summary = sums.where(F.col("customers") > 0).withColumn("net_value", net)
-        pool = (draft / "pool").write_table(summary).drop("net_value")
-
-    learner = _score_log(tables, pace).where(F.col("model_name") == "dr_learner")
-    publish_batches(learner, table.versions, write, pace)
+    pool = _Pool(table, customer_values(tables), rules)
+    publish_batches(log.where(log.model_name == "dr_learner"), table.versions, pool.refresh, pace)
     return (table.versions.latest("campaign pool") / "pool").read_table("campaign pool")
 
 
 def stream_score_monitor(
     spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep `weekly_activity`, each model's volume, reach and scores per week, and return it."""
+    """Keep each model's volume, reach and scores per week, and return them."""
     versions = Versions(output_folder(spark, output))
-    log = first_deliveries(_score_log(Tables(spark, data_dir), pace).drop("tau_se"), "score_id")
+    log = Tables(spark, data_dir).stream("uplift_scores", pace.files_per_batch).drop("tau_se")
+    weeks = scores.weekly_activity(first_deliveries(log, "score_id", pace.forget_after))
 
-    def write(draft: Folder, weeks: DataFrame) -> None:
-        (draft / "weekly_activity").write_table(weeks)
+    def write(draft: Folder, all_weeks: DataFrame) -> None:
+        (draft / "weekly_activity").write_table(all_weeks)
 
-    publish_batches(scores.weekly_activity(log), versions, write, pace, mode="complete")
+    publish_batches(weeks, versions, write, pace, mode="complete")
     return (versions.latest("weekly activity") / "weekly_activity").read_table("weekly activity")
+
+
+@dataclass
+class _Pool:
+    """Sums per segment over a table of current scores, stored as `pool` with every batch.
+
+    A batch takes back what its customers contributed before and adds what they contribute now.
+    The sums are taken afresh at each snapshot, which stops rounding errors from building up, and
+    in the first batch of a run, since values or rules may have changed between runs.
+    """
+
+    table: KeyedTable
+    values: DataFrame
+    rules: CampaignRules
+    sums: DataFrame | None = None
+
+    def refresh(self, draft: Folder, batch: DataFrame) -> None:
+        snapshot = self.table.upsert(draft, batch)
+        parts = self._updated(batch) if snapshot is None else self._contributions(snapshot)
+        totals = [F.sum(name).alias(name) for name in ("customers", "total_cost", "total_value")]
+        sums = parts.groupBy("segment").agg(*totals).where(F.col("customers") > 0)
+        net = F.col("total_value") - F.col("total_cost")
+        stored = (draft / "pool").write_table(sums.withColumn("net_value", net))
+        self.sums = stored.drop("net_value")
+
+    def _updated(self, batch: DataFrame) -> DataFrame:
+        before = self.table.stored_rows()
+        if self.sums is None:
+            return self._contributions(scores.latest_scores(batch.unionByName(before)))
+        before = before.join(batch.select("customer_id").distinct(), "customer_id")
+        taken_back = self._contributions(scores.latest_scores(before), sign=-1)
+        added = self._contributions(scores.latest_scores(batch.unionByName(before)))
+        return self.sums.unionByName(taken_back).unionByName(added)
+
+    def _contributions(self, current: DataFrame, sign: int = 1) -> DataFrame:
+        eligible = candidates.above_floor(current, self.rules).join(self.values, "customer_id")
+        profitable = candidates.price(eligible, self.rules).where(candidates.is_profitable())
+        return profitable.select(
+            "segment",
+            F.lit(sign).alias("customers"),
+            (sign * F.col("treatment_cost")).alias("total_cost"),
+            (sign * F.col("incremental_value")).alias("total_value"),
+        )

@@ -22,13 +22,13 @@ def stream_validate_lines(
     def write(draft: Folder, batch: DataFrame) -> None:
         batch.persist()
         try:
-            records = (draft / "records").write_table(lines.valid_records(batch))
+            records = (draft / "records").write_table(lines.valid_records(batch, "file_name"))
             (draft / "quarantine").write_table(lines.quarantined(batch))
             (draft / "counts").write_table(lines.count_verdicts(batch, records))
         finally:
             batch.unpersist()
 
-    publish_batches(first_deliveries(landed, "line_id"), versions, write, pace)
+    publish_batches(first_deliveries(landed, "line_id", pace.forget_after), versions, write, pace)
     return lines.delivery_report(appended(versions, "counts"))
 
 
@@ -37,10 +37,12 @@ def stream_risk_scoring(
 ) -> DataFrame:
     """Append each valid line's churn risk under the stored model to `risks`, and return them."""
     tables, root = Tables(spark, data_dir), output_folder(spark, output)
-    records = lines.valid_records(tables.stream("subscriber_lines", pace.files_per_batch))
-    risk = stored_model(tables).risk().alias("risk")
-    risks = records.select("line_id", "customer_id", "exported_at", risk)
+    model = stored_model(tables)
+    landed = tables.stream("subscriber_lines", pace.files_per_batch)
+    scored = lines.valid_records(landed, "received_at").select(
+        "line_id", "customer_id", "exported_at", "received_at", model.risk().alias("risk")
+    )
+    risks = first_deliveries(scored, "line_id", pace.forget_after).drop("received_at")
     path = (root / "risks").path
-    writer = first_deliveries(risks, "line_id").writeStream.format("parquet").option("path", path)
-    run(spark, writer, root, pace)
+    run(spark, risks.writeStream.format("parquet").option("path", path), root, pace)
     return spark.read.schema(risks.schema).parquet(path)

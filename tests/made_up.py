@@ -30,6 +30,8 @@ _USUAL_LEVELS = dict.fromkeys(CATEGORICAL_COLUMNS, ("No", "Yes")) | {
     "payment_method": ("Credit card", "Mailed check"),
 }
 _ODD_LEVELS = (None, None, "", "yes", "Yes ", "café", "café", "a.b, \"c\" `d` 'e'\\", "😀")
+_ODD_TOTALS = (None, "", " 1e3 ", "$5", "1,200", "NaN", ".5", "1e999")
+_ODD_NOTES = ("", " ", 'a\nb,"c"\\', "a\r\nb\r", "#x", "null", "x" * 30_000)
 _ODD_GROUPS = ("Train", "", "007", "a/b=c %20", "näh")
 
 
@@ -69,7 +71,7 @@ def line(line_id: int, text: str | None, week: int = 0) -> dict:
     }
 
 
-def score(score_id: int, customer_id: str, tau_hat: float | None, day: float = 0, **changes) -> dict:
+def score(score_id: int, customer_id: str, tau_hat: float, day: float = 0, **changes) -> dict:
     return {
         "score_id": score_id,
         "customer_id": customer_id,
@@ -156,10 +158,10 @@ class _Draw(random.Random):
             senior_citizen=self.mostly(self.randint(0, 1), (None, 2)),
             tenure=self.mostly(self.randint(0, 72), (None, -1, 500)),
             monthly_charges=self.mostly(round(self.number(19, 110), 2), (*NOT_NUMBERS, 50.0, 80.0)),
-            total_charges=self.mostly("99.5", (None, "", " 1e3 ", "$5", "1,200", "NaN", ".5", "1e999")),
+            total_charges=self.mostly("99.5", _ODD_TOTALS),
             churn=self.mostly(self.choice(("Yes", "No", "No")), (None, "YES", "Yes ", "unknown")),
             study_group=self.group(),
-            notes=self.mostly(None, ("", " ", 'a\nb,"c"\\', "a\r\nb\r", "#x", "null", "x" * 30_000)),
+            notes=self.mostly(None, _ODD_NOTES),
         )
 
     def lines(self, ids: list[str]) -> list[dict]:

@@ -14,7 +14,8 @@ COMMANDS = [
     "uplift --full-search",
     "backtest --full-search",
     "score --value-models a --uplift-models b",
-    "campaign --group val --model ensemble --budgets 1 2 --sweep --scenarios --comparison --uncapped",
+    "campaign --group val --model ensemble --budgets 1 2",
+    "campaign --sweep --scenarios --comparison --uncapped",
     "retention --split val --model ensemble --budget 5 --sweep --full-search --full-boosting",
     "requests",
     "dashboard --cost 4",
@@ -30,8 +31,9 @@ def test_options_fit_the_job(command):
 
 
 def test_a_query_is_stored_and_found_again(spark, tiny_tables, folder, capsys):
-    assert cli.main(["query", "effect_summary", "--data", tiny_tables, "--output", folder.path]) == 0
-    assert cli.main(["latest", "--output", folder.path]) == 0
+    output = f"--output={folder.path}"
+    assert cli.main(["query", "effect_summary", "--data", tiny_tables, output]) == 0
+    assert cli.main(["latest", output]) == 0
     version = capsys.readouterr().out.splitlines()[-1]
     assert sorted(pd.read_parquet(f"{version}/result").study_group) == ["test", "train", "val"]
 

@@ -18,13 +18,12 @@ HALF_DOLLARS = CampaignRules(segments=(Segment("low", 300, 2.5), Segment("high",
 
 def audiences(spark, rules=CampaignRules(), teams: int = 25, size: int = 9):
     """Small audiences whose few distinct, exact values make ties of every kind common."""
-    draw = random.Random(teams)
+    draw, values = random.Random(teams), (-8.0, 128.0, 160.0, 256.0, 320.0, 416.0)
     rows = [
-        (team, f"C{number}", draw.choice((1, 2, 3, 4)) / 32, draw.choice((-8, 128, 160, 256, 320, 416)))
+        (team, f"C{number}", draw.choice((1, 2, 3, 4)) / 32, draw.choice(values))
         for team in range(teams)
         for number in draw.sample(range(100, 999), draw.randint(1, size))
     ]
-    rows = [(*row[:3], float(row[3])) for row in rows]
     return candidates.price(spark.createDataFrame(rows, SCORED).checkpoint(), rules)
 
 
@@ -131,7 +130,7 @@ def test_target_list_is_paged_within_segments(spark, any_size):
     returns = everyone.incremental_value / everyone.treatment_cost
     assert (everyone.priority_score == returns.rank(method="dense", ascending=False)).all()
     page = reporting.target_page(targets, "mid", 2).toPandas()
-    assert page.customer_id.tolist() == everyone.customer_id[everyone.segment == "mid"][10:20].tolist()
+    assert list(page.customer_id) == list(everyone.query("segment == 'mid'").customer_id[10:20])
 
 
 def test_a_flat_cost_that_is_not_positive_means_the_usual_one(spark):

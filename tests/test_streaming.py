@@ -72,8 +72,8 @@ def test_score_monitor(outcome):
 def test_validation(outcome):
     assert_ends_with(outcome, subscribers_sql.DELIVERY_REPORT)
     counts = outcome.frame.sum(numeric_only=True)
-    sizes = {"records": counts.valid_lines, "quarantine": counts.malformed_lines + counts.invalid_lines}
-    for name, size in sizes.items():
+    bad_lines = counts.malformed_lines + counts.invalid_lines
+    for name, size in {"records": counts.valid_lines, "quarantine": bad_lines}.items():
         stored = pd.concat(map(pd.read_parquet, Path(outcome.output).glob(f"version-*/{name}")))
         assert stored.line_id.is_unique and len(stored) == size
 

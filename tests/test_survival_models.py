@@ -125,7 +125,7 @@ def test_cox_is_the_same_with_the_methods_for_large_tables(spark, monkeypatch):
 def test_without_events_nothing_is_learned(spark):
     train, features = spark.createDataFrame(planted(30).assign(churned=0)), [Feature("price")]
     fit = cox.fit_cox(train, features)
-    assert [(row.feature, row.coef) for row in fit.notable_hazards(spark).collect()] == [("price", 0)]
+    assert fit.notable_hazards(spark).select("feature", "coef").collect() == [("price", 0)]
     forest = SurvivalForest.fit(train, features, ForestSettings(trees=3, depth=2))
     assert train.select(forest.risk(), forest.survival(F.lit([5]))).first() == (0, [1])
     with pytest.raises(InvalidDataError, match="no training rows"):
