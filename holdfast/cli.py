@@ -18,7 +18,8 @@ from holdfast.jobs.dashboard import dashboard_refresh_job
 from holdfast.jobs.merge import subscriber_merge
 from holdfast.jobs.prepare import prepare_job
 from holdfast.jobs.requests import optimize_requests_job
-from holdfast.jobs.retention import retention_job, run_status
+from holdfast.jobs.retention import retention_job
+from holdfast.jobs.runs import run_status
 from holdfast.jobs.score import score_job
 from holdfast.jobs.uplift import uplift_job
 from holdfast.jobs.value import ValueSettings, value_job
@@ -36,7 +37,7 @@ log = logging.getLogger(__name__)
 _OPTIONS = {
     "--data": {"dest": "data_dir", "required": True, "help": "folder of input tables"},
     "--output": {"required": True, "help": "folder in which each run publishes a version"},
-    "--source": {"help": "table of delivered lines, or a .csv file, in the data folder"},
+    "--source": {"help": "subscribers, a table of lines, or a .csv file in the data folder"},
     "--prepared": {"help": "output of a preparation, to learn from"},
     "--value-models": {"required": True, "help": "output of a value job"},
     "--uplift-models": {"required": True, "help": "output of an uplift job"},
@@ -50,6 +51,8 @@ _OPTIONS = {
     "--scenarios": {"action": "store_true", "help": "also plan under other assumptions"},
     "--comparison": {"action": "store_true", "help": "also time greedy against optimal"},
     "--uncapped": {"action": "store_true", "help": "do not cap uplift at base churn"},
+    "--planted": {"action": "store_true", "help": "learn from a planted effect, as a dry run"},
+    "--fresh": {"action": "store_true", "help": "run stages again that are up to date"},
     "--full-search": {
         "dest": "search",
         "action": "store_const",
@@ -139,7 +142,8 @@ def parser() -> argparse.ArgumentParser:
         "retention",
         retention_job,
         "prepare, learn and choose targets in one resumable run",
-        "--split --model --budget --sweep --scenarios --full-search --full-boosting",
+        "--split --model --budget --sweep --scenarios --source --planted --fresh"
+        " --full-search --full-boosting",
     )
     job("requests", optimize_requests_job, "answer all logged planning requests")
     job("dashboard", dashboard_refresh_job, "refresh the dashboard's tables", "--cost")
@@ -156,6 +160,7 @@ def parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. Missing or unusable input is reported in a line, with exit status 1."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("holdfast").setLevel(logging.INFO)
     options = vars(parser().parse_args(arguments))
     run = options.pop("run")
     try:

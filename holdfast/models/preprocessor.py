@@ -13,7 +13,7 @@ from holdfast.functions.numeric import finite, is_finite
 from holdfast.functions.sql import quoted, texts_sql
 from holdfast.models.features import HIDDEN_FROM_SURVIVAL, HIDDEN_FROM_VALUE, Feature
 from holdfast.operators.distributions import MEDIAN, counted_percentiles
-from holdfast.operators.summaries import take_if_few, take_parameters
+from holdfast.operators.summaries import local_table, take_if_few, take_parameters
 from holdfast.sources.folders import Folder
 from holdfast.sources.schemas import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS
 from holdfast.sources.scratch import pin

@@ -183,15 +183,15 @@ def integrated_brier(spark: SparkSession, data_dir: str) -> DataFrame:
         & is_finite(F.array_min("curve"), F.array_max("curve"))
         & ~F.array_contains("curve", math.nan)
     )
-    columns = (*_BY, *_OUTCOME, "curve")
-    panel = Tables(spark, data_dir).distinct("survival_backtest", *columns, where=complete)
+    tables = Tables(spark, data_dir)
+    panel = partial(tables.distinct, "survival_backtest", *_BY, *_OUTCOME, where=complete)
 
     def forecast(times: Column) -> Column:
         return F.transform(
             times, lambda time: F.get("curve", F.least(time, F.lit(LAST_CURVE_MONTH)).cast("int"))
         )
 
-    return forecast_quality.integrated_brier(panel, forecast)
+    return forecast_quality.integrated_brier(panel("curve"), forecast, outcomes=panel())
 
 
 def horizon_roc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from holdfast.errors import MissingInputError
 from holdfast.sources.folders import Folder
@@ -66,14 +67,19 @@ class Tables:
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
     def require(self, needs: Mapping[str, Iterable[str]]) -> None:
-        """Fail once, naming every needed table and column that is missing."""
+        """Fail once, naming every needed table and column that is missing or should be numeric."""
         missing = []
         for name, columns in needs.items():
-            if self.has(name):
-                present = self.raw(name).columns
-                missing += [f"column {name}.{c}" for c in columns if c not in present]
-            else:
+            if not self.has(name):
                 missing.append(f"table {name}")
+                continue
+            found = {field.name: field.dataType for field in self.raw(name).schema}
+            for column in columns:
+                is_number = LAYOUTS[name].columns.get(column) in ("int", "bigint", "double")
+                if column not in found:
+                    missing.append(f"column {name}.{column}")
+                elif is_number and not isinstance(found[column], NumericType):
+                    missing.append(f"numeric column {name}.{column}")
         if missing:
             raise MissingInputError(f"missing from {self._folder.path}: {', '.join(missing)}")
 

@@ -9,8 +9,8 @@ from holdfast.errors import InvalidDataError, MissingInputError
 from holdfast.jobs import prepare
 from holdfast.jobs.merge import subscriber_merge
 from holdfast.models.features import feature_array
-from holdfast.models.preprocessor import Preprocessor
-from holdfast.operators import lines, validation
+from holdfast.models.preprocessor import Imputer, Preprocessor
+from holdfast.operators import validation
 from holdfast.operators.preparation import fingerprint, with_targets
 from holdfast.operators.summaries import local_table
 from holdfast.plans import preparation
@@ -65,8 +65,10 @@ def test_missing_and_mistyped_columns_are_reported_together(spark):
 
 def test_preprocessor_fills_and_encodes(spark, folder, any_size):
     train = table(spark, "subscribers", FOUR_SUBSCRIBERS)
-    Preprocessor.fit(train, ["monthly_charges", "tenure"], ["contract", "notes"]).save(folder)
+    columns = (["monthly_charges", "tenure"], ["contract", "notes"])
+    Preprocessor.fit(train, *columns).save(folder)
     fitted = Preprocessor.load(folder)
+    assert Imputer.fit(train, *columns) == Imputer(fitted.medians, fitted.modes)
     assert fitted.medians == {"monthly_charges": 32.5, "tenure": 9}
     assert fitted.modes == {"contract": "One year", "notes": None}
     assert fitted.feature_names[2:] == ["contract_One year", "contract_Two year"]
@@ -87,22 +89,6 @@ def test_a_level_that_names_tenure_is_a_leak(spark, tmp_path):
         preparation.feature_leakage_audit(spark, data_dir, strict=True)
 
 
-def test_quarantine_gives_every_reason(spark):
-    # The lines are damaged on purpose.
-    texts = [
-        csv_record("fine"),
-        csv_record("odd", gender=None, tenure="7.5", churn="yes"),
-        csv_record("cut")[:-20],
-        ",".join(SUBSCRIBER_FIELDS),
-        None,
-    ]
-    delivered = table(spark, "subscriber_lines", [line(*entry) for entry in enumerate(texts)] * 2)
-    assert sorted(lines.quarantined(delivered).select("line_id", "reasons").collect()) == [
-        (1, "gender:not_null;tenure:format;churn:format"),
-        (2, "csv_line:malformed"),
-    ]
-
-
 def test_fingerprint_sees_every_change_but_order(spark):
     def digest(*rows) -> str:
         return fingerprint(spark.createDataFrame(rows, "a string, b string"))

@@ -40,6 +40,12 @@ def test_all_missing_inputs_are_named_together(spark, tmp_path):
         tables.lines()
 
 
+def test_values_delivered_as_text_are_refused(spark, folder):
+    (folder / "clv_scores.parquet").write_table(spark.sql("SELECT '$12' AS predicted_clv"))
+    with pytest.raises(MissingInputError, match="numeric column clv_scores.predicted_clv"):
+        Tables(spark, folder.path).require({"clv_scores": ["predicted_clv"]})
+
+
 def test_one_group_is_loaded_from_its_own_files(spark, folder):
     rows = [("a", 1.0, "train"), ("b", 2.0, "val")]
     group_files.write_groups(spark.createDataFrame(rows, SCHEMA), folder)

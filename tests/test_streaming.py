@@ -81,3 +81,14 @@ def test_validation(outcome):
 @interrupted(subscribers.stream_risk_scoring, "subscriber_lines")
 def test_risk_scoring(outcome):
     assert_ends_with(outcome, subscribers_sql.LINE_RISKS)
+
+
+def test_bounded_memory_still_catches_repeats(spark, tmp_path, folder):
+    def delivery(*weeks: int) -> int:
+        rows = [made_up.line(week, made_up.csv_record("a"), week) for week in weeks]
+        data_dir = made_up.write_tables(tmp_path, subscriber_lines=rows, hazard_terms=[])
+        pace = Pace(forget_after="10 days")
+        return subscribers.stream_risk_scoring(spark, data_dir, folder.path, pace).count()
+
+    assert delivery(0, 5, 5) == 2
+    assert delivery(0, 4, 5, 6) == 4
