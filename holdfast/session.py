@@ -15,7 +15,10 @@ def start_session(name: str = "holdfast", settings: dict[str, str] | None = None
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # The jobs build hundreds of plans. These make each cheaper to build and to compile.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     return SparkSession.builder.appName(name).config(map=defaults | (settings or {})).getOrCreate()
 
