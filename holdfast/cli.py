@@ -8,6 +8,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +16,7 @@ from holdfast.errors import MissingInputError
 from holdfast.jobs.backtest import uplift_backtest_job
 from holdfast.jobs.campaign import campaign_job
 from holdfast.jobs.dashboard import dashboard_refresh_job
+from holdfast.jobs.export import export_tables
 from holdfast.jobs.merge import subscriber_merge
 from holdfast.jobs.prepare import prepare_job
 from holdfast.jobs.requests import optimize_requests_job
@@ -25,6 +27,7 @@ from holdfast.jobs.uplift import uplift_job
 from holdfast.jobs.value import ValueSettings, value_job
 from holdfast.models.tuning import Search
 from holdfast.models.value import VALUE_BOOSTING
+from holdfast.operators.candidates import CampaignRules
 from holdfast.plans import backtest, campaign, preparation, survival, uplift, value
 from holdfast.session import start_session
 from holdfast.settings import DEFAULT_BUDGET, STUDY_GROUPS, UPLIFT_MODELS
@@ -34,6 +37,14 @@ from holdfast.streaming.runner import Pace
 
 log = logging.getLogger(__name__)
 
+
+def _rules_file(path: str) -> CampaignRules:
+    try:
+        return CampaignRules.from_document(json.loads(Path(path).read_text()))
+    except (OSError, ValueError, TypeError, KeyError) as error:
+        raise argparse.ArgumentTypeError(f"{path}: {error!r}") from error
+
+
 _OPTIONS = {
     "--data": {"dest": "data_dir", "required": True, "help": "folder of input tables"},
     "--output": {"required": True, "help": "folder in which each run publishes a version"},
@@ -41,12 +52,14 @@ _OPTIONS = {
     "--prepared": {"help": "output of a preparation, to learn from"},
     "--value-models": {"required": True, "help": "output of a value job"},
     "--uplift-models": {"required": True, "help": "output of an uplift job"},
+    "--retention": {"required": True, "help": "output of a retention run"},
     "--group": {"choices": STUDY_GROUPS, "help": "plan for this study group only"},
     "--split": {"choices": STUDY_GROUPS, "help": "plan for this split only"},
     "--model": {"choices": UPLIFT_MODELS, "help": "whose uplift scores to use"},
     "--budget": {"type": float, "help": "dollars to spend"},
     "--budgets": {"type": float, "nargs": "+", "help": "dollars to spend, one campaign each"},
     "--cost": {"type": float, "help": "dollars per offer"},
+    "--rules": {"type": _rules_file, "help": "JSON file of segments, costs and other rules"},
     "--sweep": {"action": "store_true", "help": "also plan at 24 other budgets"},
     "--scenarios": {"action": "store_true", "help": "also plan under other assumptions"},
     "--comparison": {"action": "store_true", "help": "also time greedy against optimal"},
@@ -136,21 +149,22 @@ def parser() -> argparse.ArgumentParser:
         "campaign",
         campaign_job,
         "choose targets from stored scores",
-        "--group --model --budgets --sweep --scenarios --comparison --uncapped",
+        "--group --model --budgets --rules --sweep --scenarios --comparison --uncapped",
     )
     job(
         "retention",
         retention_job,
         "prepare, learn and choose targets in one resumable run",
-        "--split --model --budget --sweep --scenarios --source --planted --fresh"
+        "--split --model --budget --rules --sweep --scenarios --source --planted --fresh"
         " --full-search --full-boosting",
     )
-    job("requests", optimize_requests_job, "answer all logged planning requests")
+    job("requests", optimize_requests_job, "answer all logged planning requests", "--rules")
     job("dashboard", dashboard_refresh_job, "refresh the dashboard's tables", "--cost")
     for name, stream in STREAMS.items():
         job(name.replace("_", "-"), stream, inspect.getdoc(stream).splitlines()[0], "--every")
     job("query", _run_query, "run one ready-made query").add_argument("name", choices=QUERIES)
 
+    command("export", export_tables, "turn a run into input tables", "--retention", "--output")
     run_options = ("--output", "--split", "--model", "--budget")
     command("status", _show_status, "show the state of a retention run", *run_options)
     command("latest", _show_latest, "show where the current version lies", "--output")

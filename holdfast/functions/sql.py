@@ -8,6 +8,7 @@ from collections.abc import Iterable
 
 
 def quoted(name: str) -> str:
+    """A column name, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"
 
 
@@ -21,8 +22,10 @@ def texts_sql(texts: Iterable[str]) -> str:
 
 
 def number_sql(value: float) -> str:
+    """A double to its last digit, infinities included."""
     return f"CAST('{float(value)!r}' AS DOUBLE)"
 
 
 def numbers_sql(terms: Iterable[str]) -> str:
+    """An array of doubles from SQL terms, which may be none."""
     return f"CAST(array({', '.join(terms)}) AS ARRAY<DOUBLE>)"

@@ -22,6 +22,7 @@ def matches(text: ColumnOrName, pattern: str) -> Column:
 
 
 def parse_number(text: ColumnOrName, pattern: str, data_type: str = "double") -> Column:
+    """The text as a number if all of it matches `pattern`, else null."""
     return F.when(matches(text, pattern), column(text).try_cast(data_type))
 
 

@@ -78,9 +78,10 @@ def answer_requests(
     chosen = selection.select(pool, questions, by=_AUDIENCE, rules=rules, cheapest_first=True)
     figures = ("customers", "total_cost", "net_value", "roi")
     answers = reporting.with_returns(chosen.totals()).withColumnRenamed("roi_ratio", "roi")
+    answers = pin(answers.select(*_QUESTION, "status", *figures))
     # A question has no answer row if nobody is profitable: the empty selection is then the best.
     status = F.when(valid, F.coalesce("status", F.lit("complete"))).otherwise("rejected")
-    return attach(requests, answers.select(*_QUESTION, "status", *figures), _QUESTION).select(
+    return attach(requests, answers, _QUESTION).select(
         "request_id",
         status.alias("status"),
         *(F.when(valid, or_zero(name)).alias(name) for name in figures),

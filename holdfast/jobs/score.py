@@ -10,7 +10,7 @@ from holdfast.models.forest import SurvivalForest
 from holdfast.models.hazards import HazardModel
 from holdfast.models.preprocessor import Preprocessor
 from holdfast.models.value import ValueModel
-from holdfast.plans.inputs import ATTRIBUTES, KEYS, with_market
+from holdfast.plans.inputs import ATTRIBUTES, KEYS, with_competition
 from holdfast.sources.tables import Tables
 from holdfast.sources.versions import latest, publish
 
@@ -42,7 +42,7 @@ def score_job(
         SurvivalForest.load(valuing / "forest").risk().alias("forest_risk"),
         "predicted_clv",
     )
-    effects = uplift.score(with_market(subscribers, tables))
+    effects = uplift.score(with_competition(subscribers, tables))
     effects = effects.select("customer_id", "s_score", "dr_score", "tau_hat")
     with publish(spark, output) as folder:
         return (folder / "scores").write_table(values.join(effects, "customer_id"), ["study_group"])

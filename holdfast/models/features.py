@@ -42,10 +42,12 @@ class Feature(NamedTuple):
 
 
 def feature_array(features: Sequence[Feature]) -> Column:
+    """The row's values of the features, as an array of doubles."""
     return F.expr(numbers_sql(feature.sql for feature in features))
 
 
 def source_columns(features: Sequence[Feature]) -> list[str]:
+    """The columns that the features are computed from, each once."""
     names = [name for f in features for name in (f.column, f.times) if name]
     return list(dict.fromkeys(names))
 
@@ -57,14 +59,16 @@ def as_matrix(arrays: pa.ListArray) -> np.ndarray:
 
 
 def for_survival(features: Sequence[Feature]) -> list[Feature]:
+    """The features that a survival model may see."""
     return [feature for feature in features if feature.column not in HIDDEN_FROM_SURVIVAL]
 
 
 def for_value(features: Sequence[Feature]) -> list[Feature]:
+    """The features that a value model may see."""
     return [feature for feature in features if feature.column not in HIDDEN_FROM_VALUE]
 
 
-def with_treatment(features: Sequence[Feature], interactions: bool = False) -> list[Feature]:
+def treatment_features(features: Sequence[Feature], interactions: bool = False) -> list[Feature]:
     """The features, `treated`, and on request the product of `treated` with each feature."""
     products = [feature._replace(times="treated") for feature in features] if interactions else []
     return [*features, Feature("treated"), *products]

@@ -4,15 +4,15 @@ from collections import defaultdict
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.sql import number_sql, numbers_sql, quoted, texts_sql
 from holdfast.models.features import Feature
-from holdfast.operators.summaries import take_parameters
+from holdfast.operators.summaries import local_table, take_parameters
 from holdfast.operators.survival import StepFunction
 from holdfast.sources.folders import Folder
-from holdfast.sources.schemas import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS
+from holdfast.sources.schemas import CATEGORICAL_COLUMNS, LAYOUTS, NUMERIC_COLUMNS
 
 MAX_TERMS = 20_000
 
@@ -53,6 +53,21 @@ class HazardModel:
             terms.append(Term(row.feature, feature, row.coefficient, row.train_mean))
         return cls(sorted(terms, key=lambda term: term.name))
 
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The terms that fit a column, as `from_table` reads them."""
+        rows = [
+            {
+                "feature": term.name,
+                "source_column": term.feature.column,
+                "category": term.feature.level,
+                "coefficient": term.coefficient,
+                "train_mean": term.mean,
+            }
+            for term in self.terms
+            if term.feature
+        ]
+        return local_table(spark, rows, LAYOUTS["hazard_terms"].schema)
+
     def contributions(self) -> Column:
         """Each term's part of the row's log hazard, as an array."""
         return F.expr(numbers_sql(term.sql for term in self.terms))

@@ -1,8 +1,8 @@
 """What an offer to each customer costs and is expected to return."""
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
 from fractions import Fraction
 from statistics import NormalDist
 from typing import NamedTuple
@@ -66,6 +66,22 @@ class CampaignRules:
         if self.min_per_segment < 0 or not 0 < self.confidence < 1:
             raise ValueError("min_per_segment must not be negative, nor confidence outside (0, 1)")
 
+    def to_document(self) -> dict:
+        """The rules as plain JSON values, in which the open end of the last segment is null."""
+        *bounded, last = (segment._asdict() for segment in self.segments)
+        return asdict(self) | {"segments": [*bounded, last | {"up_to": None}]}
+
+    @classmethod
+    def from_document(cls, document: Mapping) -> "CampaignRules":
+        """The reverse of `to_document`. Rules that are left out keep their defaults."""
+        rules = dict(document)
+        if "segments" in rules:
+            rules["segments"] = tuple(
+                Segment(band["name"], band.get("up_to") or math.inf, band["cost"])
+                for band in rules["segments"]
+            )
+        return cls(**rules)
+
 
 def above_floor(scored: DataFrame, rules: CampaignRules = CampaignRules()) -> DataFrame:
     """Take uplift at face value, and keep the customers for whom it is large enough."""
@@ -98,10 +114,12 @@ def price(scored: DataFrame, rules: CampaignRules = CampaignRules()) -> DataFram
 
 
 def is_profitable() -> Column:
+    """Whether an offer to a priced customer returns more than it costs."""
     return is_finite("incremental_value") & (F.col("incremental_value") > F.col("treatment_cost"))
 
 
 def require_candidates(candidates: DataFrame) -> DataFrame:
+    """The candidates as they are; none at all is an error."""
     if candidates.isEmpty():
         raise InvalidDataError("no subscriber has both an uplift score and a value score")
     return candidates

@@ -56,18 +56,21 @@ def running(
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = slices.select(
         "_slice",
-        "_first",
         (or_zero(F.sum("_rows").over(earlier)) - F.col("_first") + 1).alias("place"),
         F.sum("_rows").over(whole).alias("group_size"),
         *(or_zero(F.sum(name).over(earlier)).alias(f"running_{name}") for name in sums),
         *(F.sum(name).over(whole).alias(f"total_{name}") for name in sums),
     )
 
-    in_slice = Window.partitionBy("_first", *by).orderBy("_row")
+    placed = attach(rows, offsets, ["_slice"]).withColumn("_task", F.col("_slice.number"))
+    if sums:
+        # Left to a hash, several slices would meet in one task while others stay idle.
+        placed = placed.repartitionById(max(rows.rdd.getNumPartitions(), 2), "_task")
+    in_slice = Window.partitionBy("_task", *by).orderBy("_row")
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, 0)
     within = {"place": F.col("_row")} | {f"running_{c}": F.sum(c).over(so_far) for c in sums}
     shifted = {name: F.col(name) + value for name, value in within.items()}
-    return attach(rows, offsets, ["_slice"]).withColumns(shifted).drop("_first", *position)
+    return placed.withColumns(shifted).drop("_task", *position)
 
 
 def _fits_window(largest_group: int | None) -> bool:
@@ -139,6 +142,8 @@ def value_ranks(
 
 
 class Shortlist(NamedTuple):
+    """The rows within reach, and the most that any group has of them, if that is known."""
+
     rows: DataFrame
     largest_group: int | None
 

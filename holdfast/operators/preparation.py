@@ -21,6 +21,7 @@ MANIFEST_SCHEMA = (
 
 
 def in_group(df: DataFrame, *groups: str) -> DataFrame:
+    """The rows of the named study groups."""
     return df.where(F.col("study_group").isin(*groups))
 
 
@@ -35,10 +36,12 @@ def targets(keep_negative: bool = False) -> list[Column]:
 
 
 def with_targets(subscribers: DataFrame, keep_negative: bool = False) -> DataFrame:
+    """Add the columns of `targets`."""
     return subscribers.drop("churned", "duration").select("*", *targets(keep_negative))
 
 
 def warn_of_missing_tenure(subscribers: DataFrame) -> None:
+    """Log how many customers have no tenure, if any."""
     missing = subscribers.where(F.isnull("tenure")).select("customer_id").distinct().count()
     if missing:
         log.warning("%d customers have no tenure; their duration is taken as 0", missing)

@@ -97,6 +97,7 @@ class Margin(NamedTuple):
         return min(minimum, self.skipped + len(self.net_values))
 
     def in_greedy_order(self, start: int, stop: int | None) -> list[tuple[float, str]]:
+        """Keys by which some of these rows sort among those of other segments."""
         return list(zip(-self.returns[start:stop], self.customer_ids[start:stop], strict=True))
 
 

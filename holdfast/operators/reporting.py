@@ -1,17 +1,18 @@
 """The tables that describe a campaign to management, the dashboard and the CRM."""
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.draws import random_bits
 from holdfast.functions.numeric import ceil_div, floor_div, or_zero, ratio
 from holdfast.operators.candidates import CampaignRules, at_flat_cost
 from holdfast.operators.distributions import with_deciles
 from holdfast.operators.ordering import running, value_ranks
 from holdfast.operators.reshaping import repeat_for, stacked
+from holdfast.operators.sampling import random_subset
 from holdfast.operators.selection import by_return
 from holdfast.operators.summaries import attach
 from holdfast.settings import FLAT_COST
@@ -251,15 +252,16 @@ def strategy_sample(
     """
     tau = F.col("tau_hat")
     stratum = F.when(tau < 0, "sleeping_dog").when(tau >= 0, "other")
-    draw = [random_bits("strategy", "customer_id"), "customer_id"]
+    strata = customers.withColumn("stratum", stratum)
+    counts = Counter(dict(strata.groupBy("stratum").count().collect()))
     samples = [
-        customers.withColumn("stratum", stratum).where(stratum == name).orderBy(*draw).limit(size)
+        random_subset(strata.where(stratum == name), size, counts[name], "strategy")
         for name, size in sizes.items()
     ]
     if selected is not None:
         samples.append(selected.select(*customers.columns, F.lit("selected").alias("stratum")))
-    share = customers.agg(ratio(100 * F.count_if(tau < 0), F.count("*")).alias("sleeping_dog_pct"))
-    return attach(reduce(DataFrame.unionByName, samples), share)
+    share = 100 * counts["sleeping_dog"] / max(counts.total(), 1)
+    return reduce(DataFrame.unionByName, samples).withColumn("sleeping_dog_pct", F.lit(share))
 
 
 def decile_profile(candidates: DataFrame, by: Sequence[str] = ()) -> DataFrame:

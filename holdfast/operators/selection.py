@@ -37,6 +37,7 @@ _BUDGETS_PER_TASK = 50
 
 
 def check_budgets(budgets: Sequence[float]) -> None:
+    """Refuse an empty list, and any budget that is not a positive number."""
     if not budgets or not all(0 < budget < math.inf for budget in budgets):
         raise ValueError(f"budgets must be positive and finite, not {list(budgets)}")
 

@@ -26,6 +26,7 @@ class StepFunction(NamedTuple):
 
     @classmethod
     def of(cls, table: DataFrame, value: Column, start: float) -> "StepFunction":
+        """From a table with a row per `duration`, and the value before the first."""
         steps = sorted(take_parameters(table.select("duration", value), "durations", MAX_DURATIONS))
         return cls([time for time, _ in steps], [start, *(value for _, value in steps)])
 
@@ -33,6 +34,7 @@ class StepFunction(NamedTuple):
         return self.values[bisect_right(self.times, time)]
 
     def at_column(self, time: Column) -> Column:
+        """As `at`, for a time that differs by row."""
         passed = F.filter(F.lit(np.array(self.times, float)), lambda step: step <= time)
         return F.get(F.lit(np.array(self.values)), F.size(passed))
 

@@ -33,6 +33,7 @@ class Cohort(NamedTuple):
 
     @classmethod
     def of(cls, customers: DataFrame, numeric: Sequence[str] = NUMERIC_COLUMNS) -> "Cohort":
+        """Pin the customers, since fitting reads them often, and learn how to fill them."""
         customers = pin(customers)
         preprocessor = Preprocessor.fit(in_group(customers, TRAIN), numeric)
         return cls(preprocessor.fill(customers), preprocessor)
@@ -47,6 +48,7 @@ class Cohort(NamedTuple):
 
 
 def train_subscribers(tables: Tables, *columns: str | Column) -> DataFrame:
+    """Each subscriber of the training group, with the given columns."""
     return tables.distinct("subscribers", *columns, where=F.col("study_group") == TRAIN)
 
 
@@ -69,7 +71,7 @@ def offer_cohort(tables: Tables, subscribers: DataFrame | None = None) -> Cohort
     return Cohort.of(cases, OFFER_NUMBERS)
 
 
-def with_market(subscribers: DataFrame, tables: Tables) -> DataFrame:
+def with_competition(subscribers: DataFrame, tables: Tables) -> DataFrame:
     """Add `market_competition` as seen at the past offer; null for those it did not cover."""
     markets = tables.distinct("offer_outcomes", "market_competition")
     return subscribers.join(markets, "customer_id", "left")

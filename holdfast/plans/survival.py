@@ -22,12 +22,10 @@ from holdfast.plans.inputs import (
     with_current_baseline,
 )
 from holdfast.session import concurrently
-from holdfast.settings import REPORT_HORIZONS, VALUE_HORIZON
+from holdfast.settings import LAST_CURVE_MONTH, REPORT_HORIZONS, VALUE_HORIZON
 from holdfast.sources.tables import Tables
 from holdfast.sources.versions import publish
 
-# A delivered curve gives the chance of staying beyond each month from 0 to this one.
-LAST_CURVE_MONTH = 72
 _BY = ["study_group"]
 _OUTCOME = ("duration", "churned")
 

@@ -7,6 +7,8 @@ TRAIN, VAL, TEST = STUDY_GROUPS = ("train", "val", "test")
 # Months over which a customer is valued, and months at which retention is reported.
 VALUE_HORIZON = 6
 REPORT_HORIZONS = (6, 12, 18)
+# A stored curve gives the chance of staying beyond each month from 0 to this one.
+LAST_CURVE_MONTH = 72
 
 UPLIFT_MODELS = ("s_learner", "dr_learner", "ensemble")
 ENSEMBLE_WEIGHTS = {"s_learner": 0.3, "dr_learner": 0.7}

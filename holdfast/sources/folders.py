@@ -48,6 +48,7 @@ class Folder:
         return files.exists(path)
 
     def require(self, what: str) -> "Folder":
+        """This place, or an error that calls it `what`."""
         if not self.exists():
             raise MissingInputError(f"{what} is missing: {self.path}")
         return self
@@ -82,6 +83,7 @@ class Folder:
         return json.loads(self.require(what).read_text())
 
     def write_table(self, df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Store rows as Parquet."""
         df.write.partitionBy(*by).parquet(self.path)
         return _as_written(self.spark.read.schema(df.schema).parquet(self.path), df, by)
 
@@ -89,6 +91,7 @@ class Folder:
         return self.spark.read.parquet(self.require(what).path)
 
     def write_json(self, df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Store rows as one JSON object per line."""
         df.write.partitionBy(*by).json(self.path, ignoreNullFields=False)
         return _as_written(self.read_json(df.schema), df, by)
 
@@ -96,6 +99,7 @@ class Folder:
         return self.spark.read.json(self.path, schema, mode="FAILFAST")
 
     def write_csv(self, df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Store rows as headed CSV."""
         writer = df.write.options(maxRecordsPerFile=_CSV_ROWS_PER_FILE, **_CSV_DIALECT)
         writer.partitionBy(*by).csv(self.path)
         return _as_written(self.read_csv(df.schema), df, by)

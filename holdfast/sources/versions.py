@@ -30,6 +30,7 @@ class Versions:
         return [self.root / name for name in (self.root / _MARKERS).names()]
 
     def latest(self, what: str = "published output") -> Folder:
+        """The current version, or an error that calls it `what`."""
         published = self.all()
         if not published:
             raise MissingInputError(f"{what} is missing: nothing is published in {self.root.path}")

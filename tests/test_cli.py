@@ -1,11 +1,14 @@
 """The command line."""
 
 import inspect
+import json
+import math
 
 import pandas as pd
 import pytest
 
 from holdfast import cli
+from holdfast.operators.candidates import CampaignRules, Segment
 
 COMMANDS = [
     "prepare --source export.csv",
@@ -30,6 +33,19 @@ def test_options_fit_the_job(command):
     inspect.signature(options.pop("run")).bind("session", **options)
 
 
+def test_rules_are_read_from_a_file(tmp_path, capsys):
+    path = tmp_path / "rules.json"
+    arguments = ["campaign", "--data", "in", "--output", "out", "--rules", str(path)]
+    rules = CampaignRules((Segment("low", 90, 2.5), Segment("high", math.inf, 4)), min_uplift=0.01)
+    path.write_text(json.dumps(rules.to_document(), allow_nan=False))
+    assert cli.parser().parse_args(arguments).rules == rules
+
+    path.write_text('{"flat_cost": 0}')
+    with pytest.raises(SystemExit):
+        cli.parser().parse_args(arguments)
+    assert "must be positive" in capsys.readouterr().err
+
+
 def test_a_query_is_stored_and_found_again(spark, tiny_tables, folder, capsys):
     output = f"--output={folder.path}"
     assert cli.main(["query", "effect_summary", "--data", tiny_tables, output]) == 0
