@@ -65,6 +65,7 @@ _OPTIONS = {
     "--comparison": {"action": "store_true", "help": "also time greedy against optimal"},
     "--uncapped": {"action": "store_true", "help": "do not cap uplift at base churn"},
     "--planted": {"action": "store_true", "help": "learn from a planted effect, as a dry run"},
+    "--relative": {"action": "store_true", "help": "plant the effect as a share of churn"},
     "--fresh": {"action": "store_true", "help": "run stages again that are up to date"},
     "--full-search": {
         "dest": "search",
@@ -143,7 +144,7 @@ def parser() -> argparse.ArgumentParser:
     job("merge", subscriber_merge, "merge a delivery into the subscriber table", "--source")
     job("value", value_job, "learn churn risk and customer value", "--prepared --full-boosting")
     job("uplift", uplift_job, "learn whom an offer keeps", "--full-search")
-    job("backtest", uplift_backtest_job, "try uplift models on a planted effect", "--full-search")
+    job("backtest", uplift_backtest_job, "try out a planted effect", "--relative --full-search")
     job("score", score_job, "score with saved models", "--value-models --uplift-models")
     job(
         "campaign",

@@ -23,6 +23,11 @@ def start_session(name: str = "holdfast", settings: dict[str, str] | None = None
     return SparkSession.builder.appName(name).config(map=defaults | (settings or {})).getOrCreate()
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether all executors run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order.
 

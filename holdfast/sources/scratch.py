@@ -5,6 +5,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.session import on_one_machine
 from holdfast.sources.folders import Folder
 
 _SETTING = "spark.checkpoint.dir"
@@ -19,7 +20,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     in_use = context.getCheckpointDir()
     path = spark.conf.get(_SETTING, None) or in_use
     if path is None:
-        if context.master.partition("[")[0] != "local":
+        if not on_one_machine(spark):
             raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
         path = tempfile.mkdtemp(prefix="holdfast-")
     if in_use is None:

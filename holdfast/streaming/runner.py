@@ -1,11 +1,14 @@
 """Running a stream into published versions, exactly once per batch."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from holdfast.session import on_one_machine
 from holdfast.sources.folders import Folder
 from holdfast.sources.versions import Versions
 
@@ -17,6 +20,7 @@ _STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_SETTINGS_LOCK = Lock()
 
 
 @dataclass(frozen=True)
@@ -40,21 +44,33 @@ def run(spark: SparkSession, writer: DataStreamWriter, root: Folder, pace: Pace)
     """Run a stream to its end, with its progress and state kept under `root`."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = writer.option("checkpointLocation", (root / "_checkpoint").path).trigger(**trigger)
+    settings = dict(_STATE_STORE_SETTINGS)
+    if on_one_machine(spark):
+        # A stream's small partitions are never merged, and each has files of its own to commit.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     # A stream copies the settings as it starts, so the session gets its own back at once.
-    unset = [name for name in _STATE_STORE_SETTINGS if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, _STATE_STORE_SETTINGS[name])
+    with _defaults(spark, settings):
         query = writer.start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
+@contextmanager
+def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """For a moment, apply those of the settings that the session leaves open."""
+    with _SETTINGS_LOCK:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, settings[name])
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
+
 def publish_batches(
     stream: DataFrame,
     versions: Versions,
