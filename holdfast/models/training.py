@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from holdfast.errors import InvalidDataError
-from holdfast.models.features import as_matrix
+from holdfast.models.features import Feature, as_matrix, feature_array, source_columns
 
 # Every pass pays for each task, and a task's rows are cached whole.
 _LEAST_ROWS_PER_TASK = 4_000
@@ -47,14 +47,21 @@ def laid_out(
 
 
 @contextmanager
-def training_set(train: DataFrame) -> Iterator[TrainingSet]:
-    """Customers laid out and cached for many passes. A lost part of the cache is computed again."""
-    data = laid_out(train, ["customer_id"])
-    rows = data.rows.drop("customer_id").persist()
+def training_set(
+    train: DataFrame, features: Sequence[Feature], *columns: str
+) -> Iterator[TrainingSet]:
+    """Customers' `columns` and feature array `x`, laid out and cached for many passes.
+
+    The cache holds the features' source columns, which are far smaller than the array. A lost part
+    of it is computed again.
+    """
+    kept = dict.fromkeys([*columns, *source_columns(features)])
+    data = laid_out(train.select("customer_id", *kept), ["customer_id"])
+    cached = data.rows.drop("customer_id").persist()
     try:
-        yield data._replace(rows=rows)
+        yield data._replace(rows=cached.select(*columns, feature_array(features).alias("x")))
     finally:
-        rows.unpersist()
+        cached.unpersist()
 
 
 def require_folds(rows: DataFrame, folds: int) -> dict[int, int]:

@@ -77,7 +77,9 @@ def _fits_window(largest_group: int | None) -> bool:
     return largest_group is not None and largest_group <= WINDOW_ROWS
 
 
-def _running_in_window(df, order, by, sums) -> DataFrame:
+def _running_in_window(
+    df: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str], sums: Sequence[str]
+) -> DataFrame:
     in_order = Window.partitionBy(*by).orderBy(*order)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -110,13 +112,9 @@ def value_ranks(
     if _fits_window(largest_group):
         for name in columns:
             window = Window.partitionBy(*by).orderBy(name)
-            df = df.select(
-                "*",
-                F.dense_rank().over(window).cast("long").alias(f"{name}_dense_rank"),
-                ((F.rank().over(window) + F.count("*").over(window)) / 2).alias(
-                    f"{name}_mean_rank"
-                ),
-            )
+            dense = F.dense_rank().over(window).cast("long")
+            mean = (F.rank().over(window) + F.count("*").over(window)) / 2
+            df = df.withColumns({f"{name}_dense_rank": dense, f"{name}_mean_rank": mean})
         return df
 
     df = df.withColumn("_group", F.struct(*by) if by else F.lit(0))

@@ -56,10 +56,7 @@ def attach(df: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFra
         return df.withColumns(
             {f.name: F.lit(row[f.name] if row else None).cast(f.dataType) for f in summary.schema}
         )
-    keys = {name: f"_summary_{name}" for name in by}
-    same_group = [F.col(own).eqNullSafe(F.col(other)) for own, other in keys.items()]
-    summary = broadcast_if_few(summary.withColumnsRenamed(keys))
-    return df.join(summary, same_group, "left").drop(*keys.values())
+    return _join_summary(df, broadcast_if_few(summary), by)
 
 
 def attach_sized(
@@ -68,6 +65,12 @@ def attach_sized(
     """As `attach`, with the greatest value of the column `size`; None if the groups are many."""
     rows = take_if_few(summary)
     if rows is None:
-        return attach(df, summary, by), None
+        return _join_summary(df, summary, by), None
     collected = local_table(df.sparkSession, rows, summary.schema)
     return attach(df, collected, by), max((row[size] for row in rows), default=0)
+
+
+def _join_summary(df: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
+    keys = {name: f"_summary_{name}" for name in by}
+    same_group = [F.col(own).eqNullSafe(F.col(other)) for own, other in keys.items()]
+    return df.join(summary.withColumnsRenamed(keys), same_group, "left").drop(*keys.values())

@@ -132,7 +132,9 @@ def test_without_events_nothing_is_learned(spark):
         cox.fit_cox(train.limit(0), features)
 
 
-def test_a_tree_takes_the_best_log_rank_split(spark, folder):
+@pytest.mark.parametrize("fan_in", [1, 512])
+def test_a_tree_takes_the_best_log_rank_split(spark, folder, monkeypatch, fan_in):
+    monkeypatch.setattr("holdfast.models.forest.FAN_IN", fan_in)
     train = spark.createDataFrame(planted(5000))
     SurvivalForest.fit(train, [Feature("price")], ForestSettings(trees=1, depth=1)).save(folder)
     stump = SurvivalForest.load(folder)
