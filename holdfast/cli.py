@@ -9,6 +9,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import SparkSession
 
@@ -87,12 +88,13 @@ _OPTIONS = {
 }
 
 
-def _functions_of(*modules) -> dict[str, Callable]:
+def _functions_of(*modules: ModuleType) -> dict[str, Callable]:
+    """The public functions that the modules define, in their own order."""
     return {
         name: function
         for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
+        for name, function in vars(module).items()
+        if inspect.getmodule(function) is module and not name.startswith("_")
     }
 
 
@@ -126,12 +128,23 @@ def _show_latest(spark: SparkSession, output: str) -> None:
     print(latest(spark, output).path)
 
 
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0]
+
+
 def parser() -> argparse.ArgumentParser:
+    """Parses a command into the function to `run` and that function's keyword arguments."""
     main_parser = argparse.ArgumentParser("holdfast", description="Customer retention on Spark.")
     commands = main_parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, run: Callable, summary: str, *options: str) -> argparse.ArgumentParser:
-        own = commands.add_parser(name, help=summary, argument_default=argparse.SUPPRESS)
+        own = commands.add_parser(
+            name,
+            help=summary,
+            description=inspect.getdoc(run),
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+            argument_default=argparse.SUPPRESS,
+        )
         own.set_defaults(run=run)
         for option in options:
             own.add_argument(option, **_OPTIONS[option])
@@ -162,8 +175,10 @@ def parser() -> argparse.ArgumentParser:
     job("requests", optimize_requests_job, "answer all logged planning requests", "--rules")
     job("dashboard", dashboard_refresh_job, "refresh the dashboard's tables", "--cost")
     for name, stream in STREAMS.items():
-        job(name.replace("_", "-"), stream, inspect.getdoc(stream).splitlines()[0], "--every")
-    job("query", _run_query, "run one ready-made query").add_argument("name", choices=QUERIES)
+        job(name.replace("_", "-"), stream, _summary(stream).lower().rstrip("."), "--every")
+    query = job("query", _run_query, "run one ready-made query; its help lists them")
+    query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
+    query.epilog = "\n".join(f"{name}\n    {_summary(run)}" for name, run in QUERIES.items())
 
     command("export", export_tables, "turn a run into input tables", "--retention", "--output")
     run_options = ("--output", "--split", "--model", "--budget")

@@ -121,7 +121,7 @@ def is_profitable() -> Column:
 def require_candidates(candidates: DataFrame) -> DataFrame:
     """The candidates as they are; none at all is an error."""
     if candidates.isEmpty():
-        raise InvalidDataError("no subscriber has both an uplift score and a value score")
+        raise InvalidDataError("no subscriber has both a usable uplift score and a value score")
     return candidates
 
 

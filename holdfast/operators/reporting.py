@@ -21,6 +21,7 @@ from holdfast.settings import FLAT_COST
 LEAST_VALUE_PER_BUDGET = 0.15
 # The share of the candidates' total value that is suggested as a budget.
 SUGGESTED_BUDGET_SHARE = 0.2
+# What a dashboard shows: rows on a page, points on a curve, and customers per stratum.
 PAGE_ROWS = 10
 CURVE_POINTS = 2000
 STRATEGY_SAMPLE = {"sleeping_dog": 500, "other": 2000}

@@ -37,9 +37,11 @@ _BUDGETS_PER_TASK = 50
 
 
 def check_budgets(budgets: Sequence[float]) -> None:
-    """Refuse an empty list, and any budget that is not a positive number."""
+    """Refuse an empty list, and any budget that is repeated or not a positive number."""
     if not budgets or not all(0 < budget < math.inf for budget in budgets):
         raise ValueError(f"budgets must be positive and finite, not {list(budgets)}")
+    if len(set(budgets)) < len(budgets):
+        raise ValueError(f"budgets must differ, unlike {list(budgets)}")
 
 
 def by_return() -> list[Column]:
@@ -134,7 +136,7 @@ def select(
     else:
         check_budgets(budgets)
         highest, count = max(budgets), len(budgets)
-        rows = [{"budget": float(budget)} for budget in sorted(set(budgets))]
+        rows = [{"budget": float(budget)} for budget in budgets]
         budgets = local_table(candidates.sparkSession, rows, "budget double")
 
     tariff = quotas.Tariff.of(rules, cheapest_first)

@@ -25,6 +25,7 @@ from holdfast.sources.scratch import pin
 from holdfast.sources.tables import Tables
 from holdfast.sources.versions import publish
 
+# The features whose bearing on value is charted.
 DEPENDENCE_FEATURES = (
     Feature("senior_citizen"),
     Feature("tech_support", "Yes"),

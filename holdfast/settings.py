@@ -10,6 +10,7 @@ REPORT_HORIZONS = (6, 12, 18)
 # A stored curve gives the chance of staying beyond each month from 0 to this one.
 LAST_CURVE_MONTH = 72
 
+# The uplift models on offer, and the learners' weights in the ensemble.
 UPLIFT_MODELS = ("s_learner", "dr_learner", "ensemble")
 ENSEMBLE_WEIGHTS = {"s_learner": 0.3, "dr_learner": 0.7}
 

@@ -110,6 +110,8 @@ def test_unknown_names_and_senseless_rules_are_refused(spark):
         selection.select(pool, [10], ["lucky"])
     with pytest.raises(ValueError, match="unknown scenario 'dream'"):
         candidates.scenario_net_values(pool, ["base_case", "dream"])
+    with pytest.raises(ValueError, match="must differ"):
+        selection.greedy_prefix(pool, [10, 10.0])
     with pytest.raises(ValueError, match="open-ended"):
         CampaignRules(segments=(Segment("only", 100, 5),))
 
