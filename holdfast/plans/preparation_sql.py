@@ -20,6 +20,10 @@ from holdfast.sources.schemas import (
 
 _AS_INTEGER = "CASE WHEN regexp_full_match({c}, '-?[0-9]{{1,9}}') THEN {c}::INT END"
 _AS_DECIMAL = "CASE WHEN regexp_full_match({c}, " + DECIMAL_TEXT + ") THEN {c}::DOUBLE END"
+# `isnan` will not do: DuckDB answers it from Parquet statistics, which leave NaN out.
+_CHARGES_WITHOUT_NAN = (
+    "if(monthly_charges::VARCHAR LIKE '%nan', NULL, monthly_charges) AS monthly_charges"
+)
 _OWN_FEATURES = for_each("'{c}_' || {c}", CATEGORICAL_COLUMNS)
 
 SCAN_SUBSCRIBER_CSV = f"""
@@ -34,7 +38,7 @@ FROM lines LEFT JOIN records USING (line_id)"""
 _TEXTS = ["customer_id", *CATEGORICAL_COLUMNS, "total_charges", "churn", "study_group", "notes"]
 SPLIT_FILES_ROUNDTRIP = f"""
 SELECT * REPLACE ({for_each("nullif({c}, '') AS {c}", _TEXTS)},
-                  if(isnan(monthly_charges), NULL, monthly_charges) AS monthly_charges)
+                  {_CHARGES_WITHOUT_NAN})
 FROM subscribers"""
 
 SURVIVAL_TARGETS = f"""
@@ -59,7 +63,7 @@ def _check(name: str, broken: str, columns: list[str]) -> str:
 
 VALIDATE_CLEANED = f"""
 WITH cleaned AS (
-    SELECT * REPLACE (if(isnan(monthly_charges), NULL, monthly_charges) AS monthly_charges),
+    SELECT * REPLACE ({_CHARGES_WITHOUT_NAN}),
            if(lower(churn) = 'yes', 1, 0) AS churned, coalesce(tenure, 0) AS duration
     FROM subscribers)
 {_check("not_null", "{c} IS NULL", [*REQUIRED_FIELDS, "churned", "duration"])}
