@@ -13,8 +13,10 @@ from holdfast.operators.ordering import running, value_ranks
 from holdfast.operators.summaries import attach, attach_sized
 
 MEDIAN = Fraction(1, 2)
-# A percentile from Spark's sketch is off by at most one rank in this many.
+# A percentile from Spark's sketch is off by at most one rank in this many. A coarser sketch will do
+# for brackets, whose width changes only how much is sorted.
 SKETCH_ACCURACY = 10_000
+_BRACKET_ACCURACY = 2_000
 
 
 def percentiles(
@@ -28,16 +30,16 @@ def percentiles(
     `df` is read twice.
     """
     values = df.select(*by, F.col(value).cast("double").alias("value")).dropna(subset="value")
-    margin = 2 / SKETCH_ACCURACY
+    margin = 3 / _BRACKET_ACCURACY
     probes = [min(max(s + side, 0.0), 1.0) for s in sorted(shares) for side in (-margin, margin)]
     sketches = values.groupBy(*by).agg(
-        F.percentile_approx("value", probes, SKETCH_ACCURACY).alias("edges"),
+        F.percentile_approx("value", probes, _BRACKET_ACCURACY).alias("edges"),
         F.count("*").alias("size"),
     )
     bracketed, largest = attach_sized(values, sketches, by, "size")
 
-    # In a small group the margin is less than a row, so all its values stay as they are.
-    small = 4 * SKETCH_ACCURACY
+    # In a small group the margin is too few rows to rely on, so all its values stay as they are.
+    small = 2 * _BRACKET_ACCURACY
     into_bracket = " ".join(
         f"WHEN value <= edges[{low + 1}] THEN greatest(value, edges[{low}])"
         for low in range(0, len(probes), 2)

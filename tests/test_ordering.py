@@ -64,7 +64,7 @@ def test_rank_correlation(spark):
     assert found.spearman == pytest.approx(rows.x.rank().corr(rows.y.rank()))
 
 
-@pytest.mark.parametrize("size", [9, 150_000])
+@pytest.mark.parametrize("size", [9, 4_500, 150_000])
 def test_percentiles_are_exact(spark, any_size, size):
     rows = skewed(size)
     shares = [Fraction(n, 100) for n in (80, 0, 5, 35, 50, 99, 100)]
