@@ -9,14 +9,12 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.numeric import ceil_div, floor_div, or_zero, ratio
 from holdfast.functions.statistics import correlation_p_value, pearson, varies
-from holdfast.operators.ordering import running, value_ranks
+from holdfast.operators.ordering import running, running_in_window, value_ranks
 from holdfast.operators.summaries import attach, attach_sized
 
 MEDIAN = Fraction(1, 2)
-# A percentile from Spark's sketch is off by at most one rank in this many. A coarser sketch will do
-# for brackets, whose width changes only how much is sorted.
-SKETCH_ACCURACY = 10_000
-_BRACKET_ACCURACY = 2_000
+# Values are counted in bands about 0.3% wide, of which the range of doubles holds a fixed number.
+_BANDS_PER_DOUBLING = 256
 
 
 def percentiles(
@@ -24,57 +22,78 @@ def percentiles(
 ) -> DataFrame:
     """Per group, `percentiles`: the exact, linearly interpolated value at each of `shares`.
 
-    Spark's own `percentile` holds a group's distinct values in one task. Here a sketch first puts
-    a narrow bracket around each answer. Values outside the brackets are then moved to a bracket's
-    edge, which changes no rank inside one, so only a sliver of the rows is shuffled and sorted.
-    `df` is read twice.
+    Spark's `percentile` holds a group's distinct values in one task, and `percentile_approx` takes
+    minutes to merge the sketches of a few hundred tasks. Here a histogram first puts a narrow
+    bracket around each answer. Values outside the brackets are then moved to a bracket's edge,
+    which changes no rank inside one, so only a sliver of the rows is shuffled and sorted. `df` is
+    read twice.
     """
     values = df.select(*by, F.col(value).cast("double").alias("value")).dropna(subset="value")
-    margin = 3 / _BRACKET_ACCURACY
-    probes = [min(max(s + side, 0.0), 1.0) for s in sorted(shares) for side in (-margin, margin)]
-    sketches = values.groupBy(*by).agg(
-        F.percentile_approx("value", probes, _BRACKET_ACCURACY).alias("edges"),
-        F.count("*").alias("size"),
-    )
-    bracketed, largest = attach_sized(values, sketches, by, "size")
-
-    # In a small group the margin is too few rows to rely on, so all its values stay as they are.
-    small = 2 * _BRACKET_ACCURACY
+    bracketed, largest = attach_sized(values, percentile_brackets(values, shares, by), by, "inside")
     into_bracket = " ".join(
-        f"WHEN value <= edges[{low + 1}] THEN greatest(value, edges[{low}])"
-        for low in range(0, len(probes), 2)
+        f"WHEN value <= highs[{i}] THEN greatest(value, lows[{i}])" for i in range(len(shares))
     )
-    moved = f"CASE WHEN size <= {small} THEN value {into_bracket} ELSE element_at(edges, -1) END"
-    counts = bracketed.groupBy(*by, F.expr(moved).alias("value")).agg(F.count("*").alias("rows"))
-    if largest is not None:
-        largest = max(small, math.ceil(len(shares) * 4 * margin * largest))
+    moved = F.expr(f"CASE {into_bracket} ELSE element_at(highs, -1) END").alias("value")
+    counts = bracketed.groupBy(*by, moved).agg(F.count("*").alias("rows"))
     return counted_percentiles(counts, shares, by, largest)
 
 
+def percentile_brackets(
+    values: DataFrame, shares: Sequence[Fraction], by: Sequence[str] = ()
+) -> DataFrame:
+    """Per group, from one pass: ascending `lows` and `highs` around the percentiles of `value`.
+
+    `inside` is a bound on the number of distinct values within these brackets.
+    """
+    band = F.floor(F.log2(F.abs("value")) * _BANDS_PER_DOUBLING)
+    bands = values.groupBy(*by, F.signum("value").alias("sign"), band.alias("band")).agg(
+        F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("rows")
+    )
+    distinct = F.when(F.col("low") == F.col("high"), 1).otherwise(F.col("rows"))
+    brackets = (
+        _neighbours(running_in_window(bands, ["low"], by, ["rows"]), shares)
+        .groupBy(*by, "index")
+        .agg(F.min("low").alias("low"), F.max("high").alias("high"), F.sum(distinct).alias("rows"))
+    )
+    return brackets.groupBy(*by).agg(
+        F.sort_array(F.collect_list("low")).alias("lows"),
+        F.sort_array(F.collect_list("high")).alias("highs"),
+        or_zero(F.sum("rows")).alias("inside"),
+    )
+
+
 def counted_percentiles(
     counts: DataFrame,
     shares: Sequence[Fraction],
     by: Sequence[str] = (),
     largest_group: int | None = None,
 ) -> DataFrame:
-    """As `percentiles`, from a table of each distinct `value` and its number of `rows`.
+    """As `percentiles`, from a table of each distinct `value` and its number of `rows`."""
+    gap = F.max("value") - F.min("value")
+    between = F.min("value") + gap * F.max("remainder") / F.max("scale")
+    return (
+        _neighbours(running(counts, ["value"], by, ["rows"], largest_group), shares)
+        .groupBy(*by, "index")
+        .agg(between.alias("value"))
+        .groupBy(*by)
+        .agg(F.sort_array(F.collect_list(F.struct("index", "value")))["value"].alias("percentiles"))
+    )
 
-    Positions are found in integers, so one that falls on a row yields exactly that row's value.
+
+def _neighbours(ranked: DataFrame, shares: Sequence[Fraction]) -> DataFrame:
+    """For the `index` of each share, the one or two counts that hold the rows around its position.
+
+    The position lies `remainder`/`scale` of the way between those rows. It is found in integers,
+    so one that falls on a row yields exactly that row.
     """
     scale = math.lcm(*(share.denominator for share in shares))
+    steps = F.posexplode(F.lit([int(share * scale) for share in shares])).alias("index", "share")
     position = (F.col("total_rows") - 1) * F.col("share")
-    neighbours = (
-        running(counts, ["value"], by, ["rows"], largest_group)
-        .select("*", F.posexplode(F.lit([int(s * scale) for s in shares])).alias("index", "share"))
+    return (
+        ranked.select("*", steps)
         .where(F.col("running_rows") > floor_div(position, scale))
         .where(F.col("running_rows") - F.col("rows") <= ceil_div(position, scale))
-    )
-    between = F.min("value") + (F.max("value") - F.min("value")) * F.max(position % scale) / scale
-    return (
-        neighbours.groupBy(*by, "index")
-        .agg(between.alias("value"))
-        .groupBy(*by)
-        .agg(F.sort_array(F.collect_list(F.struct("index", "value")))["value"].alias("percentiles"))
+        .withColumns({"remainder": position % scale, "scale": F.lit(scale)})
     )
 
 
@@ -103,14 +122,11 @@ def with_deciles(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame
     )
 
 
-def approximate_deciles(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """The nine inner decile cut points, in one pass, from a mergeable sketch."""
-    shares = [step / 10 for step in range(1, 10)]
-    sketched = df.groupBy(*by).agg(
-        F.count(value).alias("customers"),
-        F.percentile_approx(value, shares, SKETCH_ACCURACY).alias("cuts"),
-    )
-    cuts = sketched.select(*by, "customers", F.posexplode("cuts").alias("index", "cut_point"))
+def decile_cut_points(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """Per group, its number of `customers` and the nine inner decile cut points, one row each."""
+    found = percentiles(df, value, [Fraction(step, 10) for step in range(1, 10)], by)
+    sized = found.join(df.groupBy(*by).agg(F.count(value).alias("customers")), list(by))
+    cuts = sized.select(*by, "customers", F.posexplode("percentiles").alias("index", "cut_point"))
     return cuts.select(*by, (10 * F.col("index") + 10).alias("pct"), "customers", "cut_point")
 
 

@@ -36,7 +36,7 @@ def running(
     `largest_group` is a proven bound on the rows of a group, if the caller has one.
     """
     if _fits_window(largest_group):
-        return _running_in_window(df, order, by, sums)
+        return running_in_window(df, order, by, sums)
 
     # Slice and row numbers differ from one evaluation to the next, so they are pinned.
     group = F.struct(*by) if by else F.lit(0)
@@ -77,9 +77,10 @@ def _fits_window(largest_group: int | None) -> bool:
     return largest_group is not None and largest_group <= WINDOW_ROWS
 
 
-def _running_in_window(
+def running_in_window(
     df: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str], sums: Sequence[str]
 ) -> DataFrame:
+    """As `running`, for groups whose size does not grow with the data."""
     in_order = Window.partitionBy(*by).orderBy(*order)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from holdfast.operators import candidates, context, reporting, scores, selection, whatif
 from holdfast.operators.candidates import CampaignRules
 from holdfast.operators.compatibility import compatibility
-from holdfast.operators.distributions import approximate_deciles
+from holdfast.operators.distributions import decile_cut_points
 from holdfast.operators.reshaping import stacked
 from holdfast.operators.summaries import local_table
 from holdfast.plans import inputs
@@ -286,9 +286,10 @@ def uplift_decile_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cheap decile cut points of uplift, value and their product, per study group."""
+    """Decile cut points of uplift, value and their product per study group, without a full sort."""
     measures = {"tau": "tau_hat", "clv": "clv", "value": F.col("tau_hat") * F.col("clv")}
-    values = inputs.scored_customers(Tables(spark, data_dir)).select(
+    scored = inputs.scored_customers(Tables(spark, data_dir))
+    values = pin(scored.select("study_group", "tau_hat", "clv")).select(
         "study_group", stacked("measure", "value", measures)
     )
-    return approximate_deciles(values, "value", ["study_group", "measure"])
+    return decile_cut_points(values, "value", ["study_group", "measure"])

@@ -74,6 +74,14 @@ def test_percentiles_are_exact(spark, any_size, size):
         assert row["percentiles"] == pytest.approx(expected, rel=1e-12)
 
 
+def test_percentiles_of_signed_extreme_and_crowded_values(spark):
+    crowd = [1 + step * 1e-12 for step in range(50)]
+    values = [-1e300, -2.0, -1.999, -5e-324, -0.0, 0.0, 5e-324, *crowd, *(-v for v in crowd), 1e300]
+    shares = [Fraction(step, len(values) - 1) for step in range(0, len(values), 3)]
+    rows = spark.createDataFrame([(value,) for value in [*values, None]], "x double")
+    assert percentiles(rows, "x", shares).first().percentiles == sorted(values)[::3]
+
+
 def test_shortlist_keeps_all_that_the_allowance_reaches(spark, any_size):
     rows = skewed(2000)
     kept, largest = shortlist(spark.createDataFrame(rows), "x", F.col("y"), 90, ["team"])
