@@ -25,9 +25,8 @@ from holdfast.jobs.retention import retention_job
 from holdfast.jobs.runs import run_status
 from holdfast.jobs.score import score_job
 from holdfast.jobs.uplift import uplift_job
-from holdfast.jobs.value import ValueSettings, value_job
+from holdfast.jobs.value import value_job
 from holdfast.models.tuning import Search
-from holdfast.models.value import VALUE_BOOSTING
 from holdfast.operators.candidates import CampaignRules
 from holdfast.plans import backtest, campaign, preparation, survival, uplift, value
 from holdfast.session import start_session
@@ -51,8 +50,8 @@ _OPTIONS = {
     "--output": {"required": True, "help": "folder in which each run publishes a version"},
     "--source": {"help": "subscribers, a table of lines, or a .csv file in the data folder"},
     "--prepared": {"help": "output of a preparation, to learn from"},
-    "--value-models": {"required": True, "help": "output of a value job"},
-    "--uplift-models": {"required": True, "help": "output of an uplift job"},
+    "--value-models": {"help": "output of a value job, in place of the saved trees"},
+    "--uplift-models": {"help": "output of an uplift job, in place of the saved trees"},
     "--retention": {"required": True, "help": "output of a retention run"},
     "--group": {"choices": STUDY_GROUPS, "help": "plan for this study group only"},
     "--split": {"choices": STUDY_GROUPS, "help": "plan for this split only"},
@@ -68,17 +67,10 @@ _OPTIONS = {
     "--planted": {"action": "store_true", "help": "learn from a planted effect, as a dry run"},
     "--relative": {"action": "store_true", "help": "plant the effect as a share of churn"},
     "--fresh": {"action": "store_true", "help": "run stages again that are up to date"},
-    "--full-search": {
+    "--trials": {
         "dest": "search",
-        "action": "store_const",
-        "const": Search(),
-        "help": "tune with 25 trials of 100 to 500 trees, which takes hours",
-    },
-    "--full-boosting": {
-        "dest": "settings",
-        "action": "store_const",
-        "const": ValueSettings(value_model=VALUE_BOOSTING),
-        "help": "learn value with up to 500 cautious trees",
+        "type": lambda trials: Search(int(trials)),
+        "help": "settings to try for each model, in place of 25",
     },
     "--every": {
         "dest": "pace",
@@ -155,9 +147,9 @@ def parser() -> argparse.ArgumentParser:
 
     job("prepare", prepare_job, "validate, split and encode delivered CSV", "--source")
     job("merge", subscriber_merge, "merge a delivery into the subscriber table", "--source")
-    job("value", value_job, "learn churn risk and customer value", "--prepared --full-boosting")
-    job("uplift", uplift_job, "learn whom an offer keeps", "--full-search")
-    job("backtest", uplift_backtest_job, "try out a planted effect", "--relative --full-search")
+    job("value", value_job, "learn churn risk and customer value", "--prepared")
+    job("uplift", uplift_job, "learn whom an offer keeps", "--trials")
+    job("backtest", uplift_backtest_job, "try out a planted effect", "--relative --trials")
     job("score", score_job, "score with saved models", "--value-models --uplift-models")
     job(
         "campaign",
@@ -169,8 +161,7 @@ def parser() -> argparse.ArgumentParser:
         "retention",
         retention_job,
         "prepare, learn and choose targets in one resumable run",
-        "--split --model --budget --rules --sweep --scenarios --source --planted --fresh"
-        " --full-search --full-boosting",
+        "--split --model --budget --rules --sweep --scenarios --source --planted --fresh --trials",
     )
     job("requests", optimize_requests_job, "answer all logged planning requests", "--rules")
     job("dashboard", dashboard_refresh_job, "refresh the dashboard's tables", "--cost")

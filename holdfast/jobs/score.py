@@ -1,6 +1,6 @@
-"""Scoring today's subscribers with models that were saved earlier.
+"""Scoring today's subscribers with models that were saved earlier. Nothing is fitted.
 
-Output: `scores`, by study group.
+Outputs: `scores` and `value_predictions` by study group, and `uplift_scores` by model and group.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,30 +9,68 @@ from holdfast.jobs.uplift import UpliftModels
 from holdfast.models.forest import SurvivalForest
 from holdfast.models.hazards import HazardModel
 from holdfast.models.preprocessor import Preprocessor
+from holdfast.models.trees import delivered_models
 from holdfast.models.value import ValueModel
+from holdfast.operators import scores
 from holdfast.plans.inputs import ATTRIBUTES, KEYS, with_competition
+from holdfast.session import concurrently
 from holdfast.sources.tables import Tables
 from holdfast.sources.versions import latest, publish
 
+_BY = ["study_group"]
+
 
 def score_job(
     spark: SparkSession,
     data_dir: str,
-    value_models: str,
-    uplift_models: str,
     output: str | None = None,
+    value_models: str | None = None,
+    uplift_models: str | None = None,
 ) -> DataFrame:
-    """Return every subscriber's churn risks, predicted value and uplift scores, without training.
+    """Return every subscriber's predicted value and uplift scores, without training.
 
-    `value_models` and `uplift_models` are the outputs of a value job and of an uplift job. Each
-    fills gaps in its own way, so each starts from the subscribers as they are.
+    The models are those of the table `saved_trees`. If `value_models` and `uplift_models` name the
+    outputs of a value job and an uplift job, theirs are used, and both churn risks are added.
     """
-    valuing = latest(spark, value_models, "saved value model")
-    uplift = UpliftModels.load(latest(spark, uplift_models, "saved uplift model"))
+    if bool(value_models) != bool(uplift_models):
+        raise ValueError("name both the value models and the uplift models, or neither")
     tables = Tables(spark, data_dir)
-    tables.require({"subscribers": (*KEYS, *ATTRIBUTES)})
-    subscribers = tables.distinct("subscribers", "study_group", *ATTRIBUTES)
+    trees = {} if value_models else {"saved_trees": ("tree_id", "model_name", "nodes")}
+    tables.require({"subscribers": (*KEYS, *ATTRIBUTES)} | trees)
+    subscribers = tables.distinct("subscribers", *_BY, *ATTRIBUTES)
+    if value_models:
+        scored = _by_job_models(tables, subscribers, value_models, uplift_models)
+    else:
+        scored = _by_delivered_trees(tables, subscribers)
+
+    with publish(spark, output) as folder:
+        stored = (folder / "scores").write_table(scored, _BY)
+        values, uplift = stored.select(*KEYS, "predicted_clv"), scores.per_model(stored, KEYS)
+        concurrently(
+            spark,
+            lambda: (folder / "value_predictions").write_table(values, _BY),
+            lambda: (folder / "uplift_scores").write_table(uplift, ["model_name", *_BY]),
+        )
+    return stored
 
+
+def _by_delivered_trees(tables: Tables, subscribers: DataFrame) -> DataFrame:
+    names = ["clv", "s_learner", "dr_learner"]
+    value, outcome, effect = delivered_models(tables.raw("saved_trees"), names)
+    return subscribers.select(
+        *KEYS,
+        value.prediction_if(treated=0).alias("predicted_clv"),
+        (outcome.prediction_if(treated=0) - outcome.prediction_if(treated=1)).alias("s_score"),
+        effect.prediction_if(treated=0).alias("dr_score"),
+    ).withColumn("tau_hat", scores.blend())
+
+
+def _by_job_models(
+    tables: Tables, subscribers: DataFrame, value_models: str, uplift_models: str
+) -> DataFrame:
+    """Each job fills gaps in its own way, so each starts from the subscribers as they are."""
+    valuing = latest(tables.spark, value_models, "saved value model")
+    uplift = UpliftModels.load(latest(tables.spark, uplift_models, "saved uplift model"))
     valued = ValueModel.load(valuing / "value_model").predict(
         Preprocessor.load(valuing).fill(subscribers)
     )
@@ -43,6 +81,4 @@ def score_job(
         "predicted_clv",
     )
     effects = uplift.score(with_competition(subscribers, tables))
-    effects = effects.select("customer_id", "s_score", "dr_score", "tau_hat")
-    with publish(spark, output) as folder:
-        return (folder / "scores").write_table(values.join(effects, "customer_id"), ["study_group"])
+    return values.join(effects.select("customer_id", "s_score", "dr_score", "tau_hat"), "customer_id")

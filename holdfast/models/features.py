@@ -34,16 +34,20 @@ class Feature(NamedTuple):
 
     @property
     def sql(self) -> str:
-        value = quoted(self.column)
+        return self.sql_if()
+
+    def sql_if(self, **fixed: int) -> str:
+        """The SQL of the feature, with the named columns set to constants."""
+        value = str(fixed.get(self.column, quoted(self.column)))
         if self.level is not None:
             value += f" = {text_sql(self.level)}"
         value = f"CAST({value} AS DOUBLE)"
-        return f"{value} * {quoted(self.times)}" if self.times else value
+        return f"{value} * {fixed.get(self.times, quoted(self.times))}" if self.times else value
 
 
-def feature_array(features: Sequence[Feature]) -> Column:
-    """The row's values of the features, as an array of doubles."""
-    return F.expr(numbers_sql(feature.sql for feature in features))
+def feature_array(features: Sequence[Feature], **fixed: int) -> Column:
+    """The row's values of the features as an array of doubles, with `fixed` columns set so."""
+    return F.expr(numbers_sql(feature.sql_if(**fixed) for feature in features))
 
 
 def source_columns(features: Sequence[Feature]) -> list[str]:

@@ -7,13 +7,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from holdfast.errors import InvalidDataError
+from holdfast.functions.draws import random_bits
 from holdfast.models.features import Feature, as_matrix, feature_array, source_columns
+from holdfast.settings import SEED
 
 # Every pass pays for each task, and a task's rows are cached whole.
-_LEAST_ROWS_PER_TASK = 4_000
+_LEAST_ROWS_PER_TASK = 1_000
 _MOST_ROWS_PER_TASK = 1_000_000
 _ROWS_PER_CHUNK = 20_000
 _VALUES_PER_PIECE = 8_192
@@ -30,19 +33,17 @@ class TrainingSet(NamedTuple):
     tasks: int
 
 
-def laid_out(
-    train: DataFrame, keys: Sequence[str], least_per_task: int = _LEAST_ROWS_PER_TASK
-) -> TrainingSet:
+def laid_out(train: DataFrame, keys: Sequence[str]) -> TrainingSet:
     """The rows in evenly sized partitions and an order that depend on their unique `keys` alone.
 
-    Samples taken per partition are then the same whatever the input order, and the same again if a
-    lost partition is rebuilt.
+    Samples taken per partition are then the same whatever the input order and the cluster, and the
+    same again if a lost partition is rebuilt.
     """
     size = train.count()
     if size == 0:
         raise InvalidDataError("there are no training rows to learn from")
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(size / _MOST_ROWS_PER_TASK), min(math.ceil(size / least_per_task), cores))
+    # Tasks grow in number and in size alike, until they have their greatest size.
+    tasks = math.ceil(max(size / _MOST_ROWS_PER_TASK, math.sqrt(size / _LEAST_ROWS_PER_TASK)))
     return TrainingSet(train.repartition(tasks, *keys).sortWithinPartitions(*keys), size, tasks)
 
 
@@ -64,6 +65,11 @@ def training_set(
         cached.unpersist()
 
 
+def random_fold(purpose: str, folds: int, seed: int = SEED) -> Column:
+    """A customer's repeatable `fold`, from 0."""
+    return F.pmod(random_bits(purpose, "customer_id", seed=seed), folds).cast("int").alias("fold")
+
+
 def require_folds(rows: DataFrame, folds: int) -> dict[int, int]:
     """The number of rows in each `fold`. An empty fold is an error."""
     sizes = dict(rows.groupBy("fold").count().collect())
@@ -88,11 +94,25 @@ def add_up(
     data: TrainingSet, measure: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
     """One pass: the sum over all chunks of `measure`, an array whose shape is fixed in advance."""
+
+    def measure_task(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        return sum(map(measure, chunks(batches)), np.zeros(shape))
+
+    return add_up_tasks(data.rows, data.tasks, measure_task, shape)
+
+
+def add_up_tasks(
+    rows: DataFrame,
+    tasks: int,
+    measure: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
+    shape: tuple[int, ...],
+) -> np.ndarray:
+    """One pass: the sum of what `measure` makes of the rows of each of `tasks`."""
     if math.prod(shape) > _MAX_SUM_VALUES:
         raise InvalidDataError(f"too many levels or durations for sums of shape {shape}")
 
     def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(map(measure, chunks(batches)), np.zeros(shape)).ravel()
+        total = measure(batches).ravel()
         starts = range(0, len(total), _VALUES_PER_PIECE)
         pieces = [total[start : start + _VALUES_PER_PIECE] for start in starts]
         yield pa.record_batch({"start": starts, "values": pieces})
@@ -104,8 +124,8 @@ def add_up(
         yield pa.record_batch({"start": batch["start"][:1], "values": [total]})
 
     schema = "start long, values array<double>"
-    pieces = data.rows.mapInArrow(sum_task, schema)
-    if data.tasks * math.prod(shape) > MAX_COLLECTED_VALUES:
+    pieces = rows.mapInArrow(sum_task, schema)
+    if tasks * math.prod(shape) > MAX_COLLECTED_VALUES:
         pieces = pieces.groupBy("start").applyInArrow(sum_piece, schema)
     total = np.zeros(math.prod(shape))
     for start, values in zip(*pieces.toArrow().columns, strict=True):

@@ -4,17 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.numeric import finite, is_finite
+from holdfast.models.boosting import Bagging
 from holdfast.models.cox import fit_cox
 from holdfast.models.explain import partial_dependence
 from holdfast.models.features import Feature, for_survival
 from holdfast.models.preprocessor import Imputer
-from holdfast.models.trees import Bagging, Boosting
-from holdfast.models.value import (
-    QUICK_VALUE_BOOSTING,
-    VALUE_BOOSTING,
-    ValueModel,
-    with_value_target,
-)
+from holdfast.models.tree_growth import Boosting
+from holdfast.models.value import VALUE_BOOSTING, ValueModel, with_value_target
 from holdfast.operators import valuation
 from holdfast.operators.preparation import in_group
 from holdfast.plans import inputs
@@ -69,7 +65,7 @@ def clv_model(
 
 
 def clv_partial_dependence(
-    spark: SparkSession, data_dir: str, settings: Boosting | Bagging = QUICK_VALUE_BOOSTING
+    spark: SparkSession, data_dir: str, settings: Boosting | Bagging = VALUE_BOOSTING
 ) -> DataFrame:
     """How the test group's predicted value responds to seniority, support and a long contract."""
     cohort = inputs.survival_cohort(Tables(spark, data_dir))

@@ -44,6 +44,11 @@ CATEGORICAL_COLUMNS = tuple(
     if name not in ("customer_id", "total_charges", "churn", *NUMERIC_COLUMNS)
 )
 
+TREE_NODES = (
+    "array<struct<source_column:string,category:string,threshold:double,"
+    "if_true:int,if_false:int,if_missing:int,leaf_value:double>>"
+)
+
 
 class Layout(NamedTuple):
     """A table's columns with their types. Rows that share `key` are copies of one another."""
@@ -146,4 +151,7 @@ LAYOUTS = {
             "train_mean": "double",
         },
     ),
+    "saved_trees": Layout(
+        "tree_id", {"tree_id": "bigint", "model_name": "string", "nodes": TREE_NODES}
+    ),
 }

@@ -10,7 +10,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from holdfast.sources.schemas import CATEGORICAL_COLUMNS, LAYOUTS, SUBSCRIBER_FIELDS
+from holdfast.sources.schemas import CATEGORICAL_COLUMNS, LAYOUTS, SUBSCRIBER_FIELDS, TREE_NODES
 
 START = datetime(2025, 1, 6, tzinfo=UTC)
 NOT_NUMBERS = (None, math.nan, math.inf, -math.inf)
@@ -22,6 +22,14 @@ _ARROW_TYPES = {
     "double": pa.float64(),
     "timestamp": pa.timestamp("us", "UTC"),
     "array<double>": pa.list_(pa.float64()),
+    TREE_NODES: pa.list_(
+        pa.struct(
+            dict.fromkeys(["source_column", "category"], pa.string())
+            | {"threshold": pa.float64()}
+            | dict.fromkeys(["if_true", "if_false", "if_missing"], pa.int32())
+            | {"leaf_value": pa.float64()}
+        )
+    ),
 }
 _USUAL_LEVELS = dict.fromkeys(CATEGORICAL_COLUMNS, ("No", "Yes")) | {
     "gender": ("Female", "Male"),

@@ -13,13 +13,14 @@ from holdfast.operators.candidates import CampaignRules, Segment
 COMMANDS = [
     "prepare --source export.csv",
     "merge --source export.csv",
-    "value --prepared earlier --full-boosting",
-    "uplift --full-search",
-    "backtest --full-search",
+    "value --prepared earlier",
+    "uplift --trials 40",
+    "backtest --trials 40",
+    "score",
     "score --value-models a --uplift-models b",
     "campaign --group val --model ensemble --budgets 1 2",
     "campaign --sweep --scenarios --comparison --uncapped",
-    "retention --split val --model ensemble --budget 5 --sweep --full-search --full-boosting",
+    "retention --split val --model ensemble --budget 5 --sweep --trials 9",
     "requests",
     "dashboard --cost 4",
     "stream-latest-scores --every 5m",
