@@ -8,6 +8,7 @@ from pyspark.sql.types import NumericType
 
 from holdfast.errors import MissingInputError
 from holdfast.sources.folders import Folder
+from holdfast.sources.headed_csv import HeadedCsv
 from holdfast.sources.schemas import LAYOUTS
 
 
@@ -18,6 +19,7 @@ class Tables:
         self.spark = spark
         self._folder = Folder(spark, str(data_dir))
         self._opened: dict[str, DataFrame] = {}
+        self._exports: dict[str, HeadedCsv] = {}
 
     def has(self, name: str) -> bool:
         return self._place(name).exists()
@@ -31,13 +33,16 @@ class Tables:
     def distinct(self, name: str, *columns: str | Column, where: Column | None = None) -> DataFrame:
         """Each row once, as its key and `columns`, partitioned by the key for later joins.
 
-        The filter and the columns are applied at the file scan. Packed into one struct, a wide row
-        passes the aggregation twice as fast as it does `dropDuplicates`.
+        The filter and the columns are applied at the file scan. Numbers are aggregated by hash. A
+        row with text is sorted, and passes twice as fast packed in a struct as by `dropDuplicates`.
         """
         key = LAYOUTS[name].key
         rows = self.raw(name) if where is None else self.raw(name).where(where)
         if not columns:
             return rows.select(key).distinct()
+        narrow = rows.select(key, *columns)
+        if all(isinstance(field.dataType, NumericType) for field in narrow.schema[1:]):
+            return narrow.groupBy(key).agg(*(F.first(c).alias(c) for c in narrow.columns[1:]))
         return rows.groupBy(key).agg(F.first(F.struct(*columns)).alias("row")).select(key, "row.*")
 
     def declared(self, name: str) -> DataFrame:
@@ -46,17 +51,14 @@ class Tables:
         return self.spark.read.schema(LAYOUTS[name].schema).parquet(path)
 
     def lines(self, source: str = "subscriber_lines") -> DataFrame:
-        """Delivered CSV lines, repeats included, from a table of lines or from one `.csv` file."""
-        if not source.endswith(".csv"):
-            return self.raw(source)
-        text = self.spark.read.text((self._folder / source).require(f"file {source}").path)
-        return text.select(
-            F.monotonically_increasing_id().alias("line_id"),
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_modification_time").alias("exported_at"),
-            F.col("_metadata.file_modification_time").alias("received_at"),
-            F.col("value").alias("csv_line"),
-        )
+        """Delivered CSV lines, repeats included, from a table of lines or from a `.csv` export."""
+        return self.export(source).lines() if source.endswith(".csv") else self.raw(source)
+
+    def export(self, name: str) -> HeadedCsv:
+        """The headed CSV file, or folder of files, of that name."""
+        if name not in self._exports:
+            self._exports[name] = HeadedCsv.open((self._folder / name).require(f"file {name}"))
+        return self._exports[name]
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The table's files as they land, read with the declared schema."""
