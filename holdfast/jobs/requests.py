@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.numeric import is_finite, or_zero
 from holdfast.operators import candidates, reporting, scores, selection
 from holdfast.operators.candidates import CampaignRules
-from holdfast.operators.summaries import attach
+from holdfast.operators.skew import salt, salted_join, salts_in_use
 from holdfast.operators.validation import Rule, broken_rules
 from holdfast.plans import inputs
 from holdfast.plans.campaign import CAMPAIGN_INPUTS
@@ -73,15 +73,21 @@ def answer_requests(
     requests: DataFrame, pool: DataFrame, rules: CampaignRules = CampaignRules()
 ) -> DataFrame:
     """Solve each distinct question once, and hand the answer to all who asked it."""
-    valid = F.col("reasons") == ""
-    questions = pin(requests.where(valid).select(_QUESTION).distinct())
-    chosen = selection.select(pool, questions, by=_AUDIENCE, rules=rules, cheapest_first=True)
+    valid, request_salt = F.col("reasons") == "", salt("request_id")
+    questions = pin(requests.where(valid).groupBy(_QUESTION).agg(salts_in_use(request_salt)))
+    budgets = questions.drop("salts")
+    chosen = selection.select(pool, budgets, by=_AUDIENCE, rules=rules, cheapest_first=True)
     figures = ("customers", "total_cost", "net_value", "roi")
     answers = reporting.with_returns(chosen.totals()).withColumnRenamed("roi_ratio", "roi")
-    answers = pin(answers.select(*_QUESTION, "status", *figures))
+    # Many ask the same, so the requests of one question are spread by their id.
+    question = F.struct(*_QUESTION)
+    answers = answers.join(questions, _QUESTION).select(
+        question.alias("question"), "salts", "status", *figures
+    )
+    answered = salted_join(requests, request_salt, answers, [question == F.col("question")], "left")
     # A question has no answer row if nobody is profitable: the empty selection is then the best.
     status = F.when(valid, F.coalesce("status", F.lit("complete"))).otherwise("rejected")
-    return attach(requests, answers, _QUESTION).select(
+    return answered.select(
         "request_id",
         status.alias("status"),
         *(F.when(valid, or_zero(name)).alias(name) for name in figures),

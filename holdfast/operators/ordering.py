@@ -148,24 +148,27 @@ class Shortlist(NamedTuple):
 
 
 def shortlist(
-    df: DataFrame, score: str, weight: Column, allowance: float, by: Sequence[str] = ()
+    df: DataFrame, score: str, weight: Column, allowance: Column | float, by: Sequence[str] = ()
 ) -> Shortlist:
     """Set aside rows that an allowance, spent by descending positive `score`, cannot reach.
 
     Every row with at most `allowance` of weight before it is kept, so nothing that could be chosen
     is lost. A histogram over narrow score bands finds the cut without sorting or shuffling rows.
-    `df` is read twice.
+    The allowance may be a column with one value per group. `df` is read twice.
     """
     band = F.floor(F.log2(score) * _BANDS_PER_DOUBLING)
     bands = df.groupBy(*by, band).agg(
-        F.min(score).alias("lowest"), F.sum(weight).alias("weight"), F.count("*").alias("rows")
+        F.min(score).alias("lowest"),
+        F.sum(weight).alias("weight"),
+        F.count("*").alias("rows"),
+        F.max(F.lit(allowance)).alias("allowance"),
     )
     better = (
         Window.partitionBy(*by).orderBy(F.desc("lowest")).rowsBetween(Window.unboundedPreceding, -1)
     )
     cuts = (
         bands.withColumn("spent", or_zero(F.sum("weight").over(better)))
-        .where(F.col("spent") <= allowance)
+        .where(F.col("spent") <= F.col("allowance"))
         .groupBy(*by)
         .agg(F.min("lowest").alias("_cut"), or_zero(F.sum("rows")).alias("_kept"))
     )

@@ -2,7 +2,7 @@
 
 Offers within a segment cost the same, so every method takes a segment's best customers first and a
 selection is just a count per segment. Spark ranks the candidates and finds where the budget runs
-out; this module sees only the few dozen rows around that point.
+out; this module sees only a bounded number of rows around that point.
 """
 
 import math
@@ -18,6 +18,9 @@ from holdfast.operators.candidates import CampaignRules
 SETTLED_COLUMNS = "segment string, affordable long, quota long, quota_value double, status string"
 # Net values closer than this many dollars are taken as equal.
 _TOLERANCE = 1e-9
+# The most rows of a segment on each side of the break point, and the most ways weighed at once.
+MAX_REACH = 5_000
+_MAX_WAYS = 10_000_000
 
 
 class Tariff(NamedTuple):
@@ -50,6 +53,11 @@ class Tariff(NamedTuple):
 
     @property
     def reach(self) -> int:
+        """How far from the greedy count the exact search looks."""
+        return min(self.proven_reach, MAX_REACH + self.minimum)
+
+    @property
+    def proven_reach(self) -> int:
         """How far from the greedy count an optimal count can lie, in any segment.
 
         With whole costs of at most w, among more than 2w swapped rows some added and some dropped
@@ -129,9 +137,11 @@ def _apply_method(
         return "complete", prefix
     if method == "fair":
         return "complete", topped_up(margins, prefix, funds, minimum)
-    if (best := optimal_counts(margins, funds, minimum, tariff.cheapest_first)) is not None:
+    if (best := optimal_counts(margins, funds, tariff)) is not None:
         return "complete", best
-    return "fallback", topped_up(margins, greedy_counts(margins, funds), funds, minimum)
+    if not any(margin.skipped for margin in margins):
+        prefix = greedy_counts(margins, funds)
+    return "fallback", topped_up(margins, prefix, funds, minimum)
 
 
 def topped_up(margins: list[Margin], counts: list[int], budget: int, minimum: int) -> list[int]:
@@ -159,33 +169,79 @@ def greedy_counts(margins: list[Margin], budget: int) -> list[int]:
     return counts
 
 
-def optimal_counts(
-    margins: list[Margin], budget: int, minimum: int, cheapest_first: bool
-) -> list[int] | None:
-    """The counts with the highest net value, or None if the minimums are unaffordable.
+def optimal_counts(margins: list[Margin], budget: int, tariff: Tariff) -> list[int] | None:
+    """The counts with the highest net value; None if there are none, or they cannot be proven.
+
+    Valued at the rate of the first row that the budget misses, money is worth no more in one
+    segment than in another. That puts a ceiling on all selections, and gives each count of a
+    segment a regret by which it must fall short. Counts are tried in widening circles of regret,
+    until those outside can no longer win.
 
     Among equals, the smallest customer id decides; with `cheapest_first`, cost decides before it.
     """
-    if sum(margin.cost * margin.wanted(minimum) for margin in margins) > budget:
+    if sum(margin.cost * margin.wanted(tariff.minimum) for margin in margins) > budget:
         return None
     room = budget - sum(margin.cost * margin.skipped for margin in margins)
-
-    # Dynamic programme over segments: `taken` holds the best ways of spending each amount so far.
-    taken, spend, net = np.zeros((1, 0), int), np.zeros(1, int), np.zeros(1)
-    for margin in margins:
-        gains = np.concatenate([[0.0], np.cumsum(margin.net_values)])
-        options = np.arange(max(margin.wanted(minimum) - margin.skipped, 0), len(gains))
-        way, option = np.nonzero(spend[:, None] + margin.cost * options <= room)
-        count = options[option]
-        spend, net = spend[way] + margin.cost * count, net[way] + gains[count]
-        best = np.full(spend.max() + 1, -np.inf)
-        np.maximum.at(best, spend, net)
-        keep = net >= best[spend] - _TOLERANCE
-        taken, spend, net = np.column_stack([taken[way[keep]], count[keep]]), spend[keep], net[keep]
+    rate = max(m.net_values[m.affordable - m.skipped :].max(initial=0) / m.cost for m in margins)
+    gains = [np.concatenate([[0.0], np.cumsum(margin.net_values)]) for margin in margins]
+    surpluses = []
+    for margin, own in zip(margins, gains, strict=True):
+        surpluses.append(own - rate * margin.cost * np.arange(len(own)))
+        surpluses[-1][: max(margin.wanted(tariff.minimum) - margin.skipped, 0)] = -np.inf
+    regrets = [surplus.max() - surplus for surplus in surpluses]
+    ceiling = sum(surplus.max() for surplus in surpluses) + rate * room
+
+    possible = np.concatenate([regret[np.isfinite(regret)] for regret in regrets])
+    allowed = rate
+    while True:
+        options = [np.flatnonzero(regret <= allowed + 2 * _TOLERANCE) for regret in regrets]
+        if (ways := _best_ways(margins, gains, options, room)) is None:
+            return None
+        taken, spend, net = ways
+        shortfall = ceiling - net.max(initial=-np.inf)
+        if not ((possible > allowed) & (possible <= shortfall + _TOLERANCE)).any():
+            break
+        allowed = min(shortfall + _TOLERANCE, 8 * allowed + _TOLERANCE)
+
+    edges = [
+        regret[side]
+        for margin, regret in zip(margins, regrets, strict=True)
+        for side, is_cut in (
+            (0, margin.skipped > 0),
+            (-1, margin.skipped + len(margin.net_values) == margin.affordable + tariff.reach),
+        )
+        if is_cut and tariff.reach < tariff.proven_reach
+    ]
+    if len(net) == 0 or min(edges, default=np.inf) < shortfall - _TOLERANCE:
+        return None
 
     def preference(way: int) -> tuple[int, list[str]]:
         chosen = (m.customer_ids[:count] for m, count in zip(margins, taken[way], strict=True))
-        return spend[way] if cheapest_first else 0, sorted(np.concatenate(list(chosen)))
+        return spend[way] if tariff.cheapest_first else 0, sorted(np.concatenate(list(chosen)))
 
     winner = min(np.flatnonzero(net >= net.max() - _TOLERANCE), key=preference)
     return [m.skipped + int(count) for m, count in zip(margins, taken[winner], strict=True)]
+
+
+def _best_ways(
+    margins: list[Margin], gains: list[np.ndarray], options: list[np.ndarray], room: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
+    """The best counts for each amount spent, with spend and net value; None if they are too many."""
+    taken, spend, net = np.zeros((1, 0), int), np.zeros(1, int), np.zeros(1)
+    for margin, own, counts in zip(margins, gains, options, strict=True):
+        if margin is margins[-1]:
+            # Every row adds value, so the last segment takes as many as it can.
+            option = np.searchsorted(counts, (room - spend) // margin.cost, "right") - 1
+            way, option = np.flatnonzero(option >= 0), option[option >= 0]
+        elif len(spend) * len(counts) > _MAX_WAYS:
+            return None
+        else:
+            way, option = np.nonzero(spend[:, None] + margin.cost * counts <= room)
+        count = counts[option]
+        spend, net = spend[way] + margin.cost * count, net[way] + own[count]
+        amounts, amount = np.unique(spend, return_inverse=True)
+        best = np.full(len(amounts), -np.inf)
+        np.maximum.at(best, amount, net)
+        keep = net >= np.maximum.accumulate(best)[amount] - _TOLERANCE
+        taken, spend, net = np.column_stack([taken[way[keep]], count[keep]]), spend[keep], net[keep]
+    return taken, spend, net

@@ -4,7 +4,7 @@ Methods:
     greedy: the longest affordable prefix by return per dollar; it never skips to a cheaper row.
     fair: greedy, then the money left goes to segments that are under their minimum.
     optimal: the highest net value that meets the segment minimums, exactly. If the minimums are
-        unaffordable, it falls back to `fair` and says so.
+        unaffordable or no optimum can be proven, it falls back to `fair` and says so.
 
 Candidates are ranked once per audience, however many budgets are asked about. Each budget then
 looks up the few rows around the point where it runs out, so work grows with candidates plus
@@ -26,12 +26,10 @@ from holdfast.operators import quotas
 from holdfast.operators.candidates import CampaignRules, is_profitable
 from holdfast.operators.ordering import running, shortlist
 from holdfast.operators.reshaping import repeat_for
-from holdfast.operators.summaries import broadcast_if_few, local_table
+from holdfast.operators.summaries import attach, broadcast_if_few
 from holdfast.sources.scratch import pin
 
 METHODS = ("greedy", "fair", "optimal")
-# The exact search grows with the dearest offer, counted in steps that divide all costs.
-MAX_COST_UNITS = 200
 _MOST_UNITS = 2**62
 _BUDGETS_PER_TASK = 50
 
@@ -131,21 +129,20 @@ def select(
     selections the smaller ids decide or, with `cheapest_first`, the lower cost.
     """
     check_choices("method", methods, METHODS)
+    tariff, keys = quotas.Tariff.of(rules, cheapest_first), [*by, "method"]
     if isinstance(budgets, DataFrame):
         highest, count = budgets.agg(or_zero(F.max("budget")), F.count("*")).first()
+        limits = budgets.groupBy(*by).agg(F.max("budget").alias("highest_budget"))
+        queue = pin(_queue(attach(candidates, limits, by), methods, by, rules))
+        break_points = _looked_up_break_points(queue, budgets, by, tariff)
     else:
         check_budgets(budgets)
         highest, count = max(budgets), len(budgets)
-        rows = [{"budget": float(budget)} for budget in budgets]
-        budgets = local_table(candidates.sparkSession, rows, "budget double")
+        limited = candidates.withColumn("highest_budget", F.lit(float(highest)))
+        queue = pin(_queue(limited, methods, by, rules))
+        break_points = _listed_break_points(queue, budgets, tariff)
 
-    tariff = quotas.Tariff.of(rules, cheapest_first)
-    if "optimal" in methods and tariff.dearest > MAX_COST_UNITS:
-        raise ValueError(f"exact selection needs costs of at most {MAX_COST_UNITS} common steps")
-
-    keys = [*by, "method"]
-    queue = pin(_queue(candidates, methods, by, rules, highest))
-    margins = _margins(queue, _break_points(queue, budgets, keys, tariff), keys, tariff)
+    margins = _margins(queue, break_points, keys, tariff)
     settled = _settle(margins, [*keys, "budget"], tariff, count)
     largest = int(highest // min(segment.cost for segment in rules.segments)) + 1
     ranked = queue.select(*candidates.columns, "method", "segment_place")
@@ -159,15 +156,12 @@ def _per_segment(rules: CampaignRules, values: Sequence[Column | float]) -> Colu
 
 
 def _queue(
-    candidates: DataFrame,
-    methods: Sequence[str],
-    by: Sequence[str],
-    rules: CampaignRules,
-    highest_budget: float,
+    candidates: DataFrame, methods: Sequence[str], by: Sequence[str], rules: CampaignRules
 ) -> DataFrame:
     """Rank by return per dollar, tracking spend and each segment's count and value so far."""
     cost, value = F.col("treatment_cost"), F.col("incremental_value")
-    allowance = max(highest_budget, rules.min_per_segment * max(s.cost for s in rules.segments))
+    for_minimums = rules.min_per_segment * max(segment.cost for segment in rules.segments)
+    allowance = F.greatest("highest_budget", F.lit(float(for_minimums)))
     best = shortlist(
         candidates.where(is_profitable()), "bang_per_buck", cost, allowance, [*by, "segment"]
     )
@@ -199,32 +193,47 @@ def _queue(
     )
 
 
-def _break_points(
-    queue: DataFrame, budgets: DataFrame, keys: Sequence[str], tariff: quotas.Tariff
+def _with_funds(budgets: DataFrame, tariff: quotas.Tariff) -> DataFrame:
+    """Add the `budget` in whole cost units, as `funds`."""
+    in_units = F.col("budget") * tariff.step.denominator / tariff.step.numerator
+    # In doubles, 19.99 dollars come to a hair under 1,999 cents.
+    rounded_up = in_units * (1 + 2**-51)
+    return budgets.withColumn("funds", F.floor(F.least(rounded_up, F.lit(float(_MOST_UNITS)))))
+
+
+def _is_break_point() -> Column:
+    """Whether the row is the first that `funds` cannot pay for, or the last if they pay for all."""
+    reached = F.col("funds") >= F.col("running_units") - F.col("units")
+    return reached & (F.col("is_last") | (F.col("funds") < F.col("running_units")))
+
+
+def _listed_break_points(
+    queue: DataFrame, budgets: Sequence[float], tariff: quotas.Tariff
+) -> DataFrame:
+    """The break point of each of a few budgets, found in the scan of the queue."""
+    tried = repeat_for(queue, "budget", [float(budget) for budget in budgets])
+    return _with_funds(tried, tariff).where(_is_break_point())
+
+
+def _looked_up_break_points(
+    queue: DataFrame, budgets: DataFrame, by: Sequence[str], tariff: quotas.Tariff
 ) -> DataFrame:
-    """Per budget, the first row it cannot pay for, or the last row if it can pay for all.
+    """The break point of each of any number of budgets.
 
     Spend is cut into bands as wide as the dearest offer, which makes this an equi-join: the row
-    starts in the budget's own band or in the one before. Last rows get a band of their own too.
+    starts in the budget's own band or in the one before. Budgets that reach an audience's last row
+    find it among the last rows alone.
     """
-    start, funds, end_band = F.col("running_units") - F.col("units"), F.col("funds"), F.lit(-2)
-    own_band = F.array(floor_div(start, tariff.dearest))
-    bands = F.when(F.col("is_last"), F.array_append(own_band, end_band)).otherwise(own_band)
-    rows = queue.withColumn("band", F.explode(bands))
+    funded, band = _with_funds(budgets, tariff), floor_div("funds", tariff.dearest)
+    start = F.col("running_units") - F.col("units")
+    rows = queue.where(~F.col("is_last")).withColumn("band", floor_div(start, tariff.dearest))
+    probes = funded.withColumn("band", F.explode(F.array(band, band - 1)))
+    within = rows.join(probes, [*by, "band"]).drop("band")
 
-    in_units = F.col("budget") * tariff.step.denominator / tariff.step.numerator
-    band = floor_div(funds, tariff.dearest)
-    probes = budgets.withColumn("funds", F.floor(F.least(in_units, F.lit(float(_MOST_UNITS)))))
-    probes = probes.withColumn("band", F.explode(F.array(band, band - 1, end_band)))
-
-    paid = funds >= F.col("running_units")
-    found = F.when(F.col("band") == end_band, paid).otherwise((start <= funds) & ~paid)
-    shared = [name for name in keys if name in budgets.columns]
-    return (
-        rows.join(probes, [*shared, "band"])
-        .where(found)
-        .select(*keys, "budget", "funds", "counts", F.when(~paid, F.col("segment")).alias("unpaid"))
-    )
+    last_row = F.struct(*(name for name in queue.columns if name not in by))
+    ends = queue.where("is_last").groupBy(*by).agg(F.collect_list(last_row).alias("per_method"))
+    beyond = attach(funded, ends, by).select(*funded.columns, F.inline("per_method"))
+    return within.unionByName(beyond).where(_is_break_point())
 
 
 def _margins(
@@ -232,6 +241,8 @@ def _margins(
 ) -> DataFrame:
     """Per budget, each segment's rows that the method might add to or drop from the prefix."""
     per_segment = F.inline(F.arrays_zip(F.lit(list(tariff.units)), "counts"))
+    unpaid = F.when(F.col("funds") < F.col("running_units"), F.col("segment")).alias("unpaid")
+    break_points = break_points.select(*keys, "budget", "funds", "counts", unpaid)
     affordable = F.col("count") - flag(F.col("segment") == F.col("unpaid"))
     reach = F.when(F.col("method") == "optimal", tariff.reach).otherwise(max(tariff.minimum, 1))
     places = F.sequence(F.greatest(affordable - reach, F.lit(1)), affordable + reach)

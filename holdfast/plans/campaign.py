@@ -1,12 +1,13 @@
 """Planning a campaign from delivered uplift and value scores."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.operators import candidates, context, reporting, scores, selection, whatif
+from holdfast.functions.numeric import finite
+from holdfast.operators import candidates, context, knapsack, reporting, scores, selection, whatif
 from holdfast.operators.candidates import CampaignRules
 from holdfast.operators.compatibility import compatibility
 from holdfast.operators.distributions import decile_cut_points
@@ -34,6 +35,12 @@ def _pool(spark: SparkSession, data_dir: str) -> DataFrame:
     return pin(inputs.delivered_candidates(Tables(spark, data_dir)).drop("tau_se"))
 
 
+def _profitable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Just the candidates whom a selection could take."""
+    pool = inputs.delivered_candidates(Tables(spark, data_dir)).drop("tau_se")
+    return pin(pool.where(candidates.is_profitable()))
+
+
 def _optimum(pool: DataFrame, budget: float) -> selection.Selections:
     return selection.select(pool, [budget])
 
@@ -102,7 +109,7 @@ def greedy_select(
     budgets: Sequence[float] = (DEFAULT_BUDGET, 50_000),
 ) -> DataFrame:
     """Per budget, the customers with the best return per dollar until the money runs out."""
-    chosen = selection.greedy_prefix(_pool(spark, data_dir), budgets)
+    chosen = selection.greedy_prefix(_profitable(spark, data_dir), budgets)
     with publish(spark, output) as folder:
         return (folder / "selection").write_csv(
             chosen.select("budget", "customer_id", "place", *_PRICES, "running_cost")
@@ -111,7 +118,7 @@ def greedy_select(
 
 def fair_select(spark: SparkSession, data_dir: str, budget: float = DEFAULT_BUDGET) -> DataFrame:
     """Per study group, the greedy selection, topped up so that every segment has a place."""
-    chosen = selection.select(_pool(spark, data_dir), [budget], ["fair"], ["study_group"])
+    chosen = selection.select(_profitable(spark, data_dir), [budget], ["fair"], ["study_group"])
     return chosen.members().select("study_group", "customer_id", *_PRICES, "topped_up")
 
 
@@ -131,27 +138,58 @@ def optimal_select(
     return marked.select(*columns, F.isnotnull("status").alias("selected"))
 
 
+def priced_offer_select(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    budget: float = DEFAULT_BUDGET,
+    cost: Column | Mapping[str, float] | None = None,
+) -> DataFrame:
+    """Per study group, the most profitable targets when every offer has its own price.
+
+    `cost` is in dollars and whole cents: a price per segment, or a column over the subscriber's
+    `monthly_charges`, `clv` and `segment`. By default the offer is a tenth off one bill.
+    """
+    selection.check_budgets([budget])
+    if cost is None:
+        cost = F.ceil(10 * finite("monthly_charges")) / 100
+    elif isinstance(cost, Mapping):
+        cost = F.coalesce(*(F.when(F.col("segment") == s, float(c)) for s, c in cost.items()))
+    tables, by = Tables(spark, data_dir), ["study_group"]
+    scored = inputs.with_scores(tables.distinct("subscribers", *by, "monthly_charges"), tables)
+    offers = candidates.price(candidates.above_floor(scored)).withColumn("treatment_cost", cost)
+    chosen = knapsack.select_priced(offers.select(*inputs.KEYS, *_PRICES), budget, by)
+    chosen = knapsack.with_campaign_net(chosen, by).withColumnRenamed("treatment_cost", "cost")
+    with publish(spark, output) as folder:
+        (folder / "selection").write_csv(chosen.where("selected").drop("selected"))
+    return chosen
+
+
 def top_candidates(spark: SparkSession, data_dir: str, count: int = 50_000) -> DataFrame:
     """A shortlist of the profitable candidates with the best return per dollar."""
-    return selection.top_candidates(_pool(spark, data_dir), count).select(
+    return selection.top_candidates(_profitable(spark, data_dir), count).select(
         "customer_id", "place", "segment", "incremental_value", "bang_per_buck"
     )
 
 
 def budget_sweep(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """What greedy and optimal targeting earn at 24 budgets, and where profit peaks."""
+    sweep = whatif.budget_sweep(_profitable(spark, data_dir))
     with publish(spark, output) as folder:
-        return (folder / "budget_sweep").write_csv(whatif.budget_sweep(_pool(spark, data_dir)))
+        return (folder / "budget_sweep").write_csv(sweep)
 
 
 def peak_budget(
-    spark: SparkSession, data_dir: str, lowest: float = 500, highest: float = 10_000
+    spark: SparkSession, data_dir: str, lowest: float = 500, highest: float = 10_000, steps: int = 20
 ) -> DataFrame:
-    """Per study group and method, the least swept budget within a range that earns the most."""
-    budgets = [budget for budget in whatif.SWEEP_BUDGETS if lowest <= budget <= highest]
+    """Per study group and method, the least of some even budgets in a range that earns the most.
+
+    `at_edge` marks a peak at the highest budget, beyond which profit may go on rising.
+    """
+    budgets = [lowest + (highest - lowest) * step / max(steps - 1, 1) for step in range(steps)]
     sweep = whatif.budget_sweep(_pool(spark, data_dir), budgets, by=["study_group"])
-    peaks = sweep.where("is_peak")
-    return peaks.select("study_group", "method", "budget", "customers", "net_value")
+    peaks = sweep.where("is_peak").withColumn("at_edge", F.col("budget") == budgets[-1])
+    return peaks.select("study_group", "method", "budget", "customers", "net_value", "at_edge")
 
 
 def scenario_analysis(
@@ -215,7 +253,7 @@ def segment_deep_dive(
     spark: SparkSession, data_dir: str, output: str | None = None, budget: float = DEFAULT_BUDGET
 ) -> DataFrame:
     """The optimal selection by value segment: who is targeted, the cost and the return."""
-    segments = reporting.segment_breakdown(_optimum(_pool(spark, data_dir), budget).members())
+    segments = reporting.segment_breakdown(_optimum(_profitable(spark, data_dir), budget).members())
     with publish(spark, output) as folder:
         return (folder / "segments").write_json(segments).drop("budget", "avg_bang_per_buck")
 
@@ -224,7 +262,7 @@ def crm_export(
     spark: SparkSession, data_dir: str, output: str | None = None, budget: float = DEFAULT_BUDGET
 ) -> DataFrame:
     """The optimal selection as a prioritised target list, as read back from the export."""
-    chosen = _optimum(_pool(spark, data_dir), budget)
+    chosen = _optimum(_profitable(spark, data_dir), budget)
     targets = reporting.target_list(chosen.members(), largest=chosen.largest)
     with publish(spark, output) as folder:
         return deliveries.write_crm_export(folder, targets, "dr_learner").drop("budget")
@@ -256,7 +294,7 @@ def strategy_matrix(spark: SparkSession, data_dir: str, budget: float | None = N
 
     With a `budget`, its optimal selection is added as the stratum `selected`.
     """
-    selected = _optimum(_pool(spark, data_dir), budget).members() if budget else None
+    selected = _optimum(_profitable(spark, data_dir), budget).members() if budget else None
     return reporting.strategy_sample(pin(_population(spark, data_dir)), selected).select(
         "customer_id", "stratum", F.col("tau_hat").alias("tau"), "clv", "sleeping_dog_pct"
     )
@@ -264,12 +302,12 @@ def strategy_matrix(spark: SparkSession, data_dir: str, budget: float | None = N
 
 def campaign_kpis(spark: SparkSession, data_dir: str, budget: float = DEFAULT_BUDGET) -> DataFrame:
     """The optimal campaign's headline figures, verdict and recommendation."""
-    return reporting.headline_figures(_optimum(_pool(spark, data_dir), budget).members())
+    return reporting.headline_figures(_optimum(_profitable(spark, data_dir), budget).members())
 
 
 def roi_bridge(spark: SparkSession, data_dir: str, budget: float = DEFAULT_BUDGET) -> DataFrame:
     """Per study group, the optimal campaign's steps from spend to profit."""
-    chosen = selection.select(_pool(spark, data_dir), [budget], by=["study_group"])
+    chosen = selection.select(_profitable(spark, data_dir), [budget], by=["study_group"])
     return reporting.profit_bridge(chosen.members(), ["study_group"])
 
 
@@ -277,7 +315,7 @@ def fixed_selection_whatif(
     spark: SparkSession, data_dir: str, budget: float = DEFAULT_BUDGET
 ) -> DataFrame:
     """The profit of the optimal target list at a flat cost, if value or cost turn out otherwise."""
-    return whatif.stress_test(_optimum(_pool(spark, data_dir), budget).members())
+    return whatif.stress_test(_optimum(_profitable(spark, data_dir), budget).members())
 
 
 def uplift_decile_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,15 +112,13 @@ FROM sums"""
 
 PEAK_BUDGET = f"""
 WITH {SCORES}, {priced(ABOVE_FLOOR, "study_group")},
-asked AS (
-    SELECT DISTINCT audience, 200 + 4800 * step / 23 AS budget
-    FROM candidates, range(24) t(step) WHERE budget BETWEEN 500 AND 10000),
+asked AS (SELECT DISTINCT audience, 500 * step::DOUBLE AS budget FROM candidates, range(1, 21) t(step)),
 {GREEDY}, {OPTIMAL},
 chosen AS (
     SELECT 'greedy' AS method, audience, budget, value - cost AS net FROM greedy
     UNION ALL SELECT 'optimal', audience, budget, value - cost FROM optimal)
 SELECT audience AS study_group, method, budget, count(net) AS customers,
-       coalesce(sum(net), 0) AS net_value
+       coalesce(sum(net), 0) AS net_value, budget = 10000 AS at_edge
 FROM (SELECT *, unnest(['greedy', 'optimal']) AS method FROM asked)
 LEFT JOIN chosen USING (method, audience, budget) GROUP BY audience, method, budget
 QUALIFY row_number() OVER (

@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from holdfast.operators import candidates, reporting, selection, whatif
+from holdfast.operators import candidates, quotas, reporting, selection, whatif
 from holdfast.operators.candidates import CampaignRules, Segment
 from tests import brute_force
 from tests.compare import by_key, rows_of
@@ -69,22 +69,30 @@ def test_methods_under_other_rules(spark, rules):
     assert_all_methods_are_right(spark, rules, cheapest_first=True)
 
 
-def test_optimum_of_a_large_audience_equals_the_full_knapsack(spark):
+def at_costs(new: float, mid: float, long: float, **rules) -> CampaignRules:
+    bands = Segment("new", 200, new), Segment("mid", 400, mid), Segment("long", math.inf, long)
+    return CampaignRules(bands, **rules)
+
+
+@pytest.mark.parametrize("prices", [(1000, 800, 500), (999, 750, 500), (25001, 750, 499)])
+def test_optimum_of_a_large_audience_equals_the_full_knapsack(spark, prices):
     draw = np.random.default_rng(3)
     clv = draw.choice([150.0, 300.0, 500.0], 900)
-    cost = np.select([clv < 200, clv < 400], [10, 8], 5)
+    cents = np.select([clv < 200, clv < 400], prices[:2], prices[2])
+    cost = cents / 100
     # Nearly equal returns per dollar make the last dollars count as much as the order.
     value = cost * draw.uniform(2, 2.002, len(clv))
     rows = [(0, f"C{n}", float(value[n] / clv[n]), float(clv[n])) for n in range(len(clv))]
-    best = np.zeros(4000)
-    for price, net in zip(cost, value - cost, strict=True):
+    best = np.zeros(400_000)
+    for price, net in zip(cents, value - cost, strict=True):
         best[price:] = np.maximum(best[price:], best[:-price] + net)
 
-    rules, budgets = CampaignRules(min_per_segment=0), [*range(1, 30), *range(3900, 3940)]
+    rules = at_costs(*(price / 100 for price in prices), min_per_segment=0)
+    budgets = [*range(1, 30), 19.98, 19.99, *range(3900, 3940)]
     pool = candidates.price(spark.createDataFrame(rows, SCORED), rules)
     totals = reporting.with_returns(selection.select(pool, budgets, rules=rules).totals())
     found = {budget: row["net_value"] for budget, row in by_key(totals, "budget").items()}
-    assert found == pytest.approx({budget: best[budget] for budget in budgets}, rel=1e-12)
+    assert found == pytest.approx({b: best[round(100 * b)] for b in budgets}, rel=1e-12)
 
 
 def test_greedy_prefix_and_shortlist_follow_one_order(spark, any_size):
@@ -116,12 +124,29 @@ def test_unknown_names_and_senseless_rules_are_refused(spark):
         CampaignRules(segments=(Segment("only", 100, 5),))
 
 
-def test_a_failing_method_becomes_a_row_of_zeros(spark):
-    to_the_cent = CampaignRules(segments=(Segment("a", 200, 9.99), Segment("b", math.inf, 5)))
-    pool = audiences(spark, to_the_cent)
-    found = by_key(whatif.method_comparison(pool, [100], rules=to_the_cent), "method")
+def test_an_optimum_that_cannot_be_proven_falls_back_to_greedy(spark, monkeypatch):
+    monkeypatch.setattr(quotas, "MAX_REACH", 2)
+    rules = at_costs(9.99, 7.5, 5, min_per_segment=0)
+    # All offers return twice their cost, so any number of swaps might use the money better.
+    rows = [(0, f"C{n:03d}", *((0.1998, 100.0) if n % 2 else (0.02, 500.0))) for n in range(200)]
+    pool = candidates.price(spark.createDataFrame(rows, SCORED), rules)
+    members = rows_of(selection.select(pool, [602.5], rules=rules).members())
+    assert {row["status"] for row in members} == {"fallback"}
+    assert 602.5 - 9.99 < sum(row["treatment_cost"] for row in members) <= 602.5
+
+
+def test_a_failing_method_becomes_a_row_of_zeros(spark, monkeypatch):
+    select = selection.select
+
+    def failing(pool, budgets, methods, *rest):
+        if "optimal" in methods:
+            raise ValueError("out of order")
+        return select(pool, budgets, methods, *rest)
+
+    monkeypatch.setattr(selection, "select", failing)
+    found = by_key(whatif.method_comparison(audiences(spark), [100]), "method")
     assert found["greedy"]["status"] == "complete" and found["greedy"]["customers"] > 0
-    assert found["optimal"]["status"].startswith("failed: exact selection needs")
+    assert found["optimal"]["status"].startswith("failed: out of order")
     assert (found["optimal"]["net_value"], found["optimal"]["is_optimal"]) == (0, False)
 
 
