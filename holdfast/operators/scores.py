@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from holdfast.errors import check_choices
 from holdfast.functions.numeric import ColumnOrName, column, finite
-from holdfast.operators.reshaping import latest_rows, stacked
+from holdfast.operators.reshaping import stacked
 from holdfast.settings import ENSEMBLE_WEIGHTS, UPLIFT_MODELS
 
 # Of a customer's scores by one model, the last by these columns is current.
@@ -38,16 +38,23 @@ def model_scores() -> dict[str, Column]:
     return {name: F.col(score) for name, score in SCORE_COLUMNS.items()} | {"ensemble": blend()}
 
 
+def _recency() -> Column:
+    """`SCORE_ORDER` as one number. Being of fixed width, it lets Spark aggregate without sorting."""
+    return F.expr(f"CAST(unix_micros(scored_at) AS DECIMAL(18, 0)) * {2**64}BD + score_id")
+
+
 def latest_scores(log: DataFrame) -> DataFrame:
     """The current row per customer and model. Applying it in parts, or twice, changes nothing."""
-    columns = ("customer_id", "model_name", "score_id", "tau_hat", "tau_se", "scored_at")
-    current = latest_rows(log.select(*columns), ["customer_id", "model_name"], SCORE_ORDER)
-    return current.withColumns({name: finite(name) for name in ("tau_hat", "tau_se")})
+    return log.groupBy("customer_id", "model_name").agg(
+        F.max_by("score_id", _recency()).alias("score_id"),
+        *(finite(F.max_by(name, _recency())).alias(name) for name in ("tau_hat", "tau_se")),
+        F.max("scored_at").alias("scored_at"),
+    )
 
 
 def learner_scores(log: DataFrame) -> DataFrame:
     """Per customer scored by either learner, the current `s_score` and `dr_score`."""
-    model, recency = F.col("model_name"), F.struct(*SCORE_ORDER)
+    model, recency = F.col("model_name"), _recency()
     current = [
         finite(F.max_by("tau_hat", F.when(model == name, recency))).alias(score)
         for name, score in SCORE_COLUMNS.items()
@@ -63,8 +70,7 @@ def current_uplift(log: DataFrame, model: str) -> DataFrame:
             {"tau_hat": finite(blend()), "tau_se": F.lit(None).cast("double")}
         )
         return current.select("customer_id", "tau_hat", "tau_se")
-    recency = F.struct(*SCORE_ORDER)
-    current = [finite(F.max_by(name, recency)).alias(name) for name in ("tau_hat", "tau_se")]
+    current = [finite(F.max_by(name, _recency())).alias(name) for name in ("tau_hat", "tau_se")]
     return log.where(F.col("model_name") == model).groupBy("customer_id").agg(*current)
 
 

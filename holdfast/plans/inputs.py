@@ -1,6 +1,7 @@
 """The views of the input tables that several queries and jobs start from."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -100,6 +101,19 @@ def customer_values(tables: Tables, *columns: str) -> DataFrame:
     return tables.distinct("clv_scores", *columns, finite("predicted_clv").alias("clv"))
 
 
+@contextmanager
+def cached_values(tables: Tables) -> Iterator[DataFrame]:
+    """The customer values, cached in the layout of a join, which then shuffles its other side only."""
+    tasks = int(tables.spark.conf.get("spark.sql.shuffle.partitions"))
+    values = customer_values(tables).repartition(tasks, "customer_id")
+    values = values.sortWithinPartitions("customer_id").persist()
+    try:
+        values.count()
+        yield values
+    finally:
+        values.unpersist()
+
+
 def scored_customers(tables: Tables, model: str = "dr_learner") -> DataFrame:
     """Customers whose current `tau_hat` and `clv` are both finite."""
     uplift = scores.current_uplift(tables.raw("uplift_scores"), model)

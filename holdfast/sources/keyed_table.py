@@ -47,7 +47,7 @@ class KeyedTable:
 
     def _parts(self) -> list[str]:
         parts = []
-        for version in reversed(self.versions.all()):
+        for version in self.versions.newest_first():
             if (version / "snapshot").exists():
                 return [*parts, (version / "snapshot").path]
             parts.append((version / "changes").path)

@@ -8,6 +8,7 @@ nothing from an earlier run is deleted, so readers of an older version are not d
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -21,31 +22,39 @@ _MARKERS = "_published"
 
 @dataclass(frozen=True)
 class Versions:
-    """The published versions under one output folder."""
+    """The published versions under one output folder, which has one writer at a time.
+
+    The folder is listed once, so that a stream's batches do not slow down as they add up.
+    """
 
     root: Folder
 
+    @cached_property
+    def _names(self) -> list[str]:
+        return (self.root / _MARKERS).names()
+
     def all(self) -> list[Folder]:
         """Every published version, oldest first."""
-        return [self.root / name for name in (self.root / _MARKERS).names()]
+        return [self.root / name for name in self._names]
+
+    def newest_first(self) -> Iterator[Folder]:
+        return (self.root / name for name in reversed(self._names))
 
     def latest(self, what: str = "published output") -> Folder:
         """The current version, or an error that calls it `what`."""
-        published = self.all()
-        if not published:
+        if not self._names:
             raise MissingInputError(f"{what} is missing: nothing is published in {self.root.path}")
-        return published[-1]
+        return self.root / self._names[-1]
 
     def next_number(self) -> int:
-        names = (self.root / _MARKERS).names()
-        return int(names[-1].split("-")[1]) + 1 if names else 0
+        return int(self._names[-1].split("-")[1]) + 1 if self._names else 0
 
     @contextmanager
     def publish(self, number: int | None = None) -> Iterator[Folder]:
         """Give a new folder to fill. It is published on success and removed on failure."""
         number = self.next_number() if number is None else number
         name = f"version-{number:010d}-{uuid4().hex[:12]}"
-        draft = self.root / name
+        draft, published = self.root / name, self._names
         files, path = draft.locate()
         files.mkdirs(path)
         try:
@@ -54,6 +63,7 @@ class Versions:
             files.delete(path, True)
             raise
         (self.root / _MARKERS / name).write_text("")
+        published.append(name)
 
 
 def publish(spark: SparkSession, output: str | None) -> AbstractContextManager[Folder]:

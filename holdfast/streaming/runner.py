@@ -31,13 +31,10 @@ class Pace:
         files_per_batch: The most input files in one batch.
         every: An interval such as "5 minutes" to keep running at. Without one, the stream works
             off what has landed and stops; the next run with the same output goes on from there.
-        forget_after: An interval such as "30 days" that bounds the memory of ids. Rows received
-            that long before the newest one are then dropped as repeats. Without it, none is lost.
     """
 
     files_per_batch: int = 1000
     every: str | None = None
-    forget_after: str | None = None
 
 
 def run(spark: SparkSession, writer: DataStreamWriter, root: Folder, pace: Pace) -> None:
@@ -94,9 +91,3 @@ def publish_batches(
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
     run(stream.sparkSession, writer, versions.root, pace)
-
-
-def appended(versions: Versions, name: str) -> DataFrame:
-    """The rows that all published batches wrote under `name`."""
-    versions.latest(f"table {name}")
-    return versions.root.spark.read.parquet(*((version / name).path for version in versions.all()))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from holdfast.operators import candidates, scores
 from holdfast.operators.candidates import CampaignRules
-from holdfast.plans.inputs import customer_values
+from holdfast.operators.summaries import broadcast_if_few
+from holdfast.plans.inputs import cached_values
 from holdfast.sources.folders import Folder
 from holdfast.sources.keyed_table import KeyedTable
 from holdfast.sources.scratch import output_folder
@@ -38,8 +39,9 @@ def stream_campaign_pool(
     tables = Tables(spark, data_dir)
     log = tables.stream("uplift_scores", pace.files_per_batch).drop("received_at")
     table = KeyedTable(Versions(output_folder(spark, output)), scores.latest_scores)
-    pool = _Pool(table, customer_values(tables), rules)
-    publish_batches(log.where(log.model_name == "dr_learner"), table.versions, pool.refresh, pace)
+    with cached_values(tables) as values:
+        refresh = _Pool(table, values, rules).refresh
+        publish_batches(log.where(log.model_name == "dr_learner"), table.versions, refresh, pace)
     return (table.versions.latest("campaign pool") / "pool").read_table("campaign pool")
 
 
@@ -49,7 +51,7 @@ def stream_score_monitor(
     """Keep each model's volume, reach and scores per week, and return them."""
     versions = Versions(output_folder(spark, output))
     log = Tables(spark, data_dir).stream("uplift_scores", pace.files_per_batch).drop("tau_se")
-    weeks = scores.weekly_activity(first_deliveries(log, "score_id", pace.forget_after))
+    weeks = scores.weekly_activity(first_deliveries(log, "score_id"))
 
     def write(draft: Folder, all_weeks: DataFrame) -> None:
         (draft / "weekly_activity").write_table(all_weeks)
@@ -85,7 +87,8 @@ class _Pool:
         before = self.table.stored_rows()
         if self.sums is None:
             return self._contributions(scores.latest_scores(batch.unionByName(before)))
-        before = before.join(batch.select("customer_id").distinct(), "customer_id")
+        rescored = broadcast_if_few(batch.select("customer_id").distinct())
+        before = before.join(rescored, "customer_id", "left_semi")
         taken_back = self._contributions(scores.latest_scores(before), sign=-1)
         added = self._contributions(scores.latest_scores(batch.unionByName(before)))
         return self.sums.unionByName(taken_back).unionByName(added)

@@ -9,7 +9,7 @@ from holdfast.sources.scratch import output_folder
 from holdfast.sources.tables import Tables
 from holdfast.sources.versions import Versions
 from holdfast.streaming.repeats import first_deliveries
-from holdfast.streaming.runner import Pace, appended, publish_batches, run
+from holdfast.streaming.runner import Pace, publish_batches, run
 
 
 def stream_validate_lines(
@@ -19,17 +19,23 @@ def stream_validate_lines(
     versions = Versions(output_folder(spark, output))
     landed = Tables(spark, data_dir).stream("subscriber_lines", pace.files_per_batch)
 
+    def counts_so_far() -> DataFrame:
+        return (versions.latest("table counts") / "counts").read_table("table counts")
+
     def write(draft: Folder, batch: DataFrame) -> None:
         batch.persist()
         try:
             records = (draft / "records").write_table(lines.valid_records(batch, "file_name"))
             (draft / "quarantine").write_table(lines.quarantined(batch))
-            (draft / "counts").write_table(lines.count_verdicts(batch, records))
+            counts = lines.count_verdicts(batch, records)
+            if versions.next_number():
+                counts = lines.add_counts(counts, counts_so_far())
+            (draft / "counts").write_table(counts)
         finally:
             batch.unpersist()
 
-    publish_batches(first_deliveries(landed, "line_id", pace.forget_after), versions, write, pace)
-    return lines.delivery_report(appended(versions, "counts"))
+    publish_batches(first_deliveries(landed, "line_id"), versions, write, pace)
+    return lines.delivery_report(counts_so_far())
 
 
 def stream_risk_scoring(
@@ -39,10 +45,10 @@ def stream_risk_scoring(
     tables, root = Tables(spark, data_dir), output_folder(spark, output)
     model = stored_model(tables)
     landed = tables.stream("subscriber_lines", pace.files_per_batch)
-    scored = lines.valid_records(landed, "received_at").select(
-        "line_id", "customer_id", "exported_at", "received_at", model.risk().alias("risk")
+    scored = lines.valid_records(landed).select(
+        "line_id", "customer_id", "exported_at", model.risk().alias("risk")
     )
-    risks = first_deliveries(scored, "line_id", pace.forget_after).drop("received_at")
+    risks = first_deliveries(scored, "line_id")
     path = (root / "risks").path
     run(spark, risks.writeStream.format("parquet").option("path", path), root, pace)
     return spark.read.schema(risks.schema).parquet(path)

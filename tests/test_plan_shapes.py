@@ -46,6 +46,19 @@ def test_the_score_log_is_filtered_and_reduced_before_its_shuffle(explain, table
     assert not re.search(r"ReadSchema:.*(tau_se|received_at)", plan)
 
 
+def test_the_score_log_is_aggregated_by_hash(explain, tables):
+    log = tables.raw("uplift_scores")
+    valued = scores.current_uplift(log, "s_learner").join(inputs.customer_values(tables), "customer_id")
+    for current in (scores.latest_scores(log), scores.learner_scores(log), valued):
+        assert "HashAggregate" in (plan := explain(current)) and "SortAggregate" not in plan
+
+
+def test_a_stream_batch_does_not_shuffle_the_customer_values(explain, tables):
+    with inputs.cached_values(tables) as values:
+        plan = explain(tables.raw("uplift_scores").join(values, "customer_id"), "simple")
+    assert plan.split("InMemoryTableScan")[0].count("Exchange") == 1
+
+
 def test_three_tables_are_joined_with_one_shuffle_each(explain, tables):
     plan = explain(inputs.with_scores(inputs.context_inputs(tables), tables))
     assert steps(plan).count("Exchange") == 3

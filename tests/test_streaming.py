@@ -83,12 +83,13 @@ def test_risk_scoring(outcome):
     assert_ends_with(outcome, subscribers_sql.LINE_RISKS)
 
 
-def test_bounded_memory_still_catches_repeats(spark, tmp_path, folder):
-    def delivery(*weeks: int) -> int:
+@pytest.mark.parametrize("pace", [Pace(), Pace(files_per_batch=1)])
+def test_a_new_row_counts_once_however_late_it_comes(spark, tmp_path, folder, pace):
+    def delivery(*weeks: int) -> list[int]:
         rows = [made_up.line(week, made_up.csv_record("a"), week) for week in weeks]
         data_dir = made_up.write_tables(tmp_path, subscriber_lines=rows, hazard_terms=[])
-        pace = Pace(forget_after="10 days")
-        return subscribers.stream_risk_scoring(spark, data_dir, folder.path, pace).count()
+        risks = subscribers.stream_risk_scoring(spark, data_dir, folder.path, pace)
+        return sorted(row.line_id for row in risks.collect())
 
-    assert delivery(0, 5, 5) == 2
-    assert delivery(0, 4, 5, 6) == 4
+    assert delivery(0, 5, 5) == [0, 5]
+    assert delivery(0, 1, 1, 5, 6) == [0, 1, 5, 6]
