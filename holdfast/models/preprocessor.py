@@ -9,11 +9,12 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.errors import InvalidDataError
 from holdfast.functions.numeric import finite, is_finite
 from holdfast.functions.sql import quoted, texts_sql
 from holdfast.models.features import HIDDEN_FROM_SURVIVAL, HIDDEN_FROM_VALUE, Feature
 from holdfast.operators.distributions import MEDIAN, counted_percentiles
-from holdfast.operators.summaries import local_table, take_if_few, take_parameters
+from holdfast.operators.summaries import local_table, take_if_few
 from holdfast.sources.folders import Folder
 from holdfast.sources.schemas import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS
 from holdfast.sources.scratch import pin
@@ -85,7 +86,8 @@ class Imputer:
         numeric: Sequence[str] = NUMERIC_COLUMNS,
         categorical: Sequence[str] = CATEGORICAL_COLUMNS,
     ) -> "Imputer":
-        seen = _collect_counts(value_counts(train, numeric, categorical), all_levels=False)
+        counts = value_counts(train, numeric, categorical)
+        seen = _collect_counts(counts, len(numeric), all_levels=False)
         return cls({c: _median(seen[c]) for c in numeric}, {c: _mode(seen[c]) for c in categorical})
 
     def fill(self, df: DataFrame) -> DataFrame:
@@ -111,7 +113,8 @@ class Preprocessor(Imputer):
         numeric: Sequence[str] = NUMERIC_COLUMNS,
         categorical: Sequence[str] = CATEGORICAL_COLUMNS,
     ) -> "Preprocessor":
-        seen = _collect_counts(value_counts(train, numeric, categorical), all_levels=True)
+        counts = value_counts(train, numeric, categorical)
+        seen = _collect_counts(counts, len(numeric), all_levels=True)
         return cls(
             medians={name: _median(seen[name]) for name in numeric},
             modes={name: _mode(seen[name]) for name in categorical},
@@ -167,7 +170,7 @@ class Preprocessor(Imputer):
         return cls(**(folder / "preprocessor.json").read_document("saved preprocessor"))
 
 
-def _collect_counts(counts: DataFrame, all_levels: bool) -> dict[str, dict]:
+def _collect_counts(counts: DataFrame, numeric_columns: int, all_levels: bool) -> dict[str, dict]:
     """Per column, the rows of each value.
 
     Months, prices and levels repeat, so there are usually few. If not, each column is first
@@ -185,7 +188,9 @@ def _collect_counts(counts: DataFrame, all_levels: bool) -> dict[str, dict]:
             commonest = F.min_by("level", F.struct(-F.col("rows"), "level"))
             levels = levels.groupBy(*by).agg(commonest.alias("level"), F.max("rows").alias("rows"))
         reduced = levels.unionByName(medians, allowMissingColumns=True).fillna({"rows": 1})
-        rows = take_parameters(reduced, "levels", MAX_LEVELS)
+        rows = take_if_few(reduced, MAX_LEVELS + numeric_columns)
+    if rows is None or (all_levels and sum(row.level is not None for row in rows) > MAX_LEVELS):
+        raise InvalidDataError(f"a model cannot hold more than {MAX_LEVELS:,} levels")
 
     seen = defaultdict(dict)
     for row in rows:

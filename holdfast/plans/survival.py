@@ -150,8 +150,16 @@ def km_by_risk_decile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def concordance_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Harrell's C of the delivered risks per study group, with the exact counts behind it."""
-    counts = (F.col(name).try_cast("long") for name in ("pairs", "concordant", "tied"))
+    """Harrell's C of the delivered risks per study group, with the exact counts behind it.
+
+    From about four billion customers in a group, the counts no longer fit a long and this fails.
+    `operators.concordance.concordance` gives them as decimals, at any size.
+    """
+    too_many = F.raise_error(F.lit("a study group has more pairs than a long can count"))
+    counts = (
+        F.coalesce(F.col(name).try_cast("long"), too_many).alias(name)
+        for name in ("pairs", "concordant", "tied")
+    )
     found = concordance.concordance(_risks(spark, data_dir), _BY)
     return found.select(*_BY, "customers", *counts, "c_index")
 

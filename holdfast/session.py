@@ -24,8 +24,8 @@ def start_session(name: str = "holdfast", settings: dict[str, str] | None = None
 
 
 def on_one_machine(spark: SparkSession) -> bool:
-    """Whether all executors run on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether all tasks run inside the process that started the session."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:

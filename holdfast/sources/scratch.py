@@ -1,8 +1,8 @@
 """Intermediate results that outlive the loss of any executor."""
 
-import tempfile
 from uuid import uuid4
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.session import on_one_machine
@@ -14,7 +14,8 @@ _SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that all machines reach, as named by `spark.checkpoint.dir`.
 
-    Only a session on a single machine may do without the setting.
+    Only a session on a single machine may do without the setting. It then uses the folder that
+    Spark keeps for the session, and removes with it.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -22,7 +23,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     if path is None:
         if not on_one_machine(spark):
             raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
-        path = tempfile.mkdtemp(prefix="holdfast-")
+        path = SparkFiles.getRootDirectory()
     if in_use is None:
         context.setCheckpointDir(path)
     return Folder(spark, path)

@@ -144,6 +144,14 @@ def test_preparation_encodes_each_customers_latest_valid_line(outcome):
     assert list((outcome.stored / "manifest").glob("*.json"))
 
 
+def test_too_many_levels_are_refused_at_any_size(spark, any_size, monkeypatch):
+    monkeypatch.setattr("holdfast.models.preprocessor.MAX_LEVELS", 3)
+    rows = spark.range(4).selectExpr("id", "string(id) AS plan")
+    assert len(Preprocessor.fit(rows.limit(3), ["id"], ["plan"]).features) == 4
+    with pytest.raises(InvalidDataError, match="more than 3 levels"):
+        Preprocessor.fit(rows, ["id"], ["plan"])
+
+
 def test_preparation_reads_a_plain_csv_file(spark, tmp_path):
     records = [csv_record(f"C{number}") for number in range(10)]
     (tmp_path / "export.csv").write_text("\r\n".join([",".join(SUBSCRIBER_FIELDS), *records]))

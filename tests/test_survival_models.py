@@ -57,7 +57,7 @@ def test_cox_coefficients_maximise_the_penalised_likelihood(spark, outcome):
 
 @outcomes.of(survival.significant_hazards, "small_tables")
 def test_contracts_are_the_strongest_hazards(outcome):
-    found = outcome.frame
+    found = outcome.frame.sort_values("hazard_rank")
     assert found.significant.all() and found.hazard_ratio.is_monotonic_increasing
     ratios = found.set_index("feature").hazard_ratio
     assert ratios["contract_Two year"] < 0.7 and ratios["contract_Month-to-month"] > 1.5
