@@ -53,9 +53,10 @@ class ToxicityModel:
         labels: DataFrame,
         label_column: str = "toxic",
         per_label: int = 12_000,
-        lengths: tuple[int, ...] = (3, 4, 5, 6, 7),
+        lengths: tuple[int, ...] = (3, 4, 5, 6, 7, 8, 9),
         max_features: int = 1 << 15,
-        penalty: float = 1.0,
+        lasso: float = 0.5,
+        ridge: float = 5.0,
         id_column: str = "doc_id",
         text_column: str = "text",
         seed: int = SEED,
@@ -91,8 +92,8 @@ class ToxicityModel:
         )
         named = rows.withColumn("ngrams", F.col("ngrams").cast("array<string>"))
         scaled = scaling.transform(presence.transform(named)).select("label", "weight", "features")
-        strength = penalty / sum(sizes.values())
-        weights, intercept = fit_logistic(pin(scaled), examples.tasks, strength, strength)
+        size = sum(sizes.values())
+        weights, intercept = fit_logistic(pin(scaled), examples.tasks, lasso / size, ridge / size)
         used = weights != 0
         return cls(lengths, intercept, ngrams[used], ratios[used], weights[used])
 
