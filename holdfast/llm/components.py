@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.skew import with_group_summary
+from holdfast.operators.skew import with_group_summary
 from holdfast.sources.scratch import output_folder
 
 

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.draws import random_bits
-from holdfast.llm.columns import document_key, spare_name
-from holdfast.llm.skew import salt, salted_join, salts_in_use
+from holdfast.llm.columns import document_key
 from holdfast.llm.words import word_count
+from holdfast.operators.reshaping import spare_name
+from holdfast.operators.skew import salt, salted_join, salts_in_use
 from holdfast.settings import SEED
 from holdfast.sources.scratch import pin
 

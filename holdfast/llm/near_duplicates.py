@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 from holdfast.errors import check_choices
 from holdfast.llm import darts
 from holdfast.llm.arrays import combine, mix, text_chunks
-from holdfast.llm.columns import document_key, spare_name, text_of
+from holdfast.llm.columns import document_key, text_of
 from holdfast.llm.components import connected_components, least_reachable
-from holdfast.llm.skew import with_group_summary
 from holdfast.llm.words import Words
+from holdfast.operators.reshaping import spare_name
+from holdfast.operators.skew import with_group_summary
 from holdfast.settings import SEED
 from holdfast.sources.scratch import pin
 

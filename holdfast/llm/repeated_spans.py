@@ -34,9 +34,10 @@ from holdfast.llm.arrays import (
     text_slices,
     to_binary,
 )
-from holdfast.llm.columns import document_key, spare_name, text_of
-from holdfast.llm.skew import with_group_summary
+from holdfast.llm.columns import document_key, text_of
 from holdfast.llm.words import Words, over_windows, window_hashes
+from holdfast.operators.reshaping import spare_name
+from holdfast.operators.skew import with_group_summary
 
 _MINIMIZER_WORDS = 8
 # A text is known by its id and, in case rows share an id but not their text, by a short hash.

@@ -28,9 +28,9 @@ from holdfast.llm.arrays import (
     rows_to_binary,
     to_binary,
 )
-from holdfast.llm.columns import spare_name
 from holdfast.llm.components import connected_components, least_reachable
-from holdfast.llm.skew import with_group_summary
+from holdfast.operators.reshaping import spare_name
+from holdfast.operators.skew import with_group_summary
 from holdfast.settings import SEED
 from holdfast.sources.scratch import pin
 

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from holdfast.errors import check_choices
 from holdfast.functions.numeric import ColumnOrName
-from holdfast.llm.columns import spare_name, unpacked
-from holdfast.llm.skew import salt, salted_join, salts_in_use, with_group_summary
+from holdfast.llm.columns import unpacked
 from holdfast.llm.words import word_count
+from holdfast.operators.reshaping import spare_name
+from holdfast.operators.skew import salt, salted_join, salts_in_use, with_group_summary
 from holdfast.sources.scratch import pin
 
 ALLOW, BLOCK = VERDICTS = ("allow", "block")
