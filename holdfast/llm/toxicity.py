@@ -77,10 +77,12 @@ class ToxicityModel:
         rows = pin(examples.rows.repartition(examples.tasks))
         sizes = dict(rows.groupBy("label").count().collect())
 
-        buckets, _ = _most_telling(_bucket_counts(rows, lengths), sizes, max_features)
+        # The other n-grams of a bucket dilute the ratio of one that tells.
+        counts = _bucket_counts(rows, lengths)
+        buckets, _ = _most_telling(counts, sizes, max_features, _MIN_RATIO / 2)
         rows = pin(rows.select("label", "weight", _ngrams_in(buckets, lengths).alias("ngrams")))
         found = rows.select(F.explode("ngrams").alias("feature"), "label", F.lit(1).alias("texts"))
-        ngrams, ratios = _most_telling(found, sizes, max_features)
+        ngrams, ratios = _most_telling(found, sizes, max_features, _MIN_RATIO)
         if len(ngrams) == 0:
             return constant
 
@@ -209,7 +211,7 @@ def _ngrams_in(buckets: np.ndarray, lengths: tuple[int, ...]) -> Column:
 
 
 def _most_telling(
-    counts: DataFrame, sizes: dict[int, int], limit: int
+    counts: DataFrame, sizes: dict[int, int], limit: int, min_ratio: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The features with the most evidence of a link to the label, ascending, and their ratios."""
     total = sizes[0] + sizes[1]
@@ -230,7 +232,7 @@ def _most_telling(
     ratio = F.log((toxic / sizes[1] + 2 / total) / (clean / sizes[0] + 2 / total))
     best = (
         features.select("feature", ratio.alias("ratio"), evidence.alias("evidence"))
-        .where((F.col("evidence") >= _MIN_EVIDENCE) & (F.abs("ratio") >= _MIN_RATIO))
+        .where((F.col("evidence") >= _MIN_EVIDENCE) & (F.abs("ratio") >= min_ratio))
         .orderBy(F.desc("evidence"), "feature")
         .limit(limit)
         .toArrow()
