@@ -30,7 +30,7 @@ from holdfast.llm.arrays import (
 )
 from holdfast.llm.components import connected_components, least_reachable
 from holdfast.operators.reshaping import spare_name
-from holdfast.operators.skew import with_group_summary
+from holdfast.operators.skew import salt, salted_join, salts_in_use, with_group_summary
 from holdfast.settings import SEED
 from holdfast.sources.scratch import pin
 
@@ -86,18 +86,23 @@ def link_similar_vectors(
     given = vectors.select(key.alias("key"), F.col(vector_column).cast(kind).alias("vector"))
     usable = _usable(given.dropna()).groupBy("key").agg(F.min("vector").alias("vector"))
     counted = F.min("key").alias("original"), F.count("*").alias("copies")
-    usable = pin(with_group_summary(usable, ["vector"], ["key"], *counted))
+    spread = salts_in_use(salt("key")).alias("spread")
+    usable = pin(with_group_summary(usable, ["vector"], ["key"], *counted, spread))
 
-    originals = usable.where("key = original").drop("original")
+    firsts = usable.where("key = original")
+    originals = firsts.select("key", "vector", "copies")
     pivots = _choose_pivots(originals, dtype, threshold, index)
     entries = pin(_describe(originals, dtype, pivots, index))
     found = pin(_search(entries, dtype, threshold, index))
 
-    links = found.groupBy(F.col("node").alias("original")).agg(F.sum("links").alias("links"))
-    components = connected_components(found.select("node", "parent")).toDF("original", "parent")
+    per_original = (
+        firsts.selectExpr("key AS node", "spread AS salts")
+        .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node")
+        .join(connected_components(found.select("node", "parent")), "node", "left")
+    )
     node, degree, root = (spare_name(vectors, stem) for stem in ("node", "degree", "root"))
-    per_original = links.join(components, "original", "left")
-    results = usable.join(pin(per_original), "original", "left").select(
+    of_original = [F.col("original") == F.col("node")]
+    results = salted_join(usable, salt("key"), per_original, of_original, "left").select(
         F.col("key").alias(node),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias(degree),
         F.coalesce("parent", "original").alias(root),
