@@ -4,6 +4,8 @@ No step adds edges, a long chain takes a logarithmic number of rounds, and no ta
 neighbours of a node.
 """
 
+from itertools import count
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +20,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(
         F.greatest(first, second).alias("node"), F.least(first, second).alias("parent")
     ).where("node != parent")
-    while True:
+    rounds = output_folder(links.sparkSession, None)
+    for number in count():
         # A checkpoint would carry the joins' size estimate along, whose digits multiply each round.
-        edges = output_folder(links.sparkSession, None).write_table(edges.distinct())
+        edges = (rounds / str(number)).write_table(edges.distinct())
+        if number:
+            files, superseded = (rounds / str(number - 1)).locate()
+            files.delete(superseded, True)
         if _are_stars(edges):
             return edges
         edges = _small_star(_large_star(edges))
