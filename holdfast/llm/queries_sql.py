@@ -6,16 +6,22 @@ worded AS (
            regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents)"""
 
-BASE_COUNTS = rf"""
-WITH {_WORDS},
+
+def _windows(width: int) -> str:
+    """Every word at its `place`, and every `passage` of `width` words at the place of its first."""
+    passage = " || ' ' || ".join(f"lead(word, {step}) OVER w" for step in range(width))
+    return f"""
 placed AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded),
 windows AS (
-    SELECT doc_id, place, word || ' ' || lead(word, 1) OVER w || ' ' || lead(word, 2) OVER w AS three
-    FROM placed WINDOW w AS (PARTITION BY doc_id ORDER BY place)),
+    SELECT doc_id, place, {passage} AS passage
+    FROM placed WINDOW w AS (PARTITION BY doc_id ORDER BY place) QUALIFY passage IS NOT NULL)"""
+
+
+BASE_COUNTS = rf"""
+WITH {_WORDS}, {_windows(3)},
 repeated AS (
-    SELECT doc_id, place FROM windows WHERE three IS NOT NULL
-    QUALIFY count(*) OVER (PARTITION BY doc_id, three) > 1),
+    SELECT doc_id, place FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, passage) > 1),
 covered AS (
     SELECT doc_id, count(DISTINCT place + step) AS n_repeat_words
     FROM repeated, range(3) steps(step) GROUP BY doc_id),
@@ -33,15 +39,10 @@ counted AS (
 SELECT *, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed FROM counted"""
 
 SPAN_REMOVALS = f"""
-WITH {_WORDS},
-placed AS (
-    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded),
-windows AS (
-    SELECT doc_id, place, {" || ' ' || ".join(f"lead(word, {n}) OVER w" for n in range(20))} AS twenty
-    FROM placed WINDOW w AS (PARTITION BY doc_id ORDER BY place)),
+WITH {_WORDS}, {_windows(20)},
 later AS (
-    SELECT doc_id, place FROM windows WHERE twenty IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY twenty ORDER BY doc_id, place) > 1),
+    SELECT doc_id, place FROM windows
+    QUALIFY row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1),
 gone AS (SELECT DISTINCT doc_id, place + step AS place FROM later, range(20) steps(step)),
 remains AS (
     SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS kept

@@ -31,7 +31,10 @@ def on_corpora(query: Callable, *corpora: str) -> pytest.MarkDecorator:
 
         return run
 
-    runs = [(query, c) if c.endswith("_tables") else (on_made_up(c), "empty_tables") for c in corpora]
+    runs = [
+        (query, corpus) if corpus.endswith("_tables") else (on_made_up(corpus), "empty_tables")
+        for corpus in corpora
+    ]
     return pytest.mark.parametrize("outcome", runs, indirect=True, ids=corpora)
 
 

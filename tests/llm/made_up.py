@@ -90,7 +90,7 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
 def odd_tables() -> dict[str, list[tuple]]:
     """A small corpus of copies, shared passages, insults, junk and gaps."""
     texts = [prose(seed) for seed in range(120)]
-    texts[:30] = [f"{text} {INSULTS[n % 3]} {prose(n + 500, 5)}" for n, text in enumerate(texts[:30])]
+    texts[:30] = [f"{texts[n]} {INSULTS[n % 3]} {prose(n + 500, 5)}" for n in range(30)]
     texts[30:55] = [text.replace(" ", "### ") for text in texts[30:55]]
     texts[60:70] = [f"{text}\n{prose(777, 60)}" for text in texts[60:70]]
     texts += [texts[100], texts[100], edited(texts[101], 1, 1), *ODD_TEXTS[:-1], prose(9, 9_000)]

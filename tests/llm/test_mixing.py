@@ -53,7 +53,11 @@ def test_draws_follow_the_seed_and_not_the_layout_or_the_join(spark, outcome, mo
     assert cases.column_by_key(plan(spark, budget=0.5, seed=1).toArrow(), "copies") != expected
 
 
-@cases.of(lambda spark: repeat_copies(plan(spark, ROWS[:2] * 2 + [(None, "x", None)], [1], budget=9)))
+def oversized_mix(spark):
+    return repeat_copies(plan(spark, ROWS[:2] * 2 + [(None, "x", None)], [1], budget=9))
+
+
+@cases.of(oversized_mix)
 def test_a_budget_beyond_the_caps_takes_every_row_as_often_as_allowed(outcome):
     assert sorted(outcome.frame.epoch) == [0] * 5 + [1] * 5
 

@@ -72,7 +72,8 @@ def one_of_each(spark):
 def test_one_row_stays_of_copies_repeats_and_empty_texts(outcome):
     made_up.assert_keeps_other_columns(outcome.table.to_pylist())
     expected = {n: text for n, text in enumerate(ODD_TEXTS) if n not in (1, 2)}
-    assert cases.column_by_key(outcome.table, "text") == expected | {30: prose(1), 31: "a", None: "c"}
+    expected |= {30: prose(1), 31: "a", None: "c"}
+    assert cases.column_by_key(outcome.table, "text") == expected
 
 
 def chain_and_star() -> list[tuple[int, int]]:
@@ -80,7 +81,11 @@ def chain_and_star() -> list[tuple[int, int]]:
     return [*zip(chain, chain[1:], strict=False), *((500, n) for n in range(200, 400)), (7, 7)]
 
 
-@cases.of(lambda spark: connected_components(made_up.frame(spark, chain_and_star(), "a long, b long")))
+def components(spark):
+    return connected_components(made_up.frame(spark, chain_and_star(), "a long, b long"))
+
+
+@cases.of(components)
 def test_components_of_a_long_chain_and_a_hot_node(outcome):
     expected = dict.fromkeys(range(1, 100), 0) | dict.fromkeys([*range(201, 400), 500], 200)
     assert cases.column_by_key(outcome.table, "parent", "node") == expected

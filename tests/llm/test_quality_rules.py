@@ -29,7 +29,8 @@ SPOILT = {
 
 @pytest.mark.parametrize("rule", PROSE_RULES, ids=lambda rule: rule.name)
 def test_a_rule_rejects_its_fault_and_not_prose(rule):
-    assert list(rule.rejects(TextStatistics(pa.array([SPOILT[rule.name], prose(1)])))) == [True, False]
+    statistics = TextStatistics(pa.array([SPOILT[rule.name], prose(1)]))
+    assert list(rule.rejects(statistics)) == [True, False]
 
 
 def test_counts_of_a_worked_example():

@@ -28,7 +28,8 @@ def ids_of(row: dict) -> list[int]:
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_remembered_pieces_give_the_ids_of_the_whole_text(spark, tokenizer_path, name):
     path, draw = str(Path(tokenizer_path).with_name(name)), random.Random(3)
-    parts = [*" \n\t\r\x1c\x85\xa0\u1680\u2003\u2028\u3000'sé1.😀語", " ", "'ll", "word", "<|endoftext|>"]
+    parts = [*" \n\t\r\x1c\x85\xa0\u1680\u2003\u2028\u3000'sé1.😀語"]
+    parts += [" ", "'ll", "word", "<|endoftext|>"]
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 40))) for _ in range(2_000)]
     batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
     expected = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
@@ -41,7 +42,7 @@ def test_a_document_is_cut_by_the_bits_of_its_length(spark, tokenizer_path, toke
     docs = made_up.with_clashing_columns(made_up.frame(spark, [(99, " a" * 42), *ODD_ROWS]))
     rows = rows_of(pack_sequences(docs, Encoder(tokenizer_path, 0), 16).orderBy("sequence_id"))
     assert [row["sequence_id"] for row in rows] == list(range(len(rows)))
-    assert [row["length"] for row in rows] == sorted((len(ids_of(row)) for row in rows), reverse=True)
+    assert [row["length"] for row in rows[::-1]] == sorted(len(ids_of(row)) for row in rows)
     pieces = [(row["start"], row["length"]) for row in rows if row["doc_id"] == 99]
     assert pieces == [(0, 16), (16, 16), (32, 8), (40, 2), (42, 1)]
     for key, text in ODD_ROWS:
@@ -80,7 +81,8 @@ def test_a_store_returns_all_rows_or_a_range(spark, folder, tokenizer_path, toke
     write_tokens(docs, folder, Encoder(tokenizer_path, 2), block_tokens=1_000, table_tokens=1)
     rows = rows_of(read_tokens(folder).orderBy("start"))
     in_order = sorted(given, key=lambda row: (row[0] is None, row[0]))
-    assert [(r["doc_id"], ids_of(r)) for r in rows] == [(k, [*token_ids(t), 2]) for k, t in in_order]
+    expected = [(key, [*token_ids(text), 2]) for key, text in in_order]
+    assert [(row["doc_id"], ids_of(row)) for row in rows] == expected
     assert [row["start"] for row in rows[1:]] == list(np.cumsum([r["n_tokens"] for r in rows[:-1]]))
     some = rows_of(read_tokens(folder, between=(390, 500)).orderBy("start"))
     assert some == rows[-12:-1]
