@@ -15,7 +15,7 @@ from holdfast.plans import inputs
 from holdfast.plans.campaign import CAMPAIGN_INPUTS
 from holdfast.session import concurrently
 from holdfast.settings import DEFAULT_BUDGET, STUDY_GROUPS, UPLIFT_MODELS
-from holdfast.sources.scratch import pin
+from holdfast.sources.scratch import pin, pin_counted
 from holdfast.sources.tables import Tables
 from holdfast.sources.versions import publish
 
@@ -46,7 +46,7 @@ def optimize_requests_job(
     with publish(spark, output) as folder:
         results, _ = concurrently(
             spark,
-            lambda: (folder / "results").write_table(answer_requests(requests, pin(pool), rules)),
+            lambda: (folder / "results").write_table(answer_requests(requests, pool, rules)),
             lambda: (folder / "rejected").write_table(requests.where(F.col("reasons") != "")),
         )
     return results
@@ -75,8 +75,10 @@ def answer_requests(
     """Solve each distinct question once, and hand the answer to all who asked it."""
     valid, request_salt = F.col("reasons") == "", salt("request_id")
     questions = pin(requests.where(valid).groupBy(_QUESTION).agg(salts_in_use(request_salt)))
-    budgets = questions.drop("salts")
-    chosen = selection.select(pool, budgets, by=_AUDIENCE, rules=rules, cheapest_first=True)
+    pool, size = pin_counted(pool)
+    chosen = selection.select(
+        pool, questions.drop("salts"), by=_AUDIENCE, rules=rules, cheapest_first=True, size=size
+    )
     figures = ("customers", "total_cost", "net_value", "roi")
     answers = reporting.with_returns(chosen.totals()).withColumnRenamed("roi_ratio", "roi")
     # Many ask the same, so the requests of one question are spread by their id.

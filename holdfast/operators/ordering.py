@@ -148,14 +148,22 @@ class Shortlist(NamedTuple):
 
 
 def shortlist(
-    df: DataFrame, score: str, weight: Column, allowance: Column | float, by: Sequence[str] = ()
+    df: DataFrame,
+    score: str,
+    weight: Column,
+    allowance: Column | float,
+    by: Sequence[str] = (),
+    size: int | None = None,
 ) -> Shortlist:
     """Set aside rows that an allowance, spent by descending positive `score`, cannot reach.
 
     Every row with at most `allowance` of weight before it is kept, so nothing that could be chosen
     is lost. A histogram over narrow score bands finds the cut without sorting or shuffling rows.
-    The allowance may be a column with one value per group. `df` is read twice.
+    The allowance may be a column with one value per group. `df` is read twice, unless its `size`
+    is known to be too small for a cut to pay.
     """
+    if _fits_window(size):
+        return Shortlist(df, size)
     band = F.floor(F.log2(score) * _BANDS_PER_DOUBLING)
     bands = df.groupBy(*by, band).agg(
         F.min(score).alias("lowest"),

@@ -20,13 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.errors import check_choices
-from holdfast.functions.numeric import flag, floor_div, or_zero
+from holdfast.functions.numeric import flag, floor_div
 from holdfast.functions.sql import quoted
 from holdfast.operators import quotas
 from holdfast.operators.candidates import CampaignRules, is_profitable
 from holdfast.operators.ordering import running, shortlist
 from holdfast.operators.reshaping import repeat_for
-from holdfast.operators.summaries import attach, broadcast_if_few
+from holdfast.operators.summaries import attach, broadcast_if_few, local_table, take_if_few
 from holdfast.sources.scratch import pin
 
 METHODS = ("greedy", "fair", "optimal")
@@ -54,12 +54,12 @@ def top_candidates(candidates: DataFrame, count: int, by: Sequence[str] = ()) ->
 
 
 def greedy_prefix(
-    candidates: DataFrame, budgets: Sequence[float], by: Sequence[str] = ()
+    candidates: DataFrame, budgets: Sequence[float], by: Sequence[str] = (), size: int | None = None
 ) -> DataFrame:
     """The greedy selection per budget, with `place` and `running_cost`. Costs may be any."""
     check_budgets(budgets)
     profitable = candidates.where(is_profitable())
-    best = shortlist(profitable, "bang_per_buck", F.col("treatment_cost"), max(budgets), by)
+    best = shortlist(profitable, "bang_per_buck", F.col("treatment_cost"), max(budgets), by, size)
     rows = repeat_for(best.rows, "budget", budgets).withColumn("cost", F.col("treatment_cost"))
     ranked = running(rows, by_return(), [*by, "budget"], ["cost"], best.largest_group)
     chosen = ranked.where(F.col("running_cost") <= F.col("budget"))
@@ -121,25 +121,26 @@ def select(
     by: Sequence[str] = (),
     rules: CampaignRules = CampaignRules(),
     cheapest_first: bool = False,
+    size: int | None = None,
 ) -> Selections:
     """Select from each audience (a group of `by`) by each method, within each budget.
 
     `candidates` are priced by `rules` and are read twice, so pin them. `budgets` is a list for all
     audiences, or a table of distinct rows of `by` and `budget`. Between equally profitable optimal
-    selections the smaller ids decide or, with `cheapest_first`, the lower cost.
+    selections the smaller ids decide or, with `cheapest_first`, the lower cost. `size` is a bound
+    on the number of candidates, if the caller has one.
     """
     check_choices("method", methods, METHODS)
     tariff, keys = quotas.Tariff.of(rules, cheapest_first), [*by, "method"]
     if isinstance(budgets, DataFrame):
-        highest, count = budgets.agg(or_zero(F.max("budget")), F.count("*")).first()
-        limits = budgets.groupBy(*by).agg(F.max("budget").alias("highest_budget"))
-        queue = pin(_queue(attach(candidates, limits, by), methods, by, rules))
+        limits, highest, count = _limits(budgets, by)
+        queue = pin(_queue(attach(candidates, limits, by), methods, by, rules, size))
         break_points = _looked_up_break_points(queue, budgets, by, tariff)
     else:
         check_budgets(budgets)
         highest, count = max(budgets), len(budgets)
         limited = candidates.withColumn("highest_budget", F.lit(float(highest)))
-        queue = pin(_queue(limited, methods, by, rules))
+        queue = pin(_queue(limited, methods, by, rules, size))
         break_points = _listed_break_points(queue, budgets, tariff)
 
     margins = _margins(queue, break_points, keys, tariff)
@@ -149,6 +150,16 @@ def select(
     return Selections(ranked, settled, tuple(by), rules, largest)
 
 
+def _limits(budgets: DataFrame, by: Sequence[str]) -> tuple[DataFrame, float, int]:
+    """Each audience's `highest_budget`, the highest of all, and the number of budgets."""
+    highest = F.max("budget").alias("highest_budget")
+    limits = budgets.groupBy(*by).agg(highest, F.count("*").alias("n"))
+    if (rows := take_if_few(limits)) is None:
+        return limits.drop("n"), *limits.agg(F.max("highest_budget"), F.sum("n")).first()
+    limits = local_table(budgets.sparkSession, rows, limits.schema).drop("n")
+    return limits, max([0, *(r.highest_budget or 0 for r in rows)]), sum(r.n for r in rows)
+
+
 def _per_segment(rules: CampaignRules, values: Sequence[Column | float]) -> Column:
     """Of one value per segment, that of the row's own."""
     pairs = zip(rules.segments, values, strict=True)
@@ -156,14 +167,18 @@ def _per_segment(rules: CampaignRules, values: Sequence[Column | float]) -> Colu
 
 
 def _queue(
-    candidates: DataFrame, methods: Sequence[str], by: Sequence[str], rules: CampaignRules
+    candidates: DataFrame,
+    methods: Sequence[str],
+    by: Sequence[str],
+    rules: CampaignRules,
+    size: int | None,
 ) -> DataFrame:
     """Rank by return per dollar, tracking spend and each segment's count and value so far."""
     cost, value = F.col("treatment_cost"), F.col("incremental_value")
     for_minimums = rules.min_per_segment * max(segment.cost for segment in rules.segments)
     allowance = F.greatest("highest_budget", F.lit(float(for_minimums)))
     best = shortlist(
-        candidates.where(is_profitable()), "bang_per_buck", cost, allowance, [*by, "segment"]
+        candidates.where(is_profitable()), "bang_per_buck", cost, allowance, [*by, "segment"], size
     )
 
     # Rounding can give two values one ratio; the remainder keeps the higher first for the optimum.
@@ -180,6 +195,7 @@ def _queue(
         tracked |= {f"count{index}": inside, f"value{index}": inside * value}
     rows = repeat_for(best.rows, "method", methods).withColumns(tracked)
     largest = None if best.largest_group is None else best.largest_group * len(indices)
+    largest = min((bound for bound in (largest, size) if bound is not None), default=None)
     counts = [F.col(f"running_count{index}") for index in indices]
     return running(rows, order, [*by, "method"], list(tracked), largest).select(
         *candidates.columns,

@@ -16,7 +16,7 @@ from holdfast.operators.summaries import local_table
 from holdfast.plans import inputs
 from holdfast.settings import DEFAULT_BUDGET
 from holdfast.sources import deliveries
-from holdfast.sources.scratch import pin
+from holdfast.sources.scratch import pin, pin_counted
 from holdfast.sources.tables import Tables
 from holdfast.sources.versions import publish
 
@@ -35,14 +35,16 @@ def _pool(spark: SparkSession, data_dir: str) -> DataFrame:
     return pin(inputs.delivered_candidates(Tables(spark, data_dir)).drop("tau_se"))
 
 
-def _profitable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Just the candidates whom a selection could take."""
+def _profitable(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
+    """Just the candidates whom a selection could take, and how many they are."""
     pool = inputs.delivered_candidates(Tables(spark, data_dir)).drop("tau_se")
-    return pin(pool.where(candidates.is_profitable()))
+    return pin_counted(pool.where(candidates.is_profitable()))
 
 
-def _optimum(pool: DataFrame, budget: float) -> selection.Selections:
-    return selection.select(pool, [budget])
+def _select(spark: SparkSession, data_dir: str, budget: float, **options) -> selection.Selections:
+    """The optimal selection, unless the options ask for another."""
+    pool, size = _profitable(spark, data_dir)
+    return selection.select(pool, [budget], size=size, **options)
 
 
 def input_compatibility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +111,8 @@ def greedy_select(
     budgets: Sequence[float] = (DEFAULT_BUDGET, 50_000),
 ) -> DataFrame:
     """Per budget, the customers with the best return per dollar until the money runs out."""
-    chosen = selection.greedy_prefix(_profitable(spark, data_dir), budgets)
+    pool, size = _profitable(spark, data_dir)
+    chosen = selection.greedy_prefix(pool, budgets, size=size)
     with publish(spark, output) as folder:
         return (folder / "selection").write_csv(
             chosen.select("budget", "customer_id", "place", *_PRICES, "running_cost")
@@ -118,7 +121,7 @@ def greedy_select(
 
 def fair_select(spark: SparkSession, data_dir: str, budget: float = DEFAULT_BUDGET) -> DataFrame:
     """Per study group, the greedy selection, topped up so that every segment has a place."""
-    chosen = selection.select(_profitable(spark, data_dir), [budget], ["fair"], ["study_group"])
+    chosen = _select(spark, data_dir, budget, methods=["fair"], by=["study_group"])
     return chosen.members().select("study_group", "customer_id", *_PRICES, "topped_up")
 
 
@@ -126,8 +129,8 @@ def optimal_select(
     spark: SparkSession, data_dir: str, output: str | None = None, budget: float = DEFAULT_BUDGET
 ) -> DataFrame:
     """All candidates, with the most profitable affordable set among them marked `selected`."""
-    pool = _pool(spark, data_dir)
-    chosen = _optimum(pool, budget).pinned()
+    pool, size = pin_counted(inputs.delivered_candidates(Tables(spark, data_dir)).drop("tau_se"))
+    chosen = selection.select(pool, [budget], size=size).pinned()
     if not chosen.quotas.where(F.col("status") == "fallback").isEmpty():
         log.warning("budget %s cannot cover every segment; falling back to greedy", budget)
     columns = ["customer_id", F.col("tau_hat").alias("tau"), "clv", *_PRICES]
@@ -167,20 +170,25 @@ def priced_offer_select(
 
 def top_candidates(spark: SparkSession, data_dir: str, count: int = 50_000) -> DataFrame:
     """A shortlist of the profitable candidates with the best return per dollar."""
-    return selection.top_candidates(_profitable(spark, data_dir), count).select(
+    pool, _ = _profitable(spark, data_dir)
+    return selection.top_candidates(pool, count).select(
         "customer_id", "place", "segment", "incremental_value", "bang_per_buck"
     )
 
 
 def budget_sweep(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """What greedy and optimal targeting earn at 24 budgets, and where profit peaks."""
-    sweep = whatif.budget_sweep(_profitable(spark, data_dir))
+    pool, _ = _profitable(spark, data_dir)
     with publish(spark, output) as folder:
-        return (folder / "budget_sweep").write_csv(sweep)
+        return (folder / "budget_sweep").write_csv(whatif.budget_sweep(pool))
 
 
 def peak_budget(
-    spark: SparkSession, data_dir: str, lowest: float = 500, highest: float = 10_000, steps: int = 20
+    spark: SparkSession,
+    data_dir: str,
+    lowest: float = 500,
+    highest: float = 10_000,
+    steps: int = 20,
 ) -> DataFrame:
     """Per study group and method, the least of some even budgets in a range that earns the most.
 
@@ -253,7 +261,7 @@ def segment_deep_dive(
     spark: SparkSession, data_dir: str, output: str | None = None, budget: float = DEFAULT_BUDGET
 ) -> DataFrame:
     """The optimal selection by value segment: who is targeted, the cost and the return."""
-    segments = reporting.segment_breakdown(_optimum(_profitable(spark, data_dir), budget).members())
+    segments = reporting.segment_breakdown(_select(spark, data_dir, budget).members())
     with publish(spark, output) as folder:
         return (folder / "segments").write_json(segments).drop("budget", "avg_bang_per_buck")
 
@@ -262,7 +270,7 @@ def crm_export(
     spark: SparkSession, data_dir: str, output: str | None = None, budget: float = DEFAULT_BUDGET
 ) -> DataFrame:
     """The optimal selection as a prioritised target list, as read back from the export."""
-    chosen = _optimum(_profitable(spark, data_dir), budget)
+    chosen = _select(spark, data_dir, budget)
     targets = reporting.target_list(chosen.members(), largest=chosen.largest)
     with publish(spark, output) as folder:
         return deliveries.write_crm_export(folder, targets, "dr_learner").drop("budget")
@@ -273,7 +281,7 @@ def spend_gain_curve(
 ) -> DataFrame:
     """Share of value against share of spend, with the optimal campaign's own point marked."""
     pool = _pool(spark, data_dir)
-    optimum = _optimum(pool, budget).totals().first()
+    optimum = selection.select(pool, [budget]).totals().first()
     return reporting.spend_gain_curve(pool, optimum.total_cost if optimum else 0.0)
 
 
@@ -294,7 +302,7 @@ def strategy_matrix(spark: SparkSession, data_dir: str, budget: float | None = N
 
     With a `budget`, its optimal selection is added as the stratum `selected`.
     """
-    selected = _optimum(_profitable(spark, data_dir), budget).members() if budget else None
+    selected = _select(spark, data_dir, budget).members() if budget else None
     return reporting.strategy_sample(pin(_population(spark, data_dir)), selected).select(
         "customer_id", "stratum", F.col("tau_hat").alias("tau"), "clv", "sleeping_dog_pct"
     )
@@ -302,12 +310,12 @@ def strategy_matrix(spark: SparkSession, data_dir: str, budget: float | None = N
 
 def campaign_kpis(spark: SparkSession, data_dir: str, budget: float = DEFAULT_BUDGET) -> DataFrame:
     """The optimal campaign's headline figures, verdict and recommendation."""
-    return reporting.headline_figures(_optimum(_profitable(spark, data_dir), budget).members())
+    return reporting.headline_figures(_select(spark, data_dir, budget).members())
 
 
 def roi_bridge(spark: SparkSession, data_dir: str, budget: float = DEFAULT_BUDGET) -> DataFrame:
     """Per study group, the optimal campaign's steps from spend to profit."""
-    chosen = selection.select(_profitable(spark, data_dir), [budget], by=["study_group"])
+    chosen = _select(spark, data_dir, budget, by=["study_group"])
     return reporting.profit_bridge(chosen.members(), ["study_group"])
 
 
@@ -315,7 +323,7 @@ def fixed_selection_whatif(
     spark: SparkSession, data_dir: str, budget: float = DEFAULT_BUDGET
 ) -> DataFrame:
     """The profit of the optimal target list at a flat cost, if value or cost turn out otherwise."""
-    return whatif.stress_test(_optimum(_profitable(spark, data_dir), budget).members())
+    return whatif.stress_test(_select(spark, data_dir, budget).members())
 
 
 def uplift_decile_profile(spark: SparkSession, data_dir: str) -> DataFrame:

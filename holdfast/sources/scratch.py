@@ -3,7 +3,8 @@
 from uuid import uuid4
 
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.session import on_one_machine
 from holdfast.sources.folders import Folder
@@ -38,3 +39,9 @@ def pin(df: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, for several later steps to read."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def pin_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """As `pin`, with the number of rows, which takes no job of its own."""
+    written = Observation()
+    return pin(df.observe(written, F.count("*").alias("rows"))), written.get["rows"]
