@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.numeric import or_zero
-from holdfast.functions.sql import quoted
 from holdfast.operators.candidates import is_profitable
 from holdfast.operators.ordering import running, shortlist
 from holdfast.operators.selection import by_return, check_budgets
@@ -57,16 +56,7 @@ def select_priced(
     priced = offers.where(is_profitable() & (cost > 0)).withColumns(figures)
     priced = pin(priced.withColumn("cents", F.least("cents", F.lit(funds + 1))))
 
-    within_reach = shortlist(priced, "bang_per_buck", F.col("cents"), funds, keys)
-    ranked = running(within_reach.rows, by_return(), keys, ["cents"], within_reach.largest_group)
-    spent = F.col("running_cents") - F.col("cents")
-    stops = ranked.where((spent <= funds) & (F.col("running_cents") > funds)).select(
-        *keys,
-        (F.col("net") / F.col("cents")).alias("rate"),
-        (funds - spent).alias("left_over"),
-        _greedy_place().alias("stop"),
-    )
-    rated = attach(priced, stops, keys).fillna({"rate": 0.0, "left_over": 0})
+    rated = attach(priced, _stops(priced, funds), keys).fillna({"rate": 0.0, "left_over": 0})
     rated = rated.withColumns(
         {
             "surplus": F.col("net") - F.col("rate") * F.col("cents"),
@@ -87,7 +77,30 @@ def select_priced(
         log.warning("%d campaigns cannot be solved exactly; falling back to greedy", failures)
     usual = F.when(F.col("status") == "optimal", F.col("favoured")).otherwise(F.col("in_prefix"))
     selected = usual != F.array_contains("exceptions", F.col("customer_id"))
-    return attach(rated, verdicts, keys).select(*offers.columns, selected.alias("selected"), "status")
+    decided = attach(rated, verdicts, keys)
+    return decided.select(*offers.columns, selected.alias("selected"), "status")
+
+
+def _stops(priced: DataFrame, funds: int) -> DataFrame:
+    """Per audience: where the greedy prefix must `stop`, what is `left_over`, and the going `rate`.
+
+    An offer that costs more than the whole budget stops the prefix, but has no say in the rate.
+    """
+    fitting = F.when(F.col("cents") <= funds, F.col("cents")).otherwise(0)
+    near = shortlist(priced, "bang_per_buck", fitting, funds, ["audience"])
+    rows = near.rows.withColumn("fitting", fitting)
+    ranked = running(rows, by_return(), ["audience"], ["cents", "fitting"], near.largest_group)
+
+    def where_it_runs_out(cost: str, value: Column) -> Column:
+        over = F.col(f"running_{cost}") - funds
+        return F.max(F.when((over > 0) & (over <= F.col(cost)), value))
+
+    left_over = funds - F.col("running_cents") + F.col("cents")
+    return ranked.groupBy("audience").agg(
+        where_it_runs_out("cents", _greedy_place()).alias("stop"),
+        where_it_runs_out("cents", left_over).alias("left_over"),
+        where_it_runs_out("fitting", F.col("net") / F.col("cents")).alias("rate"),
+    )
 
 
 def _greedy_place() -> Column:
@@ -123,11 +136,12 @@ def _verdicts(rated: DataFrame, affordable: Column, funds: int, minimum: int) ->
 
     def decide(table: pa.Table) -> pa.Table:
         found = {kind: [] for kind in ("segment", "core", "top_up")}
-        for row in table.sort_by([("customer_id", "ascending"), ("segment", "ascending")]).to_pylist():
+        for row in table.sort_by("segment").sort_by("customer_id").to_pylist():
             found[row["kind"]].append(row)
         status, exceptions = "optimal", _best_departures(found["segment"], found["core"], funds)
         if exceptions is None:
-            status, exceptions = "fallback", _top_ups(found["top_up"], found["segment"][0]["left_over"])
+            left_over = found["segment"][0]["left_over"]
+            status, exceptions = "fallback", _top_ups(found["top_up"], left_over)
         return pa.table(
             {
                 "audience": table["audience"][:1],
@@ -136,10 +150,8 @@ def _verdicts(rated: DataFrame, affordable: Column, funds: int, minimum: int) ->
             }
         )
 
-    audience = f"{quoted('audience')} {dict(rows.dtypes)['audience']}"
-    return rows.groupBy("audience").applyInArrow(
-        decide, f"{audience}, status string, exceptions array<string>"
-    )
+    schema = f"audience {dict(rows.dtypes)['audience']}, status string, exceptions array<string>"
+    return rows.groupBy("audience").applyInArrow(decide, schema)
 
 
 def _best_departures(segments: list[dict], core: list[dict], funds: int) -> list[str] | None:
@@ -212,4 +224,5 @@ def _top_ups(candidates: list[dict], left_over: int) -> list[str]:
 def with_campaign_net(selection: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add `campaign_net`, the net value of all that the row's audience has `selected`."""
     net = F.when(F.col("selected"), F.col("incremental_value") - F.col("treatment_cost"))
-    return attach(selection, selection.groupBy(*by).agg(or_zero(F.sum(net)).alias("campaign_net")), by)
+    totals = selection.groupBy(*by).agg(or_zero(F.sum(net)).alias("campaign_net"))
+    return attach(selection, totals, by)
