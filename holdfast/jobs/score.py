@@ -81,4 +81,5 @@ def _by_job_models(
         "predicted_clv",
     )
     effects = uplift.score(with_competition(subscribers, tables))
-    return values.join(effects.select("customer_id", "s_score", "dr_score", "tau_hat"), "customer_id")
+    effects = effects.select("customer_id", "s_score", "dr_score", "tau_hat")
+    return values.join(effects, "customer_id")

@@ -226,7 +226,7 @@ def optimal_counts(margins: list[Margin], budget: int, tariff: Tariff) -> list[i
 def _best_ways(
     margins: list[Margin], gains: list[np.ndarray], options: list[np.ndarray], room: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
-    """The best counts for each amount spent, with spend and net value; None if they are too many."""
+    """The best counts for each amount spent, with spend and net value; None if too many."""
     taken, spend, net = np.zeros((1, 0), int), np.zeros(1, int), np.zeros(1)
     for margin, own, counts in zip(margins, gains, options, strict=True):
         if margin is margins[-1]:

@@ -39,7 +39,7 @@ def model_scores() -> dict[str, Column]:
 
 
 def _recency() -> Column:
-    """`SCORE_ORDER` as one number. Being of fixed width, it lets Spark aggregate without sorting."""
+    """`SCORE_ORDER` as one number. Its fixed width lets Spark aggregate without sorting."""
     return F.expr(f"CAST(unix_micros(scored_at) AS DECIMAL(18, 0)) * {2**64}BD + score_id")
 
 

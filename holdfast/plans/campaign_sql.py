@@ -112,7 +112,8 @@ FROM sums"""
 
 PEAK_BUDGET = f"""
 WITH {SCORES}, {priced(ABOVE_FLOOR, "study_group")},
-asked AS (SELECT DISTINCT audience, 500 * step::DOUBLE AS budget FROM candidates, range(1, 21) t(step)),
+asked AS (
+    SELECT DISTINCT audience, 500 * step::DOUBLE AS budget FROM candidates, range(1, 21) t(step)),
 {GREEDY}, {OPTIMAL},
 chosen AS (
     SELECT 'greedy' AS method, audience, budget, value - cost AS net FROM greedy

@@ -103,7 +103,7 @@ def customer_values(tables: Tables, *columns: str) -> DataFrame:
 
 @contextmanager
 def cached_values(tables: Tables) -> Iterator[DataFrame]:
-    """The customer values, cached in the layout of a join, which then shuffles its other side only."""
+    """The customer values, cached in the layout of a join, so that only its other side moves."""
     tasks = int(tables.spark.conf.get("spark.sql.shuffle.partitions"))
     values = customer_values(tables).repartition(tasks, "customer_id")
     values = values.sortWithinPartitions("customer_id").persist()

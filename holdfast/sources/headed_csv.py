@@ -51,7 +51,8 @@ class HeadedCsv:
             if header := next(filter(None, (split.header for split in own)), None):
                 _positions(header, path)
                 layouts[header, any(split.wraps for split in own)].append(path)
-        return cls(place, dict(layouts), hashlib.sha256(repr(sorted(contents)).encode()).hexdigest())
+        digest = hashlib.sha256(repr(sorted(contents)).encode())
+        return cls(place, dict(layouts), digest.hexdigest())
 
     def records(self) -> DataFrame:
         """The typed subscriber fields of every record. Empty text and bad numbers are null."""

@@ -46,11 +46,13 @@ def boosted_by_hand(rows: pd.DataFrame, learns: np.ndarray, classify: bool) -> n
             return pull[side].sum() ** 2 / (curve[side].sum() + 1) if enough else -math.inf
 
         best = max(questions, key=lambda yes: merit(inside & yes) + merit(inside & ~yes))
-        if depth and merit(inside & best) + merit(inside & ~best) > merit(inside) + SETTINGS.min_gain:
+        gain = merit(inside & best) + merit(inside & ~best) - merit(inside)
+        if depth and gain > SETTINGS.min_gain:
             add_tree(inside & best, depth - 1, pull, curve)
             add_tree(inside & ~best, depth - 1, pull, curve)
         else:
-            margin[inside] += SETTINGS.learning_rate * pull[inside].sum() / (curve[inside].sum() + 1)
+            step = pull[inside].sum() / (curve[inside].sum() + 1)
+            margin[inside] += SETTINGS.learning_rate * step
 
     for _ in range(SETTINGS.rounds):
         guess = 1 / (1 + np.exp(-margin)) if classify else margin
@@ -145,7 +147,8 @@ def damaged_trees(spark, _, output):
 
 def assert_scores_are_the_walks(outcome, data_dir: str) -> None:
     trees = run_sql("FROM saved_trees", data_dir).to_pylist()
-    customers = {row["customer_id"]: row for row in run_sql("FROM subscribers", data_dir).to_pylist()}
+    rows = run_sql("FROM subscribers", data_dir).to_pylist()
+    customers = {row["customer_id"]: row for row in rows}
     assert sorted(outcome.frame.customer_id) == sorted(customers)
 
     def prediction(name: str, row: dict) -> float:

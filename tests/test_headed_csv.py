@@ -22,7 +22,7 @@ CUSTOMERS = [
 ]
 
 
-def export(path: Path, columns: list[str], rows: list[dict], ending: str = "\n", mark: str = "") -> None:
+def export(path: Path, columns: list[str], rows: list[dict], ending="\n", mark="") -> None:
     with path.open("w", newline="", encoding="utf-8") as file:
         file.write(mark)
         writer = csv.DictWriter(file, columns, "?", "ignore", lineterminator=ending)

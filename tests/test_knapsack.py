@@ -10,7 +10,9 @@ from holdfast.plans.campaign import priced_offer_select
 from tests import brute_force, outcomes
 from tests.compare import rows_of
 
-OFFERS = "team int, customer_id string, segment string, treatment_cost double, incremental_value double"
+OFFERS = (
+    "team int, customer_id string, segment string, treatment_cost double, incremental_value double"
+)
 
 
 def small_teams(spark):
@@ -40,7 +42,7 @@ def net(rows) -> float:
 
 
 @pytest.mark.parametrize(("minimum", "core"), [(0, 1_000), (1, 1_000), (2, 1_000), (1, 3)])
-def test_selections_are_optimal_or_say_that_they_fell_back(spark, monkeypatch, caplog, minimum, core):
+def test_selections_are_optimal_or_admit_a_fallback(spark, monkeypatch, caplog, minimum, core):
     monkeypatch.setattr(knapsack, "CORE_OFFERS", core)
     teams = by_team(knapsack.select_priced(small_teams(spark), 24.99, ["team"], minimum))
     for offers in teams:
@@ -52,7 +54,7 @@ def test_selections_are_optimal_or_say_that_they_fell_back(spark, monkeypatch, c
         else:
             assert best is None or len(offers) > core
             expected = brute_force.greedy_selection(offers, 2499, minimum)
-            assert {row["customer_id"] for row in chosen} == {row["customer_id"] for row in expected}
+            assert sorted(map(str, chosen)) == sorted(map(str, expected))
     statuses = {offers[0]["status"] for offers in teams}
     assert statuses == ({"optimal", "fallback"} if minimum else {"optimal"})
     assert ("falling back" in caplog.text) == bool(minimum)
@@ -66,7 +68,8 @@ def priced_by_segment(spark, data_dir, output):
 def assert_is_the_full_optimum(outcome, cents: int) -> None:
     assert outcome.frame.customer_id.is_unique and set(outcome.frame.status) == {"optimal"}
     for _, offers in outcome.frame.groupby("study_group"):
-        prices, gains = (100 * offers.cost).round().astype(int), offers.incremental_value - offers.cost
+        prices = (100 * offers.cost).round().astype(int)
+        gains = offers.incremental_value - offers.cost
         best = np.zeros(min(cents, prices.sum()) + 1)
         for price, gain in zip(prices, gains, strict=True):
             np.maximum(best[price:], best[:-price] + gain, out=best[price:])

@@ -48,7 +48,8 @@ def test_the_score_log_is_filtered_and_reduced_before_its_shuffle(explain, table
 
 def test_the_score_log_is_aggregated_by_hash(explain, tables):
     log = tables.raw("uplift_scores")
-    valued = scores.current_uplift(log, "s_learner").join(inputs.customer_values(tables), "customer_id")
+    values = inputs.customer_values(tables)
+    valued = scores.current_uplift(log, "s_learner").join(values, "customer_id")
     for current in (scores.latest_scores(log), scores.learner_scores(log), valued):
         assert "HashAggregate" in (plan := explain(current)) and "SortAggregate" not in plan
 
