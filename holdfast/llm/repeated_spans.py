@@ -35,6 +35,7 @@ from holdfast.llm.arrays import (
     to_binary,
 )
 from holdfast.llm.columns import document_key, text_of
+from holdfast.llm.stages import pin_and_release
 from holdfast.llm.words import Words, over_windows, window_hashes
 from holdfast.operators.reshaping import spare_name
 from holdfast.operators.skew import with_group_summary
@@ -62,16 +63,14 @@ def remove_repeated_spans(
     """
     if window < 2:
         raise ValueError("a window has at least two words")
-    carried = [f"carried_{place}" for place in range(len(docs.columns))]
-    names = dict(zip((name.lower() for name in docs.columns), carried, strict=True))
-    own_id, own_text = names[id_column.lower()], names[text_column.lower()]
-    identity = {"key": document_key(own_id, own_text), "version": F.hash(own_text)}
+    roles = {id_column.lower(): "id", text_column.lower(): "text"}
+    carried = [roles.get(name.lower(), f"other_{n}") for n, name in enumerate(docs.columns)]
+    identity = {"key": document_key("id", "text"), "version": F.hash("text")}
+    # All joins take the same columns, so that Spark shuffles the texts once for all of them.
     rows = docs.toDF(*carried).withColumns(identity)
-    # All steps take the same columns, so that Spark shuffles the texts once for all their joins.
-    texts = rows.withColumnRenamed(own_text, "text")
 
-    runs = _repeated(_runs(texts.select(*_TEXT, "text"), window))
-    marked = texts.join(_by_text(runs, "runs"), _TEXT)
+    runs = _repeated(_runs(rows.select(*_TEXT, "text"), window))
+    marked = rows.join(pin_and_release(_by_text(runs, "runs")).hint("merge"), _TEXT)
     vertices = _repeated(_forking_vertices(marked, window))
     paths = _paths(marked.join(_by_text(vertices, "vertices"), _TEXT, "left"), window)
 
@@ -83,7 +82,7 @@ def remove_repeated_spans(
     repeats = _by_text(paths.where(visit != F.col("source")), "repeats")
 
     record = spare_name(docs, "removal")
-    removal = _removal(text_of(own_text), F.col("repeats"))
+    removal = _removal(text_of("text"), F.col("repeats"))
     cut = rows.join(repeats, _TEXT, "left").select(*carried, removal).toDF(*docs.columns, record)
     removal = F.col(record)
     results = {
