@@ -135,7 +135,7 @@ def select(
     if isinstance(budgets, DataFrame):
         limits, highest, count = _limits(budgets, by)
         queue = pin(_queue(attach(candidates, limits, by), methods, by, rules, size))
-        break_points = _looked_up_break_points(queue, budgets, by, tariff)
+        break_points = _looked_up_break_points(queue, budgets, methods, by, tariff)
     else:
         check_budgets(budgets)
         highest, count = max(budgets), len(budgets)
@@ -232,7 +232,11 @@ def _listed_break_points(
 
 
 def _looked_up_break_points(
-    queue: DataFrame, budgets: DataFrame, by: Sequence[str], tariff: quotas.Tariff
+    queue: DataFrame,
+    budgets: DataFrame,
+    methods: Sequence[str],
+    by: Sequence[str],
+    tariff: quotas.Tariff,
 ) -> DataFrame:
     """The break point of each of any number of budgets.
 
@@ -246,9 +250,7 @@ def _looked_up_break_points(
     probes = funded.withColumn("band", F.explode(F.array(band, band - 1)))
     within = rows.join(probes, [*by, "band"]).drop("band")
 
-    last_row = F.struct(*(name for name in queue.columns if name not in by))
-    ends = queue.where("is_last").groupBy(*by).agg(F.collect_list(last_row).alias("per_method"))
-    beyond = attach(funded, ends, by).select(*funded.columns, F.inline("per_method"))
+    beyond = attach(repeat_for(funded, "method", methods), queue.where("is_last"), [*by, "method"])
     return within.unionByName(beyond).where(_is_break_point())
 
 
