@@ -27,6 +27,7 @@ from holdfast.llm import darts
 from holdfast.llm.arrays import combine, mix, text_chunks
 from holdfast.llm.columns import document_key, text_of
 from holdfast.llm.components import connected_components, least_reachable
+from holdfast.llm.stages import use_small_batches
 from holdfast.llm.words import Words
 from holdfast.operators.reshaping import spare_name
 from holdfast.operators.skew import with_group_summary
@@ -108,6 +109,7 @@ def drop_near_duplicates(
 
 def _classes(texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The `node` and least reachable `parent` of the documents that are not first of a class."""
+    use_small_batches(texts.sparkSession)
     signed = with_group_summary(
         pin(_signed(texts, likeness)), ["digest"], ["key"], F.min("key").alias("original")
     )

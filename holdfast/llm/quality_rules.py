@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import text_chunks, text_slices
 from holdfast.llm.columns import text_of
+from holdfast.llm.stages import costly_udf, use_small_batches
 from holdfast.llm.text_statistics import TextStatistics
 from holdfast.settings import SEED
 
@@ -105,7 +106,7 @@ class Cascade:
     def rejected_by(self, text: Column) -> Column:
         """The name of the first rule that rejects the text, or null."""
 
-        @F.arrow_udf("string")
+        @costly_udf("string")
         def run_cascade(texts: pa.Array) -> pa.Array:
             reasons = np.full(len(texts), None)
             for rows in text_slices(texts):
@@ -134,6 +135,7 @@ class Cascade:
         Texts are judged whole and each on its own, so repeated rows get the same verdict. A null
         text is judged as an empty one, which the default rules reject for having few words.
         """
+        use_small_batches(docs.sparkSession)
         judged = docs.withColumn("rejected_by", self.rejected_by(text_of(text_column)))
         return judged.withColumn("kept", F.col("rejected_by").isNull())
 

@@ -35,7 +35,7 @@ from holdfast.llm.arrays import (
     to_binary,
 )
 from holdfast.llm.columns import document_key, text_of
-from holdfast.llm.stages import pin_and_release
+from holdfast.llm.stages import costly_udf, pin_and_release, use_small_batches
 from holdfast.llm.words import Words, over_windows, window_hashes
 from holdfast.operators.reshaping import spare_name
 from holdfast.operators.skew import with_group_summary
@@ -63,6 +63,7 @@ def remove_repeated_spans(
     """
     if window < 2:
         raise ValueError("a window has at least two words")
+    use_small_batches(docs.sparkSession)
     roles = {id_column.lower(): "id", text_column.lower(): "text"}
     carried = [roles.get(name.lower(), f"other_{n}") for n, name in enumerate(docs.columns)]
     identity = {"key": document_key("id", "text"), "version": F.hash("text")}
@@ -225,7 +226,7 @@ def _paths(marked: DataFrame, window: int) -> DataFrame:
 def _removal(text: Column, repeats: Column) -> Column:
     """The counts and spans of removed words, and what is left of the text if any were."""
 
-    @F.arrow_udf(_REMOVAL)
+    @costly_udf(_REMOVAL)
     def cut_out(texts: pa.Array, marks: pa.Array) -> pa.Array:
         parts = [_without(texts[rows], _Marks.of(marks[rows])) for rows in text_slices(texts)]
         return pa.concat_arrays(parts)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.sql import number_sql, numbers_sql
 from holdfast.llm.columns import text_of
 from holdfast.llm.labelled import fit_logistic, labelled_examples, logistic
+from holdfast.llm.stages import use_small_batches
 from holdfast.llm.text_statistics import text_statistics
 from holdfast.operators.reshaping import spare_name
 from holdfast.settings import SEED
@@ -158,6 +159,7 @@ def tree_paths(description: str) -> Iterator[Conjunction]:
 
 def _described(docs: DataFrame, text_column: str, record: str) -> DataFrame:
     """Add the struct column `record` of `STATISTICS`."""
+    use_small_batches(docs.sparkSession)
     needed = sorted({name for pair in STATISTICS.values() for name in pair if name})
     counts = F.col(record)
     ratios = [

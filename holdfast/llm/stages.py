@@ -1,9 +1,32 @@
-"""Ending one phase of a job before the next begins, so that their shuffles share no disk."""
+"""Keeping what a job holds at one time small: its batches, its workers and its shuffles."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.sources.scratch import pin
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time, unless the session has chosen a size.
+
+    Spark's 64 MB lie in several buffers on both sides, all outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def costly_udf(data_type: str) -> Callable[[Callable], Callable[..., Column]]:
+    """As `arrow_udf`, for a function that must run only once per row.
+
+    Spark would push a filter on its result below it, and so run it again in a second worker.
+    """
+    return lambda function: F.arrow_udf(function, data_type).asNondeterministic()
+
 
 def pin_and_release(df: DataFrame) -> DataFrame:
     """Pin the rows, and free the shuffle files that went into them.

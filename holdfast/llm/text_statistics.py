@@ -7,9 +7,9 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import combine, covered, expand, text_slices
+from holdfast.llm.stages import costly_udf
 from holdfast.llm.words import Words, range_hashes, terminated, window_hashes
 
 # Characters of markup and spam, marks that end a sentence, and marks that begin a list item.
@@ -173,7 +173,7 @@ class TextStatistics:
 def text_statistics(text: Column, names: Sequence[str]) -> Column:
     """A struct of the named attributes of `TextStatistics`. All are 0 for a null or empty text."""
 
-    @F.arrow_udf(", ".join(f"{name} long" for name in names))
+    @costly_udf(", ".join(f"{name} long" for name in names))
     def count_in_texts(texts: pa.Array) -> pa.Array:
         counts = np.zeros((len(names), len(texts)), np.int64)
         for rows in text_slices(texts):

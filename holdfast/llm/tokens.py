@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from holdfast.errors import MissingInputError
 from holdfast.llm.arrays import from_binary, offsets_of, text_chunks, to_binary
+from holdfast.llm.stages import use_small_batches
 from holdfast.llm.words import is_space, range_hashes
 
 # Token ids are stored as little-endian unsigned 32-bit integers.
@@ -54,6 +55,7 @@ class Encoder:
         self, spark: SparkSession
     ) -> Callable[[Iterable[pa.RecordBatch]], Iterator[Encoded]]:
         """A function that encodes rows of `doc_id` and `text`, a few megabytes at a time."""
+        use_small_batches(spark)
         # A worker keeps a broadcast value between tasks, and with it what has been put into it.
         shared = spark.sparkContext.broadcast({"definition": self.definition})
         by_word = _splits_at_spaces(json.loads(self.definition))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from holdfast.llm.arrays import GOLDEN, mix, offsets_of, text_chunks, text_slices
 from holdfast.llm.columns import text_of
 from holdfast.llm.labelled import fit_logistic, labelled_examples, logistic
+from holdfast.llm.stages import costly_udf, use_small_batches
 from holdfast.llm.words import is_space
 from holdfast.settings import SEED
 from holdfast.sources.folders import Folder
@@ -29,6 +30,7 @@ from holdfast.sources.scratch import pin
 _BUCKET_BITS = 20
 # Every character makes several hashes, so chunks are smaller than for words.
 _CHUNK_BYTES = 1 << 16
+_COUNT_BATCHES = 32
 # The G statistic that chance reaches once in a thousand, and the least log-count ratio of use.
 _MIN_EVIDENCE = 10.83
 _MIN_RATIO = 0.4
@@ -74,6 +76,7 @@ class ToxicityModel:
         constant = cls(lengths, examples.log_odds(_PRIOR), nothing.astype("i8"), nothing, nothing)
         if not examples.has_both_labels:
             return constant
+        use_small_batches(docs.sparkSession)
         rows = pin(examples.rows.repartition(examples.tasks))
         sizes = dict(rows.groupBy("label").count().collect())
 
@@ -106,7 +109,7 @@ class ToxicityModel:
         no n-grams and scores the intercept alone.
         """
 
-        @F.arrow_udf("double")
+        @costly_udf("double")
         def weigh_ngrams(texts: pa.Array) -> pa.Array:
             wanted = _bucket_table(_bucket(self.ngrams))
             effects, sums = self.ratios * self.weights, np.zeros(len(texts))
@@ -117,6 +120,7 @@ class ToxicityModel:
                 np.add.at(sums[rows], text[known], effects[place[known]])
             return pa.array(sums)
 
+        use_small_batches(docs.sparkSession)
         log_odds = weigh_ngrams(text_of(text_column)) + self.intercept
         return docs.withColumn("score", logistic(log_odds))
 
@@ -189,8 +193,9 @@ def _bucket_counts(rows: DataFrame, lengths: tuple[int, ...]) -> DataFrame:
             text, ngram = present_ngrams(chunk["text"], lengths)
             labels = chunk["label"].to_numpy().astype(np.int64)
             np.add.at(counts, 2 * _bucket(ngram) + labels[text], 1)
-        cells = np.flatnonzero(counts)
-        yield pa.record_batch({"feature": cells // 2, "label": cells % 2, "texts": counts[cells]})
+        for cells in np.array_split(np.flatnonzero(counts), _COUNT_BATCHES):
+            bucket, label = np.divmod(cells, 2)
+            yield pa.record_batch({"feature": bucket, "label": label, "texts": counts[cells]})
 
     return rows.mapInArrow(count_buckets, "feature long, label long, texts long")
 

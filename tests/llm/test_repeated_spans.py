@@ -65,8 +65,10 @@ def test_odd_rows_keep_their_white_space_and_columns(outcome):
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
-def test_texts_are_shuffled_once_for_all_joins(spark, tiny_tables, capsys):
+def test_texts_are_shuffled_once_and_cut_once(spark, tiny_tables, capsys):
     cut = remove_repeated_spans(spark.read.parquet(f"{tiny_tables}/documents.parquet"))
-    cut.collect()
-    cut.explain()
-    assert capsys.readouterr().out.split("== Initial Plan ==")[0].count("FileScan") == 1
+    changed = cut.where("n_removed > 0")
+    changed.collect()
+    changed.explain()
+    plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == plan.count("ArrowEvalPython") == 1
