@@ -37,7 +37,7 @@ def pack_sequences(
     and within a bucket in the order of the input. Write them with `partitionBy("length")`.
 
     Every row is packed whole, repeated rows and rows without an id too. A null or empty text is the
-    end id alone. Other columns are not carried over.
+    end id alone. An empty table gives no rows, and other columns are not carried over.
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("the longest sequence must be a power of two")

@@ -121,7 +121,8 @@ class RuleEnsemble:
         """Add `score`, the chance of good quality, to every row, without a shuffle.
 
         It depends on the whole text and on nothing else. A null text is scored as an empty one,
-        whose statistics are all 0.
+        whose statistics are all 0, and repeated rows score alike. An empty table gives no rows, and
+        an earlier `score` is replaced.
         """
         record = spare_name(docs, "statistics")
         described = _described(docs, text_column, record)

@@ -106,7 +106,8 @@ class ToxicityModel:
         """Add `score`, the chance of being toxic, to every row, without a shuffle.
 
         It depends on the whole text, in lower case, and on nothing else. A null or empty text has
-        no n-grams and scores the intercept alone.
+        no n-grams and scores the intercept alone, and repeated rows score alike. An empty table
+        gives no rows, and an earlier `score` is replaced.
         """
 
         @costly_udf("double")

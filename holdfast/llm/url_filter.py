@@ -94,7 +94,8 @@ def filter_urls(
     allows is good, and others are as `is_bad` says, or unlabelled where that is null.
 
     An address that is null or has no `://` has an empty host and path. Repeated rows each count,
-    equal addresses get equal verdicts, and a template without labels has the prior share.
+    equal addresses get equal verdicts, and a template without labels has the prior share. An empty
+    table gives no rows, and a result replaces a column of its name.
     """
     check_choices("verdict", [rule.verdict for rule in rules], VERDICTS)
     host, path, page_salt = url_host(url_column), url_path(url_column), salt(id_column, url_column)
