@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns that they were given.
+but the last return the columns that they were given, whatever those are called. Texts are read whole,
+a null one counts as empty, repeated rows go as duplicates, and no documents give no sequences.
 """
 
 from pyspark.sql import DataFrame, SparkSession
