@@ -67,13 +67,13 @@ def remove_repeated_spans(
     roles = {id_column.lower(): "id", text_column.lower(): "text"}
     carried = [roles.get(name.lower(), f"other_{n}") for n, name in enumerate(docs.columns)]
     identity = {"key": document_key("id", "text"), "version": F.hash("text")}
-    # All joins take the same columns, so that Spark shuffles the texts once for all of them.
+    # The joins take the same columns, so that cutting paths and texts shares one shuffle of them.
     rows = docs.toDF(*carried).withColumns(identity)
 
-    runs = _repeated(_runs(rows.select(*_TEXT, "text"), window))
-    marked = rows.join(pin_and_release(_by_text(runs, "runs")).hint("merge"), _TEXT)
-    vertices = _repeated(_forking_vertices(marked, window))
-    paths = _paths(marked.join(_by_text(vertices, "vertices"), _TEXT, "left"), window)
+    runs = _repeated(_runs(rows.select(*_TEXT, "text"), window), "runs")
+    marked = rows.join(runs, _TEXT)
+    vertices = _repeated(_forking_vertices(marked, window), "vertices")
+    paths = _paths(marked.join(vertices, _TEXT, "left"), window)
 
     visit = F.struct(*_TEXT, "mark")
     source = F.min(visit).alias("source"), F.count("*").alias("visits")
@@ -179,8 +179,8 @@ def _forking_vertices(marked: DataFrame, window: int) -> DataFrame:
     return marked.mapInArrow(list_vertices, _STRETCHES)
 
 
-def _repeated(stretches: DataFrame) -> DataFrame:
-    """The stretches whose name occurs again, marked as forking if its contexts differ."""
+def _repeated(stretches: DataFrame, column: str) -> DataFrame:
+    """Per text, the stretches whose name recurs, marked as forking if its contexts differ."""
     shared = with_group_summary(
         stretches,
         ["name"],
@@ -189,7 +189,8 @@ def _repeated(stretches: DataFrame) -> DataFrame:
         F.count("*").alias("visits"),
         having=F.col("visits") > 1,
     )
-    return shared.withColumn("mark", F.col("mark") + F.col("forks"))
+    marked = shared.withColumn("mark", F.col("mark") + F.col("forks"))
+    return pin_and_release(_by_text(marked, column)).hint("merge")
 
 
 def _by_text(stretches: DataFrame, name: str) -> DataFrame:
