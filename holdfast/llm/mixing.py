@@ -22,8 +22,9 @@ from holdfast.sources.scratch import pin
 # The plan is broadcast up to this size, counting each source as its name and `_PLAN_ROW_BYTES`.
 BROADCAST_BYTES = 32 << 20
 _PLAN_ROW_BYTES = 128
-# A draw is two digits of this many bits. No window holds more rows than a digit has values.
-_DIGIT_BITS = 16
+# A source's cut is found one digit of the draw at a time, so no window holds more than 256 rows.
+_DRAW_BITS = 32
+_DIGIT_BITS = 8
 
 type Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -53,7 +54,7 @@ def plan_mix(
     if not values or not all(0 <= number < math.inf for number in (*values, budget, max_epochs)):
         raise ValueError("weights, budget and epochs must be given, finite and not negative")
     bits = random_bits("mix", document_key(id_column, text_column), seed=seed)
-    draw = F.shiftrightunsigned(bits, 64 - 2 * _DIGIT_BITS)
+    draw = F.shiftrightunsigned(bits, 64 - _DRAW_BITS)
     # Inside a struct, null is a key like any other.
     source = F.struct(F.col(source_column).cast("string").alias("name"))
     size = word_count(text_column)
@@ -133,20 +134,19 @@ def _level(sources: DataFrame, cap: Column, budget: float) -> float:
 def _cuts(sized: DataFrame, sources: DataFrame) -> DataFrame:
     """Per source with a partial epoch: the `cut` below which draws come nearest to filling it."""
     missing = F.col("target") - F.col("epochs") * F.col("source_size")
-    wanted = sources.select("source", missing.alias("missing")).where("missing > 0")
-    sized = sized.withColumn("digit", F.shiftright("draw", _DIGIT_BITS))
-    words = F.sum("size").alias("words")
-
-    digits = sized.groupBy("source", "digit").agg(words).join(wanted, "source")
-    last_digit = _overflowing(digits, "digit").drop("words")
-    draws = sized.join(last_digit, ["source", "digit"]).groupBy("source", "missing", "draw")
-    last_draw = _overflowing(draws.agg(words), "draw")
+    boundary = sources.select("source", missing.alias("missing")).where("missing > 0")
+    for shift in reversed(range(0, _DRAW_BITS, _DIGIT_BITS)):
+        sized = sized.withColumn("bin", F.shiftright("draw", shift))
+        bins = sized.groupBy("source", "bin").agg(F.sum("size").alias("words"))
+        boundary = pin(_overflowing(bins.join(boundary.select("source", "missing"), "source")))
+        if shift:
+            sized = pin(sized.join(boundary, ["source", "bin"], "left_semi"))
     nearer_with = (2 * F.col("missing") >= F.col("words")).cast("long")
-    return last_draw.select("source", (F.col("draw") + nearer_with).alias("cut"))
+    return boundary.select("source", (F.col("bin") + nearer_with).alias("cut"))
 
 
-def _overflowing(bins: DataFrame, order: str) -> DataFrame:
-    """Each source's first bin whose `words` are more than are then still `missing`."""
-    before = F.sum("words").over(Window.partitionBy("source").orderBy(order)) - F.col("words")
+def _overflowing(bins: DataFrame) -> DataFrame:
+    """Each source's first `bin` whose `words` are more than are then still `missing`."""
+    before = F.sum("words").over(Window.partitionBy("source").orderBy("bin")) - F.col("words")
     left = bins.withColumn("missing", F.col("missing") - before)
     return left.where("missing >= 0 AND missing < words")
