@@ -31,6 +31,7 @@ from holdfast.llm.arrays import (
 from holdfast.llm.components import connected_components, least_reachable
 from holdfast.operators.reshaping import spare_name
 from holdfast.operators.skew import salt, salted_join, salts_in_use, with_group_summary
+from holdfast.operators.summaries import attach
 from holdfast.settings import SEED
 from holdfast.sources.scratch import pin
 
@@ -191,17 +192,13 @@ def _describe(originals: DataFrame, dtype, pivots: np.ndarray, index: PivotIndex
 
 def _search(entries: DataFrame, dtype, threshold: float, index: PivotIndex) -> DataFrame:
     """Per pair of blocks of a list: each linked `node`, its `links` and least `parent` there."""
-    listed = entries.withColumn("list", F.explode("lists")).drop("lists")
-    listed = with_group_summary(
-        listed.withColumn("length", F.length("vector")),
-        ["list", "length"],
-        ["key"],
-        F.count("*").alias("size"),
-        having=F.col("size") > 1,
-    )
-    blocks = F.ceil(F.col("size") / index.block_rows)
+    listed = entries.withColumn("length", F.length("vector")).withColumn("list", F.explode("lists"))
+    # Only long lists need to be told of, so the vectors are shuffled just once, into their tiles.
+    sizes = listed.groupBy("list", "length").count().where(F.col("count") > index.block_rows)
+    blocks = F.ceil(F.coalesce("count", F.lit(1)) / index.block_rows)
     paired = (
-        listed.withColumn("block", F.pmod(F.xxhash64("list", "key"), blocks))
+        attach(listed.drop("lists"), sizes, ["list", "length"])
+        .withColumn("block", F.pmod(F.xxhash64("list", "key"), blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     )
@@ -228,7 +225,7 @@ def _search(entries: DataFrame, dtype, threshold: float, index: PivotIndex) -> D
         parents = least_reachable(keys, first, second)
         return pa.table({"node": keys, "links": links, "parent": parents}).filter(links > 0)
 
-    tiles = paired.drop("size", "other").groupBy("list", "length", "low", "high")
+    tiles = paired.drop("count", "other").groupBy("list", "length", "low", "high")
     return tiles.applyInArrow(verify, "node long, links long, parent long")
 
 
