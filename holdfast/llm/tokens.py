@@ -3,7 +3,6 @@
 import json
 import os
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched, chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -12,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from holdfast.errors import MissingInputError
 from holdfast.llm.arrays import from_binary, offsets_of, text_chunks, to_binary
@@ -22,7 +22,7 @@ from holdfast.llm.words import is_space, range_hashes
 TOKEN = np.dtype("<u4")
 
 _CHUNK_BYTES = 2 << 20
-_PIECES_PER_CALL = 4_096
+_PIECES_PER_CALL = 1_024
 # A worker's memory of pieces: its slots, and the size at which it starts afresh.
 _SLOT_BITS = 23
 _MEMORY_BYTES = 64 << 20
@@ -62,15 +62,11 @@ class Encoder:
         end_id, specials_as_text = self.end_id, self.specials_as_text
 
         def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[Encoded]:
+            kept = shared.value
             for chunk in text_chunks(batches, _CHUNK_BYTES):
-                if "memory" not in shared.value:
-                    shared.value["memory"] = _Memory(shared.value["definition"], specials_as_text)
-                data, bounds = from_binary(chunk["text"], np.uint8)
-                is_cut = _word_ends(data) if by_word else np.zeros(len(data) + 1, bool)
-                is_cut[bounds] = True
-                cuts = np.flatnonzero(is_cut)
-                tokens, offsets = from_binary(shared.value["memory"].tokens_of(data, cuts), TOKEN)
-                offsets = offsets[np.searchsorted(cuts, bounds)]
+                if "memory" not in kept:
+                    kept["memory"] = _Memory(kept["definition"], by_word, specials_as_text)
+                tokens, offsets = kept["memory"].encode(chunk["text"])
                 tokens = np.insert(tokens, offsets[1:], end_id)
                 yield Encoded(chunk["doc_id"], tokens, offsets + np.arange(len(offsets)))
 
@@ -78,18 +74,39 @@ class Encoder:
 
 
 class _Memory:
-    """The tokens of pieces of text. A hash says where to look, and the bytes there are compared."""
+    """The tokens of pieces of text: of words if that is safe, else of whole texts.
 
-    def __init__(self, definition: str, specials_as_text: bool):
+    A hash says where to look for a piece, and the bytes there are compared.
+    """
+
+    def __init__(self, definition: str, by_word: bool, specials_as_text: bool):
         # Spark gives a task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = specials_as_text
+        self._by_word = by_word
+        # A byte-level token is spelt with one character per byte, an added one as it is.
+        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        added = self._tokenizer.get_added_tokens_decoder()
+        sizes |= {number: len(token.content.encode()) for number, token in added.items()}
+        self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
         self._forget()
 
-    def tokens_of(self, data: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of the texts end to end, and the offsets of each text's."""
+        data, bounds = from_binary(texts, np.uint8)
+        is_cut = self._safe_cuts(data)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        tokens, offsets = from_binary(self._recall(data, cuts), TOKEN)
+        return tokens, offsets[np.searchsorted(cuts, bounds)]
+
+    def _safe_cuts(self, data: np.ndarray) -> np.ndarray:
+        return _word_ends(data) if self._by_word else np.zeros(len(data) + 1, bool)
+
+    def _recall(self, data: np.ndarray, cuts: np.ndarray) -> pa.Array:
         """The tokens of each piece of `data` between two cuts, as bytes."""
         if self._pieces.nbytes + self._tokens.nbytes > _MEMORY_BYTES:
             self._forget()
@@ -99,18 +116,25 @@ class _Memory:
         unknown = np.flatnonzero(pc.not_equal(self._pieces.take(entries), pieces))
         if len(unknown):
             new = pieces.take(unknown).dictionary_encode()
-            self._tokens = pa.concat_arrays([self._tokens, *self._encode(new.dictionary)])
+            self._tokens = _extended(self._tokens, self._tokenize(new.dictionary))
             entries[unknown] = new.indices.to_numpy() + len(self._pieces)
-            self._pieces = pa.concat_arrays([self._pieces, new.dictionary])
+            self._pieces = _extended(self._pieces, new.dictionary)
             self._slots[slots[unknown]] = entries[unknown]
         return self._tokens.take(entries)
 
-    def _encode(self, pieces: pa.Array) -> Iterator[pa.Array]:
-        for some in batched(pieces.cast(pa.string()).to_numpy(False), _PIECES_PER_CALL):
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            ids = [encoding.ids for encoding in encodings]
-            tokens = np.fromiter(chain.from_iterable(ids), TOKEN)
-            yield to_binary(tokens, offsets_of(np.fromiter(map(len, ids), np.int64)))
+    def _tokenize(self, pieces: pa.Array) -> pa.Array:
+        """Calls cost more than short words do, so pieces are joined where a cut would be safe."""
+        data, bounds = from_binary(pieces, np.uint8)
+        apart = ~self._safe_cuts(data)[bounds]
+        apart[::_PIECES_PER_CALL] = True
+        parts = []
+        for text in to_binary(data, bounds[apart]).cast(pa.string()).to_pylist():
+            (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            parts.append(np.array(encoding.ids, TOKEN))
+        tokens = np.concatenate(parts)
+        if self._by_word:
+            return to_binary(tokens, np.searchsorted(offsets_of(self._token_bytes[tokens]), bounds))
+        return to_binary(tokens, offsets_of([len(part) for part in parts]))
 
     def _forget(self) -> None:
         # Every slot starts at the empty piece, which equals no other.
@@ -118,17 +142,24 @@ class _Memory:
         self._pieces = self._tokens = pa.array([b""])
 
 
+def _extended(known: pa.Array, new: pa.Array) -> pa.Array:
+    # Arrow's own pool would keep each outgrown copy from the operating system.
+    return pa.concat_arrays([known, new], pa.system_memory_pool())
+
+
 def _splits_at_spaces(definition: dict) -> bool:
-    """Whether no token can reach from a word into the white space after it, or depend on that."""
-    splitter = definition.get("pre_tokenizer") or {}
+    """Whether tokens are runs of bytes that never depend on the white space after a word."""
+    model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
     return (
         definition.get("normalizer") is None
-        and not definition["model"].get("dropout")
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and all(
-            token["content"].split() == [token["content"]] and not token["rstrip"]
+            token["content"].split() == [token["content"]]
+            and not (token["lstrip"] or token["rstrip"])
             for token in definition["added_tokens"]
         )
     )
