@@ -79,17 +79,36 @@ def per_model(df: DataFrame, keep: Sequence[str], score: str = "tau_hat") -> Dat
     return df.select(*keep, stacked("model_name", score, model_scores()))
 
 
-def weekly_activity(scores: DataFrame) -> DataFrame:
-    """Per model and UTC week of scoring: volume, bad scores, mean, harmful share and reach."""
+def weekly_sums(scores: DataFrame) -> DataFrame:
+    """Per model and UTC week of scoring: counts, a sum and a sketch, all of which add up."""
     since_monday = F.unix_seconds("scored_at") - _DAYS_FROM_EPOCH_TO_MONDAY * 86_400
     monday = F.floor(since_monday / _SECONDS_PER_WEEK) * 7 + _DAYS_FROM_EPOCH_TO_MONDAY
     week_start = F.date_from_unix_date(monday.cast("int"))
     tau = finite("tau_hat")
-    reach = F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", _SKETCH_BITS))
     return scores.groupBy("model_name", week_start.alias("week_start")).agg(
         F.count("*").alias("scores"),
-        F.count_if(tau.isNull()).alias("bad_scores"),
-        F.avg(tau).alias("mean_tau"),
-        F.try_divide(100 * F.count_if(tau < 0), F.count(tau)).alias("negative_pct"),
-        reach.alias("approx_customers"),
+        F.count(tau).alias("usable"),
+        F.count_if(tau < 0).alias("negative"),
+        F.sum(tau).alias("total_tau"),
+        F.hll_sketch_agg("customer_id", _SKETCH_BITS).alias("customers"),
+    )
+
+
+def add_weekly_sums(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Two results of `weekly_sums` as one."""
+    sums = (F.sum(name).alias(name) for name in ("scores", "usable", "negative", "total_tau"))
+    customers = F.hll_union_agg("customers").alias("customers")
+    return first.unionByName(second).groupBy("model_name", "week_start").agg(*sums, customers)
+
+
+def weekly_activity(sums: DataFrame) -> DataFrame:
+    """From `weekly_sums`: volume, bad scores, mean, harmful share and reach."""
+    return sums.selectExpr(
+        "model_name",
+        "week_start",
+        "scores",
+        "scores - usable AS bad_scores",
+        "try_divide(total_tau, usable) AS mean_tau",
+        "try_divide(100 * negative, usable) AS negative_pct",
+        "hll_sketch_estimate(customers) AS approx_customers",
     )

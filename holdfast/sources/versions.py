@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from functools import cached_property
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.errors import MissingInputError
 from holdfast.sources.folders import Folder
@@ -46,6 +46,11 @@ class Versions:
             raise MissingInputError(f"{what} is missing: nothing is published in {self.root.path}")
         return self.root / self._names[-1]
 
+    def appended(self, name: str) -> DataFrame:
+        """The table to which every published version has added its rows under `name`."""
+        self.latest(f"table {name}")
+        return self.root.spark.read.parquet(*((version / name).path for version in self.all()))
+
     def next_number(self) -> int:
         return int(self._names[-1].split("-")[1]) + 1 if self._names else 0
 

@@ -1,23 +1,71 @@
-"""Letting each row of a stream count once, however often and however late it is sent again."""
+"""Letting each row of a stream count once, however often and however late it is sent again.
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+A stream's own `dropDuplicates` keeps a row of state per id, and shuffles every copy of a retried row
+to one task. Here copies are reduced before the shuffle, and the ids seen so far are a table with one
+bitmap per block of 64 neighbouring ids. That table is published together with the batch's output.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.sources.folders import Folder
+from holdfast.sources.keyed_table import KeyedTable
+from holdfast.sources.versions import Versions
+from holdfast.streaming.runner import Pace, publish_batches
+
+_BLOCK_BITS = 6
+
+
+def publish_first_deliveries(
+    stream: DataFrame,
+    key: str,
+    versions: Versions,
+    write: Callable[[Folder, DataFrame], object],
+    pace: Pace,
+) -> None:
+    """As `publish_batches`, for the rows whose `key`, a whole number and never null, is new."""
+    seen = KeyedTable(versions, merged_bitmaps)
+
+    def write_new_rows(draft: Folder, batch: DataFrame) -> None:
+        new = first_deliveries(batch, key, seen.stored_rows()).persist()
+        try:
+            write(draft, new)
+            seen.upsert(draft, id_bitmaps(new, key))
+        finally:
+            new.unpersist()
+
+    publish_batches(stream, versions, write_new_rows, pace)
+
+
+def first_deliveries(batch: DataFrame, key: str, seen: DataFrame | None) -> DataFrame:
+    """One row of each key that none of the bitmaps in `seen` holds."""
+    once = batch.dropDuplicates([key])
+    if seen is None:
+        return once
+    # Ids are numbered on arrival, so a batch's range lets the scan skip most of what is stored.
+    low, high = batch.agg(F.min(_block(key)), F.max(_block(key))).first()
+    near = seen.where(F.col("block").between(low, high))
+    is_held = (_block(key) == near["block"]) & (near["bits"].bitwiseAND(_bit(key)) != 0)
+    return once.join(near, is_held, "left_anti")
+
+
+def id_bitmaps(rows: DataFrame, key: str) -> DataFrame:
+    """Per row, the `block` of its key, and `bits` in which only that key's is set."""
+    return rows.select(_block(key).alias("block"), _bit(key).alias("bits"))
+
+
+def merged_bitmaps(bitmaps: DataFrame) -> DataFrame:
+    """One bitmap per block, in order within each file."""
+    merged = bitmaps.groupBy("block").agg(F.bit_or("bits").alias("bits"))
+    return merged.sortWithinPartitions("block")
 
-def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
-    """The rows whose whole-number `key` has not been seen before.
 
-    Unlike its batch namesake, a stream's `dropDuplicates` shuffles every copy to the task that
-    remembers the key. Each reading task therefore thins its own copies first, so that a row
-    retried millions of times does not hold up the batch.
-    """
+def _block(key: str) -> Column:
+    return F.shiftright(F.col(key).cast("long"), _BLOCK_BITS)
 
-    @F.arrow_udf("boolean")
-    def is_first_nearby(keys: pa.Array) -> pa.Array:
-        first = np.zeros(len(keys), bool)
-        first[np.unique(keys, return_index=True)[1]] = True
-        return pa.array(first)
 
-    return stream.where(is_first_nearby.asNondeterministic()(key)).dropDuplicates([key])
+def _bit(key: str) -> Column:
+    place = F.pmod(key, 1 << _BLOCK_BITS).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place)

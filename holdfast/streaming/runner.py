@@ -12,14 +12,6 @@ from holdfast.session import on_one_machine
 from holdfast.sources.folders import Folder
 from holdfast.sources.versions import Versions
 
-# A repeat may come at any time, so many ids are remembered. That state belongs on disk.
-_STATE_STORE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 _SETTINGS_LOCK = Lock()
 
 
@@ -37,13 +29,13 @@ class Pace:
     every: str | None = None
 
 
-def run(spark: SparkSession, writer: DataStreamWriter, root: Folder, pace: Pace) -> None:
-    """Run a stream to its end, with its progress and state kept under `root`."""
+def _run(spark: SparkSession, writer: DataStreamWriter, root: Folder, pace: Pace) -> None:
+    """Run a stream to its end, with its progress kept under `root`."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = writer.option("checkpointLocation", (root / "_checkpoint").path).trigger(**trigger)
-    settings = dict(_STATE_STORE_SETTINGS)
+    settings = {}
     if on_one_machine(spark):
-        # A stream's small partitions are never merged, and each has files of its own to commit.
+        # Each partition of each batch has files of its own to write.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     # A stream copies the settings as it starts, so the session gets its own back at once.
     with _defaults(spark, settings):
@@ -73,7 +65,6 @@ def publish_batches(
     versions: Versions,
     write: Callable[[Folder, DataFrame], object],
     pace: Pace,
-    mode: str = "append",
 ) -> None:
     """Have `write` fill one version per batch, numbered like the batch.
 
@@ -82,12 +73,8 @@ def publish_batches(
     """
 
     def handle(batch: DataFrame, number: int) -> None:
-        if number < versions.next_number():
-            # The batch must still be computed, for the stream to bring its state up to date.
-            batch.write.format("noop").mode("append").save()
-            return
-        with versions.publish(number) as draft:
-            write(draft, batch)
-
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
-    run(stream.sparkSession, writer, versions.root, pace)
+        if number >= versions.next_number():
+            with versions.publish(number) as draft:
+                write(draft, batch)
+
+    _run(stream.sparkSession, stream.writeStream.foreachBatch(handle), versions.root, pace)

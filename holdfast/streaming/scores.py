@@ -14,7 +14,7 @@ from holdfast.sources.keyed_table import KeyedTable
 from holdfast.sources.scratch import output_folder
 from holdfast.sources.tables import Tables
 from holdfast.sources.versions import Versions
-from holdfast.streaming.repeats import first_deliveries
+from holdfast.streaming.repeats import publish_first_deliveries
 from holdfast.streaming.runner import Pace, publish_batches
 
 
@@ -50,13 +50,17 @@ def stream_score_monitor(
 ) -> DataFrame:
     """Keep each model's volume, reach and scores per week, and return them."""
     versions = Versions(output_folder(spark, output))
-    log = Tables(spark, data_dir).stream("uplift_scores", pace.files_per_batch).drop("tau_se")
-    weeks = scores.weekly_activity(first_deliveries(log, "score_id"))
+    log = Tables(spark, data_dir).stream("uplift_scores", pace.files_per_batch)
 
-    def write(draft: Folder, all_weeks: DataFrame) -> None:
-        (draft / "weekly_activity").write_table(all_weeks)
+    def write(draft: Folder, batch: DataFrame) -> None:
+        sums = scores.weekly_sums(batch)
+        if versions.next_number():
+            before = (versions.latest() / "weekly_sums").read_table("weekly sums")
+            sums = scores.add_weekly_sums(sums, before)
+        sums = (draft / "weekly_sums").write_table(sums)
+        (draft / "weekly_activity").write_table(scores.weekly_activity(sums))
 
-    publish_batches(weeks, versions, write, pace, mode="complete")
+    publish_first_deliveries(log.drop("tau_se", "received_at"), "score_id", versions, write, pace)
     return (versions.latest("weekly activity") / "weekly_activity").read_table("weekly activity")
 
 

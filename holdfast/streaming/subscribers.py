@@ -8,8 +8,8 @@ from holdfast.sources.folders import Folder
 from holdfast.sources.scratch import output_folder
 from holdfast.sources.tables import Tables
 from holdfast.sources.versions import Versions
-from holdfast.streaming.repeats import first_deliveries
-from holdfast.streaming.runner import Pace, publish_batches, run
+from holdfast.streaming.repeats import publish_first_deliveries
+from holdfast.streaming.runner import Pace
 
 
 def stream_validate_lines(
@@ -23,18 +23,14 @@ def stream_validate_lines(
         return (versions.latest("table counts") / "counts").read_table("table counts")
 
     def write(draft: Folder, batch: DataFrame) -> None:
-        batch.persist()
-        try:
-            records = (draft / "records").write_table(lines.valid_records(batch, "file_name"))
-            (draft / "quarantine").write_table(lines.quarantined(batch))
-            counts = lines.count_verdicts(batch, records)
-            if versions.next_number():
-                counts = lines.add_counts(counts, counts_so_far())
-            (draft / "counts").write_table(counts)
-        finally:
-            batch.unpersist()
-
-    publish_batches(first_deliveries(landed, "line_id"), versions, write, pace)
+        records = (draft / "records").write_table(lines.valid_records(batch, "file_name"))
+        (draft / "quarantine").write_table(lines.quarantined(batch))
+        counts = lines.count_verdicts(batch, records)
+        if versions.next_number():
+            counts = lines.add_counts(counts, counts_so_far())
+        (draft / "counts").write_table(counts)
+
+    publish_first_deliveries(landed, "line_id", versions, write, pace)
     return lines.delivery_report(counts_so_far())
 
 
@@ -42,13 +38,15 @@ def stream_risk_scoring(
     spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Append each valid line's churn risk under the stored model to `risks`, and return them."""
-    tables, root = Tables(spark, data_dir), output_folder(spark, output)
+    tables, versions = Tables(spark, data_dir), Versions(output_folder(spark, output))
     model = stored_model(tables)
     landed = tables.stream("subscriber_lines", pace.files_per_batch)
     scored = lines.valid_records(landed).select(
         "line_id", "customer_id", "exported_at", model.risk().alias("risk")
     )
-    risks = first_deliveries(scored, "line_id")
-    path = (root / "risks").path
-    run(spark, risks.writeStream.format("parquet").option("path", path), root, pace)
-    return spark.read.schema(risks.schema).parquet(path)
+
+    def write(draft: Folder, risks: DataFrame) -> None:
+        (draft / "risks").write_table(risks)
+
+    publish_first_deliveries(scored, "line_id", versions, write, pace)
+    return versions.appended("risks")

@@ -5,7 +5,7 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
-from holdfast.streaming import scores, scores_sql, subscribers, subscribers_sql
+from holdfast.streaming import repeats, scores, scores_sql, subscribers, subscribers_sql
 from holdfast.streaming.runner import Pace
 from tests import made_up, outcomes
 from tests.compare import assert_same_rows, run_sql
@@ -93,3 +93,19 @@ def test_a_new_row_counts_once_however_late_it_comes(spark, tmp_path, folder, pa
 
     assert delivery(0, 5, 5) == [0, 5]
     assert delivery(0, 1, 1, 5, 6) == [0, 1, 5, 6]
+
+
+def test_bitmaps_tell_neighbouring_negative_and_extreme_ids_apart(spark):
+    def rows(ids: list[int]):
+        return spark.createDataFrame(pd.DataFrame({"id": ids}))
+
+    old, new = [-(2**63), -65, -1, 0, 63, 128, 2**63 - 1], [-64, -2, 1, 31, 64, 127, 2**63 - 2]
+    seen = repeats.merged_bitmaps(repeats.id_bitmaps(rows(old), "id"))
+    batch = rows(2 * (old + new))
+    assert sorted(row.id for row in repeats.first_deliveries(batch, "id", seen).collect()) == new
+    assert repeats.first_deliveries(batch.limit(0), "id", seen).count() == 0
+
+
+def test_consecutive_ids_take_one_row_per_block(spark):
+    seen = repeats.merged_bitmaps(repeats.id_bitmaps(spark.range(6_400), "id"))
+    assert sorted(seen.collect()) == [(block, -1) for block in range(100)]
