@@ -6,11 +6,13 @@ descriptions share enough pivots (Tellez et al. 2011), and candidates are checke
 
 A pair counts only in the list of the lowest-numbered pivots under which both are entered, so links
 are counted once without ever being written out. Long lists are cut into blocks, never capped.
+Lists are searched in waves, so that only about one copy of the vectors is being shuffled at a time.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -29,6 +31,7 @@ from holdfast.llm.arrays import (
     to_binary,
 )
 from holdfast.llm.components import connected_components, least_reachable
+from holdfast.llm.stages import pin_and_release
 from holdfast.operators.reshaping import spare_name
 from holdfast.operators.skew import salt, salted_join, salts_in_use, with_group_summary
 from holdfast.operators.summaries import attach
@@ -49,7 +52,7 @@ class PivotIndex:
     with that of searching lists, and at most `max_pivots`. Every vector is indexed. Its `described`
     nearest pivots are its description, and it is entered under each `key_size` of the `entered`
     nearest. For tens of millions of vectors, `entered=14, key_size=2` makes far shorter lists for
-    more entries.
+    more entries. A wave holds as many bytes as the vectors do, or `wave_bytes` if that is more.
     """
 
     max_pivots: int = 16_384
@@ -58,6 +61,7 @@ class PivotIndex:
     key_size: int = 1
     min_shared: int = 4
     block_rows: int = 1_024
+    wave_bytes: int = 256 << 20
     seed: int = SEED
 
     def __post_init__(self):
@@ -89,13 +93,14 @@ def link_similar_vectors(
     usable = _usable(given.dropna()).groupBy("key").agg(F.min("vector").alias("vector"))
     counted = F.min("key").alias("original"), F.count("*").alias("copies")
     spread = salts_in_use(salt("key")).alias("spread")
-    usable = pin(with_group_summary(usable, ["vector"], ["key"], *counted, spread))
+    usable = pin_and_release(with_group_summary(usable, ["vector"], ["key"], *counted, spread))
 
     firsts = usable.where("key = original")
     originals = firsts.select("key", "vector", "copies")
     pivots = _choose_pivots(originals, dtype, threshold, index)
     entries = pin(_describe(originals, dtype, pivots, index))
-    found = pin(_search(entries, dtype, threshold, index))
+    searches = (_search(wave, dtype, threshold, index) for wave in _waves(entries, index))
+    found = reduce(DataFrame.union, map(pin_and_release, searches))
 
     per_original = (
         firsts.selectExpr("key AS node", "spread AS salts")
@@ -191,14 +196,22 @@ def _describe(originals: DataFrame, dtype, pivots: np.ndarray, index: PivotIndex
     return originals.mapInArrow(describe, schema)
 
 
-def _search(entries: DataFrame, dtype, threshold: float, index: PivotIndex) -> DataFrame:
+def _waves(entries: DataFrame, index: PivotIndex) -> list[DataFrame]:
+    """A row per vector and `list`, in parts that each hold whole lists."""
+    entries = entries.withColumn("length", F.length("vector").cast("long"))
+    once, in_lists = entries.agg(F.sum("length"), F.sum(F.col("length") * F.size("lists"))).first()
+    count = math.ceil(in_lists / max(once, index.wave_bytes)) if once else 1
+    listed = entries.withColumn("list", F.explode("lists")).drop("lists")
+    return [listed.where(F.pmod(F.xxhash64("list"), count) == wave) for wave in range(count)]
+
+
+def _search(listed: DataFrame, dtype, threshold: float, index: PivotIndex) -> DataFrame:
     """Per pair of blocks of a list: each linked `node`, its `links` and least `parent` there."""
-    listed = entries.withColumn("length", F.length("vector")).withColumn("list", F.explode("lists"))
     # Only long lists need to be told of, so the vectors are shuffled just once, into their tiles.
     sizes = listed.groupBy("list", "length").count().where(F.col("count") > index.block_rows)
     blocks = F.ceil(F.coalesce("count", F.lit(1)) / index.block_rows)
     paired = (
-        attach(listed.drop("lists"), sizes, ["list", "length"])
+        attach(listed, sizes, ["list", "length"])
         .withColumn("block", F.pmod(F.xxhash64("list", "key"), blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
