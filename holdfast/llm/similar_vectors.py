@@ -31,7 +31,7 @@ from holdfast.llm.arrays import (
     to_binary,
 )
 from holdfast.llm.components import connected_components, least_reachable
-from holdfast.llm.stages import pin_and_release
+from holdfast.llm.stages import pin_and_release, use_small_batches
 from holdfast.operators.reshaping import spare_name
 from holdfast.operators.skew import salt, salted_join, salts_in_use, with_group_summary
 from holdfast.operators.summaries import attach
@@ -40,8 +40,8 @@ from holdfast.sources.scratch import pin
 
 # The most bytes of sampled vectors that are collected and broadcast as pivots.
 _PIVOT_BYTES = 128 << 20
-# The most similarities between vectors and pivots that are held at once.
-_CELLS_AT_ONCE = 1 << 22
+# The most similarities between vectors and pivots held at once. So few stay in the cache.
+_CELLS_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -68,6 +68,11 @@ class PivotIndex:
         if not 1 <= self.key_size <= self.entered <= self.described:
             raise ValueError("the index needs 1 <= key_size <= entered <= described")
 
+    @property
+    def pivot_type(self) -> np.dtype:
+        """The narrowest signed type for pivot numbers, which travel with every entry of a list."""
+        return np.min_scalar_type(-self.max_pivots)
+
 
 def link_similar_vectors(
     vectors: DataFrame,
@@ -86,6 +91,7 @@ def link_similar_vectors(
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
+    use_small_batches(vectors.sparkSession)
     key = F.col(id_column).cast("long")
     single = vectors.select(vector_column).dtypes[0][1] == "array<float>"
     kind, dtype = ("array<float>", np.float32) if single else ("array<double>", np.float64)
@@ -185,7 +191,7 @@ def _describe(originals: DataFrame, dtype, pivots: np.ndarray, index: PivotIndex
                 distances = -_directions(chunk["vector"], dtype, width) @ shared.value.T
                 nearest = np.argpartition(distances, described - 1, axis=1)[:, :described]
                 order = np.take_along_axis(distances, nearest, 1).argsort(axis=1, kind="stable")
-                nearest = np.take_along_axis(nearest, order, 1).astype(np.int32)
+                nearest = np.take_along_axis(nearest, order, 1).astype(index.pivot_type)
                 names = np.sort(nearest[:, :entered])[:, choices].reshape(-1, choices.shape[1])
                 offsets = np.arange(len(chunk) + 1, dtype=np.int32) * len(choices)
                 lists = pa.ListArray.from_arrays(offsets, rows_to_binary(names))
@@ -221,8 +227,8 @@ def _search(listed: DataFrame, dtype, threshold: float, index: PivotIndex) -> Da
         keys, copies, block = (tile[name].to_numpy() for name in ("key", "copies", "block"))
         low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
         left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-        name = np.frombuffer(tile["list"][0].as_py(), np.int32)
-        nearest = rows_from_binary(tile["nearest"], np.int32)
+        name = np.frombuffer(tile["list"][0].as_py(), index.pivot_type)
+        nearest = rows_from_binary(tile["nearest"], index.pivot_type)
         wanted = _candidates(nearest[left], nearest[right], name, index)
         if low == high:
             wanted = np.triu(wanted, 1)
