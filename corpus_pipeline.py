@@ -5,6 +5,9 @@ but the last return the columns that they were given, whatever those are called.
 a null one counts as empty, repeated rows go as duplicates, and no documents give no sequences.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +17,9 @@ from holdfast.llm.mixing import plan_mix, repeat_copies
 from holdfast.llm.near_duplicates import drop_near_duplicates
 from holdfast.llm.packing import pack_sequences
 from holdfast.llm.repeated_spans import remove_repeated_spans
+from holdfast.session import start_session
 from holdfast.sources.tables import Tables
-from holdfast.sources.versions import publish
+from holdfast.sources.versions import latest, publish
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,3 +71,18 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         for name, stage in STAGES:
             docs = (folder / name).write_table(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages from the command line, and print the folder that holds their results."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder with documents and labels")
+    parser.add_argument("--output", required=True, help="the folder to publish a new version in")
+    options = parser.parse_args(arguments)
+    spark = start_session("holdfast-corpus")
+    run(spark, options.data, options.output)
+    print(latest(spark, options.output).path)
+
+
+if __name__ == "__main__":
+    main()
