@@ -4,6 +4,8 @@ A window would send the whole group to one task. Here the group is summarised by
 which every task begins on its own rows. The summary is copied once for each salt that the group's
 rows have, and joined on key and salt. Small groups thus cost a copy or two, a hot one is spread
 over 64 keys, and adaptive execution splits those again if they are still too large.
+
+Where the other side is a table of its own, a sample finds the hot keys and only those are salted.
 """
 
 from collections.abc import Sequence
@@ -13,9 +15,14 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.numeric import ColumnOrName
 from holdfast.operators.reshaping import spare_name
+from holdfast.settings import SEED
 
 # One for each bit of a long.
 _SALTS = 64
+# The share of rows in which hot keys are looked for, and how often one must be seen there.
+_SAMPLE_SHARE = 0.02
+_LEAST_SIGHTINGS = 5
+_MAX_HOT_KEYS = 2_000
 
 
 def salt(*spread_by: ColumnOrName) -> Column:
@@ -59,3 +66,35 @@ def with_group_summary(
     same_group = [F.col(own) == F.col(other) for own, other in renamed.items()]
     joined = salted_join(rows, row_salt, summary.withColumnsRenamed(renamed), same_group)
     return joined.drop(*renamed.values())
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the keys that have more rows than a task of a shuffle has on average."""
+    tasks = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_HOT_KEYS)
+    sample = rows.sample(_SAMPLE_SHARE, SEED).select(F.xxhash64(*keys).alias("key"))
+    counts = dict(sample.rollup("key").count().orderBy(F.desc("count"), "key").take(tasks + 1))
+    usual = max(counts.pop(None, 0) / tasks, _LEAST_SIGHTINGS)
+    return [key for key, count in counts.items() if count >= usual]
+
+
+def spread_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot: Sequence[int] | None = None,
+) -> DataFrame:
+    """An inner or left join with a table of any size that has few rows per key.
+
+    The rows of a hot key stay spread as they were, and the lookup's rows for it are copied. Which
+    keys count as `hot` decides the balance, never the result. Without them, `rows` is read twice.
+    The keys must have the same types on both sides.
+    """
+    hot = hot_keys(rows, keys) if hot is None else hot
+    if not hot:
+        return rows.join(lookup, list(keys), how)
+    name, is_hot = spare_name(rows, "spread"), F.xxhash64(*keys).isin(hot)
+    salts = F.when(is_hot, _SALTS).otherwise(1)
+    copies = lookup.withColumn(name, F.explode(F.sequence(F.lit(0), salts - 1)))
+    salted = rows.withColumn(name, F.spark_partition_id() % salts)
+    return salted.join(copies, [*keys, name], how).drop(name)

@@ -15,6 +15,8 @@ def start_session(name: str = "holdfast", settings: dict[str, str] | None = None
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # A batch on its way to Python lies in several buffers, all outside the executor's heap.
+        "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
         # The jobs build hundreds of plans. These make each cheaper to build and to compile.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.artifact.isolation.enabled": "false",
