@@ -1,8 +1,12 @@
 """The slow and obvious way to each result."""
 
+import hashlib
 import math
+import re
+import zlib
 from collections import Counter
 from collections.abc import Iterable
+from fractions import Fraction
 from itertools import combinations
 
 from tests.llm.made_up import words_of
@@ -45,3 +49,86 @@ def unrepeated_words(texts: dict[int, str | None], window: int) -> dict[int, lis
             seen.add(passage)
         kept[key] = [word for place, word in enumerate(words) if place not in gone]
     return kept
+
+
+def folded_words(text: str | None) -> list[str]:
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
+
+
+def one_edit_apart(first: str, second: str) -> bool:
+    if len(first) == len(second):
+        return sum(a != b for a, b in zip(first, second, strict=True)) == 1
+    short, long = sorted((first, second), key=len)
+    deletions = (long[:place] + long[place + 1 :] for place in range(len(long)))
+    return len(long) == len(short) + 1 and short in deletions
+
+
+def spelling_groups(counts: dict[str, int]) -> list[dict]:
+    near = {word: [other for other in counts if one_edit_apart(word, other)] for word in counts}
+    best = {w: min(own, key=lambda o: (-counts[o], o)) for w, own in near.items() if own}
+    forms = {word: form for word, form in best.items() if counts[form] >= 2 * counts[word]}
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    return [
+        {"word": word, "form": forms.get(word), "root": root(word), "n": n}
+        | {"n_near": len(near[word]), "form_n": counts.get(forms.get(word))}
+        for word, n in counts.items()
+    ]
+
+
+def ngram_buckets(text: str | None, longest: int, buckets: int) -> list[int]:
+    words = folded_words(text)
+    return [
+        zlib.crc32(" ".join(words[start : start + size]).encode()) % buckets
+        for size in range(1, longest + 1)
+        for start in range(len(words) - size + 1)
+    ]
+
+
+def importance_draw(
+    texts: dict[int, str | None], target: list[str | None], longest: int, buckets: int, seed: int
+) -> list[dict]:
+    """A tenth of the texts of 20 words or more."""
+    features = {key: ngram_buckets(text, longest, buckets) for key, text in texts.items()}
+    usual = Counter(bucket for own in features.values() for bucket in own)
+    wanted = Counter(b for text in target for b in ngram_buckets(text, longest, buckets))
+    all_usual, all_wanted = usual.total() + buckets, wanted.total() + buckets
+    gains = {
+        b: math.floor(1000 * math.log((wanted[b] + 1) * all_usual / ((n + 1) * all_wanted)))
+        for b, n in usual.items()
+    }
+    rows = []
+    for key, own in features.items():
+        draw = int(hashlib.sha256(f"{seed}:{key}".encode()).hexdigest()[:8], 16)
+        weight = sum(gains[bucket] for bucket in own)
+        score = weight + math.floor(-1000 * math.log(-math.log((draw + 0.5) / 2**32)))
+        rows.append({"doc_id": key, "n_features": len(own), "weight": weight, "score": score})
+    eligible = [row for row in rows if len(folded_words(texts[row["doc_id"]])) >= 20]
+    eligible.sort(key=lambda row: (-row["score"], row["doc_id"]))
+    ranks = {row["doc_id"]: n for n, row in enumerate(eligible[: len(eligible) // 10], 1)}
+    return [row | {"rank": ranks.get(row["doc_id"])} for row in rows]
+
+
+def item_windows(items: Iterable[tuple], window: int = 10, coverage: float = 1) -> dict[tuple, set]:
+    """The ids of the items that have each window."""
+    owners = {}
+    for item, text in items:
+        words = folded_words(text)
+        width = min(window, math.ceil(Fraction(str(coverage)) * len(words)))
+        for start in range(len(words) - width + 1) if words else ():
+            own = owners.setdefault(tuple(words[start : start + width]), set())
+            own.add("" if item is None else str(item))
+    return owners
+
+
+def leaks(text: str | None, windows: dict[tuple, set]) -> tuple[set[int], list[str]]:
+    """The places of the words that lie in a window, and the items of those windows."""
+    words, hit, items = folded_words(text), set(), set()
+    for width in set(map(len, windows)):
+        for start in range(len(words) - width + 1):
+            if owners := windows.get(tuple(words[start : start + width])):
+                hit.update(range(start, start + width))
+                items |= owners
+    return hit, sorted(items)

@@ -17,6 +17,7 @@ CLASHING = (
     *("score", "kept", "size", "target", "copies", "class_id", "n_words", "host", "rule", "start"),
     *("key", "node", "parent", "version", "salts", "draw", "id", "other_0", "_key_0", "_salt_0"),
     *("_record_0", "_removal_0", "_plan_0", "_source_0", "_statistics_0", "_node_0", "a.b`c"),
+    *("word", "n", "weight", "rank", "items", "found", "_run_0", "_rank_0", "_found_0", "_digest_0"),
 )
 
 _SYLLABLES = ("ba", "ne", "to", "ri", "sa", "mu", "le", "do", "pé", "ga")
@@ -31,6 +32,7 @@ _SCHEMAS = {
     "labels": {"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()},
     "embeddings": {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()},
     "pages": {"page_id": pa.int64(), "url": pa.string(), "html": pa.string()},
+    "benchmark": {"item_id": pa.int64(), "text": pa.string()},
 }
 
 
@@ -80,7 +82,7 @@ def assert_keeps_other_columns(rows: list[dict], *results: str) -> None:
 
 
 def write_tables(folder: Path, **tables: list[tuple]) -> str:
-    """Write all four tables, those not given empty, and return the folder's path."""
+    """Write all five tables, those not given empty, and return the folder's path."""
     for name, columns in _SCHEMAS.items():
         rows = [dict(zip(columns, row, strict=True)) for row in tables.get(name, [])]
         pq.write_table(pa.Table.from_pylist(rows, pa.schema(columns)), folder / f"{name}.parquet")
@@ -117,4 +119,8 @@ def odd_tables() -> dict[str, list[tuple]]:
         + [(123, None, None), (124, 0, 7), (9_999, 1, 1)],
         "embeddings": [(n, vector, None) for n, vector in enumerate(vectors)],
         "pages": [(n, url, "<p>a</p>" if n % 2 else None) for n, url in enumerate(addresses)],
+        "benchmark": [
+            *enumerate([None, "", "?!", "ONE.", "a a", prose(777, 30), prose(5), "😀😀 é\u0301"], 7),
+            (100, prose(777, 12).upper()),
+        ],
     }
