@@ -13,6 +13,8 @@ from holdfast.llm.arrays import GOLDEN, combine, expand, from_binary, mix, offse
 
 WORD = r"[^\x20\x09-\x0D]+"
 SPACES = r"[\x20\x09-\x0D]+"
+# Where punctuation must not count: what lies between the words of UTF-8 whose A-Z are lowered.
+PUNCTUATION = rb"\x00-\x2F\x3A-\x60\x7B-\x7F"
 
 
 def word_count(text: ColumnOrName) -> Column:
