@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm.columns import text_of, with_fields
+from holdfast.llm.decontamination import decontaminate
+from holdfast.llm.importance import HashedNgrams, ImportanceModel
 from holdfast.llm.mixing import plan_mix
 from holdfast.llm.near_duplicates import near_duplicate_classes
 from holdfast.llm.packing import pack_sequences
@@ -42,6 +44,10 @@ URL_RULES = (
     UrlRule(BLOCK, "com", "/de/"),
 )
 
+# How documents are compared with the benchmark, and how many of them are drawn for being like it.
+TARGET_NGRAMS = HashedNgrams(longest=1, buckets=10_000)
+DRAW = {"share": 0.1, "min_words": 20, "seed": 2024}
+
 _BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -113,6 +119,26 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "template", "bad_share")
 
 
+def importance_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document is like the benchmark, and its rank if it is in the drawn tenth."""
+    docs, target = _texts(spark, data_dir), Tables(spark, data_dir).raw("benchmark")
+    drawn = ImportanceModel.fit(docs, target, TARGET_NGRAMS).draw(docs, **DRAW)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words are cut for repeating a benchmark item, and which items."""
+    cleaned = decontaminate(_texts(spark, data_dir), Tables(spark, data_dir).raw("benchmark"))
+    return cleaned.selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(items)) AS n_items",
+        "sha2(array_join(items, ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+    )
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The classifier learned from the folder's labels, but for the held-out fifth."""
     labels = Tables(spark, data_dir).raw("labels").where(~_in_fold(0, of=5))
