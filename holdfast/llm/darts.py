@@ -10,12 +10,17 @@ Only the early darts are ever generated, so a signature of k coordinates costs a
 """
 
 import math
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
+from holdfast.errors import check_choices
 from holdfast.llm.arrays import combine, expand, mix, offsets_of
 from holdfast.llm.words import Words, window_hashes
+from holdfast.settings import SEED
 
 # A shingle's weight from the number of times that its text has it.
 WEIGHTINGS = {
@@ -43,6 +48,36 @@ class WeightedSets(NamedTuple):
         return np.add.reduceat(self.weights, self.offsets[:-1])
 
 
+@dataclass(frozen=True)
+class Likeness:
+    """When texts are near duplicates, and how they are looked for.
+
+    Texts are linked if the weighted Jaccard similarity of their shingles is at least `threshold`.
+    A pair of similarity s shares no bucket with chance (1 - s**band_width)**bands. By default that
+    is 5 in 100,000 at 0.8, and 2 in 10 billion at 0.9. A task compares about two blocks at most.
+    """
+
+    threshold: float = 0.8
+    shingle_words: int = 5
+    weighting: str = "log"
+    ignore_case: bool = True
+    bands: int = 25
+    band_width: int = 5
+    block_bytes: int = 1 << 20
+    seed: int = SEED
+
+    def __post_init__(self):
+        check_choices("weighting", [self.weighting], WEIGHTINGS)
+        if not 0 < self.threshold <= 1:
+            raise ValueError("the threshold must be above 0 and at most 1")
+
+    def words(self, texts: pa.Array) -> Words:
+        return Words.of(pc.utf8_lower(texts) if self.ignore_case else texts)
+
+    def shingles(self, texts: pa.ChunkedArray) -> WeightedSets:
+        return shingles(self.words(texts.combine_chunks()), self.shingle_words, self.weighting)
+
+
 def shingles(words: Words, width: int, weighting: str) -> WeightedSets:
     """The windows of `width` words of each text. A shorter text is one shingle, even if empty."""
     padded_counts = np.maximum(words.counts, width)

@@ -2,73 +2,50 @@
 
 1. Exact copies are set aside, and the others fall in one bucket per band of their signature.
 2. Documents that share a bucket gather around a leader, in cells of bounded size. A task compares
-   the texts of a cell and returns a spanning forest of their links, never the pairs. This settles
-   a group of any size in linear time.
-3. A bucket may still hold documents that are neither connected nor compared. These are cut into
-   blocks, and two blocks that meet in a bucket become a cell. The bucket's largest class is
-   compared only with the others, not with itself.
-
-So no bucket is capped, and every two documents that share one end up connected or compared.
+   the texts of a cell and returns a spanning forest of their links, never the pairs.
+3. A crowded bucket that still holds several classes gives way to the lists of a prefix filter, which
+   leave out every document that cannot be similar enough to another class.
+4. What is left outside a list's largest class meets a panel: one block of that class's most
+   typical documents. Nearly all that belong to the class join it here.
+5. The rest is compared block by block, the largest class only with the others.
+
+So no bucket is capped, and every two documents that share one end up connected, compared or proven
+too different. Steps 1 to 4 take linear time. Step 5 is quadratic, in those documents alone that are
+made almost wholly of common shingles and yet resemble none that they have met.
 """
 
 import hashlib
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.errors import check_choices
+from holdfast.functions.numeric import floor_div
 from holdfast.llm import darts
 from holdfast.llm.arrays import combine, mix, text_chunks
 from holdfast.llm.columns import document_key, text_of
 from holdfast.llm.components import connected_components, least_reachable
-from holdfast.llm.stages import use_small_batches
-from holdfast.llm.words import Words
+from holdfast.llm.darts import Likeness
+from holdfast.llm.prefix_filter import prefix_lists
+from holdfast.llm.stages import pin_and_release, use_small_batches
+from holdfast.operators.ordering import running
 from holdfast.operators.reshaping import spare_name
-from holdfast.operators.skew import with_group_summary
-from holdfast.settings import SEED
-from holdfast.sources.scratch import pin
+from holdfast.operators.skew import spread_join, with_group_summary
+from holdfast.sources.scratch import pin, pin_counted
 
 # What a document weighs besides its text, so that a bound on bytes also bounds the rows.
 _ROW_BYTES = 2_048
 # A class of this many documents gets blocks of its own.
 _LARGE_CLASS = 64
-_MEMBERS_PER_SHARE = 256
+# In a bucket of more documents than this, filtering costs less than comparing.
+_CROWD = 32
 _ROUNDING = 1e-12
 
 
-@dataclass(frozen=True)
-class Likeness:
-    """When texts are near duplicates, and how they are looked for.
-
-    Texts are linked if the weighted Jaccard similarity of their shingles is at least `threshold`.
-    A pair of similarity s shares no bucket with chance (1 - s**band_width)**bands. By default that
-    is 5 in 100,000 at 0.8, and 2 in 10 billion at 0.9. A task compares about two blocks at most.
-    """
-
-    threshold: float = 0.8
-    shingle_words: int = 5
-    weighting: str = "log"
-    ignore_case: bool = True
-    bands: int = 25
-    band_width: int = 5
-    block_bytes: int = 1 << 20
-    seed: int = SEED
-
-    def __post_init__(self):
-        check_choices("weighting", [self.weighting], darts.WEIGHTINGS)
-        if not 0 < self.threshold <= 1:
-            raise ValueError("the threshold must be above 0 and at most 1")
-
-    def words(self, texts: pa.Array) -> Words:
-        return Words.of(pc.utf8_lower(texts) if self.ignore_case else texts)
-
-
 def near_duplicate_classes(
     docs: DataFrame,
     likeness: Likeness = Likeness(),
@@ -80,7 +57,7 @@ def near_duplicate_classes(
     Texts are compared whole. One shorter than a shingle matches only the same words, so null and
     empty texts form one class. Rows that share an id are one document and share its class, and a
     row without an id is known by a stand-in above all usual ids. An empty table gives no rows, and
-    a result replaces a column of its name.
+    a result replaces a column of its name. A task needs about 40 times the size of a long text.
     """
     key = document_key(id_column, text_column)
     classes = _classes(docs.select(key.alias("key"), text_of(text_column).alias("text")), likeness)
@@ -124,19 +101,31 @@ def _classes(texts: DataFrame, likeness: Likeness) -> DataFrame:
         F.count("*").alias("size"),
         having=F.col("size") > 1,
     )
-    members = pin(members.drop("size"))
+    members = pin(members)
 
     homes = members.groupBy("key").agg(F.min_by("leader", F.xxhash64("leader")).alias("home"))
     weight = F.octet_length("text").cast("long") + _ROW_BYTES
-    candidates = pin(texts.join(homes, "key").distinct().withColumn("bytes", weight))
+    candidates = pin_and_release(texts.join(homes, "key").distinct().withColumn("bytes", weight))
     sized = candidates.groupBy("key", "home").agg(F.sum("bytes").alias("bytes"))
-    placed = pin(_cut(sized, F.col("home"), "cell", likeness.block_bytes))
+    placed = pin(_in_cells(sized, likeness.block_bytes))
     with_leaders = placed.select("cell", F.explode(F.array("key", "home")).alias("key"))
     settled = connected_components(_links(with_leaders, candidates, likeness))
 
-    unsettled = _unsettled_cells(members.drop("leader"), placed, settled, likeness.block_bytes)
-    links = settled.union(_links(unsettled, candidates, likeness))
-    return connected_components(links.union(signed.select("key", "original")))
+    any_partner = F.lit(0.0).alias("total"), F.lit(math.inf).alias("reach")
+    classed = _classed(placed, settled)
+    in_doubt = pin(_open_entries(members.select("bucket", "key", "size", *any_partner), classed))
+    entries = in_doubt.where(F.col("size") <= _CROWD).select("bucket", "key", "total", "reach")
+    crowd = in_doubt.where(F.col("size") > _CROWD).select("key", "class", "cell")
+    if not crowd.isEmpty():
+        crowd = crowd.distinct().join(candidates.select("key", "text").hint("merge"), "key")
+        lists = pin_and_release(prefix_lists(crowd, likeness))
+        entries = entries.union(lists)
+        joined = _meeting_links(_open_entries(lists, classed), candidates, likeness, panel=True)
+        settled = connected_components(settled.union(joined))
+        classed = _classed(placed, settled)
+
+    last = _meeting_links(_open_entries(entries, classed), candidates, likeness, panel=False)
+    return connected_components(settled.union(last).union(signed.select("key", "original")))
 
 
 def _signed(texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -160,21 +149,18 @@ def _signed(texts: DataFrame, likeness: Likeness) -> DataFrame:
     return texts.mapInArrow(sign, "key long, digest binary, buckets array<long>")
 
 
-def _cut(documents: DataFrame, pool: Column, name: str, block_bytes: int) -> DataFrame:
-    """Add the column `name`: an id for the document's block, of about `block_bytes` of its pool."""
-    pooled = with_group_summary(
-        documents.withColumn("pool", pool), ["pool"], ["key"], F.sum("bytes").alias("pool_bytes")
-    )
-    number = F.pmod(F.xxhash64("pool", "key"), F.ceil(F.col("pool_bytes") / block_bytes))
-    return pooled.withColumn(name, F.xxhash64("pool", number)).drop("pool", "pool_bytes")
+def _in_cells(documents: DataFrame, block_bytes: int) -> DataFrame:
+    """Add `cell`, an id for about `block_bytes` of the documents of one `home`."""
+    homed = with_group_summary(documents, ["home"], ["key"], F.sum("bytes").alias("home_bytes"))
+    number = F.pmod(F.xxhash64("home", "key"), F.ceil(F.col("home_bytes") / block_bytes))
+    return homed.withColumn("cell", F.xxhash64("home", number)).drop("home_bytes")
 
 
 def _links(cells: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
     """For rows of `cell` and `key`: a spanning forest of the verified links within each cell."""
 
     def compare(cell: pa.Table) -> pa.Table:
-        keys, words = cell["key"].to_numpy(), likeness.words(cell["text"].combine_chunks())
-        sets = darts.shingles(words, likeness.shingle_words, likeness.weighting)
+        keys, sets = cell["key"].to_numpy(), likeness.shingles(cell["text"])
         linked = np.triu(darts.similarities(sets) >= likeness.threshold - _ROUNDING, 1)
         parents = least_reachable(keys, *np.nonzero(linked))
         return pa.table({"node": keys, "parent": parents}).filter(keys != parents)
@@ -183,52 +169,80 @@ def _links(cells: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataF
     return filled.groupBy("cell").applyInArrow(compare, "node long, parent long")
 
 
-def _unsettled_cells(
-    members: DataFrame, placed: DataFrame, settled: DataFrame, block_bytes: int
-) -> DataFrame:
-    """Cells in which every two documents meet that share a bucket, but no class and no cell yet."""
+def _classed(placed: DataFrame, settled: DataFrame) -> DataFrame:
+    """Add each document's `class` so far, and its `class_size`."""
     classed = placed.join(settled.toDF("key", "class"), "key", "left")
-    classed = with_group_summary(
-        classed.withColumn("class", F.coalesce("class", "key")),
-        ["class"],
-        ["key"],
-        F.count("*").alias("class_size"),
-    )
-    large = F.col("class_size") >= _LARGE_CLASS
-    pool = F.xxhash64(large, F.when(large, F.col("class")).otherwise(F.col("home")))
-    blocked = _cut(classed, pool, "block", block_bytes).drop("home", "bytes")
+    classed = classed.withColumn("class", F.coalesce("class", "key"))
+    return pin(with_group_summary(classed, ["class"], ["key"], F.count("*").alias("class_size")))
+
 
-    def only(name: str) -> Column:
-        """The value that all rows of the group share, or null."""
-        return F.when(F.min(name) == F.max(name), F.min(name)).alias(f"only_{name}")
+def _profile() -> list[Column]:
+    """Aggregates that tell whether some entries hold a possible partner for another."""
+    shared = [
+        F.when(F.min(name) == F.max(name), F.min(name)).alias(f"only_{name}")
+        for name in ("class", "cell")
+    ]
+    return [*shared, F.min("total").alias("least_total"), F.max("reach").alias("most_reach")]
 
-    open_members = with_group_summary(
-        members.join(blocked, "key"),
+
+def _fits_profile() -> Column:
+    return F.expr("""
+        NOT (class <=> only_class OR cell <=> only_cell)
+        AND total <= most_reach AND least_total <= reach""")
+
+
+def _open_entries(entries: DataFrame, classed: DataFrame) -> DataFrame:
+    """The entries that may have a new link in their bucket; `in_main` if of its largest class."""
+    entries = entries.join(classed, "key")
+    profiled = with_group_summary(
+        entries,
         ["bucket"],
         ["key"],
         F.max(F.struct("class_size", "class"))["class"].alias("main_class"),
-        F.ceil(F.count("*") / _MEMBERS_PER_SHARE).alias("shares"),
-        only("class"),
-        only("cell"),
-        having=F.col("only_class").isNull() & F.col("only_cell").isNull(),
+        *_profile(),
+        having=F.isnull("only_class") & F.isnull("only_cell"),
     )
     in_main = (F.col("class") == F.col("main_class")).alias("in_main")
-    open_members = pin(
-        open_members.select("bucket", "shares", "key", "block", "class", "cell", in_main)
-    )
+    return profiled.where(_fits_profile()).select(*entries.columns, in_main)
 
-    # Members of the main class meet only the blocks that hold others. All others meet every block.
-    blocks = open_members.groupBy("bucket", "shares", F.col("block").alias("other")).agg(
-        F.min("in_main").alias("all_main"), only("class"), only("cell")
-    )
-    offers = (
-        blocks.withColumn("in_main", F.explode(F.lit([False, True])))
-        .where("NOT (in_main AND all_main)")
-        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-    )
-    shared_out = open_members.withColumn("share", F.pmod(F.xxhash64("key"), "shares"))
-    meetings = shared_out.join(offers.hint("merge"), ["bucket", "in_main", "share"]).where(
-        "NOT (class <=> only_class OR cell <=> only_cell)"
-    )
+
+def _meeting_links(
+    entries: DataFrame, candidates: DataFrame, likeness: Likeness, panel: bool
+) -> DataFrame:
+    """The links that open entries have with their bucket's panel, or else with all its entries."""
+    entries, size = pin_counted(entries)
+    if size == 0:
+        return entries.select("key", "key")
+    return _links(_meetings(entries, likeness.block_bytes, panel), candidates, likeness)
+
+
+def _meetings(entries: DataFrame, block_bytes: int, panel: bool) -> DataFrame:
+    """A `cell` for every two blocks that meet in a bucket, with the `key`s that have to be there."""
+    entries = entries.join(_blocks(entries, block_bytes), "key").drop("home", "bytes", "class_size")
+    entries = pin(entries.where("on_panel OR NOT in_main") if panel else entries)
+    blocks = entries.groupBy("bucket", "in_main", F.col("block").alias("other")).agg(*_profile())
+    # The main class is offered to the others. They are offered to it, and at last to one another.
+    of_others = [True] if panel else [True, False]
+    offered_to = F.when(F.col("in_main"), F.lit([False])).otherwise(F.lit(of_others))
+    offers = blocks.withColumn("in_main", F.explode(offered_to))
+    met = spread_join(entries, offers.hint("merge"), ["bucket", "in_main"]).where(_fits_profile())
     cell = F.xxhash64(F.least("block", "other"), F.greatest("block", "other"))
-    return meetings.select(cell.alias("cell"), "key")
+    return met.select(cell.alias("cell"), "key")
+
+
+def _blocks(entries: DataFrame, block_bytes: int) -> DataFrame:
+    """Each `key`'s `block`, and whether it is `on_panel` for its class.
+
+    A large class is cut up by itself, those first that have most to spare, and its first block is
+    its panel. Small classes are packed together, neighbours side by side, and are their own panels.
+    """
+    large = F.col("class_size") >= _LARGE_CLASS
+    pool, home = F.when(large, F.col("class")), F.when(~large, F.col("home"))
+    documents = entries.groupBy("key", "bytes", pool.alias("pool"), home.alias("home")).agg(
+        F.max(F.col("reach") / F.greatest("total", F.lit(1))).alias("spare")
+    )
+    ranked = running(documents, ["home", F.desc("spare"), "key"], ["pool"], ["bytes"])
+    number = floor_div(F.col("running_bytes") - F.col("bytes"), block_bytes)
+    on_panel = (number == 0) | F.isnull("pool")
+    block = F.xxhash64(F.isnull("pool"), "pool", number)
+    return ranked.select("key", block.alias("block"), on_panel.alias("on_panel"))
