@@ -1,9 +1,10 @@
 """Intermediate results that outlive the loss of any executor."""
 
+import json
 from uuid import uuid4
 
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.session import on_one_machine
@@ -41,7 +42,25 @@ def pin(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def pin_observed(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """As `pin`, with some aggregates over all rows, which take no job of their own.
+
+    An `Observation` would do, but after one Spark 4.1 cannot serialise its own fitted regressions.
+    """
+    name = uuid4().hex
+    observed = df.observe(name, *(value.alias(key) for key, value in aggregates.items()))
+    pinned = pin(observed)
+    return pinned, json.loads(observed._jdf.queryExecution().observedMetrics().apply(name).json())
+
+
 def pin_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """As `pin`, with the number of rows, which takes no job of its own."""
-    written = Observation()
-    return pin(df.observe(written, F.count("*").alias("rows"))), written.get["rows"]
+    """As `pin`, with the number of rows."""
+    pinned, observed = pin_observed(df, rows=F.count("*"))
+    return pinned, observed["rows"]
+
+
+def unpin(pinned: DataFrame) -> None:
+    """Remove the files that `pin` wrote for this very table, which nothing may read any more."""
+    written = pinned._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    files, path = Folder(pinned.sparkSession, written).locate()
+    files.delete(path, True)
