@@ -32,7 +32,7 @@ def optimize_requests_job(
     """Return each request's status and the figures of its best campaign.
 
     The status is `rejected` for an invalid request, `fallback` if the budget cannot cover every
-    segment, and otherwise `complete`.
+    segment, `unsolved` if the search outgrows memory, and otherwise `complete`.
     """
     tables = Tables(spark, data_dir)
     needs = {name: CAMPAIGN_INPUTS[name] for name in ("uplift_scores", "clv_scores")}

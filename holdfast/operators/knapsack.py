@@ -3,93 +3,129 @@
 Spark finds the going rate: the net value per cent at the point where a greedy campaign runs out of
 money. An offer's surplus is its net value less its price at that rate. Taking just the offers with
 a surplus bounds all selections from above, and every departure from that costs at least the size of
-the offer's surplus. So only the offers nearest to none are in doubt. A bounded core of them goes to
-one task, which weighs them in turn until the next could no longer pay (Pisinger 1997).
+the offer's surplus, its doubt.
+
+Spark merges tied offers into lots, and a core of the least doubtful lots goes to a task. The best
+selection found there falls short of the bound by some amount, and is the optimum unless a lot
+outside the core could cost less than that. If one could, the core grows. It ends at a size that the
+prices set, however many customers there are, since only so many offers of one price can matter.
 """
 
 import logging
+import math
+from collections import Counter
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from holdfast.functions.numeric import or_zero
+from holdfast.operators import lots
 from holdfast.operators.candidates import is_profitable
 from holdfast.operators.ordering import running, shortlist
+from holdfast.operators.quotas import FALLBACKS
 from holdfast.operators.selection import by_return, check_budgets
 from holdfast.operators.summaries import attach
-from holdfast.sources.scratch import pin
+from holdfast.sources.scratch import pin, pin_counted, pin_observed
 
 log = logging.getLogger(__name__)
 
-# The most offers in a core. Up to this many, Spark cuts each task's rows down before it shuffles.
-CORE_OFFERS = 1_000
-# The most partial selections that the search of a core may hold.
-MAX_STATES = 2_000_000
-# Net values closer than this many dollars are taken as equal.
-_TOLERANCE = 1e-9
+# The lots in the first core. Up to this many, Spark cuts each task's rows down before it shuffles.
+FIRST_CORE = 1_000
+_CORE_GROWTH = 8
+
+_AUDIENCE, _SEGMENT = ["audience"], ["audience", "segment"]
 
 
 def select_priced(
     offers: DataFrame, budget: float, by: Sequence[str] = (), min_per_segment: int = 1
 ) -> DataFrame:
-    """The profitable offers, with `selected` and their audience's `status`.
+    """The profitable offers, with `selected` and their audience's `status` and `fallback_reason`.
 
     Offers have `customer_id`, `segment`, `incremental_value` and a `treatment_cost` in whole cents.
     With status `optimal`, the selection has the highest net value within the budget that takes the
-    minimum from every segment present. If there is none, or the core cannot prove it best, the
-    status is `fallback`: the longest affordable prefix by return per dollar is taken, and then the
-    best of each segment that is short, in that order, where they fit.
+    minimum from every segment present, and of equal offers it takes the smaller ids. If there is no
+    such selection, or its search outgrows `lots.MAX_STATES`, the status is `fallback`: the longest
+    affordable prefix by return per dollar is taken, and then the best of each segment that is
+    short, in that order, where they fit.
     """
     check_budgets([budget])
-    funds, keys = min(int(Fraction(str(budget)) * 100), 2**62), ["audience"]
+    funds = min(int(Fraction(str(budget)) * 100), 2**62)
+    rated = _rated(offers, funds, by, min_per_segment)
+    verdicts, reasons, largest_lot = _verdicts(rated, funds, min_per_segment)
+
+    decided = attach(rated, verdicts.select("audience", "fallback_reason"), _AUDIENCE)
+    is_optimal = F.isnull("fallback_reason")
+    exceptions = _departing_offers(rated, verdicts, largest_lot)
+    if reasons:
+        log.warning("falling back to greedy where %s", ", and where ".join(reasons))
+        exceptions = exceptions.union(_top_ups(decided.where(~is_optimal), min_per_segment))
+    marked = attach(decided, exceptions.withColumn("excepted", F.lit(True)), exceptions.columns)
+    usual = F.when(is_optimal, F.col("lot.favoured")).otherwise(F.col("in_prefix"))
+    return marked.select(
+        *offers.columns,
+        (usual != F.isnotnull("excepted")).alias("selected"),
+        F.when(is_optimal, "optimal").otherwise("fallback").alias("status"),
+        "fallback_reason",
+    )
+
+
+def with_campaign_net(selection: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add `campaign_net`, the net value of all that the row's audience has `selected`."""
+    net = F.when(F.col("selected"), F.col("incremental_value") - F.col("treatment_cost"))
+    totals = selection.groupBy(*by).agg(or_zero(F.sum(net)).alias("campaign_net"))
+    return attach(selection, totals, by)
+
+
+def _rated(offers: DataFrame, funds: int, by: Sequence[str], minimum: int) -> DataFrame:
+    """The profitable offers with their `lot` and `doubt`, and their audience's going `rate`."""
     value, cost = F.col("incremental_value"), F.col("treatment_cost")
     figures = {
         "audience": F.struct(*by) if by else F.lit(0),
-        "cents": F.round(cost * 100).try_cast("long"),
+        "cents": F.least(F.round(cost * 100).try_cast("long"), F.lit(funds + 1)),
         "net": value - cost,
         "bang_per_buck": value / cost,
     }
-    priced = offers.where(is_profitable() & (cost > 0)).withColumns(figures)
-    priced = pin(priced.withColumn("cents", F.least("cents", F.lit(funds + 1))))
+    priced, size = pin_counted(offers.where(is_profitable() & (cost > 0)).withColumns(figures))
+
+    def before(stop: str) -> Column:
+        return F.coalesce(_greedy_place() < F.col(stop), F.lit(True))
 
-    rated = attach(priced, _stops(priced, funds), keys).fillna({"rate": 0.0, "left_over": 0})
-    rated = rated.withColumns(
+    rated = attach(priced, _stops(priced, funds, size), _AUDIENCE)
+    rated = rated.fillna({"rate": 0.0, "left_over": 0}).withColumns(
         {
             "surplus": F.col("net") - F.col("rate") * F.col("cents"),
-            "in_prefix": F.coalesce(_greedy_place() < F.col("stop"), F.lit(True)),
+            "affordable": F.col("cents") <= funds,
+            "in_prefix": before("stop"),
         }
     )
 
     # A segment that the going rate would leave short gets a bonus on all its offers.
-    in_segment, affordable = [*keys, "segment"], F.col("cents") <= funds
-    needed = _first(rated.where(affordable), in_segment, [F.desc("surplus")], min_per_segment)
-    bonuses = needed.groupBy(in_segment).agg(F.greatest(-F.min("surplus"), F.lit(0)).alias("bonus"))
-    rated = attach(rated, bonuses.dropna(subset="segment"), in_segment).fillna({"bonus": 0.0})
-    rated = rated.withColumn("surplus", F.col("surplus") + F.col("bonus"))
-    rated = rated.withColumn("favoured", affordable & (F.col("surplus") > 0))
-
-    verdicts = pin(_verdicts(rated, affordable, funds, min_per_segment))
-    if failures := verdicts.where(F.col("status") == "fallback").count():
-        log.warning("%d campaigns cannot be solved exactly; falling back to greedy", failures)
-    usual = F.when(F.col("status") == "optimal", F.col("favoured")).otherwise(F.col("in_prefix"))
-    selected = usual != F.array_contains("exceptions", F.col("customer_id"))
-    decided = attach(rated, verdicts, keys)
-    return decided.select(*offers.columns, selected.alias("selected"), "status")
-
-
-def _stops(priced: DataFrame, funds: int) -> DataFrame:
+    best = _first(rated.where("affordable"), _SEGMENT, [F.desc("surplus"), "customer_id"], minimum)
+    bonuses = best.groupBy(_SEGMENT).agg(F.greatest(-F.min("surplus"), F.lit(0)).alias("bonus"))
+    rated = attach(rated, bonuses.dropna(subset="segment"), _SEGMENT).fillna({"bonus": 0.0})
+    surplus = F.col("surplus") + F.col("bonus")
+    favoured = F.col("affordable") & (before("fitting_stop") | (surplus > lots.TOLERANCE))
+    lot = F.struct("segment", "cents", "net", favoured.alias("favoured"))
+    return rated.withColumns({"lot": lot, "doubt": F.abs(surplus)})
+
+
+def _stops(priced: DataFrame, funds: int, size: int) -> DataFrame:
     """Per audience: where the greedy prefix must `stop`, what is `left_over`, and the going `rate`.
 
-    An offer that costs more than the whole budget stops the prefix, but has no say in the rate.
+    An offer that costs more than the whole budget stops the prefix, but has no say in the rate,
+    which is that at the `fitting_stop`.
     """
     fitting = F.when(F.col("cents") <= funds, F.col("cents")).otherwise(0)
-    near = shortlist(priced, "bang_per_buck", fitting, funds, ["audience"])
+    near = shortlist(priced, "bang_per_buck", fitting, funds, _AUDIENCE, size)
     rows = near.rows.withColumn("fitting", fitting)
-    ranked = running(rows, by_return(), ["audience"], ["cents", "fitting"], near.largest_group)
+    ranked = running(rows, by_return(), _AUDIENCE, ["cents", "fitting"], near.largest_group)
 
     def where_it_runs_out(cost: str, value: Column) -> Column:
         over = F.col(f"running_{cost}") - funds
@@ -99,7 +135,8 @@ def _stops(priced: DataFrame, funds: int) -> DataFrame:
     return ranked.groupBy("audience").agg(
         where_it_runs_out("cents", _greedy_place()).alias("stop"),
         where_it_runs_out("cents", left_over).alias("left_over"),
-        where_it_runs_out("fitting", F.col("net") / F.col("cents")).alias("rate"),
+        where_it_runs_out("fitting", _greedy_place()).alias("fitting_stop"),
+        where_it_runs_out("fitting", F.try_divide("net", "cents")).alias("rate"),
     )
 
 
@@ -107,122 +144,153 @@ def _greedy_place() -> Column:
     return F.struct((-F.col("bang_per_buck")).alias("rank"), "customer_id")
 
 
-def _first(rows: DataFrame, by: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order, "customer_id"))
+def _first(rows: DataFrame, by: Sequence[str], order: Sequence, count: int) -> DataFrame:
+    if count > FIRST_CORE:
+        return running(rows, order, by).where(F.col("place") <= count).select(rows.columns)
+    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
 
 
-def _verdicts(rated: DataFrame, affordable: Column, funds: int, minimum: int) -> DataFrame:
-    """Per audience: the `status`, and the `exceptions` to its favoured offers or to its prefix."""
-    favoured = F.col("favoured").cast("long")
-    segments = rated.groupBy("audience", "segment").agg(
+def _verdicts(rated: DataFrame, funds: int, minimum: int) -> tuple[DataFrame, list[str], int]:
+    """Per audience, its `departures` or `fallback_reason`; the reasons; the largest lot departing."""
+    taken = F.col("lot.favoured").cast("long")
+    segments = rated.groupBy(_SEGMENT).agg(
         F.least(F.count("segment"), F.lit(minimum)).alias("needed"),
-        F.count_if(affordable).alias("affordable"),
-        F.sum(favoured).alias("taken"),
-        F.sum(favoured * F.col("cents")).alias("cents"),
-        *(F.max(name).alias(name) for name in ("bonus", "rate", "left_over")),
+        F.sum(taken).alias("taken"),
+        F.sum(taken * F.col("cents")).alias("cents"),
+        *(F.max(name).alias(name) for name in ("bonus", "rate")),
     )
-    own = ["audience", "segment", "customer_id", "cents"]
-    core = _first(rated.where(affordable), ["audience"], [F.abs("surplus")], CORE_OFFERS)
-    best = _first(rated.dropna(subset="segment"), own[:2], [F.desc("bang_per_buck")], minimum)
-    parts = {
-        "segment": segments,
-        "core": core.select(*own, "surplus", "net"),
-        "top_up": best.where(~F.col("in_prefix")).select(*own, "bang_per_buck"),
+    cheapest = _first(rated.dropna(subset="segment"), _SEGMENT, ["cents", "customer_id"], minimum)
+    parts = {"segment": segments, "cheapest": cheapest.select("audience", "cents")}
+    all_lots = (
+        rated.where("affordable")
+        .groupBy("audience", "lot", "doubt")
+        .agg(F.count("*").alias("offers"))
+    )
+    figures = {
+        "open": F.count_if(F.isnotnull("shortfall")),
+        "reasons": F.collect_set("fallback_reason"),
+        "largest": or_zero(F.max(F.array_max("departures.offers"))),
     }
+
+    doubtful, size = all_lots.withColumn("regret", F.col("doubt")), FIRST_CORE
+    settled, reasons, largest = [], set(), 0
+    while True:
+        core = _first(doubtful, _AUDIENCE, ["regret", "lot"], size)
+        verdicts, seen = pin_observed(_search_cores(parts | {"core": core}, funds, size), **figures)
+        settled.append(verdicts.where(F.isnull("shortfall")))
+        reasons, largest = reasons | set(seen["reasons"]), max(largest, seen["largest"])
+        if not seen["open"]:
+            return reduce(DataFrame.union, settled), sorted(reasons), largest
+        unproven = verdicts.select("audience", "shortfall", "slack", "minimums").dropna()
+        parts = {kind: part.join(unproven, _AUDIENCE, "left_semi") for kind, part in parts.items()}
+        doubtful, size = _still_in_doubt(all_lots, unproven, funds), size * _CORE_GROWTH
+
+
+def _still_in_doubt(all_lots: DataFrame, unproven: DataFrame, funds: int) -> DataFrame:
+    """The lots that could improve on a selection, each with the `regret` of departing in it.
+
+    To depart in a lot is to depart first in all less doubtful lots of its segment, price and side.
+    """
+    within = F.col("shortfall") + lots.TOLERANCE
+    near, size = pin_counted(attach(all_lots, unproven, _AUDIENCE).where(F.col("doubt") <= within))
+    prices = F.max("lot.cents"), F.greatest(F.min("lot.cents"), F.lit(1))
+    reach = lots.reach(*prices, F.abs(F.max("slack")), F.max("minimums")).alias("reach")
+    near = attach(near, near.groupBy("audience").agg(reach), _AUDIENCE).withColumns(
+        {"ladder": F.col("lot").dropFields("net"), "doubts": F.col("doubt") * F.col("offers")}
+    )
+    climbed = running(near, ["doubt", "lot"], ["audience", "ladder"], ["offers", "doubts"], size)
+    below = F.col("running_offers") - F.col("offers")
+    regret = F.col("running_doubts") - F.col("doubts") + F.col("doubt")
+    matters = (regret <= within) & (below < F.least("reach", F.try_divide(F.lit(funds), "lot.cents")))
+    return climbed.where(matters).select(*all_lots.columns, regret.alias("regret"))
+
+
+def _search_cores(parts: dict[str, DataFrame], funds: int, size: int) -> DataFrame:
+    """Per audience, what `_decide` makes of its rows of each part. A full core has `size` lots."""
     rows, *others = (part.withColumn("kind", F.lit(kind)) for kind, part in parts.items())
     for other in others:
         rows = rows.unionByName(other, allowMissingColumns=True)
+    kinds, types = list(parts), dict(rows.dtypes)
+    schema = StructType.fromDDL(f"""
+        audience {types["audience"]}, fallback_reason string,
+        departures array<struct<lot: {types["lot"]}, offers: long, departing: long>>,
+        shortfall double, slack long, minimums long""")
+    in_arrow = to_arrow_schema(schema)
 
     def decide(table: pa.Table) -> pa.Table:
-        found = {kind: [] for kind in ("segment", "core", "top_up")}
-        for row in table.sort_by("segment").sort_by("customer_id").to_pylist():
+        found = {kind: [] for kind in kinds}
+        for row in table.sort_by("segment").to_pylist():
             found[row["kind"]].append(row)
-        status, exceptions = "optimal", _best_departures(found["segment"], found["core"], funds)
-        if exceptions is None:
-            left_over = found["segment"][0]["left_over"]
-            status, exceptions = "fallback", _top_ups(found["top_up"], left_over)
-        return pa.table(
-            {
-                "audience": table["audience"][:1],
-                "status": [status],
-                "exceptions": pa.array([exceptions], pa.list_(pa.string())),
-            }
-        )
-
-    schema = f"audience {dict(rows.dtypes)['audience']}, status string, exceptions array<string>"
+        verdict = _decide(found["segment"], found["cheapest"], found["core"], funds, size)
+        return pa.Table.from_pylist([verdict | {"audience": row["audience"]}], in_arrow)
+
     return rows.groupBy("audience").applyInArrow(decide, schema)
 
 
-def _best_departures(segments: list[dict], core: list[dict], funds: int) -> list[str] | None:
-    """The offers to add to or drop from the favoured ones; None if no optimum can be proven."""
-    names, rate = [segment["segment"] for segment in segments], segments[0]["rate"]
-    needed, affordable, taken, cents, bonus = (
+def _decide(
+    segments: list[dict], cheapest: list[dict], core: list[dict], funds: int, size: int
+) -> dict:
+    """The optimum's `departures`, a `fallback_reason`, or the `shortfall` of an unproven best."""
+    if sum(offer["cents"] for offer in cheapest) > funds:
+        return {"fallback_reason": FALLBACKS["fallback"]}
+    names = [segment["segment"] for segment in segments]
+    needed, taken, cents, bonus = (
         np.array([segment[name] for segment in segments])
-        for name in ("needed", "affordable", "taken", "cents", "bonus")
+        for name in ("needed", "taken", "cents", "bonus")
     )
-    if (affordable < needed).any():
-        return None
-    core = sorted(core, key=lambda offer: abs(offer["surplus"]))
-    doubts = np.array([abs(offer["surplus"]) for offer in core])
-    homes = np.array([names.index(offer["segment"]) for offer in core], int)
-    signs = np.array([-1 if offer["surplus"] > 0 else 1 for offer in core])
-    ceiling = rate * (funds - cents.sum()) + bonus @ (taken - needed)
-
-    # Each state is a set of departures, as the bits of a Python integer, and what comes of them.
-    spend, counts, departures = np.array([cents.sum()]), taken[None], np.zeros(1, object)
-    gain, penalty, best_gain, best = np.zeros(1), np.zeros(1), -np.inf, None
-    for place in range(len(core) + 1):
-        feasible = np.where((spend <= funds) & (counts >= needed).all(axis=1), gain, -np.inf)
-        if feasible.max(initial=-np.inf) > best_gain + _TOLERANCE:
-            best_gain, best = feasible.max(), departures[feasible.argmax()]
-        room = ceiling - best_gain - _TOLERANCE
-        if place == len(core) or doubts[place] >= room:
-            break
-
-        offer, sign = core[place], signs[place]
-        spend = np.concatenate([spend, spend + sign * offer["cents"]])
-        gain = np.concatenate([gain, gain + sign * offer["net"]])
-        penalty = np.concatenate([penalty, penalty + doubts[place]])
-        counts = np.concatenate([counts, counts + sign * (np.arange(len(names)) == homes[place])])
-        departures = np.concatenate([departures, departures | (1 << place)])
-
-        # Counts that no later drop can bring under the minimum are all as good as one another.
-        droppable = (np.arange(len(core)) > place) & (signs < 0) & (doubts < room)
-        counts = np.minimum(counts, needed + np.bincount(homes[droppable], minlength=len(names)))
-        kept = _undominated(counts, spend, gain)
-        kept = kept[penalty[kept] < room]
-        if len(kept) > MAX_STATES:
-            return None
-        spend, gain, penalty, counts, departures = (
-            column[kept] for column in (spend, gain, penalty, counts, departures)
-        )
-
-    proven = len(core) == affordable.sum() or room <= doubts.max(initial=0)
-    if best is None or not proven:
-        return None
-    return [offer["customer_id"] for place, offer in enumerate(core) if best >> place & 1]
-
-
-def _undominated(counts: np.ndarray, spend: np.ndarray, gain: np.ndarray) -> np.ndarray:
-    """The states that gain more than all with the same counts that spend no more."""
-    group = np.unique(counts, axis=0, return_inverse=True)[1].ravel()
-    standing = group * len(gain) + np.unique(gain, return_inverse=True)[1]
-    order = np.lexsort((-gain, spend, group))
-    return order[np.diff(np.maximum.accumulate(standing[order]), prepend=-1) > 0]
-
-
-def _top_ups(candidates: list[dict], left_over: int) -> list[str]:
-    added = []
-    for offer in sorted(candidates, key=lambda offer: -offer["bang_per_buck"]):
-        if offer["cents"] <= left_over:
-            added.append(offer["customer_id"])
-            left_over -= offer["cents"]
-    return added
-
-
-def with_campaign_net(selection: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add `campaign_net`, the net value of all that the row's audience has `selected`."""
-    net = F.when(F.col("selected"), F.col("incremental_value") - F.col("treatment_cost"))
-    totals = selection.groupBy(*by).agg(or_zero(F.sum(net)).alias("campaign_net"))
-    return attach(selection, totals, by)
+    start = lots.Start(funds - int(cents.sum()), segments[0]["rate"], taken - needed, bonus)
+    core = [row | row["lot"] | {"segment": names.index(row["lot"]["segment"])} for row in core]
+    core.sort(key=lambda row: (row["doubt"], *(row[name] for name in lots.Lots._fields)))
+    columns = zip(lots.Lots._fields, (int, int, float, bool, int, float), strict=True)
+    in_core = lots.Lots(*(np.array([row[name] for row in core], kind) for name, kind in columns))
+    try:
+        counts, gain = lots.best_departures(in_core, start, int(needed.sum())) or (None, -math.inf)
+    except lots.SearchTooLarge:
+        return {"fallback_reason": FALLBACKS["unsolved"]}
+
+    shortfall = start.ceiling - gain
+    if len(core) == size and max(row["regret"] for row in core) < shortfall - lots.TOLERANCE:
+        return {"shortfall": shortfall, "slack": start.slack, "minimums": needed.sum()}
+    return {"departures": _net_departures(core, counts.tolist())}
+
+
+def _net_departures(core: list[dict], counts: list[int]) -> list[tuple]:
+    """Each lot, its offers, and how many depart. Equal offers that swap places cancel out."""
+    added, departures = Counter(), []
+    for row, count in zip(core, counts, strict=True):
+        added[row["segment"], row["cents"], row["net"]] += -count if row["favoured"] else count
+    for row in core:
+        change = added[row["segment"], row["cents"], row["net"]]
+        if change and (change < 0) == row["favoured"]:
+            departures.append((row["lot"], row["offers"], abs(change)))
+    return departures
+
+
+def _departing_offers(rated: DataFrame, verdicts: DataFrame, largest_lot: int) -> DataFrame:
+    """The `audience` and `customer_id` of each departure: a lot gains small ids and loses large."""
+    departures = verdicts.select("audience", F.inline("departures"))
+    keys = ["audience", "lot"]
+    offers = attach(rated.select(*keys, "customer_id"), departures, keys).dropna(subset="departing")
+    ranked = running(offers, ["customer_id"], keys, largest_group=largest_lot)
+    from_the_end = F.col("offers") - F.col("place") + 1
+    turn = F.when(F.col("lot.favoured"), from_the_end).otherwise(F.col("place"))
+    return ranked.where(turn <= F.col("departing")).select("audience", "customer_id")
+
+
+def _top_ups(rated: DataFrame, minimum: int) -> DataFrame:
+    """The `audience` and `customer_id` of the offers that what is left over buys short segments."""
+
+    def spend(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("bang_per_buck", "descending"), ("customer_id", "ascending")])
+        left_over, fits = table["left_over"][0].as_py(), []
+        for cents in table["cents"].to_pylist():
+            fits.append(cents <= left_over)
+            left_over -= cents * fits[-1]
+        return table.filter(fits).select(["audience", "customer_id"])
+
+    best = _first(rated.dropna(subset="segment"), _SEGMENT, by_return(), minimum)
+    wanted = best.where(~F.col("in_prefix")).select(
+        "audience", "customer_id", "cents", "bang_per_buck", "left_over"
+    )
+    return wanted.groupBy("audience").applyInArrow(spend, wanted.schema[:2])

@@ -13,14 +13,24 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from holdfast.operators import lots
 from holdfast.operators.candidates import CampaignRules
+from holdfast.operators.lots import TOLERANCE
 
 SETTLED_COLUMNS = "segment string, affordable long, quota long, quota_value double, status string"
-# Net values closer than this many dollars are taken as equal.
-_TOLERANCE = 1e-9
-# The most rows of a segment on each side of the break point, and the most ways weighed at once.
-MAX_REACH = 5_000
-_MAX_WAYS = 10_000_000
+# The statuses of an optimal selection that was made greedily instead, each with its reason.
+FALLBACKS = {
+    "fallback": "the budget cannot cover every segment's minimum",
+    "unsolved": "the search for the optimum does not fit in memory",
+}
+# The status of a selection that has to be made again with a wider reach.
+UNPROVEN = "unproven"
+
+# The rows of a segment on each side of the break point that are looked at first.
+FIRST_REACH = 5_000
+_REACH_GROWTH = 8
+# The most ways that are listed in order to choose among equally profitable ones.
+MAX_LISTED_WAYS = 10_000_000
 
 
 class Tariff(NamedTuple):
@@ -30,12 +40,14 @@ class Tariff(NamedTuple):
         step: The largest amount of dollars that divides every segment's cost.
         units: The cost of an offer per segment, in steps.
         cheapest_first: Whether, between equally profitable selections, cost decides before ids.
+        widest: The most rows on each side of the break point that are looked at for now.
     """
 
     step: Fraction
     units: dict[str, int]
     minimum: int
     cheapest_first: bool
+    widest: int
 
     @classmethod
     def of(cls, rules: CampaignRules, cheapest_first: bool = False) -> "Tariff":
@@ -45,7 +57,7 @@ class Tariff(NamedTuple):
             math.lcm(*(cost.denominator for cost in costs.values())),
         )
         units = {name: int(cost / step) for name, cost in costs.items()}
-        return cls(step, units, rules.min_per_segment, cheapest_first)
+        return cls(step, units, rules.min_per_segment, cheapest_first, FIRST_REACH)
 
     @property
     def dearest(self) -> int:
@@ -54,7 +66,14 @@ class Tariff(NamedTuple):
     @property
     def reach(self) -> int:
         """How far from the greedy count the exact search looks."""
-        return min(self.proven_reach, MAX_REACH + self.minimum)
+        return min(self.proven_reach, self.widest + self.minimum)
+
+    @property
+    def reach_is_proven(self) -> bool:
+        return self.reach == self.proven_reach
+
+    def widened(self) -> "Tariff":
+        return self._replace(widest=self.widest * _REACH_GROWTH)
 
     @property
     def proven_reach(self) -> int:
@@ -104,6 +123,10 @@ class Margin(NamedTuple):
         """The segment's minimum, or all it has if that is less."""
         return min(minimum, self.skipped + len(self.net_values))
 
+    def forced(self, minimum: int) -> int:
+        """How many of these rows every selection has to take."""
+        return max(self.wanted(minimum) - self.skipped, 0)
+
     def in_greedy_order(self, start: int, stop: int | None) -> list[tuple[float, str]]:
         """Keys by which some of these rows sort among those of other segments."""
         return list(zip(-self.returns[start:stop], self.customer_ids[start:stop], strict=True))
@@ -137,11 +160,17 @@ def _apply_method(
         return "complete", prefix
     if method == "fair":
         return "complete", topped_up(margins, prefix, funds, minimum)
-    if (best := optimal_counts(margins, funds, tariff)) is not None:
-        return "complete", best
+    status = "fallback"
+    if sum(margin.cost * margin.wanted(minimum) for margin in margins) <= funds:
+        try:
+            counts, proven = optimal_counts(margins, funds, tariff)
+        except lots.SearchTooLarge:
+            status = "unsolved"
+        else:
+            return "complete" if proven else UNPROVEN, counts
     if not any(margin.skipped for margin in margins):
         prefix = greedy_counts(margins, funds)
-    return "fallback", topped_up(margins, prefix, funds, minimum)
+    return status, topped_up(margins, prefix, funds, minimum)
 
 
 def topped_up(margins: list[Margin], counts: list[int], budget: int, minimum: int) -> list[int]:
@@ -169,8 +198,8 @@ def greedy_counts(margins: list[Margin], budget: int) -> list[int]:
     return counts
 
 
-def optimal_counts(margins: list[Margin], budget: int, tariff: Tariff) -> list[int] | None:
-    """The counts with the highest net value; None if there are none, or they cannot be proven.
+def optimal_counts(margins: list[Margin], budget: int, tariff: Tariff) -> tuple[list[int], bool]:
+    """The counts with the highest net value, and whether no row beyond the margins could do better.
 
     Valued at the rate of the first row that the budget misses, money is worth no more in one
     segment than in another. That puts a ceiling on all selections, and gives each count of a
@@ -178,30 +207,32 @@ def optimal_counts(margins: list[Margin], budget: int, tariff: Tariff) -> list[i
     until those outside can no longer win.
 
     Among equals, the smallest customer id decides; with `cheapest_first`, cost decides before it.
+    Where equals are too many to list, the one found first is taken.
     """
-    if sum(margin.cost * margin.wanted(tariff.minimum) for margin in margins) > budget:
-        return None
     room = budget - sum(margin.cost * margin.skipped for margin in margins)
     rate = max(m.net_values[m.affordable - m.skipped :].max(initial=0) / m.cost for m in margins)
     gains = [np.concatenate([[0.0], np.cumsum(margin.net_values)]) for margin in margins]
     surpluses = []
     for margin, own in zip(margins, gains, strict=True):
         surpluses.append(own - rate * margin.cost * np.arange(len(own)))
-        surpluses[-1][: max(margin.wanted(tariff.minimum) - margin.skipped, 0)] = -np.inf
+        surpluses[-1][: margin.forced(tariff.minimum)] = -np.inf
     regrets = [surplus.max() - surplus for surplus in surpluses]
     ceiling = sum(surplus.max() for surplus in surpluses) + rate * room
 
     possible = np.concatenate([regret[np.isfinite(regret)] for regret in regrets])
     allowed = rate
     while True:
-        options = [np.flatnonzero(regret <= allowed + 2 * _TOLERANCE) for regret in regrets]
-        if (ways := _best_ways(margins, gains, options, room)) is None:
-            return None
-        taken, spend, net = ways
+        options = [np.flatnonzero(regret <= allowed + 2 * TOLERANCE) for regret in regrets]
+        taken = _best_ways(margins, gains, options, room)
+        if taken is None:
+            taken, allowed = _one_best_way(margins, room, rate, tariff.minimum), np.inf
+        net = sum(own[counts] for own, counts in zip(gains, taken.T, strict=True))
         shortfall = ceiling - net.max(initial=-np.inf)
-        if not ((possible > allowed) & (possible <= shortfall + _TOLERANCE)).any():
+        if not ((possible > allowed) & (possible <= shortfall + TOLERANCE)).any():
             break
-        allowed = min(shortfall + _TOLERANCE, 8 * allowed + _TOLERANCE)
+        allowed = min(shortfall + TOLERANCE, 8 * allowed + TOLERANCE)
+    if len(net) == 0:
+        return [margin.affordable for margin in margins], False
 
     edges = [
         regret[side]
@@ -210,30 +241,30 @@ def optimal_counts(margins: list[Margin], budget: int, tariff: Tariff) -> list[i
             (0, margin.skipped > 0),
             (-1, margin.skipped + len(margin.net_values) == margin.affordable + tariff.reach),
         )
-        if is_cut and tariff.reach < tariff.proven_reach
+        if is_cut and not tariff.reach_is_proven
     ]
-    if len(net) == 0 or min(edges, default=np.inf) < shortfall - _TOLERANCE:
-        return None
 
-    def preference(way: int) -> tuple[int, list[str]]:
-        chosen = (m.customer_ids[:count] for m, count in zip(margins, taken[way], strict=True))
-        return spend[way] if tariff.cheapest_first else 0, sorted(np.concatenate(list(chosen)))
+    def preference(way: np.ndarray) -> tuple[int, list[str]]:
+        chosen = (m.customer_ids[:count] for m, count in zip(margins, way, strict=True))
+        spend = way @ [margin.cost for margin in margins]
+        return spend if tariff.cheapest_first else 0, sorted(np.concatenate(list(chosen)))
 
-    winner = min(np.flatnonzero(net >= net.max() - _TOLERANCE), key=preference)
-    return [m.skipped + int(count) for m, count in zip(margins, taken[winner], strict=True)]
+    winner = min(taken[net >= net.max() - TOLERANCE], key=preference)
+    counts = [m.skipped + int(count) for m, count in zip(margins, winner, strict=True)]
+    return counts, min(edges, default=np.inf) >= shortfall - TOLERANCE
 
 
 def _best_ways(
     margins: list[Margin], gains: list[np.ndarray], options: list[np.ndarray], room: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
-    """The best counts for each amount spent, with spend and net value; None if too many."""
+) -> np.ndarray | None:
+    """All the best counts for each amount spent, one row each; None if they are too many."""
     taken, spend, net = np.zeros((1, 0), int), np.zeros(1, int), np.zeros(1)
     for margin, own, counts in zip(margins, gains, options, strict=True):
         if margin is margins[-1]:
             # Every row adds value, so the last segment takes as many as it can.
             option = np.searchsorted(counts, (room - spend) // margin.cost, "right") - 1
             way, option = np.flatnonzero(option >= 0), option[option >= 0]
-        elif len(spend) * len(counts) > _MAX_WAYS:
+        elif len(spend) * len(counts) > MAX_LISTED_WAYS:
             return None
         else:
             way, option = np.nonzero(spend[:, None] + margin.cost * counts <= room)
@@ -242,6 +273,27 @@ def _best_ways(
         amounts, amount = np.unique(spend, return_inverse=True)
         best = np.full(len(amounts), -np.inf)
         np.maximum.at(best, amount, net)
-        keep = net >= np.maximum.accumulate(best)[amount] - _TOLERANCE
+        keep = net >= np.maximum.accumulate(best)[amount] - TOLERANCE
         taken, spend, net = np.column_stack([taken[way[keep]], count[keep]]), spend[keep], net[keep]
-    return taken, spend, net
+    return taken
+
+
+def _one_best_way(margins: list[Margin], room: int, rate: float, minimum: int) -> np.ndarray:
+    """As `_best_ways` over all counts, by a search that merges tied rows and lists no equals."""
+    taken, parts = [], []
+    for segment, margin in enumerate(margins):
+        forced = margin.forced(minimum)
+        taken.append(max(margin.affordable - margin.skipped, forced))
+        for favoured, rows in ((True, slice(forced, taken[-1])), (False, slice(taken[-1], None))):
+            net, offers = np.unique(margin.net_values[rows], return_counts=True)
+            doubt = np.abs(net - rate * margin.cost)
+            parts.append(np.broadcast_arrays(segment, margin.cost, net, favoured, offers, doubt))
+    core = lots.Lots(*map(np.concatenate, zip(*parts, strict=True)))
+    core = lots.Lots(*(column[core.doubt.argsort(kind="stable")] for column in core))
+
+    slack = room - sum(margin.cost * count for margin, count in zip(margins, taken, strict=True))
+    start = lots.Start(slack, rate, spare=np.array(taken), bonus=np.zeros(len(margins)))
+    if (found := lots.best_departures(core, start, minimums=0)) is None:
+        return np.zeros((0, len(margins)), int)
+    moves = np.where(core.favoured, -found[0], found[0])
+    return taken + np.bincount(core.segment, moves, len(margins)).astype(int)[None]

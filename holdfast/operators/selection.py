@@ -4,7 +4,7 @@ Methods:
     greedy: the longest affordable prefix by return per dollar; it never skips to a cheaper row.
     fair: greedy, then the money left goes to segments that are under their minimum.
     optimal: the highest net value that meets the segment minimums, exactly. If the minimums are
-        unaffordable or no optimum can be proven, it falls back to `fair` and says so.
+        unaffordable or the search outgrows memory, it is `fair` with a status that says which.
 
 Candidates are ranked once per audience, however many budgets are asked about. Each budget then
 looks up the few rows around the point where it runs out, so work grows with candidates plus
@@ -27,7 +27,7 @@ from holdfast.operators.candidates import CampaignRules, is_profitable
 from holdfast.operators.ordering import running, shortlist
 from holdfast.operators.reshaping import repeat_for
 from holdfast.operators.summaries import attach, broadcast_if_few, local_table, take_if_few
-from holdfast.sources.scratch import pin
+from holdfast.sources.scratch import pin, pin_observed
 
 METHODS = ("greedy", "fair", "optimal")
 _MOST_UNITS = 2**62
@@ -143,8 +143,16 @@ def select(
         queue = pin(_queue(limited, methods, by, rules, size))
         break_points = _listed_break_points(queue, budgets, tariff)
 
-    margins = _margins(queue, break_points, keys, tariff)
-    settled = _settle(margins, [*keys, "budget"], tariff, count)
+    # Dear offers at odd prices can move the optimum far, but seldom do, so the search starts near.
+    while True:
+        margins = _margins(queue, break_points, keys, tariff)
+        settled = _settle(margins, [*keys, "budget"], tariff, count)
+        if tariff.reach_is_proven:
+            break
+        settled, seen = pin_observed(settled, open=F.count_if(F.col("status") == quotas.UNPROVEN))
+        if not seen["open"]:
+            break
+        tariff = tariff.widened()
     largest = int(highest // min(segment.cost for segment in rules.segments)) + 1
     ranked = queue.select(*candidates.columns, "method", "segment_place")
     return Selections(ranked, settled, tuple(by), rules, largest)

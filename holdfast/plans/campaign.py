@@ -11,6 +11,7 @@ from holdfast.operators import candidates, context, knapsack, reporting, scores,
 from holdfast.operators.candidates import CampaignRules
 from holdfast.operators.compatibility import compatibility
 from holdfast.operators.distributions import decile_cut_points
+from holdfast.operators.quotas import FALLBACKS
 from holdfast.operators.reshaping import stacked
 from holdfast.operators.summaries import local_table
 from holdfast.plans import inputs
@@ -28,6 +29,8 @@ CAMPAIGN_INPUTS = {
     "uplift_scores": ("customer_id", "model_name", "tau_hat", "tau_se", *scores.SCORE_ORDER),
     "clv_scores": (*inputs.KEYS, "predicted_clv"),
 }
+# Dollars per offer in each segment, as a catalogue would price them.
+LIST_PRICES = {"new": 9.99, "mid": 7.99, "long": 4.99}
 _PRICES = ("segment", "treatment_cost", "incremental_value")
 
 
@@ -131,8 +134,8 @@ def optimal_select(
     """All candidates, with the most profitable affordable set among them marked `selected`."""
     pool, size = pin_counted(inputs.delivered_candidates(Tables(spark, data_dir)).drop("tau_se"))
     chosen = selection.select(pool, [budget], size=size).pinned()
-    if not chosen.quotas.where(F.col("status") == "fallback").isEmpty():
-        log.warning("budget %s cannot cover every segment; falling back to greedy", budget)
+    if fallen := chosen.quotas.where(F.col("status").isin(*FALLBACKS)).first():
+        log.warning("falling back to greedy at %s, since %s", budget, FALLBACKS[fallen.status])
     columns = ["customer_id", F.col("tau_hat").alias("tau"), "clv", *_PRICES]
     members = chosen.members()
     with publish(spark, output) as folder:
@@ -141,6 +144,10 @@ def optimal_select(
     return marked.select(*columns, F.isnotnull("status").alias("selected"))
 
 
+def _by_segment(prices: Mapping[str, float]) -> Column:
+    return F.coalesce(*(F.when(F.col("segment") == s, float(p)) for s, p in prices.items()))
+
+
 def priced_offer_select(
     spark: SparkSession,
     data_dir: str,
@@ -157,15 +164,36 @@ def priced_offer_select(
     if cost is None:
         cost = F.ceil(10 * finite("monthly_charges")) / 100
     elif isinstance(cost, Mapping):
-        cost = F.coalesce(*(F.when(F.col("segment") == s, float(c)) for s, c in cost.items()))
+        cost = _by_segment(cost)
     tables, by = Tables(spark, data_dir), ["study_group"]
     scored = inputs.with_scores(tables.distinct("subscribers", *by, "monthly_charges"), tables)
     offers = candidates.price(candidates.above_floor(scored)).withColumn("treatment_cost", cost)
     chosen = knapsack.select_priced(offers.select(*inputs.KEYS, *_PRICES), budget, by)
-    chosen = knapsack.with_campaign_net(chosen, by).withColumnRenamed("treatment_cost", "cost")
+    chosen = knapsack.with_campaign_net(pin(chosen), by).withColumnRenamed("treatment_cost", "cost")
     with publish(spark, output) as folder:
         (folder / "selection").write_csv(chosen.where("selected").drop("selected"))
-    return chosen
+    return chosen.drop("fallback_reason")
+
+
+def list_price_select(
+    spark: SparkSession,
+    data_dir: str,
+    budget: float = DEFAULT_BUDGET,
+    prices: Mapping[str, float] = LIST_PRICES,
+) -> DataFrame:
+    """The most profitable plan at list prices, with offers valued in whole dollars.
+
+    Planners who trust a score only to the dollar get a tier per segment and value, whose customers
+    all tie. The result says how many `offers` each tier has, and how many are `selected`.
+    """
+    pool = inputs.delivered_candidates(Tables(spark, data_dir)).withColumns(
+        {"treatment_cost": _by_segment(prices), "incremental_value": F.floor("incremental_value")}
+    )
+    offers = pool.select("customer_id", *_PRICES)
+    chosen = knapsack.with_campaign_net(pin(knapsack.select_priced(offers, budget)))
+    return chosen.groupBy(*_PRICES, "status", "campaign_net").agg(
+        F.count("*").alias("offers"), F.count_if("selected").alias("selected")
+    )
 
 
 def top_candidates(spark: SparkSession, data_dir: str, count: int = 50_000) -> DataFrame:

@@ -239,3 +239,23 @@ WITH {CANDIDATES}, {deciles("candidates", "tau", "audience")}
 SELECT decile, count(*) AS customers, avg(tau) AS avg_uplift, avg(clv) AS avg_clv,
        avg(value) AS avg_incremental_value
 FROM binned GROUP BY decile"""
+
+# Every count of the two dearer segments is tried, and the money left goes to the cheapest.
+BEST_NET_AT_LIST_PRICES = f"""
+WITH {CANDIDATES},
+listed AS (
+    SELECT customer_id, segment, floor(value)
+           - CASE segment WHEN 'new' THEN 9.99 WHEN 'mid' THEN 7.99 WHEN 'long' THEN 4.99 END AS net
+    FROM candidates WHERE isfinite(value)),
+counts AS (
+    SELECT segment, count(net) OVER best AS n, coalesce(sum(net) OVER best, 0) AS net
+    FROM (SELECT unnest(['new', 'mid', 'long']) AS segment)
+    LEFT JOIN (FROM listed WHERE net > 0) USING (segment)
+    WINDOW best AS (PARTITION BY segment ORDER BY net DESC, customer_id)),
+plans AS (
+    SELECT a.net + b.net AS net, 'long' AS segment,
+           least((750000 - 999 * a.n - 799 * b.n) // 499,
+                 (SELECT max(n) FROM counts WHERE segment = 'long')) AS n
+    FROM counts a, counts b
+    WHERE a.segment = 'new' AND b.segment = 'mid' AND 999 * a.n + 799 * b.n <= 750000)
+SELECT max(plans.net + counts.net) AS campaign_net FROM plans JOIN counts USING (segment, n)"""

@@ -4,9 +4,12 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
+from pytest import approx
 
-from holdfast.operators import knapsack
-from holdfast.plans.campaign import priced_offer_select
+from holdfast.operators import knapsack, lots
+from holdfast.plans.campaign import list_price_select, priced_offer_select
+from holdfast.plans.campaign_sql import BEST_NET_AT_LIST_PRICES
 from tests import brute_force, outcomes
 from tests.compare import rows_of
 
@@ -41,18 +44,18 @@ def net(rows) -> float:
     return sum(row["incremental_value"] - row["treatment_cost"] for row in rows)
 
 
-@pytest.mark.parametrize(("minimum", "core"), [(0, 1_000), (1, 1_000), (2, 1_000), (1, 3)])
-def test_selections_are_optimal_or_admit_a_fallback(spark, monkeypatch, caplog, minimum, core):
-    monkeypatch.setattr(knapsack, "CORE_OFFERS", core)
+@pytest.mark.parametrize(("minimum", "core"), [(0, 1_000), (1, 1_000), (2, 1_000), (1, 3), (2, 1)])
+def test_selections_are_optimal_unless_there_is_none(spark, monkeypatch, caplog, minimum, core):
+    monkeypatch.setattr(knapsack, "FIRST_CORE", core)
     teams = by_team(knapsack.select_priced(small_teams(spark), 24.99, ["team"], minimum))
     for offers in teams:
         chosen = [row for row in offers if row["selected"]]
         best = brute_force.best_selection(offers, 2499, minimum)
         assert sum(row["treatment_cost"] for row in chosen) <= 2499
         if offers[0]["status"] == "optimal":
-            assert net(chosen) == pytest.approx(net(best))
+            assert net(chosen) == approx(net(best))
         else:
-            assert best is None or len(offers) > core
+            assert best is None and "minimum" in offers[0]["fallback_reason"]
             expected = brute_force.greedy_selection(offers, 2499, minimum)
             assert sorted(map(str, chosen)) == sorted(map(str, expected))
     statuses = {offers[0]["status"] for offers in teams}
@@ -60,6 +63,100 @@ def test_selections_are_optimal_or_admit_a_fallback(spark, monkeypatch, caplog,
     assert ("falling back" in caplog.text) == bool(minimum)
 
 
+def best_gain(segments, cents, nets, funds: int, needed: tuple[int, int]) -> float:
+    """By a dynamic programme over every cent, and both segments' counts up to their minimums."""
+    best = np.full((needed[0] + 1, needed[1] + 1, funds + 1), -np.inf)
+    best[0, 0] = 0
+    for segment, price, gain in zip(segments, cents, nets, strict=True):
+        own = best.swapaxes(0, segment)
+        bought = own[..., :-price] + gain
+        np.maximum(own[1:, :, price:], bought[:-1], out=own[1:, :, price:])
+        np.maximum(own[-1, :, price:], bought[-1], out=own[-1, :, price:])
+    return best[-1, -1, -1]
+
+
+def tied_teams() -> list[tuple]:
+    """A few list prices per team, whose returns are equal, all but equal, or far apart."""
+    draw, rows = random.Random(5), []
+    for team in range(60):
+        step, jitter = draw.choice([1, 1, 5]), draw.choice([0, 0, 1e-5])
+        for kind in range(draw.randint(2, 6)):
+            segment, cost = draw.choice("aab"), step * draw.randint(2, 60) / 100
+            value = cost * draw.choice([2, 2, 2.01, 1.97, 1.1]) + draw.choice([0, 0, 0.01])
+            for copy in range(draw.choice([1, 3, 40, 150])):
+                rows.append((team, f"C{kind}-{copy}", segment, cost, value + jitter * draw.random()))
+    return rows
+
+
+@pytest.mark.parametrize(("minimum", "core"), [(0, 1_000), (1, 2), (4, 5)])
+def test_ties_and_near_ties_reach_the_optimum_of_every_cent(spark, monkeypatch, minimum, core):
+    monkeypatch.setattr(knapsack, "FIRST_CORE", core)
+    given = spark.createDataFrame(tied_teams(), OFFERS)
+    for offers in by_team(knapsack.select_priced(given, 19.97, ["team"], minimum)):
+        chosen = [row for row in offers if row["selected"]]
+        segments, cents = ([row[name] for row in offers] for name in ("segment", "treatment_cost"))
+        needed = tuple(min(minimum, segments.count(name)) for name in "ab")
+        nets = [net([row]) for row in offers]
+        best = best_gain(map("ab".index, segments), cents, nets, 1_997, needed)
+        assert offers[0]["status"] == ("optimal" if best > -np.inf else "fallback")
+        assert sum(row["treatment_cost"] for row in chosen) <= 1_997
+        if best > -np.inf:
+            assert net(chosen) == approx(best, abs=1e-6)
+            taken = [row["segment"] for row in chosen]
+            assert all(taken.count(name) >= least for name, least in zip("ab", needed, strict=True))
+
+
+def two_kinds(spark, offers: int, jitter: float = 0):
+    """Half of the offers cost 6.99 and are worth 20, and half cost 4.99 and are worth 14."""
+    return spark.range(offers).selectExpr(
+        "format_string('C%07d', id) AS customer_id",
+        "'all' AS segment",
+        "if(id % 2 = 0, 6.99D, 4.99D) AS treatment_cost",
+        f"if(id % 2 = 0, 20D, 14D) - double({jitter}) * id AS incremental_value",
+    )
+
+
+@pytest.mark.parametrize(
+    ("offers", "budget", "jitter"),
+    [(3_000, 999, 0), (1_000_000, 999, 0), (1_000_000, 1_234_567.89, 0), (200_000, 300_000, 1e-9)],
+)
+def test_any_number_of_tied_offers_is_solved_exactly(spark, offers, budget, jitter):
+    chosen = knapsack.select_priced(two_kinds(spark, offers, jitter), budget).where("selected")
+    dear, cheap = (
+        chosen.groupBy("treatment_cost", "status")
+        .agg(F.count("*").alias("taken"), F.max("customer_id").alias("last"))
+        .orderBy(F.desc("treatment_cost"))
+        .collect()
+    )
+
+    def gain(dears, cheaps):
+        return 13.01 * dears + 9.01 * cheaps - jitter * (dears * (dears - 1) + cheaps**2)
+
+    funds = round(100 * budget)
+    dears = np.arange(min(funds // 699, offers // 2) + 1)
+    best = gain(dears, np.minimum((funds - 699 * dears) // 499, offers // 2)).max()
+    assert dear.status == "optimal" and 699 * dear.taken + 499 * cheap.taken <= funds
+    assert gain(dear.taken, cheap.taken) == approx(best, abs=1e-7)
+    assert budget != 999 or best == approx(1_857.44)
+    assert (dear.last, cheap.last) == (f"C{2 * dear.taken - 2:07d}", f"C{2 * cheap.taken - 1:07d}")
+
+
+def test_a_search_that_outgrows_memory_says_so(spark, monkeypatch, caplog):
+    monkeypatch.setattr(lots, "MAX_STATES", 2)
+    rows = rows_of(knapsack.select_priced(two_kinds(spark, 400), 999).where("selected"))
+    assert {(row["status"], row["treatment_cost"]) for row in rows} == {("fallback", 6.99)}
+    assert len(rows) == 142 and "memory" in rows[0]["fallback_reason"] and "memory" in caplog.text
+
+
+@outcomes.of(list_price_select, "small_tables", "medium_tables", "odd_tables")
+def test_tiers_at_list_prices_earn_the_most_that_any_counts_do(outcome):
+    tiers = outcome.frame
+    [best] = outcome.sql(BEST_NET_AT_LIST_PRICES).campaign_net
+    assert set(tiers.status) == {"optimal"} and list(tiers.campaign_net.unique()) == [approx(best)]
+    assert tiers.selected @ (tiers.incremental_value - tiers.treatment_cost) == approx(best)
+    assert tiers.selected @ (100 * tiers.treatment_cost).round() <= 750_000
+
+
 def priced_by_segment(spark, data_dir, output):
     costs = {"new": 9.99, "mid": 7.5, "long": 5}
     return priced_offer_select(spark, data_dir, output, 1234.56, costs)
@@ -75,7 +172,7 @@ def assert_is_the_full_optimum(outcome, cents: int) -> None:
             np.maximum(best[price:], best[:-price] + gain, out=best[price:])
         assert prices[offers.selected].sum() <= cents
         assert set(offers.segment[offers.selected]) == set(offers.segment)
-        assert gains[offers.selected].sum() == pytest.approx(offers.campaign_net.iloc[0])
+        assert gains[offers.selected].sum() == approx(offers.campaign_net.iloc[0])
         # The programme knows no minimum per segment, so it is a ceiling where that binds.
         binds = offers[offers.selected].segment.value_counts().min() == 1
         assert -1e-6 < best[-1] - offers.campaign_net.iloc[0] < (np.inf if binds else 1e-6)

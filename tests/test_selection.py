@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from holdfast.operators import candidates, quotas, reporting, selection, whatif
+from holdfast.operators import candidates, lots, quotas, reporting, selection, whatif
 from holdfast.operators.candidates import CampaignRules, Segment
 from tests import brute_force
 from tests.compare import by_key, rows_of
@@ -75,7 +75,9 @@ def at_costs(new: float, mid: float, long: float, **rules) -> CampaignRules:
 
 
 @pytest.mark.parametrize("prices", [(1000, 800, 500), (999, 750, 500), (25001, 750, 499)])
-def test_optimum_of_a_large_audience_equals_the_full_knapsack(spark, prices):
+@pytest.mark.parametrize("ways", [quotas.MAX_LISTED_WAYS, 0], ids=["listed", "searched"])
+def test_optimum_of_a_large_audience_equals_the_full_knapsack(spark, monkeypatch, prices, ways):
+    monkeypatch.setattr(quotas, "MAX_LISTED_WAYS", ways)
     draw = np.random.default_rng(3)
     clv = draw.choice([150.0, 300.0, 500.0], 900)
     cents = np.select([clv < 200, clv < 400], prices[:2], prices[2])
@@ -88,7 +90,7 @@ def test_optimum_of_a_large_audience_equals_the_full_knapsack(spark, prices):
         best[price:] = np.maximum(best[price:], best[:-price] + net)
 
     rules = at_costs(*(price / 100 for price in prices), min_per_segment=0)
-    budgets = [*range(1, 30), 19.98, 19.99, *range(3900, 3940)]
+    budgets = [*range(1, 30), 19.98, 19.99, *range(3900, 3940, 1 if ways else 10)]
     pool = candidates.price(spark.createDataFrame(rows, SCORED), rules)
     totals = reporting.with_returns(selection.select(pool, budgets, rules=rules).totals())
     found = {budget: row["net_value"] for budget, row in by_key(totals, "budget").items()}
@@ -124,15 +126,31 @@ def test_unknown_names_and_senseless_rules_are_refused(spark):
         CampaignRules(segments=(Segment("only", 100, 5),))
 
 
-def test_an_optimum_that_cannot_be_proven_falls_back_to_greedy(spark, monkeypatch):
-    monkeypatch.setattr(quotas, "MAX_REACH", 2)
-    rules = at_costs(9.99, 7.5, 5, min_per_segment=0)
-    # All offers return twice their cost, so any number of swaps might use the money better.
-    rows = [(0, f"C{n:03d}", *((0.1998, 100.0) if n % 2 else (0.02, 500.0))) for n in range(200)]
-    pool = candidates.price(spark.createDataFrame(rows, SCORED), rules)
-    members = rows_of(selection.select(pool, [602.5], rules=rules).members())
-    assert {row["status"] for row in members} == {"fallback"}
-    assert 602.5 - 9.99 < sum(row["treatment_cost"] for row in members) <= 602.5
+def equal_returns(spark, rules: CampaignRules, offers: int):
+    """All offers return twice their cost, so any number of swaps might use the money better."""
+    values = zip(rules.segments, (128.0, 256.0, 512.0), strict=True)
+    kinds = [(2 * segment.cost / clv, clv) for segment, clv in values]
+    rows = [(0, f"C{n:05d}", *kinds[n % 3]) for n in range(offers)]
+    return candidates.price(spark.createDataFrame(rows, SCORED), rules)
+
+
+@pytest.mark.parametrize(("reach", "offers", "budget"), [(2, 200, 602.03), (5_000, 30_000, 90_001.07)])
+def test_the_search_widens_until_tied_offers_use_every_cent(spark, monkeypatch, reach, offers, budget):
+    monkeypatch.setattr(quotas, "FIRST_REACH", reach)
+    rules = at_costs(9.99, 7.5, 5)
+    chosen = selection.select(equal_returns(spark, rules, offers), [budget], rules=rules)
+    [total] = chosen.totals().collect()
+    assert total.status == "complete" and total.total_cost == pytest.approx(budget, abs=1e-6)
+
+
+def test_a_search_that_outgrows_memory_has_a_status_of_its_own(spark, monkeypatch):
+    monkeypatch.setattr(quotas, "MAX_LISTED_WAYS", 0)
+    monkeypatch.setattr(lots, "MAX_STATES", 2)
+    rules = at_costs(9.99, 7.5, 5)
+    chosen = selection.select(equal_returns(spark, rules, 200), [20, 602.03], rules=rules)
+    totals = by_key(chosen.totals(), "budget")
+    assert (totals[20]["status"], totals[602.03]["status"]) == ("fallback", "unsolved")
+    assert 602.03 - 9.99 < totals[602.03]["total_cost"] <= 602.03
 
 
 def test_a_failing_method_becomes_a_row_of_zeros(spark, monkeypatch):
