@@ -1,8 +1,8 @@
 """CSV files of subscribers, whose columns are matched by each file's own header.
 
 One pass over the lines finds every file's header, whether a record in it spans lines, and sums for
-a hash of its content. Files of one layout are then read together, and split among tasks unless a
-record spans lines.
+a hash of its content. Files of one layout are then read together. Spark's own reader would give a
+file with such a record to one task, so those that are large enough to split go to `wrapped_csv`.
 """
 
 import csv
@@ -10,17 +10,30 @@ import hashlib
 from collections import defaultdict
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.errors import InvalidDataError, MissingInputError
+from holdfast.functions.numeric import or_zero
 from holdfast.sources.folders import Folder
 from holdfast.sources.schemas import SUBSCRIBER_FIELDS
+from holdfast.sources.wrapped_csv import read_records
 
 # `monotonically_increasing_id` counts a task's rows in this many bits.
 _ROW_BITS = 33
+# Records that are put together from lines lose their order, and get ids above those that keep it.
+_FIRST_SPLIT_ID = 1 << 62
+_RECORD_BITS = 40
+
+
+class Layout(NamedTuple):
+    """A header line, whether records span lines, and if so whether the file is read in splits."""
+
+    header: str
+    wraps: bool
+    in_splits: bool
 
 
 @dataclass(frozen=True)
@@ -28,29 +41,24 @@ class HeadedCsv:
     """A file or folder of RFC 4180 files.
 
     Attributes:
-        layouts: The files for each header line and whether records span lines.
+        layouts: The files of each layout.
         content_hash: The same for the same bytes, whatever the files' names, times and splits.
     """
 
     place: Folder
-    layouts: dict[tuple[str, bool], list[str]]
+    layouts: dict[Layout, list[str]]
     content_hash: str
 
     @classmethod
     def open(cls, place: Folder) -> "HeadedCsv":
         """Look the files over. A missing input or a header without a subscriber field fails."""
-        splits = _summarise_splits(place.require("CSV input")).collect()
-        splits.sort(key=lambda split: (split.path, split.offset))
         layouts, contents = defaultdict(list), []
-        for path, own in groupby(splits, lambda split: split.path):
-            own, lines, weighted = list(own), 0, 0
-            for split in own:
-                weighted += int(split.weighted) + (lines + 1 - split.first) * int(split.hashes)
-                lines += split.lines
-            contents.append((own[0].size, lines, weighted))
-            if header := next(filter(None, (split.header for split in own)), None):
-                _positions(header, path)
-                layouts[header, any(split.wraps for split in own)].append(path)
+        for file in sorted(_summarise_files(place.require("CSV input")).collect()):
+            contents.append((file.size, file.lines, int(file.weighted)))
+            if file.header:
+                _positions(file.header, file.path)
+                layout = Layout(file.header, file.wraps, file.wraps and file.splits > 1)
+                layouts[layout].append(file.path)
         digest = hashlib.sha256(repr(sorted(contents)).encode())
         return cls(place, dict(layouts), digest.hexdigest())
 
@@ -68,7 +76,7 @@ class HeadedCsv:
         record = F.concat_ws(",", *(_as_field(F.col(name)) for name in SUBSCRIBER_FIELDS))
         misfit = F.when(F.isnotnull("misfit"), _as_field(F.col("misfit")))
         return self._fields().select(
-            F.monotonically_increasing_id().alias("line_id"),
+            F.coalesce("line_id", F.monotonically_increasing_id()).alias("line_id"),
             "file_name",
             F.col("file_time").alias("exported_at"),
             F.col("file_time").alias("received_at"),
@@ -76,8 +84,28 @@ class HeadedCsv:
         )
 
     def _fields(self) -> DataFrame:
-        layouts = self.layouts or {(",".join(SUBSCRIBER_FIELDS), False): []}
-        return reduce(DataFrame.union, (self._read(*key, paths) for key, paths in layouts.items()))
+        layouts = self.layouts or {Layout(",".join(SUBSCRIBER_FIELDS), False, False): []}
+        parts = (
+            self._read_in_splits(header, paths) if in_splits else self._read(header, wraps, paths)
+            for (header, wraps, in_splits), paths in layouts.items()
+        )
+        return reduce(DataFrame.union, parts)
+
+    def _read_in_splits(self, header: str, paths: list[str]) -> DataFrame:
+        positions, width = _positions(header, self.place.path)
+        file = F.array_position(F.array(*(F.xxhash64(F.lit(p)) for p in self._split_files())), F.col("file"))
+        line_id = _FIRST_SPLIT_ID + F.shiftleft(file, _RECORD_BITS) + F.col("number")
+        records = read_records(self.place, paths).where("number > 1")
+        return records.select(
+            *(F.get("fields", position).alias(name) for name, position in positions.items()),
+            F.when(F.size("fields") != width, F.col("text")).alias("misfit"),
+            "file_name",
+            "file_time",
+            line_id.alias("line_id"),
+        )
+
+    def _split_files(self) -> list[str]:
+        return [path for layout, paths in self.layouts.items() if layout.in_splits for path in paths]
 
     def _read(self, header: str, wraps: bool, paths: list[str]) -> DataFrame:
         positions, width = _positions(header, self.place.path)
@@ -93,9 +121,24 @@ class HeadedCsv:
             "misfit",
             "_metadata.file_name",
             F.col("_metadata.file_modification_time").alias("file_time"),
+            F.lit(None).cast("long").alias("line_id"),
         )
 
 
+def _summarise_files(place: Folder) -> DataFrame:
+    """One row per file. `weighted` is the sum of its lines' hashes, each times the line's number."""
+    earlier = Window.partitionBy("path").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    shift = or_zero(F.sum("lines").over(earlier)) + 1 - F.col("first")
+    weighted = F.col("weighted") + shift.cast("decimal(15,0)") * F.col("hashes")
+    splits = _summarise_splits(place).withColumn("weighted", weighted)
+    return splits.groupBy("path", "size").agg(
+        F.min_by("header", F.when(F.isnotnull("header"), F.col("offset"))).alias("header"),
+        F.max("wraps").alias("wraps"),
+        F.count("*").alias("splits"),
+        *(F.sum(name).alias(name) for name in ("lines", "weighted")),
+    )
+
+
 def _summarise_splits(place: Folder) -> DataFrame:
     """One row for each part of a file that a task reads."""
     line, number = F.col("value"), F.col("number")
