@@ -43,6 +43,11 @@ class Folder:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def address(self) -> str:
+        """The full path with its file system, which means the same to every machine and catalog."""
+        files, path = self.locate()
+        return files.makeQualified(path).toString()
+
     def exists(self) -> bool:
         files, path = self.locate()
         return files.exists(path)
@@ -60,10 +65,13 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in entries)
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, data: bytes) -> None:
         files, path = self.locate()
         stream = files.create(path, False)
         try:
-            stream.write(text.encode())
+            stream.write(data)
         finally:
             stream.close()
 

@@ -2,9 +2,11 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from holdfast.sources.buckets import BucketedTable, WantedKeys
 from holdfast.sources.folders import Folder
 from holdfast.sources.versions import Versions
 
@@ -17,38 +19,60 @@ class KeyedTable:
         combine: Reduces rows to one per key. Its result must not depend on order, grouping or
             repeats of its input, which makes late and retried deliveries harmless.
         snapshot_every: After this many versions the changes are folded into a new snapshot.
+        bucket_by: The column to store the rows in buckets by, if they are to be looked up by it.
     """
 
     versions: Versions
     combine: Callable[[DataFrame], DataFrame]
     snapshot_every: int = 10
+    bucket_by: str | None = None
 
     def stored_rows(self) -> DataFrame | None:
         """The last snapshot and all later changes, not yet combined; None before the first."""
         parts = self._parts()
-        return self.versions.root.spark.read.parquet(*parts) if parts else None
+        return self._all_of(parts) if parts else None
+
+    def stored_rows_like(self, rows: DataFrame) -> DataFrame:
+        """Those `stored_rows` that share `bucket_by` with one of these, from their buckets alone."""
+        self.versions.latest("stored table")
+        wanted = WantedKeys(rows.select(self.bucket_by))
+
+        def matching(part: Folder) -> DataFrame:
+            if bucketed := BucketedTable.find(part):
+                return bucketed.matching(wanted)
+            keys = wanted.keys.toDF(self.bucket_by)
+            return self._all_of([part]).join(keys, self.bucket_by, "left_semi")
+
+        return reduce(DataFrame.unionByName, map(matching, self._parts()))
 
     def read(self) -> DataFrame:
         """The current row of each key."""
         self.versions.latest("stored table")
         parts = self._parts()
-        rows = self.versions.root.spark.read.parquet(*parts)
-        return rows if len(parts) == 1 else self.combine(rows)
+        return self._all_of(parts) if len(parts) == 1 else self.combine(self._all_of(parts))
 
     def upsert(self, draft: Folder, rows: DataFrame) -> DataFrame | None:
         """Write `rows` into a version being published. If that is a snapshot, return it."""
         parts = self._parts()
         if 0 < len(parts) < self.snapshot_every:
-            (draft / "changes").write_table(self.combine(rows))
+            self._write(draft / "changes", rows)
             return None
         if parts:
-            rows = rows.unionByName(rows.sparkSession.read.parquet(*parts))
-        return (draft / "snapshot").write_table(self.combine(rows))
+            rows = rows.unionByName(self._all_of(parts))
+        return self._write(draft / "snapshot", rows)
+
+    def _write(self, part: Folder, rows: DataFrame) -> DataFrame:
+        if self.bucket_by:
+            return BucketedTable.write(part, self.combine(rows), self.bucket_by).rows
+        return part.write_table(self.combine(rows))
+
+    def _all_of(self, parts: list[Folder]) -> DataFrame:
+        return self.versions.root.spark.read.parquet(*(part.path for part in parts))
 
-    def _parts(self) -> list[str]:
+    def _parts(self) -> list[Folder]:
         parts = []
         for version in self.versions.newest_first():
             if (version / "snapshot").exists():
-                return [*parts, (version / "snapshot").path]
-            parts.append((version / "changes").path)
+                return [*parts, version / "snapshot"]
+            parts.append(version / "changes")
         return parts

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from holdfast.errors import MissingInputError
+from holdfast.sources.buckets import BucketedTable
 from holdfast.sources.folders import Folder
 from holdfast.sources.headed_csv import HeadedCsv
 from holdfast.sources.schemas import LAYOUTS
@@ -25,9 +26,10 @@ class Tables:
         return self._place(name).exists()
 
     def raw(self, name: str) -> DataFrame:
-        """All rows, retried deliveries included."""
+        """All rows, retried deliveries included. Spark is told of a table's buckets, if any."""
         if name not in self._opened:
-            self._opened[name] = self._place(name).read_table(f"table {name}")
+            bucketed = BucketedTable.find(place := self._place(name))
+            self._opened[name] = bucketed.rows if bucketed else place.read_table(f"table {name}")
         return self._opened[name]
 
     def distinct(self, name: str, *columns: str | Column, where: Column | None = None) -> DataFrame:

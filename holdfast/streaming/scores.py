@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from holdfast.operators import candidates, scores
 from holdfast.operators.candidates import CampaignRules
-from holdfast.operators.summaries import broadcast_if_few
 from holdfast.plans.inputs import cached_values
 from holdfast.sources.folders import Folder
 from holdfast.sources.keyed_table import KeyedTable
@@ -38,7 +37,8 @@ def stream_campaign_pool(
     """Keep the size, cost and value of the profitable audience per segment, and return them."""
     tables = Tables(spark, data_dir)
     log = tables.stream("uplift_scores", pace.files_per_batch).drop("received_at")
-    table = KeyedTable(Versions(output_folder(spark, output)), scores.latest_scores)
+    versions = Versions(output_folder(spark, output))
+    table = KeyedTable(versions, scores.latest_scores, bucket_by="customer_id")
     with cached_values(tables) as values:
         refresh = _Pool(table, values, rules).refresh
         publish_batches(log.where(log.model_name == "dr_learner"), table.versions, refresh, pace)
@@ -69,6 +69,8 @@ class _Pool:
     """Sums per segment over a table of current scores, stored as `pool` with every batch.
 
     A batch takes back what its customers contributed before and adds what they contribute now.
+    It opens only their buckets of the stored scores, and shuffles none of the others' rows.
+
     The sums are taken afresh at each snapshot, which stops rounding errors from building up, and
     in the first batch of a run, since values or rules may have changed between runs.
     """
@@ -88,11 +90,10 @@ class _Pool:
         self.sums = stored.drop("net_value")
 
     def _updated(self, batch: DataFrame) -> DataFrame:
-        before = self.table.stored_rows()
         if self.sums is None:
-            return self._contributions(scores.latest_scores(batch.unionByName(before)))
-        rescored = broadcast_if_few(batch.select("customer_id").distinct())
-        before = before.join(rescored, "customer_id", "left_semi")
+            everybody = batch.unionByName(self.table.stored_rows())
+            return self._contributions(scores.latest_scores(everybody))
+        before = self.table.stored_rows_like(batch)
         taken_back = self._contributions(scores.latest_scores(before), sign=-1)
         added = self._contributions(scores.latest_scores(batch.unionByName(before)))
         return self.sums.unionByName(taken_back).unionByName(added)
