@@ -35,7 +35,7 @@ def running(
     `order` must leave no ties within a group, and the summed columns must hold no nulls.
     `largest_group` is a proven bound on the rows of a group, if the caller has one.
     """
-    if _fits_window(largest_group):
+    if fits_window(largest_group):
         return running_in_window(df, order, by, sums)
 
     # Slice and row numbers differ from one evaluation to the next, so they are pinned.
@@ -73,7 +73,8 @@ def running(
     return placed.withColumns(shifted).drop("_task", *position)
 
 
-def _fits_window(largest_group: int | None) -> bool:
+def fits_window(largest_group: int | None) -> bool:
+    """Whether groups of at most this many rows, if that is known, may each go to one task."""
     return largest_group is not None and largest_group <= WINDOW_ROWS
 
 
@@ -110,7 +111,7 @@ def value_ranks(
     Only the distinct values are sorted. When their ranks are joined back, the rows of a hot value
     are spread by `customer_id` over as many salts as they need.
     """
-    if _fits_window(largest_group):
+    if fits_window(largest_group):
         for name in columns:
             window = Window.partitionBy(*by).orderBy(name)
             dense = F.dense_rank().over(window).cast("long")
@@ -162,7 +163,7 @@ def shortlist(
     The allowance may be a column with one value per group. `df` is read twice, unless its `size`
     is known to be too small for a cut to pay.
     """
-    if _fits_window(size):
+    if fits_window(size):
         return Shortlist(df, size)
     band = F.floor(F.log2(score) * _BANDS_PER_DOUBLING)
     bands = df.groupBy(*by, band).agg(

@@ -1,51 +1,52 @@
-"""Retention curves from rows with a whole-number `duration` and an event flag `churned`.
+"""Retention curves from rows with a `duration` and an event flag `churned`.
 
-Rows are first counted per duration, so the windows here span months, not customers.
+Rows are first counted per duration. Durations may be as fine as seconds or cents: the curves are
+tables, accumulated by `running` and read by `as_of_join`, and never gathered in one place.
 """
 
 from bisect import bisect_right
 from collections.abc import Sequence
 from typing import NamedTuple
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.numeric import ratio
+from holdfast.functions.numeric import flag, or_zero, ratio
+from holdfast.operators.as_of import as_of_join
 from holdfast.operators.ordering import rank_bin, running
-from holdfast.operators.summaries import take_parameters
+from holdfast.operators.reshaping import stacked
+from holdfast.operators.skew import spread_join
+from holdfast.operators.summaries import local_table, take_parameters
+from holdfast.sources.scratch import pin_counted
 
+# The most event times that a model is fitted on, since it keeps sums for each.
 MAX_DURATIONS = 10_000
 
 
 class StepFunction(NamedTuple):
     """A function of time that is `values[0]` at first and `values[i + 1]` from `times[i]` on."""
 
-    times: list[int]
+    times: list[float]
     values: list[float]
 
-    @classmethod
-    def of(cls, table: DataFrame, value: Column, start: float) -> "StepFunction":
-        """From a table with a row per `duration`, and the value before the first."""
-        steps = sorted(take_parameters(table.select("duration", value), "durations", MAX_DURATIONS))
-        return cls([time for time, _ in steps], [start, *(value for _, value in steps)])
-
     def at(self, time: float) -> float:
         return self.values[bisect_right(self.times, time)]
 
-    def at_column(self, time: Column) -> Column:
-        """As `at`, for a time that differs by row."""
-        passed = F.filter(F.lit(np.array(self.times, float)), lambda step: step <= time)
-        return F.get(F.lit(np.array(self.values)), F.size(passed))
-
 
-def _until_now(by: Sequence[str] = ()):
-    return Window.partitionBy(*by).orderBy("duration").rowsBetween(Window.unboundedPreceding, 0)
+def _accumulated(table: DataFrame, order: Column, by: Sequence[str], **terms: Column) -> DataFrame:
+    """Add each term's running sum, under the term's name, to a table with a row per duration."""
+    counted, size = pin_counted(table.withColumns(terms))
+    sums = (F.col(f"running_{name}").alias(name) for name in terms)
+    return running(counted, [order], by, list(terms), size).select(*table.columns, *sums)
 
 
-def _from_now_on(by: Sequence[str] = ()):
-    latest_first = Window.partitionBy(*by).orderBy(F.desc("duration"))
-    return latest_first.rowsBetween(Window.unboundedPreceding, 0)
+def _with_product_limit(table: DataFrame, by: Sequence[str], name: str, lost: Column) -> DataFrame:
+    """Add the share that remains if at each duration the share `lost` goes."""
+    terms = {"log_share": or_zero(F.log1p(-lost)), "wiped_out": flag(lost >= 1)}
+    remaining = F.when(F.col("wiped_out") == 0, F.exp("log_share")).otherwise(0.0)
+    return _accumulated(table, F.asc("duration"), by, **terms).select(
+        *table.columns, remaining.alias(name)
+    )
 
 
 def life_table(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -54,14 +55,13 @@ def life_table(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     counts = df.groupBy(*by, "duration").agg(
         F.count_if(left).alias("events"), F.count_if(~left).alias("censored")
     )
-    at_risk = F.sum(F.col("events") + F.col("censored")).over(_from_now_on(by))
-    return counts.select(*by, "duration", at_risk.alias("at_risk"), "events", "censored")
+    table = _accumulated(counts, F.desc("duration"), by, at_risk=F.col("events") + F.col("censored"))
+    return table.select(*by, "duration", "at_risk", "events", "censored")
 
 
 def kaplan_meier(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The life table with the product-limit estimate of `survival`."""
-    stayed = 1 - F.col("events") / F.col("at_risk")
-    return life_table(df, by).withColumn("survival", F.product(stayed).over(_until_now(by)))
+    return _with_product_limit(life_table(df, by), by, "survival", ratio("events", "at_risk"))
 
 
 def kaplan_meier_by_risk(df: DataFrame, by: Sequence[str] = (), bands: int = 10) -> DataFrame:
@@ -78,20 +78,43 @@ def event_times(train: DataFrame) -> list[int]:
     return sorted(row.duration for row in take_parameters(times, "durations", MAX_DURATIONS))
 
 
-def censoring_curve(table: DataFrame) -> StepFunction:
-    """The chance of still being observed, from one study group's life table.
+def censoring_curve(table: DataFrame) -> DataFrame:
+    """From one study group's life table: per `duration`, the chance of still being `observed`.
 
     Events precede tied censorings.
     """
-    observed = 1 - ratio("censored", F.col("at_risk") - F.col("events"))
-    return StepFunction.of(table, F.product(observed).over(_until_now(["study_group"])), 1.0)
+    lost = ratio("censored", F.col("at_risk") - F.col("events"))
+    return _with_product_limit(table, ["study_group"], "observed", lost).select("duration", "observed")
 
 
-def baseline_hazard(train: DataFrame) -> StepFunction:
-    """Breslow's cumulative hazard of a customer with `risk` 1, for one study group."""
+def baseline_hazard(train: DataFrame) -> DataFrame:
+    """Per `duration` of one study group, Breslow's cumulative `baseline_hazard` at a `risk` of 1."""
     by = ["study_group"]
     table = train.groupBy(*by, "duration").agg(
         F.count_if(F.col("churned") == 1).alias("events"), F.sum("risk").alias("risk")
     )
-    table = table.withColumn("hazard", ratio("events", F.sum("risk").over(_from_now_on(by))))
-    return StepFunction.of(table, F.sum("hazard").over(_until_now(by)), 0.0)
+    table = _accumulated(table, F.desc("duration"), by, at_risk=F.col("risk"))
+    steps = _accumulated(table, F.asc("duration"), by, baseline_hazard=ratio("events", "at_risk"))
+    return steps.select("duration", "baseline_hazard")
+
+
+def hazard_at(baseline: DataFrame, horizons: Sequence[float]) -> StepFunction:
+    """A `baseline_hazard` table as it stands at these horizons, and unchanged between them."""
+    asked = local_table(baseline.sparkSession, ({"duration": h} for h in horizons), "duration double")
+    found = sorted(as_of_join(asked, baseline, "duration").fillna(0.0).collect())
+    return StepFunction([time for time, _ in found], [0.0, *(hazard for _, hazard in found)])
+
+
+def with_outlook(customers: DataFrame, baseline: DataFrame, ahead: float) -> DataFrame:
+    """Add `outlook`: the chance, at the customer's `risk`, of lasting `ahead` beyond `duration`.
+
+    Each distinct duration is looked up once. `customers` is read several times.
+    """
+    now, hazard = F.col("duration"), or_zero("baseline_hazard")
+    ends = stacked("end", "time", {"now": now.cast("double"), "then": now + float(ahead)})
+    asked = customers.select("duration").distinct().select("duration", ends)
+    found = as_of_join(asked, baseline.withColumnRenamed("duration", "time"), "time")
+    to_come = found.groupBy("duration").agg((F.max(hazard) - F.min(hazard)).alias("to_come"))
+    outlook = F.when(F.col("to_come") > 0, F.exp(-F.col("to_come") * F.col("risk"))).otherwise(1.0)
+    joined = spread_join(customers, to_come, ["duration"])
+    return joined.select(*customers.columns, outlook.alias("outlook"))

@@ -15,8 +15,8 @@ from holdfast.models.preprocessor import Imputer, Preprocessor
 from holdfast.operators import candidates, context, scores
 from holdfast.operators.candidates import CampaignRules
 from holdfast.operators.preparation import in_group, targets
-from holdfast.operators.survival import baseline_hazard
-from holdfast.settings import TRAIN
+from holdfast.operators.survival import baseline_hazard, hazard_at
+from holdfast.settings import LAST_CURVE_MONTH, TRAIN
 from holdfast.sources.schemas import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS
 from holdfast.sources.scratch import pin
 from holdfast.sources.tables import Tables
@@ -60,7 +60,7 @@ def survival_cohort(tables: Tables, train_only: bool = False) -> Cohort:
     return Cohort.of(tables.distinct("subscribers", *columns, where=wanted))
 
 
-def offer_cohort(tables: Tables, subscribers: DataFrame | None = None) -> Cohort:
+def offer_cases(tables: Tables, subscribers: DataFrame | None = None) -> DataFrame:
     """The subscribers whose `treated` and `churned` after the past offer are both known."""
     if subscribers is None:
         subscribers = tables.distinct("subscribers", "study_group", *ATTRIBUTES)
@@ -68,8 +68,12 @@ def offer_cohort(tables: Tables, subscribers: DataFrame | None = None) -> Cohort
     outcomes = tables.distinct(
         "offer_outcomes", "treated", "churned", "market_competition", where=known
     )
-    cases = subscribers.select(*KEYS, *ATTRIBUTES).join(outcomes, "customer_id")
-    return Cohort.of(cases, OFFER_NUMBERS)
+    return subscribers.select(*KEYS, *ATTRIBUTES).join(outcomes, "customer_id")
+
+
+def offer_cohort(tables: Tables, subscribers: DataFrame | None = None) -> Cohort:
+    """The `offer_cases`, ready for a model."""
+    return Cohort.of(offer_cases(tables, subscribers), OFFER_NUMBERS)
 
 
 def with_competition(subscribers: DataFrame, tables: Tables) -> DataFrame:
@@ -90,10 +94,12 @@ def stored_model(tables: Tables) -> HazardModel:
     return HazardModel.from_table(tables.raw("hazard_terms"))
 
 
-def with_current_baseline(model: HazardModel, tables: Tables) -> HazardModel:
-    """The model with a baseline hazard estimated on today's training subscribers."""
+def with_current_baseline(
+    model: HazardModel, tables: Tables, horizons: Sequence[float] = range(LAST_CURVE_MONTH + 1)
+) -> HazardModel:
+    """The model with a baseline hazard at these horizons, from today's training subscribers."""
     risks = train_subscribers(tables, "study_group", *targets(), model.risk().alias("risk"))
-    return replace(model, baseline=baseline_hazard(risks))
+    return replace(model, baseline=hazard_at(baseline_hazard(risks), horizons))
 
 
 def customer_values(tables: Tables, *columns: str) -> DataFrame:

@@ -35,6 +35,28 @@ FROM (SELECT {keys}, duration,
       FROM {rows} GROUP BY {keys}, duration)"""
 
 
+def _outlook(duration: str, name: str, ahead: int) -> str:
+    return f"""
+WITH {MEMBERS}, {risks("members", "customer_id")},
+timed AS (SELECT customer_id, study_group, churned, risk, {duration} AS t FROM risks WHERE t >= 0),
+steps AS (
+    SELECT t, sum(hazard) OVER (ORDER BY t) AS so_far
+    FROM (SELECT t, sum(churned) / sum(sum(risk)) OVER (ORDER BY t DESC) AS hazard
+          FROM timed WHERE study_group = 'train' GROUP BY t))
+SELECT customer_id, timed.t AS {name}, risk,
+       exp(-risk * (coalesce(later.so_far, 0) - coalesce(now.so_far, 0))) AS outlook
+FROM timed ASOF LEFT JOIN steps now ON timed.t >= now.t
+           ASOF LEFT JOIN steps later ON timed.t + {ahead} >= later.t
+WHERE churned = 0"""
+
+
+_BILLED = """
+if(regexp_full_match(total_charges, ' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *')
+   AND isfinite(try_cast(total_charges AS DOUBLE)), try_cast(total_charges AS DOUBLE), NULL)"""
+
+RENEWAL_OUTLOOK = _outlook("duration", "tenure", 6)
+BILLING_OUTLOOK = _outlook(_BILLED, "billed", 500)
+
 COX_RISK = f"""
 WITH {MEMBERS}, {risks("members", "customer_id")}
 SELECT customer_id, study_group, risk FROM risks"""

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.functions.draws import uniform
+from holdfast.operators import skew
 from holdfast.operators.distributions import percentiles, spearman
 from holdfast.operators.ordering import rank_bin, running, shortlist, value_ranks
 from holdfast.operators.reshaping import repeat_for
@@ -101,3 +102,14 @@ def test_random_subsets_are_exactly_the_lowest_draws(spark, any_size):
     for key, group in drawn.groupby(["team", "sample"]):
         assert found[key]["size"] == len(group) // 5
         assert found[key]["total"] == group.nsmallest(len(group) // 5, "draw").y.sum()
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_join_spreads_its_hot_key_and_loses_no_row(spark, how):
+    rows = spark.range(0, 6_000, 1, 24).selectExpr("id", "if(id % 3 = 0, nullif(id, 3), -1) AS key")
+    lookup = spark.range(-1, 3_000).selectExpr("id AS key", "-id AS value").hint("merge")
+    joined = skew.spread_join(rows, lookup, ["key"], how)
+    assert len(skew.hot_keys(rows, ["key"])) == 1 and skew.hot_keys(rows, ["id"]) == []
+    assert set(joined.collect()) == set(rows.join(lookup, "key", how).collect())
+    sizes = [task["count"] for task in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == (6_000 if how == "left" else 4_999) and max(sizes) < 3_000
