@@ -86,9 +86,16 @@ class Imputer:
         numeric: Sequence[str] = NUMERIC_COLUMNS,
         categorical: Sequence[str] = CATEGORICAL_COLUMNS,
     ) -> "Imputer":
-        counts = value_counts(train, numeric, categorical)
+        return cls.from_counts(value_counts(train, numeric, categorical), numeric, categorical)
+
+    @staticmethod
+    def from_counts(
+        counts: DataFrame, numeric: Sequence[str], categorical: Sequence[str]
+    ) -> "Imputer":
+        """From the `value_counts` of the training rows, of which few are ever collected."""
         seen = _collect_counts(counts, len(numeric), all_levels=False)
-        return cls({c: _median(seen[c]) for c in numeric}, {c: _mode(seen[c]) for c in categorical})
+        medians = {name: _median(seen[name]) for name in numeric}
+        return Imputer(medians, {name: _mode(seen[name]) for name in categorical})
 
     def fill(self, df: DataFrame) -> DataFrame:
         """Replace nulls and non-finite numbers. Numeric columns become doubles."""
@@ -190,7 +197,7 @@ def _collect_counts(counts: DataFrame, numeric_columns: int, all_levels: bool) -
         reduced = levels.unionByName(medians, allowMissingColumns=True).fillna({"rows": 1})
         rows = take_if_few(reduced, MAX_LEVELS + numeric_columns)
     if rows is None or (all_levels and sum(row.level is not None for row in rows) > MAX_LEVELS):
-        raise InvalidDataError(f"a model cannot hold more than {MAX_LEVELS:,} levels")
+        raise InvalidDataError(f"more than {MAX_LEVELS:,} levels need the sparse encoder")
 
     seen = defaultdict(dict)
     for row in rows:

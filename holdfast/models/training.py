@@ -33,6 +33,11 @@ class TrainingSet(NamedTuple):
     tasks: int
 
 
+def tasks_for(size: int, least_rows: int = _LEAST_ROWS_PER_TASK) -> int:
+    """Tasks grow in number and in size alike, until they have their greatest size."""
+    return math.ceil(max(size / _MOST_ROWS_PER_TASK, math.sqrt(size / least_rows)))
+
+
 def laid_out(train: DataFrame, keys: Sequence[str]) -> TrainingSet:
     """The rows in evenly sized partitions and an order that depend on their unique `keys` alone.
 
@@ -42,8 +47,7 @@ def laid_out(train: DataFrame, keys: Sequence[str]) -> TrainingSet:
     size = train.count()
     if size == 0:
         raise InvalidDataError("there are no training rows to learn from")
-    # Tasks grow in number and in size alike, until they have their greatest size.
-    tasks = math.ceil(max(size / _MOST_ROWS_PER_TASK, math.sqrt(size / _LEAST_ROWS_PER_TASK)))
+    tasks = tasks_for(size)
     return TrainingSet(train.repartition(tasks, *keys).sortWithinPartitions(*keys), size, tasks)
 
 
@@ -90,6 +94,12 @@ def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(waiting)
 
 
+def outcome_cells(chunk: pa.RecordBatch, times: Sequence[float]) -> np.ndarray:
+    """Inside a task: twice the number of event times that a row was at risk for, plus its event."""
+    step = np.searchsorted(times, chunk["duration"].to_numpy(), side="right")
+    return 2 * step + (chunk["churned"].to_numpy() == 1)
+
+
 def add_up(
     data: TrainingSet, measure: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
@@ -109,7 +119,9 @@ def add_up_tasks(
 ) -> np.ndarray:
     """One pass: the sum of what `measure` makes of the rows of each of `tasks`."""
     if math.prod(shape) > _MAX_SUM_VALUES:
-        raise InvalidDataError(f"too many levels or durations for sums of shape {shape}")
+        raise InvalidDataError(
+            f"too many levels or durations for sums of shape {shape}; the sparse models take more"
+        )
 
     def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = measure(batches).ravel()
