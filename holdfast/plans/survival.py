@@ -7,12 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.numeric import is_finite
+from holdfast.functions.text import coerce_number
 from holdfast.models import explain, scorecard
 from holdfast.models.cox import fit_cox
+from holdfast.models.deep_forest import DeepForest
 from holdfast.models.features import for_survival
 from holdfast.models.forest import SurvivalForest
 from holdfast.operators import concordance, forecast_quality, survival
-from holdfast.operators.preparation import targets
+from holdfast.operators.preparation import in_group, targets
 from holdfast.plans.inputs import (
     ATTRIBUTES,
     KEYS,
@@ -22,7 +24,8 @@ from holdfast.plans.inputs import (
     with_current_baseline,
 )
 from holdfast.session import concurrently
-from holdfast.settings import LAST_CURVE_MONTH, REPORT_HORIZONS, VALUE_HORIZON
+from holdfast.settings import LAST_CURVE_MONTH, REPORT_HORIZONS, TRAIN, VALUE_HORIZON
+from holdfast.sources.scratch import pin
 from holdfast.sources.tables import Tables
 from holdfast.sources.versions import publish
 
@@ -68,6 +71,30 @@ def cox_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return risks.select("customer_id", F.inline(F.array(*points)))
 
 
+def renewal_outlook(spark: SparkSession, data_dir: str, months: int = VALUE_HORIZON) -> DataFrame:
+    """Each current subscriber's chance of staying six months beyond their own tenure."""
+    tenure = targets()[1]
+    return _outlook(Tables(spark, data_dir), tenure, months).withColumnRenamed("duration", "tenure")
+
+
+def billing_outlook(spark: SparkSession, data_dir: str, dollars: float = 500) -> DataFrame:
+    """Each current subscriber's chance of staying until another 500 dollars have been billed.
+
+    Time is here the billed total, so nearly every customer has a duration of their own.
+    """
+    billed = coerce_number("total_charges").alias("duration")
+    return _outlook(Tables(spark, data_dir), billed, dollars).withColumnRenamed("duration", "billed")
+
+
+def _outlook(tables: Tables, duration: Column, ahead: float) -> DataFrame:
+    """Under the stored model, with a baseline from the training group on this scale of time."""
+    columns = (*_BY, targets()[0], duration, stored_model(tables).risk().alias("risk"))
+    customers = pin(tables.distinct("subscribers", *columns).where("duration >= 0"))
+    baseline = survival.baseline_hazard(in_group(customers, TRAIN))
+    current = customers.where("churned = 0").select("customer_id", "duration", "risk")
+    return survival.with_outlook(current, baseline, ahead)
+
+
 def kaplan_meier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed retention per contract type, allowing for customers who have not left yet."""
     customers = Tables(spark, data_dir).distinct("subscribers", "contract", *targets())
@@ -98,6 +125,17 @@ def survival_forest_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deep_forest_risk(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every subscriber's risk and chances of staying, from a saved forest without a depth limit."""
+    cohort = survival_cohort(Tables(spark, data_dir))
+    with publish(spark, output) as folder:
+        cohort.preprocessor.save(folder)
+        DeepForest.fit(cohort.train, for_survival(cohort.features)).save(folder / "forest")
+    scored = DeepForest.load(folder / "forest").predict(cohort.rows, REPORT_HORIZONS)
+    chances = (F.get("survival", n).alias(f"survival_{h}") for n, h in enumerate(REPORT_HORIZONS))
+    return scored.select(*KEYS, "risk", *chances)
+
+
 def forest_permutation_importance(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
