@@ -17,6 +17,7 @@ from holdfast.models.tree_growth import Boosting
 from holdfast.sources.schemas import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS
 from tests import outcomes
 from tests.compare import run_sql
+from tests.failures import lose_executors
 from tests.made_up import subscriber, write_tables
 
 FEATURES = treatment_features([Feature("size"), *(Feature("plan", p) for p in "abc")], True)
@@ -180,3 +181,24 @@ def test_missing_models_are_named(spark, tmp_path):
     write_tables(tmp_path, saved_trees=[{"tree_id": 1, "model_name": "clv", "nodes": []}])
     with pytest.raises(MissingInputError, match="s_learner, dr_learner"):
         score_job(spark, str(tmp_path))
+
+
+def test_disk_and_cache_do_not_grow_with_the_rounds(spark, monkeypatch):
+    examples, settings = Examples.of(cases(spark), FEATURES, "left"), Boosting(11, max_depth=1)
+    expected, held, grow = examples.fit(settings), [], boosting.grow
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(shared.glob("*/rdd-*")), set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    def new_pins_and_caches() -> tuple[int, int]:
+        pins, caches = shared.glob("*/rdd-*"), spark.sparkContext._jsc.getPersistentRDDs()
+        return len(set(pins) - earlier[0]), len(set(caches) - earlier[1])
+
+    def grow_after_a_loss(*arguments):
+        lose_executors(spark)
+        held.append(new_pins_and_caches())
+        return grow(*arguments)
+
+    for name, value in {"FEW_PROFILES": 0, "_ROUNDS_PER_PIN": 3, "grow": grow_after_a_loss}.items():
+        monkeypatch.setattr(boosting, name, value)
+    assert (examples.fit(settings).nodes.value == expected.nodes.value).all()
+    assert list(np.max(held, axis=0)) == [1, 1] and new_pins_and_caches() == (0, 0)
