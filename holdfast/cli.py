@@ -20,17 +20,21 @@ from holdfast.jobs.dashboard import dashboard_refresh_job
 from holdfast.jobs.export import export_tables
 from holdfast.jobs.merge import subscriber_merge
 from holdfast.jobs.prepare import prepare_job
+from holdfast.jobs.readout import offer_readout_job
 from holdfast.jobs.requests import optimize_requests_job
 from holdfast.jobs.retention import retention_job
 from holdfast.jobs.runs import run_status
 from holdfast.jobs.score import score_job
+from holdfast.jobs.store import customer_store_job, look_up_scores
 from holdfast.jobs.uplift import uplift_job
 from holdfast.jobs.value import value_job
+from holdfast.jobs.wide_risk import wide_risk_job
 from holdfast.models.tuning import Search
 from holdfast.operators.candidates import CampaignRules
 from holdfast.plans import backtest, campaign, preparation, survival, uplift, value
-from holdfast.session import start_session
+from holdfast.session import on_one_machine, start_session
 from holdfast.settings import DEFAULT_BUDGET, STUDY_GROUPS, UPLIFT_MODELS
+from holdfast.shipping import ship_package
 from holdfast.sources.versions import latest, publish
 from holdfast.streaming import scores, subscribers
 from holdfast.streaming.runner import Pace
@@ -59,6 +63,10 @@ _OPTIONS = {
     "--budget": {"type": float, "help": "dollars to spend"},
     "--budgets": {"type": float, "nargs": "+", "help": "dollars to spend, one campaign each"},
     "--cost": {"type": float, "help": "dollars per offer"},
+    "--categorical": {"nargs": "+", "help": "columns to give an indicator per level"},
+    "--numeric": {"nargs": "*", "help": "columns to take as numbers"},
+    "--buckets": {"type": int, "help": "buckets per table, in place of one per shuffle partition"},
+    "--store": {"required": True, "help": "output of a store job"},
     "--rules": {"type": _rules_file, "help": "JSON file of segments, costs and other rules"},
     "--sweep": {"action": "store_true", "help": "also plan at 24 other budgets"},
     "--scenarios": {"action": "store_true", "help": "also plan under other assumptions"},
@@ -115,6 +123,11 @@ def _show_status(
     print(json.dumps(state, indent=2))
 
 
+def _show_scores(spark: SparkSession, store: str, customers: Sequence[str]) -> None:
+    """Print the uplift and value that a store holds for these customers."""
+    look_up_scores(spark, store, customers).show(len(customers), truncate=False)
+
+
 def _show_latest(spark: SparkSession, output: str) -> None:
     """Print the folder of an output's current version."""
     print(latest(spark, output).path)
@@ -148,6 +161,8 @@ def parser() -> argparse.ArgumentParser:
     job("prepare", prepare_job, "validate, split and encode delivered CSV", "--source")
     job("merge", subscriber_merge, "merge a delivery into the subscriber table", "--source")
     job("value", value_job, "learn churn risk and customer value", "--prepared")
+    job("wide-risk", wide_risk_job, "learn churn risk from many levels", "--categorical --numeric")
+    job("readout", offer_readout_job, "measure the effect of a past offer")
     job("uplift", uplift_job, "learn whom an offer keeps", "--trials")
     job("backtest", uplift_backtest_job, "try out a planted effect", "--relative --trials")
     job("score", score_job, "score with saved models", "--value-models --uplift-models")
@@ -163,6 +178,7 @@ def parser() -> argparse.ArgumentParser:
         "prepare, learn and choose targets in one resumable run",
         "--split --model --budget --rules --sweep --scenarios --source --planted --fresh --trials",
     )
+    job("store", customer_store_job, "lay out customers and scores in buckets", "--buckets")
     job("requests", optimize_requests_job, "answer all logged planning requests", "--rules")
     job("dashboard", dashboard_refresh_job, "refresh the dashboard's tables", "--cost")
     for name, stream in STREAMS.items():
@@ -172,6 +188,8 @@ def parser() -> argparse.ArgumentParser:
     query.epilog = "\n".join(f"{name}\n    {_summary(run)}" for name, run in QUERIES.items())
 
     command("export", export_tables, "turn a run into input tables", "--retention", "--output")
+    lookup = command("lookup", _show_scores, "show some customers' stored scores", "--store")
+    lookup.add_argument("customers", nargs="+", metavar="ID", help="a customer's id")
     run_options = ("--output", "--split", "--model", "--budget")
     command("status", _show_status, "show the state of a retention run", *run_options)
     command("latest", _show_latest, "show where the current version lies", "--output")
@@ -185,7 +203,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(parser().parse_args(arguments))
     run = options.pop("run")
     try:
-        run(start_session(), **options)
+        spark = start_session()
+        if not on_one_machine(spark):
+            ship_package(spark)
+        run(spark, **options)
     except (MissingInputError, ValueError) as error:
         log.error("%s", error)
         return 1

@@ -16,6 +16,9 @@ COMMANDS = [
     "value --prepared earlier",
     "uplift --trials 40",
     "backtest --trials 40",
+    "wide-risk --categorical tariff bundle --numeric",
+    "readout",
+    "store --buckets 8",
     "score",
     "score --value-models a --uplift-models b",
     "campaign --group val --model ensemble --budgets 1 2",
