@@ -3,8 +3,8 @@
 1. Exact copies are set aside, and the others fall in one bucket per band of their signature.
 2. Documents that share a bucket gather around a leader, in cells of bounded size. A task compares
    the texts of a cell and returns a spanning forest of their links, never the pairs.
-3. A crowded bucket that still holds several classes gives way to the lists of a prefix filter, which
-   leave out every document that cannot be similar enough to another class.
+3. The buckets that still hold several classes give way to the lists of a prefix filter, which leave
+   out every document that cannot be similar enough to another class.
 4. What is left outside a list's largest class meets a panel: one block of that class's most
    typical documents. Nearly all that belong to the class join it here.
 5. The rest is compared block by block, the largest class only with the others.
@@ -41,8 +41,6 @@ from holdfast.sources.scratch import pin, pin_counted
 _ROW_BYTES = 2_048
 # A class of this many documents gets blocks of its own.
 _LARGE_CLASS = 64
-# In a bucket of more documents than this, filtering costs less than comparing.
-_CROWD = 32
 _ROUNDING = 1e-12
 
 
@@ -79,9 +77,11 @@ def drop_near_duplicates(
     key = document_key(id_column, text_column)
     classes = _classes(docs.select(key.alias("key"), text_of(text_column).alias("text")), likeness)
     own, place = spare_name(docs, "key"), spare_name(docs, "place")
-    # Spark keeps only the first row of an id in each task before it shuffles them.
-    first = F.row_number().over(Window.partitionBy(own).orderBy(text_column))
-    once = docs.withColumn(own, key).withColumn(place, first).where(F.col(place) == 1)
+    once = docs.withColumn(own, key)
+    if docs.groupBy(F.col(id_column).cast("long").alias("id")).count().where("count > 1").count():
+        # Spark keeps only the first row of an id in each task before it shuffles them.
+        first = F.row_number().over(Window.partitionBy(own).orderBy(text_column))
+        once = once.withColumn(place, first).where(F.col(place) == 1)
     return once.join(classes.select(F.col("node").alias(own)), own, "left_anti").drop(own, place)
 
 
@@ -101,31 +101,33 @@ def _classes(texts: DataFrame, likeness: Likeness) -> DataFrame:
         F.count("*").alias("size"),
         having=F.col("size") > 1,
     )
-    members = pin(members)
+    members = pin(members.drop("size"))
 
     homes = members.groupBy("key").agg(F.min_by("leader", F.xxhash64("leader")).alias("home"))
     weight = F.octet_length("text").cast("long") + _ROW_BYTES
     candidates = pin_and_release(texts.join(homes, "key").distinct().withColumn("bytes", weight))
     sized = candidates.groupBy("key", "home").agg(F.sum("bytes").alias("bytes"))
     placed = pin(_in_cells(sized, likeness.block_bytes))
-    with_leaders = placed.select("cell", F.explode(F.array("key", "home")).alias("key"))
-    settled = connected_components(_links(with_leaders, candidates, likeness))
+    leads = (F.col("key") == F.col("home")).cast("long").alias("standing")
+    with_leaders = placed.select("cell", "home", F.explode(F.array("key", "home")).alias("key"))
+    cells = with_leaders.select("cell", "key", F.col("key").alias("class"), leads)
+    links = pin(_links(cells, candidates, likeness))
+    classed = _moved(placed.withColumns({"class": F.col("key"), "standing": F.lit(0)}), links)
+    size = F.count("*").alias("standing")
+    classed = pin(with_group_summary(classed.drop("standing"), ["class"], ["key"], size))
 
     any_partner = F.lit(0.0).alias("total"), F.lit(math.inf).alias("reach")
-    classed = _classed(placed, settled)
-    in_doubt = pin(_open_entries(members.select("bucket", "key", "size", *any_partner), classed))
-    entries = in_doubt.where(F.col("size") <= _CROWD).select("bucket", "key", "total", "reach")
-    crowd = in_doubt.where(F.col("size") > _CROWD).select("key", "class", "cell")
-    if not crowd.isEmpty():
-        crowd = crowd.distinct().join(candidates.select("key", "text").hint("merge"), "key")
-        lists = pin_and_release(prefix_lists(crowd, likeness))
-        entries = entries.union(lists)
-        joined = _meeting_links(_open_entries(lists, classed), candidates, likeness, panel=True)
-        settled = connected_components(settled.union(joined))
-        classed = _classed(placed, settled)
-
-    last = _meeting_links(_open_entries(entries, classed), candidates, likeness, panel=False)
-    return connected_components(settled.union(last).union(signed.select("key", "original")))
+    in_doubt = _open_entries(members.select("bucket", "key", *any_partner), classed)
+    in_doubt = in_doubt.select("key", "class", "cell").distinct()
+    in_doubt = in_doubt.join(candidates.select("key", "text").hint("merge"), "key")
+    lists = pin_and_release(prefix_lists(in_doubt, likeness))
+    for panel in (True, False):
+        entries, count = pin_counted(_open_entries(lists, classed))
+        if count == 0:
+            break
+        found = pin(_links(_meetings(entries, likeness.block_bytes, panel), candidates, likeness))
+        links, classed = links.union(found), _moved(classed, found)
+    return connected_components(links.select("key", "class").union(signed.select("key", "original")))
 
 
 def _signed(texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -157,23 +159,29 @@ def _in_cells(documents: DataFrame, block_bytes: int) -> DataFrame:
 
 
 def _links(cells: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
-    """For rows of `cell` and `key`: a spanning forest of the verified links within each cell."""
+    """Compare the texts in each `cell`, and give linked `key`s the `class` of highest `standing`.
+
+    A class is named by the key of a document that all its members are connected with. So each row
+    that comes back is a link as well, and together they span all the links in the cell.
+    """
 
     def compare(cell: pa.Table) -> pa.Table:
-        keys, sets = cell["key"].to_numpy(), likeness.shingles(cell["text"])
-        linked = np.triu(darts.similarities(sets) >= likeness.threshold - _ROUNDING, 1)
-        parents = least_reachable(keys, *np.nonzero(linked))
-        return pa.table({"node": keys, "parent": parents}).filter(keys != parents)
+        cell = cell.sort_by([("standing", "descending"), ("class", "ascending")])
+        similarities = darts.similarities(likeness.shingles(cell["text"]))
+        linked = np.triu(similarities >= likeness.threshold - _ROUNDING, 1)
+        heads = least_reachable(np.arange(len(cell)), *np.nonzero(linked))
+        moved = cell.select(["class", "standing"]).take(heads).add_column(0, "key", cell["key"])
+        return moved.filter(moved["class"].to_numpy() != cell["class"].to_numpy())
 
     filled = cells.distinct().join(candidates.select("key", "text").hint("merge"), "key")
-    return filled.groupBy("cell").applyInArrow(compare, "node long, parent long")
+    return filled.groupBy("cell").applyInArrow(compare, "key long, class long, standing long")
 
 
-def _classed(placed: DataFrame, settled: DataFrame) -> DataFrame:
-    """Add each document's `class` so far, and its `class_size`."""
-    classed = placed.join(settled.toDF("key", "class"), "key", "left")
-    classed = classed.withColumn("class", F.coalesce("class", "key"))
-    return pin(with_group_summary(classed, ["class"], ["key"], F.count("*").alias("class_size")))
+def _moved(classed: DataFrame, links: DataFrame) -> DataFrame:
+    """The documents, each in the `class` of highest `standing` that one of the links leads it to."""
+    best = links.groupBy("key").agg(F.max(F.struct("standing", "class")).alias("best"))
+    changes = {name: F.coalesce(f"best.{name}", name) for name in ("class", "standing")}
+    return classed.join(best, "key", "left").withColumns(changes).drop("best")
 
 
 def _profile() -> list[Column]:
@@ -193,12 +201,12 @@ def _fits_profile() -> Column:
 
 def _open_entries(entries: DataFrame, classed: DataFrame) -> DataFrame:
     """The entries that may have a new link in their bucket; `in_main` if of its largest class."""
-    entries = entries.join(classed, "key")
+    entries = pin(entries.join(classed, "key"))
     profiled = with_group_summary(
         entries,
         ["bucket"],
         ["key"],
-        F.max(F.struct("class_size", "class"))["class"].alias("main_class"),
+        F.max(F.struct("standing", "class"))["class"].alias("main_class"),
         *_profile(),
         having=F.isnull("only_class") & F.isnull("only_cell"),
     )
@@ -206,19 +214,9 @@ def _open_entries(entries: DataFrame, classed: DataFrame) -> DataFrame:
     return profiled.where(_fits_profile()).select(*entries.columns, in_main)
 
 
-def _meeting_links(
-    entries: DataFrame, candidates: DataFrame, likeness: Likeness, panel: bool
-) -> DataFrame:
-    """The links that open entries have with their bucket's panel, or else with all its entries."""
-    entries, size = pin_counted(entries)
-    if size == 0:
-        return entries.select("key", "key")
-    return _links(_meetings(entries, likeness.block_bytes, panel), candidates, likeness)
-
-
 def _meetings(entries: DataFrame, block_bytes: int, panel: bool) -> DataFrame:
     """A `cell` for every two blocks that meet in a bucket, with the `key`s that have to be there."""
-    entries = entries.join(_blocks(entries, block_bytes), "key").drop("home", "bytes", "class_size")
+    entries = entries.join(_blocks(entries, block_bytes), "key").drop("home", "bytes")
     entries = pin(entries.where("on_panel OR NOT in_main") if panel else entries)
     blocks = entries.groupBy("bucket", "in_main", F.col("block").alias("other")).agg(*_profile())
     # The main class is offered to the others. They are offered to it, and at last to one another.
@@ -227,7 +225,7 @@ def _meetings(entries: DataFrame, block_bytes: int, panel: bool) -> DataFrame:
     offers = blocks.withColumn("in_main", F.explode(offered_to))
     met = spread_join(entries, offers.hint("merge"), ["bucket", "in_main"]).where(_fits_profile())
     cell = F.xxhash64(F.least("block", "other"), F.greatest("block", "other"))
-    return met.select(cell.alias("cell"), "key")
+    return met.select(cell.alias("cell"), "key", "class", "standing")
 
 
 def _blocks(entries: DataFrame, block_bytes: int) -> DataFrame:
@@ -236,10 +234,10 @@ def _blocks(entries: DataFrame, block_bytes: int) -> DataFrame:
     A large class is cut up by itself, those first that have most to spare, and its first block is
     its panel. Small classes are packed together, neighbours side by side, and are their own panels.
     """
-    large = F.col("class_size") >= _LARGE_CLASS
+    large = F.col("standing") >= _LARGE_CLASS
     pool, home = F.when(large, F.col("class")), F.when(~large, F.col("home"))
     documents = entries.groupBy("key", "bytes", pool.alias("pool"), home.alias("home")).agg(
-        F.max(F.col("reach") / F.greatest("total", F.lit(1))).alias("spare")
+        F.max(F.col("reach") / F.col("total")).alias("spare")
     )
     ranked = running(documents, ["home", F.desc("spare"), "key"], ["pool"], ["bytes"])
     number = floor_div(F.col("running_bytes") - F.col("bytes"), block_bytes)

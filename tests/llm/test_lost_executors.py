@@ -7,18 +7,11 @@ from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
 from holdfast.llm import queries
+from holdfast.llm.spelling import group_variants, letter_runs
+from tests.failures import lose_executors
 from tests.llm import made_up
 
 
-def lose_executors(spark) -> None:
-    """Discard all that only executors hold: their shuffle output and their cached blocks."""
-    context = spark.sparkContext
-    environment = context._jsc.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for number in list(context._jsc.getPersistentRDDs()):
-        environment.blockManager().master().removeRdd(number, True)
-
-
 def test_a_loss_makes_spark_compute_again(spark):
     reads = spark.sparkContext.accumulator(0)
     rows = spark.sparkContext.range(10).map(lambda _: reads.add(1)).repartition(2).cache()
@@ -27,9 +20,14 @@ def test_a_loss_makes_spark_compute_again(spark):
     assert rows.count() == 10 and reads.value == 20
 
 
-@pytest.mark.parametrize(
-    "query", [corpus_pipeline.run, queries.embedding_links, queries.stored_tokens]
-)
+def spelling_groups(spark, data_dir):
+    return group_variants(letter_runs(spark.read.parquet(f"{data_dir}/documents.parquet")))
+
+
+JOBS = [corpus_pipeline.run, queries.embedding_links, queries.stored_tokens, spelling_groups]
+
+
+@pytest.mark.parametrize("query", [*JOBS, queries.importance_draw, queries.benchmark_leaks])
 def test_losses_change_no_row(spark, tmp_path, monkeypatch, query):
     data_dir, losses = made_up.write_tables(tmp_path, **made_up.odd_tables()), []
 

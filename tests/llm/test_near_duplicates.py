@@ -1,14 +1,16 @@
 """Signatures against the similarity that they estimate, and classes against all pairs."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from holdfast.llm import darts
-from holdfast.llm.components import connected_components
+from holdfast.llm import darts, near_duplicates
+from holdfast.llm.components import connected_components, least_reachable
 from holdfast.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_classes
+from holdfast.llm.prefix_filter import prefix_lists
 from holdfast.llm.words import Words
 from tests.llm import brute_force, cases, made_up
 from tests.llm.made_up import ODD_TEXTS, edited, prose
@@ -62,6 +64,45 @@ def test_no_link_is_lost_between_the_blocks_of_large_buckets(outcome):
     assert cases.column_by_key(outcome.table, "class_id") == expected
 
 
+def test_every_link_between_classes_survives_the_prefix_filter(spark):
+    texts = [*tangled_texts().values(), *(text * 3 for text in WEIGHTED)]
+    rows = [(n % 7, n, n // 2, text) for n, text in enumerate(texts)]
+    crowd = made_up.frame(spark, rows, "cell long, key long, class long, text string")
+    entries = prefix_lists(crowd, Likeness()).toPandas()
+    met = entries.merge(entries, on="bucket").query("total_x <= reach_y and total_y <= reach_x")
+    met = set(zip(met.key_x, met.key_y, strict=True))
+    links = np.argwhere(darts.similarities(shingles(texts)) >= 0.8)
+    assert {(a, b) for a, b in links if a // 2 != b // 2} <= met and len(met) < 2 * len(links)
+
+
+CROWDS = {
+    "near_copies": lambda seed: edited(prose(1, 200), seed, 1 + seed % 6),
+    "boilerplate": lambda seed: f"{prose(2, 100)} {prose(seed + 10, 25)}",
+}
+
+
+@pytest.mark.parametrize("crowd", CROWDS)
+def test_twice_the_crowd_is_twice_the_work(spark, monkeypatch, crowd):
+    work, links, join = Counter(), near_duplicates._links, near_duplicates.spread_join
+
+    def counted_links(cells, *rest):
+        work["text copies", size] += cells.distinct().count()
+        return links(cells, *rest)
+
+    def counted_join(*arguments):
+        work["join rows", size] += join(*arguments).count()
+        return join(*arguments)
+
+    monkeypatch.setattr(near_duplicates, "_links", counted_links)
+    monkeypatch.setattr(near_duplicates, "spread_join", counted_join)
+    for size in (2_000, 4_000):
+        texts = [CROWDS[crowd](seed) for seed in range(size)]
+        found = near_duplicate_classes(made_up.frame(spark, list(enumerate(texts)))).orderBy("doc_id")
+    assert all(work[kind, 4_000] <= 2.3 * work[kind, 2_000] for kind, _ in work)
+    linked = np.nonzero(darts.similarities(shingles(texts)) >= 0.8 - 1e-12)
+    assert list(found.toPandas().class_id) == list(least_reachable(np.arange(size), *linked))
+
+
 def one_of_each(spark):
     rows = [*enumerate(ODD_TEXTS), (20, edited(ODD_TEXTS[-1], 1, 500)), (21, "ONE ")]
     rows += [(30, prose(1))] * 3 + [(31, "b"), (31, "a"), (None, prose(1)), *[(None, "c")] * 2]
