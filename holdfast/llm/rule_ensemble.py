@@ -82,6 +82,8 @@ class RuleEnsemble:
         """Learn from the whole texts of up to `per_label` documents of each label, 1 being good.
 
         Without both labels there are no rules, and every text scores the smoothed share of label 1.
+        Labels that are null or not 0 or 1 are ignored, as are ids with both labels, and a repeated
+        label counts once.
         """
         examples = labelled_examples(
             docs, labels, label_column, per_label, id_column, text_column, seed
@@ -122,7 +124,7 @@ class RuleEnsemble:
 
         It depends on the whole text and on nothing else. A null text is scored as an empty one,
         whose statistics are all 0, and repeated rows score alike. An empty table gives no rows, and
-        an earlier `score` is replaced.
+        an earlier `score` is replaced. A long text takes about 30 times its size.
         """
         record = spare_name(docs, "statistics")
         described = _described(docs, text_column, record)

@@ -30,6 +30,7 @@ from holdfast.sources.scratch import pin
 _BUCKET_BITS = 20
 # Every character makes several hashes, so chunks are smaller than for words.
 _CHUNK_BYTES = 1 << 16
+_WINDOW_CHARACTERS = 2 * _CHUNK_BYTES
 _COUNT_BATCHES = 32
 # The G statistic that chance reaches once in a thousand, and the least log-count ratio of use.
 _MIN_EVIDENCE = 10.83
@@ -68,6 +69,9 @@ class ToxicityModel:
         The model keeps at most `max_features` n-grams, those that tell the labels apart best. They
         are first counted by hash bucket, and one by one only in the buckets that stand out. Without
         both labels or any telling n-gram, every text scores the smoothed share of label 1.
+
+        Labels that are null or not 0 or 1 are ignored, as are ids with both labels, and a repeated
+        label counts once. A long text takes some 50 MB and ten times its own size.
         """
         examples = labelled_examples(
             docs, labels, label_column, per_label, id_column, text_column, seed
@@ -107,7 +111,7 @@ class ToxicityModel:
 
         It depends on the whole text, in lower case, and on nothing else. A null or empty text has
         no n-grams and scores the intercept alone, and repeated rows score alike. An empty table
-        gives no rows, and an earlier `score` is replaced.
+        gives no rows, and an earlier `score` is replaced. A long text takes ten times its size.
         """
 
         @costly_udf("double")
@@ -142,37 +146,58 @@ class ToxicityModel:
 
 
 def present_ngrams(
-    texts: pa.Array, lengths: tuple[int, ...], wanted: np.ndarray | None = None
+    texts: pa.Array,
+    lengths: tuple[int, ...],
+    wanted: np.ndarray | None = None,
+    one_per_bucket: bool = False,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Inside a task: each text's place beside its distinct n-grams, of the `wanted` buckets only.
 
-    Texts are in lower case and between two spaces, and all white space reads as a space.
+    Texts are in lower case and between two spaces, and all white space reads as a space. They are
+    walked in overlapping windows, so that of a long one only what is found is ever held whole.
     """
     padded = pc.binary_join_element_wise(" ", pc.utf8_lower(texts.cast(pa.string())), " ", "")
-    bounds = offsets_of(pc.utf8_length(padded).to_numpy())
-    codes = np.frombuffer("".join(padded.to_pylist()).encode("utf-32-le"), "<u4")
-    characters = mix(np.where(is_space(codes), 0x20, codes) + GOLDEN)
-
-    found, hashes = [[] for _ in range(len(texts))], characters
+    bounds, joined = offsets_of(pc.utf8_length(padded).to_numpy()), "".join(padded.to_pylist())
+    found = [[] for _ in range(len(texts))]
+    for start in range(0, len(joined), _WINDOW_CHARACTERS):
+        window = joined[start : start + _WINDOW_CHARACTERS + max(lengths) - 1]
+        inside = np.flatnonzero((bounds[1:] > start) & (bounds[:-1] < start + len(window)))
+        for length, ngrams in _ngrams(window, lengths):
+            if wanted is None:
+                places = np.arange(len(ngrams))
+            else:
+                places = np.flatnonzero(wanted.take(_bucket(ngrams)))
+                ngrams = ngrams[places]
+            if one_per_bucket:
+                ngrams = ngrams & (-1 << (64 - _BUCKET_BITS))
+            firsts = np.searchsorted(places, bounds[inside] - start)
+            ends = np.searchsorted(places, bounds[inside + 1] - start - length + 1)
+            for text, first, end in zip(inside, firsts, ends, strict=True):
+                found[text].append(ngrams[first:end])
+        # Repeats are removed whenever what is held of the text has doubled.
+        held, *since = found[inside[0]]
+        if start and sum(map(len, since)) > len(held):
+            found[inside[0]] = [_distinct([held, *since])]
+
+    distinct = list(map(_distinct, found))
+    return np.repeat(np.arange(len(texts)), list(map(len, distinct))), np.concatenate(distinct)
+
+
+def _ngrams(text: str, lengths: tuple[int, ...]) -> Iterator[tuple[int, np.ndarray]]:
+    """Per length, the hash of the n-gram that begins at each character."""
+    codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    hashes = characters = mix(np.where(is_space(codes), 0x20, codes) + GOLDEN)
     for length in range(1, max(lengths) + 1):
         if length > 1:
             hashes = hashes[:-1] * GOLDEN + characters[length - 1 :]
         if length in lengths:
-            ngrams = hashes.view(np.int64)
-            if wanted is None:
-                starts = np.arange(len(ngrams))
-            else:
-                starts = np.flatnonzero(wanted.take(_bucket(ngrams)))
-                ngrams = ngrams[starts]
-            firsts = np.searchsorted(starts, bounds[:-1])
-            ends = np.searchsorted(starts, bounds[1:] - length + 1)
-            for own, first, end in zip(found, firsts, ends, strict=True):
-                own.append(ngrams[first:end])
+            yield length, hashes.view(np.int64)
+
 
-    ordered = [np.sort(np.concatenate(own)) for own in found]
-    text, ngram = np.repeat(np.arange(len(texts)), list(map(len, ordered))), np.concatenate(ordered)
-    first = (np.diff(text, prepend=-1) != 0) | (ngram != np.roll(ngram, 1))
-    return text[first], ngram[first]
+def _distinct(parts: list[np.ndarray]) -> np.ndarray:
+    ngrams = np.concatenate(parts)
+    ngrams.sort()
+    return np.concatenate([ngrams[:1], ngrams[1:][ngrams[1:] != ngrams[:-1]]])
 
 
 def _bucket(ngrams: np.ndarray) -> np.ndarray:
@@ -186,12 +211,12 @@ def _bucket_table(buckets: np.ndarray) -> np.ndarray:
 
 
 def _bucket_counts(rows: DataFrame, lengths: tuple[int, ...]) -> DataFrame:
-    """Per task, bucket (`feature`) and `label`: how many n-grams of its `texts` fall there."""
+    """Per task, bucket (`feature`) and `label`: how many of its `texts` have an n-gram there."""
 
     def count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2 << _BUCKET_BITS, np.int64)
         for chunk in text_chunks(batches, _CHUNK_BYTES):
-            text, ngram = present_ngrams(chunk["text"], lengths)
+            text, ngram = present_ngrams(chunk["text"], lengths, one_per_bucket=True)
             labels = chunk["label"].to_numpy().astype(np.int64)
             np.add.at(counts, 2 * _bucket(ngram) + labels[text], 1)
         for cells in np.array_split(np.flatnonzero(counts), _COUNT_BATCHES):

@@ -3,10 +3,12 @@
 import hashlib
 import math
 import re
+import unicodedata
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from fractions import Fraction
+from functools import cache
 from itertools import combinations
 
 from tests.llm.made_up import words_of
@@ -132,3 +134,118 @@ def leaks(text: str | None, windows: dict[tuple, set]) -> tuple[set[int], list[s
                 hit.update(range(start, start + width))
                 items |= owners
     return hit, sorted(items)
+
+
+def text_counts(text: str | None) -> dict[str, int]:
+    words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
+    characters = Counter("".join(words))
+    triples = list(zip(words, words[1:], words[2:], strict=False))
+    times = Counter(triples)
+    repeated = {at + n for at, triple in enumerate(triples) if times[triple] > 1 for n in range(3)}
+
+    def in_category(*kinds: str) -> set[str]:
+        return {c for c in characters if unicodedata.category(c).startswith(kinds)}
+
+    def count(wanted: Iterable[str]) -> int:
+        return sum(characters[c] for c in wanted)
+
+    letters = in_category("L", "M")
+    return {
+        "n_words": len(words),
+        "word_chars": characters.total(),
+        "n_letters": count(letters),
+        "n_capitals": count(in_category("Lu")),
+        "n_digits": count(in_category("Nd")),
+        "n_symbols": count("#*$%&|<>"),
+        "n_sentence_ends": count(".!?。！？।"),
+        "n_broken_chars": count(in_category("Cc", "Co") | {"\N{REPLACEMENT CHARACTER}"}),
+        "n_letter_words": sum(not letters.isdisjoint(word) for word in words),
+        "n_short_words": sum(len(word.encode()) <= 3 for word in words),
+        "n_distinct_words": len(set(words)),
+        "n_repeat_words": len(repeated),
+        "n_lines": len(lines),
+        "n_dup_lines": len(lines) - len(set(lines)),
+        "n_bullet_lines": sum(words_of(line)[0][0] in "-*•‣◦▪–" for line in lines),
+    }
+
+
+def is_prose(counts: dict[str, int]) -> bool:
+    def share(part: str, whole: str) -> Fraction:
+        return Fraction(counts[part], max(counts[whole], 1))
+
+    return (
+        counts["n_words"] >= 50
+        and share("n_repeat_words", "n_words") <= Fraction("0.5")
+        and share("n_dup_lines", "n_lines") <= Fraction("0.5")
+        and share("n_symbols", "n_words") <= Fraction("0.1")
+        and 3 <= share("word_chars", "n_words") <= 12
+        and share("n_letter_words", "n_words") >= Fraction("0.8")
+        and share("n_capitals", "n_letters") <= Fraction("0.5")
+        and share("n_digits", "word_chars") <= Fraction("0.25")
+        and share("n_bullet_lines", "n_lines") <= Fraction("0.9")
+        and share("n_broken_chars", "word_chars") <= Fraction("0.02")
+    )
+
+
+# The increment and the steps of the SplitMix64 generator.
+_INCREMENT = 0x9E3779B97F4A7C15
+_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
+
+
+@cache
+def _character_hash(character: str) -> int:
+    state = ord(character) + _INCREMENT
+    for shift, multiplier in _STEPS:
+        state = (state ^ state >> shift) * multiplier % 2**64
+    return state
+
+
+def character_ngrams(text: str | None, lengths: Iterable[int]) -> set[int]:
+    padded, hashes = " " + re.sub(r"[\x09-\x0D]", " ", text or "").lower() + " ", set()
+    for ngram in {padded[at : at + n] for n in lengths for at in range(len(padded) - n + 1)}:
+        state = 0
+        for character in ngram:
+            state = (state * _INCREMENT + _character_hash(character)) % 2**64
+        hashes.add(state - (state >> 63 << 64))
+    return hashes
+
+
+def filled_targets(sizes: dict[str | None, int]) -> dict[str | None, float]:
+    """Weights 3, 1, 2, … share 150% of all words, and no source gives more than twice its own."""
+    names = sorted(sizes, key=lambda name: (name is None, name))
+    free, targets = {name: (3, 1, 2)[place % 3] for place, name in enumerate(names)}, {}
+    while True:
+        left = 1.5 * sum(sizes.values()) - sum(targets.values())
+        shares = {name: left * weight / sum(free.values()) for name, weight in free.items()}
+        over = {name: 2 * sizes[name] for name in free if shares[name] > 2 * sizes[name]}
+        if not over:
+            return targets | shares
+        free, targets = {n: w for n, w in free.items() if n not in over}, targets | over
+
+
+def smoothed_share(labels: list[bool | None]) -> float:
+    return (labels.count(True) + 0.8) / (len(labels) - labels.count(None) + 4)
+
+
+def path_templates(pages: list[tuple[int, list[str], bool | None]], template="") -> dict[int, str]:
+    """Grow one host's tree from the number, the segments and the label of each page."""
+    found, branches, merged = {}, defaultdict(list), defaultdict(list)
+    for number, segments, label in pages:
+        if segments:
+            branches[segments[0]].append((number, segments[1:], label))
+        else:
+            found[number] = template
+    labels = {s: [page[2] for page in own if page[2] is not None] for s, own in branches.items()}
+    for segment, own in labels.items():
+        others = [label for sibling in labels.keys() - {segment} for label in labels[sibling]]
+        band = None
+        if own and len(branches[segment]) >= 5:
+            pooled = smoothed_share(own + others)
+            error = math.sqrt(pooled * (1 - pooled) * (1 / len(own) + 1 / (len(others) + 4)))
+            if abs(sum(own) / len(own) - smoothed_share(others)) >= 3 * error:
+                band = math.floor(5 * smoothed_share(own))
+        merged[band].append(segment)
+    for band, segments in merged.items():
+        name = "*" if band is None else min(segments) + "|…" * (len(segments) > 1)
+        found |= path_templates([p for s in segments for p in branches[s]], f"{template}/{name}")
+    return found
