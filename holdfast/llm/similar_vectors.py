@@ -11,7 +11,6 @@ Lists are searched in waves, so that only about one copy of the vectors is being
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
 
@@ -31,47 +30,15 @@ from holdfast.llm.arrays import (
     to_binary,
 )
 from holdfast.llm.components import connected_components, least_reachable
+from holdfast.llm.pivots import CELLS_AT_ONCE, PROBES, PivotIndex, Pivots, calibrated, unit
 from holdfast.llm.stages import pin_and_release, use_small_batches
 from holdfast.operators.reshaping import spare_name
 from holdfast.operators.skew import salt, salted_join, salts_in_use, with_group_summary
 from holdfast.operators.summaries import attach
-from holdfast.settings import SEED
 from holdfast.sources.scratch import pin
 
-# The most bytes of sampled vectors that are collected and broadcast as pivots.
-_PIVOT_BYTES = 128 << 20
-# The most similarities between vectors and pivots held at once. So few stay in the cache.
-_CELLS_AT_ONCE = 1 << 18
-
-
-@dataclass(frozen=True)
-class PivotIndex:
-    """How the index is built.
-
-    Pivots are a sample of the distinct vectors: as many as balance the work of describing vectors
-    with that of searching lists, and at most `max_pivots`. Every vector is indexed. Its `described`
-    nearest pivots are its description, and it is entered under each `key_size` of the `entered`
-    nearest. For tens of millions of vectors, `entered=14, key_size=2` makes far shorter lists for
-    more entries. A wave holds as many bytes as the vectors do, or `wave_bytes` if that is more.
-    """
-
-    max_pivots: int = 16_384
-    described: int = 24
-    entered: int = 8
-    key_size: int = 1
-    min_shared: int = 4
-    block_rows: int = 1_024
-    wave_bytes: int = 256 << 20
-    seed: int = SEED
-
-    def __post_init__(self):
-        if not 1 <= self.key_size <= self.entered <= self.described:
-            raise ValueError("the index needs 1 <= key_size <= entered <= described")
-
-    @property
-    def pivot_type(self) -> np.dtype:
-        """The narrowest signed type for pivot numbers, which travel with every entry of a list."""
-        return np.min_scalar_type(-self.max_pivots)
+# The most bytes of sampled vectors that are collected, to choose the pivots from.
+_SAMPLE_BYTES = 128 << 20
 
 
 def link_similar_vectors(
@@ -99,11 +66,13 @@ def link_similar_vectors(
     usable = _usable(given.dropna()).groupBy("key").agg(F.min("vector").alias("vector"))
     counted = F.min("key").alias("original"), F.count("*").alias("copies")
     spread = salts_in_use(salt("key")).alias("spread")
-    usable = pin_and_release(with_group_summary(usable, ["vector"], ["key"], *counted, spread))
+    usable = usable.withColumn("digest", F.unhex(F.sha2("vector", 256)))
+    usable = with_group_summary(usable, ["digest"], ["key"], *counted, spread)
+    usable = pin_and_release(usable.drop("digest"))
 
     firsts = usable.where("key = original")
     originals = firsts.select("key", "vector", "copies")
-    pivots = _choose_pivots(originals, dtype, threshold, index)
+    pivots, index = _fit_index(originals, dtype, threshold, index)
     entries = pin(_describe(originals, dtype, pivots, index))
     searches = (_search(wave, dtype, threshold, index) for wave in _waves(entries, index))
     found = reduce(DataFrame.union, map(pin_and_release, searches))
@@ -150,49 +119,49 @@ def _directions(vectors: pa.Array, dtype, width: int) -> np.ndarray:
     row, place = expand(np.diff(offsets))
     values = values / np.maximum.reduceat(np.abs(values), offsets[:-1])[row]
     cells = np.bincount(row * width + place % width, values, len(vectors) * width)
-    rows = cells.reshape(len(vectors), width).astype(np.float32)
-    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-30)
+    return unit(cells.reshape(len(vectors), width).astype(np.float32))
 
 
-def _choose_pivots(originals: DataFrame, dtype, threshold: float, index: PivotIndex) -> np.ndarray:
-    """A bounded sample of directions, without those that lie close to an earlier one.
-
-    Many pivots inside a tight cluster would deal its members to different lists at random.
-    """
+def _fit_index(
+    originals: DataFrame, dtype, threshold: float, index: PivotIndex
+) -> tuple[Pivots, PivotIndex]:
+    """Pivots from a bounded sample, and the settings under which they find enough."""
     size, longest = originals.agg(F.count("*"), F.max(F.length("vector"))).first()
     if size == 0:
-        return np.ones((1, 1), np.float32)
-    balanced = math.ceil(index.entered * math.sqrt(size / 2))
-    wanted = min(balanced, index.max_pivots, max(_PIVOT_BYTES // longest, 1))
-    draw = random_bits("pivots", "key", seed=index.seed).alias("draw")
-    sample = originals.select("vector", draw).orderBy("draw").limit(wanted).toArrow()
-    width = pc.max(pc.binary_length(sample["vector"])).as_py() // np.dtype(dtype).itemsize
-    pivots = _directions(sample.sort_by("draw")["vector"], dtype, width)
-
-    crowded, step = [], max(_CELLS_AT_ONCE // len(pivots), 1)
-    for first in range(0, len(pivots), step):
-        close = pivots[first : first + step] @ pivots[: first + step].T >= 2 * threshold - 1
-        crowded.append(np.tril(close, first - 1).any(axis=1))
-    return pivots[~np.concatenate(crowded)]
-
-
-def _describe(originals: DataFrame, dtype, pivots: np.ndarray, index: PivotIndex) -> DataFrame:
+        return Pivots.among(np.ones((1, 1), np.float32), 1, threshold), index
+
+    def fit(wanted: int) -> tuple[Pivots, PivotIndex]:
+        rows = min(2 * wanted + PROBES, max(_SAMPLE_BYTES // longest, 1))
+        draw = random_bits("pivots", "key", seed=index.seed).alias("draw")
+        drawn = originals.select("vector", draw).orderBy("draw").limit(rows).toArrow()
+        width = pc.max(pc.binary_length(drawn["vector"])).as_py() // np.dtype(dtype).itemsize
+        parts = drawn.sort_by("draw").to_batches(max(CELLS_AT_ONCE // width, 1))
+        sample = np.concatenate([_directions(part["vector"], dtype, width) for part in parts])
+        pivots = Pivots.among(sample, wanted, threshold)
+        return pivots, calibrated(index, pivots, sample[-PROBES:], size, threshold)
+
+    # More entries per vector are balanced by more pivots.
+    pivots, fitted = fit(index.pivots_for(size))
+    balanced = fitted.pivots_for(size)
+    return fit(balanced) if balanced > index.pivots_for(size) else (pivots, fitted)
+
+
+def _describe(originals: DataFrame, dtype, pivots: Pivots, index: PivotIndex) -> DataFrame:
     """Add each vector's `nearest` pivots in order, and the `lists` that it is entered in."""
-    shared = originals.sparkSession.sparkContext.broadcast(pivots)
-    count, width = pivots.shape
-    described, entered = min(index.described, count), min(index.entered, count)
-    choices = np.array(list(combinations(range(entered), min(index.key_size, count))))
-    step = max(_CELLS_AT_ONCE // max(count, width), 1)
+    shared = originals.sparkSession.sparkContext.broadcast(tuple(pivots))
+    count, width = pivots.directions.shape
+    entered = range(min(index.entered, count))
+    choices = np.array(list(combinations(entered, min(index.key_size, count))))
+    step = max(CELLS_AT_ONCE // max(choices.size, width), 1)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, len(batch), step):
                 chunk = batch[first : first + step]
-                distances = -_directions(chunk["vector"], dtype, width) @ shared.value.T
-                nearest = np.argpartition(distances, described - 1, axis=1)[:, :described]
-                order = np.take_along_axis(distances, nearest, 1).argsort(axis=1, kind="stable")
-                nearest = np.take_along_axis(nearest, order, 1).astype(index.pivot_type)
-                names = np.sort(nearest[:, :entered])[:, choices].reshape(-1, choices.shape[1])
+                directions = _directions(chunk["vector"], dtype, width)
+                nearest = Pivots(*shared.value).nearest(directions, index.described)
+                nearest = nearest.astype(index.pivot_type)
+                names = np.sort(nearest[:, entered])[:, choices].reshape(-1, choices.shape[1])
                 offsets = np.arange(len(chunk) + 1, dtype=np.int32) * len(choices)
                 lists = pa.ListArray.from_arrays(offsets, rows_to_binary(names))
                 chunk = chunk.append_column("nearest", rows_to_binary(nearest))
