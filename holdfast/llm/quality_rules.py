@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import text_chunks, text_slices
-from holdfast.llm.columns import text_of
+from holdfast.llm.columns import text_of, with_fields
 from holdfast.llm.stages import costly_udf, use_small_batches
-from holdfast.llm.text_statistics import TextStatistics
+from holdfast.llm.text_statistics import TextStatistics, narrowed, uncounted
 from holdfast.settings import SEED
 
 # The rules that a document fails are the bits of a long.
@@ -103,53 +103,66 @@ class Cascade:
             waiting.remove(best)
         return cls(tuple(steps))
 
-    def rejected_by(self, text: Column) -> Column:
-        """The name of the first rule that rejects the text, or null."""
+    def judgement(self, text: Column, counts: Sequence[str] = ()) -> Column:
+        """A struct of the text's `counts`, and as `rejected_by` the first rule to reject it, if any."""
+        names = [*counts, "rejected_by"]
 
-        @costly_udf("string")
+        @costly_udf("".join(f"{name} long, " for name in counts) + "rejected_by string")
         def run_cascade(texts: pa.Array) -> pa.Array:
-            reasons = np.full(len(texts), None)
+            counted, reasons = np.zeros((len(counts), len(texts)), np.int64), np.full(len(texts), None)
             for rows in text_slices(texts):
-                reasons[rows] = self.reasons(texts[rows])
-            return pa.array(reasons, pa.string())
+                statistics = TextStatistics(texts[rows])
+                for own, name in zip(counted, counts, strict=True):
+                    own[rows] = getattr(statistics, name)
+                reasons[rows] = self.reasons(texts[rows], statistics)
+            return pa.StructArray.from_arrays([*counted, pa.array(reasons, pa.string())], names)
 
         return run_cascade(text)
 
-    def reasons(self, texts: pa.Array) -> np.ndarray:
+    def reasons(self, texts: pa.Array, known: TextStatistics | None = None) -> np.ndarray:
         """Inside a task: run the rules, each on the texts that all earlier ones let pass."""
         reasons, left = np.full(len(texts), None), np.arange(len(texts))
-        statistics = TextStatistics(texts)
+        statistics = known or TextStatistics(texts)
         for rule, _, _ in self.steps:
             rejected = rule.rejects(statistics)
             if rejected.any():
                 reasons[left[rejected]] = rule.name
-                left = left[~rejected]
-                statistics = TextStatistics(texts.take(left))
+                left, statistics = left[~rejected], narrowed(statistics, np.flatnonzero(~rejected))
             if len(left) == 0:
                 break
         return reasons
 
-    def apply(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
+    def apply(
+        self, docs: DataFrame, text_column: str = "text", counts: Sequence[str] = ()
+    ) -> DataFrame:
         """Add `rejected_by` and `kept` to every row, without a shuffle.
 
+        `counts` names attributes of `TextStatistics` to add as well, which the rules then reuse.
+
         Texts are judged whole and each on its own, so repeated rows get the same verdict. A null
-        text is judged as an empty one, which the default rules reject for having few words.
-        An empty table gives no rows, and a result replaces a column of its name.
+        text is judged as an empty one, which the default rules reject for having few words. A long
+        one takes about 30 times its size. An empty table gives no rows, and a result replaces a
+        column of its name.
         """
         use_small_batches(docs.sparkSession)
-        judged = docs.withColumn("rejected_by", self.rejected_by(text_of(text_column)))
+        judged = with_fields(docs, self.judgement(text_of(text_column), counts))
         return judged.withColumn("kept", F.col("rejected_by").isNull())
 
 
 def _trial(sample: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Per set of rules `failed`: its `documents`, and the `seconds` that each rule took on them."""
+    """Per set of rules `failed`: its `documents`, and the `seconds` that each rule took on them.
+
+    Finding the words and lines is paid for once, whichever rule comes first, and is not counted.
+    """
 
     def try_rules(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             failed, seconds = np.zeros(len(chunk), np.int64), []
+            shared = TextStatistics(chunk["text"])
             for number, rule in enumerate(rules):
+                rule.rejects(shared)
                 started = time.thread_time()
-                rejected = rule.rejects(TextStatistics(chunk["text"]))
+                rejected = rule.rejects(uncounted(shared))
                 seconds.append((time.thread_time() - started) / len(chunk))
                 failed |= rejected.astype(np.int64) << number
             yield pa.record_batch({"failed": failed, "seconds": [seconds] * len(chunk)})

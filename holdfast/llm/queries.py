@@ -5,7 +5,6 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.llm.columns import text_of, with_fields
 from holdfast.llm.decontamination import decontaminate
 from holdfast.llm.importance import HashedNgrams, ImportanceModel
 from holdfast.llm.mixing import plan_mix
@@ -15,7 +14,6 @@ from holdfast.llm.quality_rules import Cascade
 from holdfast.llm.repeated_spans import remove_repeated_spans
 from holdfast.llm.rule_ensemble import RuleEnsemble
 from holdfast.llm.similar_vectors import link_similar_vectors
-from holdfast.llm.text_statistics import text_statistics
 from holdfast.llm.token_store import read_tokens, write_tokens
 from holdfast.llm.tokens import Encoder
 from holdfast.llm.toxicity import ToxicityModel
@@ -54,8 +52,7 @@ _BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_w
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic counts, and whether the cascade of quality rules keeps it."""
     docs = _texts(spark, data_dir)
-    judged = Cascade.plan(docs).apply(docs)
-    counted = with_fields(judged, text_statistics(text_of("text"), _BASE_COUNTS))
+    counted = Cascade.plan(docs).apply(docs, counts=_BASE_COUNTS)
     failed = F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")
     kept = F.col("kept") & ~failed
     return counted.select("doc_id", *_BASE_COUNTS, failed.alias("base_failed"), kept.alias("kept"))

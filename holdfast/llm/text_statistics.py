@@ -50,7 +50,7 @@ class TextStatistics:
     def __init__(self, texts: pa.Array):
         self._texts = texts
 
-    @property
+    @cached_property
     def n_words(self) -> np.ndarray:
         return self._words.counts
 
@@ -58,47 +58,47 @@ class TextStatistics:
     def word_chars(self) -> np.ndarray:
         return self._characters(_IN_WORD)
 
-    @property
+    @cached_property
     def n_letters(self) -> np.ndarray:
         return self._characters(_LETTER)
 
-    @property
+    @cached_property
     def n_capitals(self) -> np.ndarray:
         return self._characters(_CAPITAL)
 
-    @property
+    @cached_property
     def n_digits(self) -> np.ndarray:
         return self._characters(_DIGIT)
 
-    @property
+    @cached_property
     def n_symbols(self) -> np.ndarray:
         return self._characters(_SYMBOL)
 
-    @property
+    @cached_property
     def n_sentence_ends(self) -> np.ndarray:
         return self._characters(_END)
 
-    @property
+    @cached_property
     def n_broken_chars(self) -> np.ndarray:
         """Control, private-use and replacement characters."""
         return self._characters(_BROKEN)
 
-    @property
+    @cached_property
     def n_letter_words(self) -> np.ndarray:
         """Words with at least one letter."""
         traits = np.bitwise_or.reduceat(self._byte_traits, self._words.starts)
         return self._tally(self._word_text[traits & _LETTER > 0])
 
-    @property
+    @cached_property
     def n_short_words(self) -> np.ndarray:
         """Words of up to three bytes, which stand in for the function words of any language."""
         return self._tally(self._word_text[self._words.lengths <= _SHORT_WORD_BYTES])
 
-    @property
+    @cached_property
     def n_distinct_words(self) -> np.ndarray:
         return self._distinct(self._word_hashes, self._word_text)
 
-    @property
+    @cached_property
     def n_repeat_words(self) -> np.ndarray:
         """Words in windows of three words that the text has more than once."""
         text, place = expand(np.maximum(self.n_words - _REPEAT_WIDTH + 1, 0))
@@ -108,18 +108,18 @@ class TextStatistics:
         repeated = covered(starts[times[which] > 1], _REPEAT_WIDTH, len(self._word_text))
         return self._tally(self._word_text[repeated])
 
-    @property
+    @cached_property
     def n_lines(self) -> np.ndarray:
         return self._tally(self._word_text[self._lines[0]])
 
-    @property
+    @cached_property
     def n_dup_lines(self) -> np.ndarray:
         """Lines that equal an earlier one."""
         first_words, starts, lengths = self._lines
         hashes = range_hashes(self._words.data, starts, lengths)
         return self.n_lines - self._distinct(hashes, self._word_text[first_words])
 
-    @property
+    @cached_property
     def n_bullet_lines(self) -> np.ndarray:
         first_words = self._lines[0]
         bullets = self._byte_traits[self._words.starts[first_words]] & _BULLET > 0
@@ -170,6 +170,20 @@ class TextStatistics:
         return self._tally(texts[np.unique(combine(hashes, texts), return_index=True)[1]])
 
 
+def narrowed(statistics: TextStatistics, rows: np.ndarray) -> TextStatistics:
+    """The statistics of some of the texts, with the counts that are known already."""
+    part = TextStatistics(statistics._texts.take(rows))
+    vars(part).update({n: own[rows] for n, own in vars(statistics).items() if n[0] != "_"})
+    return part
+
+
+def uncounted(statistics: TextStatistics) -> TextStatistics:
+    """The same texts with no count known, but with the words and lines that counts share."""
+    again = TextStatistics(statistics._texts)
+    vars(again).update({n: own for n, own in vars(statistics).items() if n[0] == "_"})
+    return again
+
+
 def text_statistics(text: Column, names: Sequence[str]) -> Column:
     """A struct of the named attributes of `TextStatistics`. All are 0 for a null or empty text."""
 
