@@ -80,10 +80,10 @@ def decontaminate(
     `length` in words; and `items`, the ids of the leaked items as sorted strings. Leaks are judged
     on the text as given, and the rest of it stays byte for byte.
 
-    A null or empty text has no words and stays as it is, and repeated rows fare alike. Items without
-    words leak nothing, rows that share an id are one item, and a null id is listed as empty text. An
-    empty table of items leaves all texts alone. A result replaces a column of its name. A text of
-    any length is read whole, in about 15 times its own size.
+    A null or empty text has no words and stays as it is, and repeated rows fare alike. Items
+    without words leak nothing, rows that share an id are one item, and a null id is listed as empty
+    text. An empty table of items leaves all texts alone, and one of texts gives no rows. A result
+    replaces a column of its name. A text of any length is read whole, in about 15 times its size.
     """
     use_small_batches(docs.sparkSession)
     name = F.coalesce(F.col(item_id_column).cast("string"), F.lit("")).alias("item")
@@ -91,7 +91,8 @@ def decontaminate(
     automata, shards = pin_counted(_automata(given, limits))
     *earlier_turns, last_turn = _turns(automata, shards, limits)
 
-    text, digest, found = text_of(text_column), spare_name(docs, "digest"), spare_name(docs, "found")
+    text = text_of(text_column)
+    digest, found = spare_name(docs, "digest"), spare_name(docs, "found")
     rows = docs.withColumn(found, _nothing_yet())
     if earlier_turns:
         hits = _hits(docs.select(text.alias("text")), earlier_turns).toDF(digest, found)

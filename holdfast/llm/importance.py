@@ -111,7 +111,7 @@ def _words(texts: pa.Array) -> Iterator[list[bytes]]:
 
 @dataclass(frozen=True, eq=False)
 class ImportanceModel:
-    """Per bucket, the `gains`: thousandths of the log of its share in the target over the corpus."""
+    """Each bucket's gain: the log of its share in the target over that in the corpus."""
 
     ngrams: HashedNgrams
     gains: np.ndarray

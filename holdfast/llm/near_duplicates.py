@@ -127,7 +127,8 @@ def _classes(texts: DataFrame, likeness: Likeness) -> DataFrame:
             break
         found = pin(_links(_meetings(entries, likeness.block_bytes, panel), candidates, likeness))
         links, classed = links.union(found), _moved(classed, found)
-    return connected_components(links.select("key", "class").union(signed.select("key", "original")))
+    copies = signed.select("key", "original")
+    return connected_components(links.select("key", "class").union(copies))
 
 
 def _signed(texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -178,7 +179,7 @@ def _links(cells: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataF
 
 
 def _moved(classed: DataFrame, links: DataFrame) -> DataFrame:
-    """The documents, each in the `class` of highest `standing` that one of the links leads it to."""
+    """The documents, each in the `class` of highest `standing` that a link leads it to."""
     best = links.groupBy("key").agg(F.max(F.struct("standing", "class")).alias("best"))
     changes = {name: F.coalesce(f"best.{name}", name) for name in ("class", "standing")}
     return classed.join(best, "key", "left").withColumns(changes).drop("best")
@@ -215,7 +216,7 @@ def _open_entries(entries: DataFrame, classed: DataFrame) -> DataFrame:
 
 
 def _meetings(entries: DataFrame, block_bytes: int, panel: bool) -> DataFrame:
-    """A `cell` for every two blocks that meet in a bucket, with the `key`s that have to be there."""
+    """A `cell` for every two blocks that meet in a bucket, with the `key`s that must be there."""
     entries = entries.join(_blocks(entries, block_bytes), "key").drop("home", "bytes")
     entries = pin(entries.where("on_panel OR NOT in_main") if panel else entries)
     blocks = entries.groupBy("bucket", "in_main", F.col("block").alias("other")).agg(*_profile())

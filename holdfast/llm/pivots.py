@@ -1,9 +1,9 @@
 """Fitting a pivot-permutation index to a bounded sample of the vectors.
 
 Embeddings often share a direction, along which all pivots would look alike. So directions are taken
-from the sample's centre. How many lists a vector must then enter depends on the data. Each choice is
-tried on partners planted at the threshold, and the cheapest is taken that finds enough of them. For
-a large table that is one whose lists are named by two or three pivots, which splits them finely.
+from the sample's centre. How many lists a vector must then enter depends on the data. Each choice
+is tried on partners planted at the threshold, and the cheapest is taken that finds enough of them.
+For a large table, lists are then named by two or three pivots, which splits them finely.
 """
 
 import math
@@ -121,8 +121,8 @@ def calibrated(
         min_shared = min(index.min_shared, int(np.quantile(in_common, (1 - index.recall) / 5)))
         recall = np.mean((shared(entered) >= key_size) & (in_common >= min_shared))
         cost = entries * _PAIRS_PER_ENTRY + size / 2 * _meetings(own[:, :entered], key_size)
-        settings = {"entered": entered, "described": described, "key_size": key_size}
-        choices[replace(index, min_shared=min_shared, **settings)] = -min(recall, index.recall), cost
+        counts = {"entered": entered, "described": described, "min_shared": min_shared}
+        choices[replace(index, key_size=key_size, **counts)] = -min(recall, index.recall), cost
     return min(choices, key=choices.get)
 
 

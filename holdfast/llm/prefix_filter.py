@@ -48,7 +48,7 @@ def prefix_lists(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _shared_shingles(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each `shingle` that several classes have: its `holders`, once per cell that it is `found_in`."""
+    """The `holders` of each `shingle` that several classes have, per cell that it is `found_in`."""
 
     def count_holders(cell: pa.Table) -> pa.Table:
         sets = likeness.shingles(cell["text"])

@@ -104,12 +104,13 @@ class Cascade:
         return cls(tuple(steps))
 
     def judgement(self, text: Column, counts: Sequence[str] = ()) -> Column:
-        """A struct of the text's `counts`, and as `rejected_by` the first rule to reject it, if any."""
+        """A struct of the text's `counts`, and the first rule that it is `rejected_by`, if any."""
         names = [*counts, "rejected_by"]
 
         @costly_udf("".join(f"{name} long, " for name in counts) + "rejected_by string")
         def run_cascade(texts: pa.Array) -> pa.Array:
-            counted, reasons = np.zeros((len(counts), len(texts)), np.int64), np.full(len(texts), None)
+            counted = np.zeros((len(counts), len(texts)), np.int64)
+            reasons = np.full(len(texts), None)
             for rows in text_slices(texts):
                 statistics = TextStatistics(texts[rows])
                 for own, name in zip(counted, counts, strict=True):

@@ -8,7 +8,7 @@ word with one edit has found a neighbour. Three things keep the frontier narrow
   forwards and read backwards, one per length, and walks begin halfway down, past the wide levels.
 - An insertion is a deletion seen from the other word, and a replacement is seen from both. So only
   deletions, and replacements by a later letter, are tried.
-- An edge holds all letters up to the next fork, so a long word takes no more levels than a short one.
+- An edge holds all letters up to the next fork, so a word's length alone costs no level.
 """
 
 from functools import reduce
@@ -68,8 +68,8 @@ def group_variants(
     counted = words.groupBy(word).agg(F.count("*").alias("n")).where(F.col("n") >= min_count)
     vocabulary = (work / "vocabulary").write_table(counted)
 
-    one_way = F.struct("word", "near", "near_n")
-    other_way = F.struct(F.col("near").alias("word"), word.alias("near"), F.col("n").alias("near_n"))
+    one_way = F.expr("struct(word, near, near_n)")
+    other_way = F.expr("struct(near AS word, word AS near, n AS near_n)")
     neighbours = (
         near_words(vocabulary, work / "levels")
         .select(F.inline(F.array(one_way, other_way)))
@@ -120,7 +120,7 @@ def _read(word: str) -> Column:
 
 
 def _first_states(vocabulary: DataFrame) -> DataFrame:
-    """Every word halfway down four tries: both ways, of its own length and of one `surplus` less."""
+    """Every word halfway down four tries: both ways, of its length and of a `surplus` less."""
     states = repeat_for(repeat_for(vocabulary, "backward", [False, True]), "surplus", [0, 1])
     letters, length = _read("word"), F.length("word") - F.col("surplus")
     position = floor_div(length + flag(F.col("backward")), 2).cast("int")
@@ -142,7 +142,7 @@ def _ahead(letters: str, length: Column | int) -> Column:
 def _edges(frontier: DataFrame) -> DataFrame:
     """The next level of the tries, as laid by the words that are on their own path.
 
-    An edge leads from `node` along `label` to `child`. If only one word takes it, that is its `end`.
+    An edge leads from `node` along `label` to `child`. A word that takes it alone is its `end`.
     """
     forks = (
         frontier.where("surplus = 0 AND edits = 0")

@@ -17,7 +17,7 @@ CLASHING = (
     *("score", "kept", "size", "target", "copies", "class_id", "n_words", "host", "rule", "start"),
     *("key", "node", "parent", "version", "salts", "draw", "id", "other_0", "_key_0", "_salt_0"),
     *("_record_0", "_removal_0", "_plan_0", "_source_0", "_statistics_0", "_node_0", "a.b`c"),
-    *("word", "n", "weight", "rank", "items", "found", "_run_0", "_rank_0", "_found_0", "_digest_0"),
+    *("word", "n", "weight", "rank", "items", "found", "_run_0", "_rank_0", "_found_0"),
 )
 
 _SYLLABLES = ("ba", "ne", "to", "ri", "sa", "mu", "le", "do", "pé", "ga")

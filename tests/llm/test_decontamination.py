@@ -24,7 +24,8 @@ def test_the_automaton_knows_the_longest_match_and_every_window(window, coverage
     draw, limits = random.Random(window), LeakLimits(window, coverage)
     for _ in range(150):
         items = [(str(number), babble(draw, 12)) for number in range(draw.randint(1, 6))]
-        automaton = SuffixAutomaton.of(((n, t.encode().split()) for n, t in items), limits.window_for)
+        worded = [(number, text.encode().split()) for number, text in items]
+        automaton = SuffixAutomaton.of(worded, limits.window_for)
         assert len(automaton.links) <= 2 * sum(len(text.split()) for _, text in items) + 1
 
         text = f"a {babble(draw, 40, 'aaabbbccz')}"

@@ -97,7 +97,8 @@ def test_twice_the_crowd_is_twice_the_work(spark, monkeypatch, crowd):
     monkeypatch.setattr(near_duplicates, "spread_join", counted_join)
     for size in (2_000, 4_000):
         texts = [CROWDS[crowd](seed) for seed in range(size)]
-        found = near_duplicate_classes(made_up.frame(spark, list(enumerate(texts)))).orderBy("doc_id")
+        docs = made_up.frame(spark, list(enumerate(texts)))
+        found = near_duplicate_classes(docs).orderBy("doc_id")
     assert all(work[kind, 4_000] <= 2.3 * work[kind, 2_000] for kind, _ in work)
     linked = np.nonzero(darts.similarities(shingles(texts)) >= 0.8 - 1e-12)
     assert list(found.toPandas().class_id) == list(least_reachable(np.arange(size), *linked))

@@ -43,7 +43,8 @@ def odd_counts() -> dict[str, int]:
 
 
 def odd_groups(spark):
-    return group_variants(occurrences(spark, odd_counts() | {None: 5, "": 5, "four": 9, "twice": 2}))
+    ignored = {None: 5, "": 5, "four": 9, "twice": 2}
+    return group_variants(occurrences(spark, odd_counts() | ignored))
 
 
 @cases.of(odd_groups)
