@@ -55,7 +55,8 @@ def _tenure_band() -> Column:
 
 def _estimated(cases: DataFrame) -> DataFrame:
     """The cases' subgroups, outcomes and effects. The models know every cell of the subgroups."""
-    subgroups = {"contract_group": F.coalesce("contract", F.lit(UNKNOWN)), "tenure_band": _tenure_band()}
+    contract = F.coalesce("contract", F.lit(UNKNOWN))
+    subgroups = {"contract_group": contract, "tenure_band": _tenure_band()}
     cases = cases.withColumns(subgroups).withColumn("cell", F.concat_ws("|", *subgroups))
     cases, size = pin_counted(cases)
     if size == 0:

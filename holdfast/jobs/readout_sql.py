@@ -1,6 +1,6 @@
 """The parts of an offer's readout that need no model, stated in plain DuckDB SQL.
 
-`matched_effect` compares the arms within cells of like customers, which the models should agree with.
+`matched_effect` compares the arms within cells of like customers. The models should agree with it.
 """
 
 RAW_AND_MATCHED_EFFECTS = """

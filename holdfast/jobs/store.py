@@ -35,7 +35,9 @@ def customer_store_job(
     return _joined(*(table.rows for table in _score_tables(store)))
 
 
-def look_up_scores(spark: SparkSession, store: str, customers: DataFrame | Sequence[str]) -> DataFrame:
+def look_up_scores(
+    spark: SparkSession, store: str, customers: DataFrame | Sequence[str]
+) -> DataFrame:
     """The stored uplift and value of some customers, read from their buckets alone."""
     if not isinstance(customers, DataFrame):
         customers = local_table(spark, ({_KEY: key} for key in customers), f"{_KEY} string")

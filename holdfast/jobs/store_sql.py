@@ -1,4 +1,4 @@
-"""What the customer store gives, stated in plain DuckDB SQL over the tables that it is made from."""
+"""What the customer store gives, stated in plain DuckDB SQL over its source tables."""
 
 from holdfast.plans.inputs_sql import LINES, SCORES
 

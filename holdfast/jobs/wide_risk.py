@@ -59,8 +59,9 @@ def learn_wide_risk(
     spark, customers = customers.sparkSession, pin(customers)
     encoding = SparseFeatures(numericCols=list(numeric), categoricalCols=list(categorical))
     pipeline = Pipeline(stages=[encoding, CoxRegression(regParam=penalty)])
+    fitted = pipeline.fit(in_group(customers, TRAIN))
     with publish(spark, output) as folder:
-        pipeline.fit(in_group(customers, TRAIN)).write().session(spark).save((folder / "model").path)
+        fitted.write().session(spark).save((folder / "model").path)
         model = _model_in(folder)
         scored = model.transform(customers).select(*KEYS, "risk", "unseen_levels")
         scores, _ = concurrently(

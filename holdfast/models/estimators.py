@@ -118,7 +118,8 @@ class DenseFeaturesModel(_Fitted, _EncoderParams):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         features, name = self.fitted.complete_features, self.getOutputCol()
-        encoded = self.fitted.fill(dataset).withColumn(name, array_to_vector(feature_array(features)))
+        vector = array_to_vector(feature_array(features))
+        encoded = self.fitted.fill(dataset).withColumn(name, vector)
         return encoded.withMetadata(name, {_FEATURES: json.dumps(features)})
 
 

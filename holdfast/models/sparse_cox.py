@@ -1,8 +1,8 @@
 """Ridge Cox regression on sparse vectors, for more features than a matrix of them could hold.
 
-It maximises what `cox.fit_cox` does, but never forms the Hessian. A step takes two passes whose work
-is that of the stored entries: one sums the hazards per event time, and the next the residuals per
-feature. Centring changes neither the partial likelihood nor the penalty, so rows stay sparse.
+It maximises what `cox.fit_cox` does, but never forms the Hessian. A step takes two passes over the
+stored entries: one sums the hazards per event time, and the next the residuals per feature.
+Centring changes neither the partial likelihood nor the penalty, so rows stay sparse.
 """
 
 from collections.abc import Callable, Iterator
@@ -153,7 +153,7 @@ class _Blocks(NamedTuple):
         shape: tuple[int, ...],
         per_feature: np.ndarray | None = None,
     ) -> np.ndarray:
-        """One pass, in which `add` gets each block's rows, the array `per_feature`, and the total."""
+        """One pass, in which `add` gets each block's rows, `per_feature` and the total."""
         shared = self.packed.sparkSession.sparkContext.broadcast(per_feature)
 
         def measure(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
@@ -247,7 +247,7 @@ class _Likelihood:
             np.bincount(problem.tie_times, weights / self._totals, problem.cells // 2)
             for weights in (problem.tie_weights, problem.tie_weights * problem.tie_shares)
         )
-        # The events to expect of a row of hazard 1. One that leaves is spared a part of its last step.
+        # The events to expect of a row of hazard 1. A leaver is spared some of its last step.
         exposures = np.column_stack([np.cumsum(steps), np.cumsum(steps) - gone]).ravel()
 
         def add_residuals(rows: _Rows, coefficients: np.ndarray, total: np.ndarray) -> None:

@@ -5,6 +5,7 @@ whose levels prove small share one broadcast. Each of the others takes a shuffle
 that many rows have is salted.
 """
 
+from bisect import bisect_right
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from itertools import accumulate
@@ -48,7 +49,8 @@ class SparseEncoder:
         """Learn from one pass over the rows. Levels of any type are taken as text."""
         if len({*numeric, *categorical}) != len(numeric) + len(categorical) or not categorical:
             raise ValueError("name each column once, and at least one categorical column")
-        counts, values = pin_counted(value_counts(_as_text(train, categorical), numeric, categorical))
+        train = _as_text(train, categorical)
+        counts, values = pin_counted(value_counts(train, numeric, categorical))
         imputer = Imputer.from_counts(counts, numeric, categorical)
 
         field = F.array_position(F.lit(list(categorical)), F.col("source_column"))
@@ -60,10 +62,11 @@ class SparseEncoder:
         weight = F.sum(F.octet_length("level") + _BYTES_PER_LEVEL)
         found = levels.groupBy("source_column").agg(F.count("*"), weight).collect()
         level_bytes = dict.fromkeys(categorical, 0) | {name: own for name, _, own in found}
-        return cls(imputer, levels, level_bytes, len(_numbers(imputer)) + sum(n for _, n, _ in found))
+        size = len(_numbers(imputer)) + sum(count for _, count, _ in found)
+        return cls(imputer, levels, level_bytes, size)
 
     def features(self) -> DataFrame:
-        """Per feature: its `feature_index`, `source_column`, `level` if any, and name as `feature`."""
+        """Each `feature` by name, with its `feature_index`, `source_column` and any `level`."""
         numbers = enumerate(_numbers(self.imputer))
         rows = [{"feature_index": index, "source_column": name} for index, name in numbers]
         numeric = local_table(self.levels.sparkSession, rows, self.levels.schema.toNullable())
@@ -78,8 +81,8 @@ class SparseEncoder:
         """
         rows = filled = self.imputer.fill(_as_text(df, self.level_bytes))
         smallest_first = sorted(self.level_bytes, key=self.level_bytes.get)
-        totals = accumulate(map(self.level_bytes.get, smallest_first))
-        narrow = [c for c, total in zip(smallest_first, totals, strict=True) if total <= BROADCAST_BYTES]
+        totals = list(accumulate(map(self.level_bytes.get, smallest_first)))
+        narrow = smallest_first[: bisect_right(totals, BROADCAST_BYTES)]
         key, indices = spare_name(df, "key"), []
         for number, column in enumerate(self.level_bytes):
             indices.append(spare_name(df, f"index{number}"))

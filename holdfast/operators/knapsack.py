@@ -32,7 +32,7 @@ from holdfast.operators.ordering import running, shortlist
 from holdfast.operators.quotas import FALLBACKS
 from holdfast.operators.selection import by_return, check_budgets
 from holdfast.operators.summaries import attach
-from holdfast.sources.scratch import pin, pin_counted, pin_observed
+from holdfast.sources.scratch import pin_counted, pin_observed
 
 log = logging.getLogger(__name__)
 
@@ -152,7 +152,7 @@ def _first(rows: DataFrame, by: Sequence[str], order: Sequence, count: int) -> D
 
 
 def _verdicts(rated: DataFrame, funds: int, minimum: int) -> tuple[DataFrame, list[str], int]:
-    """Per audience, its `departures` or `fallback_reason`; the reasons; the largest lot departing."""
+    """Each audience's `departures` or `fallback_reason`; all reasons; the largest lot to depart."""
     taken = F.col("lot.favoured").cast("long")
     segments = rated.groupBy(_SEGMENT).agg(
         F.least(F.count("segment"), F.lit(minimum)).alias("needed"),
@@ -202,7 +202,8 @@ def _still_in_doubt(all_lots: DataFrame, unproven: DataFrame, funds: int) -> Dat
     climbed = running(near, ["doubt", "lot"], ["audience", "ladder"], ["offers", "doubts"], size)
     below = F.col("running_offers") - F.col("offers")
     regret = F.col("running_doubts") - F.col("doubts") + F.col("doubt")
-    matters = (regret <= within) & (below < F.least("reach", F.try_divide(F.lit(funds), "lot.cents")))
+    most = F.least("reach", F.try_divide(F.lit(funds), "lot.cents"))
+    matters = (regret <= within) & (below < most)
     return climbed.where(matters).select(*all_lots.columns, regret.alias("regret"))
 
 

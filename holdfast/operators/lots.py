@@ -1,6 +1,6 @@
 """Inside a task: the best way to depart from a greedy selection, over a bounded core of offers.
 
-Offers of one segment, price and value are a lot, and only how many of a lot are taken matters. A lot
+Offers of one segment, price and value are a lot, and only how many of a lot are taken matters. It
 is weighed in pieces of 1, 2, 4, … offers, so a million tied offers cost a dozen steps. The lots of
 one segment and price on one side of the selection are a ladder, which is best climbed in order.
 
@@ -54,7 +54,7 @@ class Start(NamedTuple):
 
     @property
     def ceiling(self) -> float:
-        """A bound on what any departures gain. They fall short by the sum of their doubts or more."""
+        """A bound on what departures gain. They fall short by at least the sum of their doubts."""
         return self.rate * self.slack + self.bonus @ self.spare
 
 
@@ -63,7 +63,7 @@ def reach(dearest, cheapest, slack, minimums):
 
     With whole prices of at most w, among more than 2w departures some added and some dropped offers
     cost the same in total, and undoing those loses nothing (Polak, Rohwedder and Węgrzycki 2021).
-    Beyond that come the offers that use up the slack, and those that the minimums force or displace.
+    Beyond that come the offers that use up the slack, and those that minimums force or displace.
     """
     return 2 * dearest + (slack + (2 * minimums + 1) * dearest) / cheapest + 2 * minimums + 1
 

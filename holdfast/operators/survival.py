@@ -55,7 +55,8 @@ def life_table(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     counts = df.groupBy(*by, "duration").agg(
         F.count_if(left).alias("events"), F.count_if(~left).alias("censored")
     )
-    table = _accumulated(counts, F.desc("duration"), by, at_risk=F.col("events") + F.col("censored"))
+    ending = F.col("events") + F.col("censored")
+    table = _accumulated(counts, F.desc("duration"), by, at_risk=ending)
     return table.select(*by, "duration", "at_risk", "events", "censored")
 
 
@@ -84,11 +85,12 @@ def censoring_curve(table: DataFrame) -> DataFrame:
     Events precede tied censorings.
     """
     lost = ratio("censored", F.col("at_risk") - F.col("events"))
-    return _with_product_limit(table, ["study_group"], "observed", lost).select("duration", "observed")
+    curve = _with_product_limit(table, ["study_group"], "observed", lost)
+    return curve.select("duration", "observed")
 
 
 def baseline_hazard(train: DataFrame) -> DataFrame:
-    """Per `duration` of one study group, Breslow's cumulative `baseline_hazard` at a `risk` of 1."""
+    """Per `duration` of one study group, Breslow's cumulative `baseline_hazard` at `risk` 1."""
     by = ["study_group"]
     table = train.groupBy(*by, "duration").agg(
         F.count_if(F.col("churned") == 1).alias("events"), F.sum("risk").alias("risk")
@@ -100,7 +102,8 @@ def baseline_hazard(train: DataFrame) -> DataFrame:
 
 def hazard_at(baseline: DataFrame, horizons: Sequence[float]) -> StepFunction:
     """A `baseline_hazard` table as it stands at these horizons, and unchanged between them."""
-    asked = local_table(baseline.sparkSession, ({"duration": h} for h in horizons), "duration double")
+    rows = [{"duration": horizon} for horizon in horizons]
+    asked = local_table(baseline.sparkSession, rows, "duration double")
     found = sorted(as_of_join(asked, baseline, "duration").fillna(0.0).collect())
     return StepFunction([time for time, _ in found], [0.0, *(hazard for _, hazard in found)])
 

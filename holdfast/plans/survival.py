@@ -83,7 +83,8 @@ def billing_outlook(spark: SparkSession, data_dir: str, dollars: float = 500) ->
     Time is here the billed total, so nearly every customer has a duration of their own.
     """
     billed = coerce_number("total_charges").alias("duration")
-    return _outlook(Tables(spark, data_dir), billed, dollars).withColumnRenamed("duration", "billed")
+    outlook = _outlook(Tables(spark, data_dir), billed, dollars)
+    return outlook.withColumnRenamed("duration", "billed")
 
 
 def _outlook(tables: Tables, duration: Column, ahead: float) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Two tables with as many buckets by the same key are joined, and each is grouped by that key, without
 a shuffle. A lookup opens only the buckets that its keys fall in. Spark learns of buckets only from
-a catalog, so the layout is kept in a file beside the rows, and a table is entered in the catalog for
-just as long as it takes to write or open it. No metastore needs to know it.
+a catalog, so the layout is kept in a file beside the rows, and a table is entered in the catalog
+for just as long as it takes to write or open it. No metastore needs to know it.
 """
 
 from collections.abc import Iterator

@@ -93,7 +93,8 @@ class HeadedCsv:
 
     def _read_in_splits(self, header: str, paths: list[str]) -> DataFrame:
         positions, width = _positions(header, self.place.path)
-        file = F.array_position(F.array(*(F.xxhash64(F.lit(p)) for p in self._split_files())), F.col("file"))
+        files = F.array(*(F.xxhash64(F.lit(path)) for path in self._split_files()))
+        file = F.array_position(files, F.col("file"))
         line_id = _FIRST_SPLIT_ID + F.shiftleft(file, _RECORD_BITS) + F.col("number")
         records = read_records(self.place, paths).where("number > 1")
         return records.select(
@@ -105,7 +106,7 @@ class HeadedCsv:
         )
 
     def _split_files(self) -> list[str]:
-        return [path for layout, paths in self.layouts.items() if layout.in_splits for path in paths]
+        return [path for layout, own in self.layouts.items() if layout.in_splits for path in own]
 
     def _read(self, header: str, wraps: bool, paths: list[str]) -> DataFrame:
         positions, width = _positions(header, self.place.path)
@@ -126,8 +127,9 @@ class HeadedCsv:
 
 
 def _summarise_files(place: Folder) -> DataFrame:
-    """One row per file. `weighted` is the sum of its lines' hashes, each times the line's number."""
-    earlier = Window.partitionBy("path").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    """One row per file. `weighted` is the sum of its lines' hashes, each times its number."""
+    in_order = Window.partitionBy("path").orderBy("offset")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     shift = or_zero(F.sum("lines").over(earlier)) + 1 - F.col("first")
     weighted = F.col("weighted") + shift.cast("decimal(15,0)") * F.col("hashes")
     splits = _summarise_splits(place).withColumn("weighted", weighted)

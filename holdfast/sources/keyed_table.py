@@ -33,7 +33,7 @@ class KeyedTable:
         return self._all_of(parts) if parts else None
 
     def stored_rows_like(self, rows: DataFrame) -> DataFrame:
-        """Those `stored_rows` that share `bucket_by` with one of these, from their buckets alone."""
+        """The `stored_rows` that share `bucket_by` with one of these, from their buckets alone."""
         self.versions.latest("stored table")
         wanted = WantedKeys(rows.select(self.bucket_by))
 

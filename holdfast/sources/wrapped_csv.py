@@ -129,8 +129,8 @@ def _split_starts(lines: DataFrame) -> DataFrame:
         return pa.table({name: splits[name] for name in _SPLIT} | found)
 
     def at_the_end(case: str) -> Column:
-        last = (F.max_by(f"{case}.{name}", "row").alias(name) for name in ("ends_inside", "records"))
-        return F.struct(*last).alias(case)
+        names = ("ends_inside", "records")
+        return F.struct(*(F.max_by(f"{case}.{n}", "row").alias(n) for n in names)).alias(case)
 
     splits = lines.groupBy(_SPLIT).agg(*map(at_the_end, _CASES))
     schema = "file long, offset long, starts_inside boolean, records_before long"
@@ -145,5 +145,6 @@ def _fields(record: Column) -> Column:
         return F.when(matches(field, f'"{_QUOTED_TEXT}"'), inner).otherwise(field)
 
     raw = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
-    fields = F.when(record.contains('"'), F.transform(raw, unquoted)).otherwise(F.split(record, ","))
+    quoted, plain = F.transform(raw, unquoted), F.split(record, ",")
+    fields = F.when(record.contains('"'), quoted).otherwise(plain)
     return F.transform(fields, lambda field: F.when(field != "", field))

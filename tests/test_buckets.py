@@ -37,7 +37,8 @@ def test_rows_come_back_in_any_session_and_the_catalog_stays_empty(spark, folder
     place = folder / "it's 100% odd"
     BucketedTable.write(place, numbers(spark), "the key", 5)
     found = BucketedTable.find(type(place)(spark.newSession(), place.path))
-    assert (found.key, found.buckets, len(list(Path(place.path).glob("*.parquet")))) == ("the key", 5, 5)
+    files = list(Path(place.path).glob("*.parquet"))
+    assert (found.key, found.buckets, len(files)) == ("the key", 5, 5)
     for rows in (found.rows, place.read_table("numbers")):
         assert_same_rows(rows_of(rows), rows_of(numbers(spark)))
     assert spark.catalog.listTables() == [] and BucketedTable.find(folder) is None

@@ -46,13 +46,15 @@ def before_and_after_saving(spark, data_dir, output):
     vectors = [vector_to_array(name).alias(name) for name in ("features", "sparse")]
     before = fitted.transform(rows).select(*rows.columns, *vectors, *SCORES)
     after = PipelineModel.load(f"{output}/fitted").transform(rows)
-    return before.join(after.selectExpr("customer_id", f"array({', '.join(SCORES)}) AS again"), "customer_id")
+    again = after.selectExpr("customer_id", f"array({', '.join(SCORES)}) AS again")
+    return before.join(again, "customer_id")
 
 
 @outcomes.of(before_and_after_saving, "small_tables")
 def test_a_reloaded_pipeline_gives_the_same_scores(outcome):
     rows = outcome.frame
-    assert len(rows) == len(outcome.subscribers) and (np.stack(rows.again) == rows[SCORES]).all(axis=None)
+    assert len(rows) == len(outcome.subscribers)
+    assert (np.stack(rows.again) == rows[SCORES]).all(axis=None)
 
 
 @outcomes.of(before_and_after_saving, "small_tables")
@@ -61,7 +63,8 @@ def test_dense_and_sparse_stages_agree_and_all_learn(outcome):
     assert (np.stack(rows.features) == np.stack(rows["sparse"])).all()
     assert list(rows.dense_risk) == pytest.approx(list(rows.sparse_risk), rel=1e-6)
     rows = rows.assign(soon=-rows.months)
-    assert min(brute_force.harrells_c(rows, name) for name in ("dense_risk", "forest_risk", "soon")) > 0.65
+    for name in ("dense_risk", "forest_risk", "soon"):
+        assert brute_force.harrells_c(rows, name) > 0.65
 
 
 def test_sparks_tuner_chooses_among_settings(spark, tiny_tables):

@@ -84,7 +84,8 @@ def tied_teams() -> list[tuple]:
             segment, cost = draw.choice("aab"), step * draw.randint(2, 60) / 100
             value = cost * draw.choice([2, 2, 2.01, 1.97, 1.1]) + draw.choice([0, 0, 0.01])
             for copy in range(draw.choice([1, 3, 40, 150])):
-                rows.append((team, f"C{kind}-{copy}", segment, cost, value + jitter * draw.random()))
+                own = value + jitter * draw.random()
+                rows.append((team, f"C{kind}-{copy}", segment, cost, own))
     return rows
 
 

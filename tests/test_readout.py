@@ -34,7 +34,7 @@ def test_large_subgroups_agree_with_matching(outcome):
 
 
 def offered_to_the_restless(spark, _, output):
-    """The offer takes ten points off churn, but mostly fibre customers get it, who leave far more."""
+    """The offer takes ten points off churn, but goes to fibre customers, who leave far more."""
     draw, subscribers, cases = np.random.default_rng(0), [], []
     for number in range(12_000):
         fibre = number % 2

@@ -134,8 +134,10 @@ def equal_returns(spark, rules: CampaignRules, offers: int):
     return candidates.price(spark.createDataFrame(rows, SCORED), rules)
 
 
-@pytest.mark.parametrize(("reach", "offers", "budget"), [(2, 200, 602.03), (5_000, 30_000, 90_001.07)])
-def test_the_search_widens_until_tied_offers_use_every_cent(spark, monkeypatch, reach, offers, budget):
+@pytest.mark.parametrize(
+    ("reach", "offers", "budget"), [(2, 200, 602.03), (5_000, 30_000, 90_001.07)]
+)
+def test_the_search_widens_until_ties_use_every_cent(spark, monkeypatch, reach, offers, budget):
     monkeypatch.setattr(quotas, "FIRST_REACH", reach)
     rules = at_costs(9.99, 7.5, 5)
     chosen = selection.select(equal_returns(spark, rules, offers), [budget], rules=rules)

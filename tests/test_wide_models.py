@@ -1,4 +1,4 @@
-"""Sparse encoding and the Hessian-free Cox fit, against the dense ones and the likelihood itself."""
+"""Sparse encoding and the sparse Cox fit, against the dense ones and the likelihood itself."""
 
 import numpy as np
 import pandas as pd
@@ -18,17 +18,18 @@ from tests.compare import by_key
 
 
 @pytest.mark.parametrize("limit", [1 << 20, 200, 0], ids=["broadcast", "mixed", "shuffled"])
-def test_levels_are_numbered_in_order_and_unseen_ones_set_nothing(spark, folder, monkeypatch, limit):
+def test_levels_are_numbered_in_order_and_new_ones_set_nothing(spark, folder, monkeypatch, limit):
     monkeypatch.setattr(vocabulary, "BROADCAST_BYTES", limit)
     schema = "id int, size double, never double, plan string, zone int"
-    train = [(0, 1.0, None, "b", 7), (1, 3.0, None, "B", 10), (2, 9.0, None, "b", 7), (3, None, None, "", 7)]
-    fitted = SparseEncoder.fit(spark.createDataFrame(train, schema), ["size", "never"], ["plan", "zone"])
-    fitted.save(folder)
+    train = [(0, 1.0, None, "b", 7), (1, 3.0, None, "B", 10), (2, 9.0, None, "b", 7)]
+    known = spark.createDataFrame([*train, (3, None, None, "", 7)], schema)
+    SparseEncoder.fit(known, ["size", "never"], ["plan", "zone"]).save(folder)
     encoder = SparseEncoder.load(folder)
     names = [row.feature for row in encoder.features().orderBy("feature_index").collect()]
     assert names == ["size", "plan_", "plan_B", "plan_b", "zone_10", "zone_7"]
 
-    rows = spark.createDataFrame([train[1], (4, np.inf, 1.0, None, None), (5, 0.1, 1.0, "b ", 8)], schema)
+    new = [(4, np.inf, 1.0, None, None), (5, 0.1, 1.0, "b ", 8)]
+    rows = spark.createDataFrame([train[1], *new], schema)
     found = {r.id: (list(r.features), r.unseen_levels) for r in encoder.encode(rows).collect()}
     assert found == {
         1: ([3, 0, 1, 0, 1, 0], 0),
@@ -47,7 +48,7 @@ def test_a_million_levels_are_encoded_without_coming_to_the_driver(spark, monkey
 
         monkeypatch.setattr(frame, name, counted)
     # A third of the rows share one level.
-    rows = spark.range(1_500_000).selectExpr("id", "format_string('%07d', least(id, 999999)) AS code")
+    rows = spark.range(1_500_000).selectExpr("id", "lpad(least(id, 999999), 7, '0') AS code")
     encoder = SparseEncoder.fit(rows, [], ["code"])
     encoded = encoder.encode(rows).select("id", *vector_entries("features"))
     right = F.count_if(F.expr("indices = array(int(least(id, 999999))) AND size = 1000000"))
@@ -65,7 +66,7 @@ def newton_risks(spark, data_dir):
 def test_few_levels_give_the_risks_of_newtons_method(outcome):
     expected = newton_risks(outcome.spark, outcome.data_dir).toPandas()
     both = outcome.frame.merge(expected, on="customer_id", validate="1:1")
-    assert len(both) == len(expected) and list(both.risk_x) == pytest.approx(list(both.risk_y), rel=1e-6)
+    assert len(both) == len(expected) and list(both.risk_x) == pytest.approx(list(both.risk_y))
 
 
 @outcomes.of(wide_risk_job, "odd_tables")
@@ -119,7 +120,8 @@ def test_thousands_of_indicators_reach_the_top_of_the_likelihood(outcome):
     shares = np.bincount(rows.tariff) / size
     pull = 0.1 * size * coefficients * shares * (1 - shares) * size / (size - 1)
     assert np.bincount(rows.tariff, residuals) == pytest.approx(pull, abs=1e-4)
-    assert residuals @ rows.charges == pytest.approx(0.1 * size * effects.charges * rows.charges.var())
+    pull = 0.1 * size * effects.charges * rows.charges.var()
+    assert residuals @ rows.charges == pytest.approx(pull)
     logs = coefficients[rows.tariff] + effects.charges * rows.charges
     assert list(rows.risk) == pytest.approx(list(np.exp(logs - logs.mean())))
 

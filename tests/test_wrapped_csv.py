@@ -63,7 +63,9 @@ def test_one_export_is_read_by_many_tasks_with_the_same_rows(spark, tmp_path, en
     path.write_bytes(path.read_bytes() + f'"cut\noff",x{ending}'.encode())
 
     whole, in_splits = opened(spark, path), opened(cut_every(spark, 4_000), path)
-    tasks = [f.records().select(F.spark_partition_id()).distinct().count() for f in (whole, in_splits)]
+    tasks_used = F.count_distinct(F.col("task"))
+    numbered = (f.records().withColumn("task", F.spark_partition_id()) for f in (whole, in_splits))
+    tasks = [records.agg(tasks_used).first()[0] for records in numbered]
     assert tasks[0] == 1 and tasks[1] > 10 and in_splits.content_hash == whole.content_hash
     found = rows_of(in_splits.records().dropna(subset="customer_id"))
     assert_same_rows(found, [{name: row[name] for name in USUAL} for row in rows])
