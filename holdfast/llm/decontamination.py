@@ -46,7 +46,7 @@ class LeakLimits:
 
     A run of words that an item has too is a leak if it has `words` words, or `coverage` of the
     item's. An automaton is built from `shard_bytes` of items and at most one item more, which takes
-    some 100 times that memory and leaves 12 times. `shards_per_turn` of them are broadcast at once.
+    some 100 times that memory and leaves 15 times. `shards_per_turn` of them are broadcast at once.
     """
 
     words: int = 10

@@ -49,7 +49,7 @@ def plan_mix(
     one draw: as a rule, half of one. Draws depend on the seed and the id alone. Null is a source,
     a null text has no words, and a source without words gives nothing. Repeated rows all count,
     and get the same number of copies. An empty table gives no rows, and a result replaces a column
-    of its name.
+    of its name. To count the words of a long text takes about ten times its size.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or not all(0 <= number < math.inf for number in (*values, budget, max_epochs)):

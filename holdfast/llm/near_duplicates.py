@@ -55,7 +55,7 @@ def near_duplicate_classes(
     Texts are compared whole. One shorter than a shingle matches only the same words, so null and
     empty texts form one class. Rows that share an id are one document and share its class, and a
     row without an id is known by a stand-in above all usual ids. An empty table gives no rows, and
-    a result replaces a column of its name. A task needs about 40 times the size of a long text.
+    a result replaces a column of its name. A task needs about 25 times the size of a long text.
     """
     key = document_key(id_column, text_column)
     classes = _classes(docs.select(key.alias("key"), text_of(text_column).alias("text")), likeness)

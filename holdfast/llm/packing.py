@@ -17,10 +17,11 @@ from holdfast.llm.arrays import expand, offsets_of, to_binary
 from holdfast.llm.columns import text_of
 from holdfast.llm.tokens import Encoder
 from holdfast.operators.ordering import running
-from holdfast.operators.summaries import attach
-from holdfast.sources.scratch import pin
+from holdfast.sources.scratch import pin, pin_counted
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary, task long, place long"
+# Under one dense number for a key, this many counts take 100 MB. They are those of 250,000 tasks.
+_BROADCAST_SHARES = 2_750_000
 
 
 def pack_sequences(
@@ -37,7 +38,8 @@ def pack_sequences(
     and within a bucket in the order of the input. Write them with `partitionBy("length")`.
 
     Every row is packed whole, repeated rows and rows without an id too. A null or empty text is the
-    end id alone. An empty table gives no rows, and other columns are not carried over.
+    end id alone. An empty table gives no rows, and other columns are not carried over. A long text
+    takes about 20 times its size.
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("the longest sequence must be a power of two")
@@ -72,10 +74,11 @@ def pack_sequences(
     pieces = pin(texts.mapInArrow(decompose, _PIECES))
 
     # Only the counts per bucket and task are put in order, not the tokens.
-    shares = pin(pieces.groupBy("length", "task").count())
-    order = [F.desc("length"), "task"]
-    shares = running(shares, order, sums=["count"], largest_group=shares.count())
-    firsts = shares.selectExpr("length", "task", "running_count - count AS first")
-    return attach(pieces, firsts, ["length", "task"]).selectExpr(
+    share = F.col("task") * len(lengths) + F.bit_count(F.col("length") - 1)
+    shares, count = pin_counted(pieces.groupBy("length", "task").count())
+    shares = running(shares, [F.desc("length"), "task"], sums=["count"], largest_group=count)
+    firsts = shares.select(share.alias("share"), F.expr("running_count - count AS first"))
+    firsts = F.broadcast(firsts) if count <= _BROADCAST_SHARES else firsts
+    return pieces.join(firsts, share == F.col("share")).selectExpr(
         "first + place AS sequence_id", "length", "ids", "doc_id", "start", "doc_tokens"
     )

@@ -142,7 +142,7 @@ class Cascade:
 
         Texts are judged whole and each on its own, so repeated rows get the same verdict. A null
         text is judged as an empty one, which the default rules reject for having few words. A long
-        one takes about 30 times its size. An empty table gives no rows, and a result replaces a
+        one takes about 25 times its size. An empty table gives no rows, and a result replaces a
         column of its name.
         """
         use_small_batches(docs.sparkSession)

@@ -79,3 +79,30 @@ known(domain, prefix) AS (
 SELECT page_id, host, path, arg_max(domain || prefix, length(domain || prefix)) AS rule
 FROM parts LEFT JOIN known ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
 GROUP BY page_id, host, path"""
+
+_LOWERED_WORDS = r"""
+regexp_extract_all(
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+
+BENCHMARK_LEAKS = f"""
+WITH worded AS (SELECT doc_id, {_LOWERED_WORDS} AS words FROM documents),
+items AS (SELECT item_id, {_LOWERED_WORDS} AS words, least(len(words), 10) AS width FROM benchmark),
+windows AS (
+    SELECT item_id::VARCHAR AS item, width, words[start] AS word,
+           array_to_string(words[start:start + width - 1], ' ') || ' ' AS passage
+    FROM (SELECT *, unnest(range(1, len(words) - width + 2)) AS start FROM items WHERE width > 0)),
+ahead AS (
+    SELECT *, string_agg(word || ' ', '') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS next_ten
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place
+          FROM worded)),
+hits AS (
+    SELECT doc_id, count(DISTINCT hit) AS n_hit, count(DISTINCT item) AS n_items,
+           string_agg(DISTINCT item, ',' ORDER BY item) AS items
+    FROM (SELECT doc_id, item, place + unnest(range(width)) AS hit
+          FROM ahead JOIN windows USING (word) WHERE starts_with(next_ten, passage))
+    GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
+       sha256(coalesce(items, '')) AS items_sha256, items IS NOT NULL AS contaminated
+FROM worded LEFT JOIN hits USING (doc_id)"""

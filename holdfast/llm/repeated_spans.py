@@ -60,7 +60,7 @@ def remove_repeated_spans(
     Texts that are null, empty or shorter than a window stay as they are. Repeated rows are one
     document, so none is earlier than another. Rows that share only an id are ordered by a hash of
     the text, and rows without an id come last. An empty table gives no rows, and a result replaces
-    a column of its name.
+    a column of its name. A long text takes about 25 times its size.
     """
     if window < 2:
         raise ValueError("a window has at least two words")

@@ -124,7 +124,7 @@ class RuleEnsemble:
 
         It depends on the whole text and on nothing else. A null text is scored as an empty one,
         whose statistics are all 0, and repeated rows score alike. An empty table gives no rows, and
-        an earlier `score` is replaced. A long text takes about 30 times its size.
+        an earlier `score` is replaced. A long text takes about 25 times its size.
         """
         record = spare_name(docs, "statistics")
         described = _described(docs, text_column, record)

@@ -33,7 +33,7 @@ def letter_runs(docs: DataFrame, letters: str = LETTERS, text_column: str = "tex
     """In place of each text, one row per run of `letters` as `word`, with A-Z in lower case.
 
     Null and empty texts give no rows, and a repeated row gives its words again. Other columns are
-    kept, but for an earlier `word`. A task holds the words of one text, about five times its size.
+    kept, but for an earlier `word`. A task holds the words of one text, about ten times its size.
     """
     run = F.col(name := spare_name(docs, "run"))
     runs = F.explode(F.regexp_extract_all(text_of(text_column), F.lit(letters), 0))

@@ -63,7 +63,8 @@ def write_tokens(
     A block ends with the document that passes `block_tokens`, and a table serves about
     `table_tokens`. A null or empty text is the end id alone. Repeated rows are all stored, rows
     that share an id in the order of a hash of their text, and rows without an id last. Other
-    columns are not stored, and an empty table gives a store that reads as no rows.
+    columns are not stored, and an empty table gives a store that reads as no rows. A long text
+    takes about 20 times its size.
     """
     encode = encoder.for_tasks(docs.sparkSession)
 
