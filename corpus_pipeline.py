@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns that they were given, whatever those are called. Texts are read whole,
-a null one counts as empty, repeated rows go as duplicates, and no documents give no sequences.
+but the last return the columns that they were given, whatever those are called. Texts are read
+whole, a long one in some 25 times its size. A null one counts as empty, repeated rows go as
+duplicates, and no documents give no sequences.
 """
 
 from argparse import ArgumentParser
@@ -17,7 +18,8 @@ from holdfast.llm.mixing import plan_mix, repeat_copies
 from holdfast.llm.near_duplicates import drop_near_duplicates
 from holdfast.llm.packing import pack_sequences
 from holdfast.llm.repeated_spans import remove_repeated_spans
-from holdfast.session import start_session
+from holdfast.session import on_one_machine, start_session
+from holdfast.shipping import ship_package
 from holdfast.sources.tables import Tables
 from holdfast.sources.versions import latest, publish
 
@@ -80,6 +82,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--output", required=True, help="the folder to publish a new version in")
     options = parser.parse_args(arguments)
     spark = start_session("holdfast-corpus")
+    if not on_one_machine(spark):
+        ship_package(spark)
     run(spark, options.data, options.output)
     print(latest(spark, options.output).path)
 

@@ -88,13 +88,14 @@ def spread_join(
 
     The rows of a hot key stay spread as they were, and the lookup's rows for it are copied. Which
     keys count as `hot` decides the balance, never the result. Without them, `rows` is read twice.
-    The keys must have the same types on both sides.
     """
     hot = hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return rows.join(lookup, list(keys), how)
-    name, is_hot = spare_name(rows, "spread"), F.xxhash64(*keys).isin(hot)
-    salts = F.when(is_hot, _SALTS).otherwise(1)
+    # Equal values of different types have different hashes.
+    typed = [F.col(key).try_cast(rows.schema.toNullable()[key].dataType) for key in keys]
+    salts = F.when(F.xxhash64(*typed).isin(hot), _SALTS).otherwise(1)
+    name = spare_name(rows, "spread")
     copies = lookup.withColumn(name, F.explode(F.sequence(F.lit(0), salts - 1)))
     salted = rows.withColumn(name, F.spark_partition_id() % salts)
     return salted.join(copies, [*keys, name], how).drop(name)

@@ -9,6 +9,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from holdfast.errors import InvalidDataError
+from holdfast.operators.reshaping import spare_name
+from holdfast.operators.skew import spread_join
 
 # The most rows of a summary that are ever collected or broadcast.
 FEW_ROWS = 50_000
@@ -50,13 +52,18 @@ def broadcast_if_few(summary: DataFrame) -> DataFrame:
 
 
 def attach(df: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Give each row the columns of its group's one summary row, or nulls. Null is a group too."""
+    """Give each row the columns of its group's one summary row, or nulls. Null is a group too.
+
+    A summary that proves small is broadcast. For a larger one, the hot groups are salted.
+    """
     if not by:
         row = summary.first()
         return df.withColumns(
             {f.name: F.lit(row[f.name] if row else None).cast(f.dataType) for f in summary.schema}
         )
-    return _join_summary(df, broadcast_if_few(summary), by)
+    if (rows := take_if_few(summary)) is None:
+        return _spread_summary(df, summary, by)
+    return _broadcast_summary(df, local_table(df.sparkSession, rows, summary.schema), by)
 
 
 def attach_sized(
@@ -65,12 +72,21 @@ def attach_sized(
     """As `attach`, with the greatest value of the column `size`; None if the groups are many."""
     rows = take_if_few(summary)
     if rows is None:
-        return _join_summary(df, summary, by), None
+        return _spread_summary(df, summary, by), None
     collected = local_table(df.sparkSession, rows, summary.schema)
-    return attach(df, collected, by), max((row[size] for row in rows), default=0)
+    attached = _broadcast_summary(df, collected, by) if by else attach(df, collected)
+    return attached, max((row[size] for row in rows), default=0)
 
 
-def _join_summary(df: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
+def _broadcast_summary(df: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
     keys = {name: f"_summary_{name}" for name in by}
     same_group = [F.col(own).eqNullSafe(F.col(other)) for own, other in keys.items()]
-    return df.join(summary.withColumnsRenamed(keys), same_group, "left").drop(*keys.values())
+    renamed = F.broadcast(summary.withColumnsRenamed(keys))
+    return df.join(renamed, same_group, "left").drop(*keys.values())
+
+
+def _spread_summary(df: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
+    # Inside a struct, null is a key like any other.
+    name, group = spare_name(df, "group"), F.struct(*by)
+    lookup = summary.withColumn(name, group).drop(*by)
+    return spread_join(df.withColumn(name, group), lookup, [name], "left").drop(name)

@@ -1,8 +1,8 @@
 """Letting each row of a stream count once, however often and however late it is sent again.
 
-A stream's own `dropDuplicates` keeps a row of state per id, and shuffles every copy of a retried row
-to one task. Here copies are reduced before the shuffle, and the ids seen so far are a table with one
-bitmap per block of 64 neighbouring ids. That table is published together with the batch's output.
+A stream's own `dropDuplicates` keeps a row of state per id, and shuffles every copy of a retried
+row to one task. Here copies are reduced before the shuffle, and the ids seen so far are a table
+with one bitmap per block of 64 neighbouring ids. It is published together with the batch's output.
 """
 
 from collections.abc import Callable

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.functions.draws import uniform
-from holdfast.operators import skew
+from holdfast.operators import skew, summaries
 from holdfast.operators.distributions import percentiles, spearman
 from holdfast.operators.ordering import rank_bin, running, shortlist, value_ranks
 from holdfast.operators.reshaping import repeat_for
@@ -113,3 +113,12 @@ def test_a_join_spreads_its_hot_key_and_loses_no_row(spark, how):
     assert set(joined.collect()) == set(rows.join(lookup, "key", how).collect())
     sizes = [task["count"] for task in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == (6_000 if how == "left" else 4_999) and max(sizes) < 3_000
+
+
+def test_a_large_summary_reaches_a_hot_null_group_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(summaries, "FEW_ROWS", 10)
+    rows = spark.range(0, 6_000, 1, 24).selectExpr("if(id % 3 = 0, int(id), NULL) AS team")
+    summary = spark.range(6_000).selectExpr("nullif(id, 1) AS team", "id AS figure").hint("merge")
+    right = summaries.attach(rows, summary, ["team"]).where("figure = coalesce(team, 1)")
+    sizes = [task["count"] for task in right.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 6_000 and max(sizes) < 3_000
