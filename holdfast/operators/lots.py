@@ -1,11 +1,13 @@
 """Inside a task: the best way to depart from a greedy selection, over a bounded core of offers.
 
 Offers of one segment, price and value are a lot, and only how many of a lot are taken matters. It
-is weighed in pieces of 1, 2, 4, … offers, so a million tied offers cost a dozen steps. The lots of
-one segment and price on one side of the selection are a ladder, which is best climbed in order.
+is weighed in pieces of 1, 2, 4, … offers, so a million tied offers cost a few dozen steps. The lots
+of one segment and price on one side of the selection are a ladder, which is best climbed in order.
 
-The search keeps the partial selections that no other beats in both spend and value, and weighs the
-pieces in turn until the next could no longer pay (Pisinger 1997 and 2000).
+The search weighs the pieces in turn, and keeps the partial selections that might still win and that
+no other beats in both spend and value (Pisinger 1997 and 2000). The likeliest pieces go first,
+which mostly ends it early. If it grows wide instead, it starts again with the largest. Then only
+spends that the smaller pieces can still correct survive, a few for every cent of the prices.
 """
 
 from itertools import repeat
@@ -13,11 +15,15 @@ from typing import NamedTuple
 
 import numpy as np
 
-# The most partial selections that a search may hold, in about 600 MB.
+# The most partial selections that the first search may hold, and the second, in about 1 GB.
+FIRST_STATES = 300_000
 MAX_STATES = 3_000_000
 # Net values closer than this many dollars are taken as equal.
 TOLERANCE = 1e-9
 
+# How often in a search the bound is brought up to date. An old one holds too, but is looser.
+_BOUND_UPDATES = 1_000
+
 
 class SearchTooLarge(Exception):
     """The partial selections that might still win do not fit in a task's memory."""
@@ -81,17 +87,24 @@ def best_departures(lots: Lots, start: Start, minimums: int) -> tuple[np.ndarray
     most = int(reach(dearest, prices.min(initial=dearest), abs(start.slack), minimums))
     pieces = _Pieces.of(lots._replace(cents=prices, offers=np.minimum(lots.offers, most)))
 
-    found = _search(pieces, start, most * dearest)
-    if found is None:
+    search = _Search(start, most * dearest)
+    if not search.run(pieces.likeliest_first(), min(FIRST_STATES, MAX_STATES)):
+        pieces = pieces.take(pieces.regret < search.room)
+        if not search.run(pieces.take(np.lexsort((pieces.regret, -pieces.offers))), MAX_STATES):
+            raise SearchTooLarge
+    if search.best_gain == -np.inf:
         return None
-    chosen, gain = found
-    return np.bincount(pieces.lot[chosen], pieces.offers[chosen], len(prices)).astype(int), gain
+    counts, chosen = np.zeros(len(prices), int), search.best
+    while chosen:
+        (lot, offers), chosen = chosen
+        counts[lot] += offers
+    return counts, float(search.best_gain)
 
 
 class _Pieces(NamedTuple):
-    """Departures that are made whole or not at all, by ascending `regret`.
+    """Departures that are made whole or not at all.
 
-    That is the piece's own `doubt`, and that of all the lots below it on its ladder.
+    A piece's `regret` is its own `doubt`, and that of all the lots below it on its ladder.
     """
 
     lot: np.ndarray
@@ -104,30 +117,57 @@ class _Pieces(NamedTuple):
 
     @classmethod
     def of(cls, lots: Lots) -> "_Pieces":
+        """Every lot in powers of two, each once or twice, from which any count can be made."""
         rows, climbed = [], {}
         for lot, (segment, cents, net, favoured, left, doubt) in enumerate(zip(*lots, strict=True)):
             ladder, sign, size = (segment, cents, favoured), -1 if favoured else 1, 1
             below = climbed.get(ladder, 0.0)
             climbed[ladder] = below + left * doubt
-            while size := min(size, left):
+            while left:
                 moved, own = sign * size, size * doubt
                 rows.append((lot, segment, size, moved * cents, moved * net, own, below + own))
-                left, size = left - size, 2 * size
+                left -= size
+                size *= 1 if left & size else 2
         table = np.array(rows, "i8, i8, i8, i8, f8, f8, f8")
-        pieces = cls(*(table[name] for name in table.dtype.names))
+        return cls(*(table[name] for name in table.dtype.names))
 
-        # Among equals, small pieces go first and the sides take turns, to stay near the budget.
-        regret = np.rint(pieces.regret / TOLERANCE)
-        order = np.lexsort((pieces.offers, regret))
-        adds = pieces.spend[order] > 0
+    def take(self, places: np.ndarray) -> "_Pieces":
+        return _Pieces(*(column[places] for column in self))
+
+    def likeliest_first(self) -> "_Pieces":
+        """By regret. Among equals, small ones go first and the sides take turns."""
+        regret = np.rint(self.regret / TOLERANCE)
+        order = np.lexsort((self.offers, regret))
+        adds = self.spend[order] > 0
         turn = np.where(adds, np.cumsum(adds), np.cumsum(~adds))
-        order = order[np.lexsort((turn, pieces.offers[order], regret[order]))]
-        return cls(*(column[order] for column in pieces))
+        return self.take(order[np.lexsort((turn, self.offers[order], regret[order]))])
+
+
+class _Settling(NamedTuple):
+    """The least doubt at which some pieces, if they were divisible, could use or repay a slack.
+
+    The curve is straight between its corners. Cents that are left unspent cost the `rate`.
+    """
+
+    slacks: np.ndarray
+    doubts: np.ndarray
+    rate: float
+
+    @classmethod
+    def by(cls, pieces: _Pieces, rate: float) -> "_Settling":
+        per_cent = pieces.doubt / np.abs(pieces.spend)
+        order = per_cent.argsort()
+        drops = order[pieces.spend[order] < 0]
+        adds = order[(pieces.spend[order] > 0) & (per_cent[order] < rate)]
+        corners = (
+            np.concatenate([np.cumsum(own[drops])[::-1], [0], np.cumsum(own[adds])])
+            for own in (pieces.spend, pieces.doubt)
+        )
+        return cls(*corners, rate)
 
-    def least_doubt_per_cent(self, side: np.ndarray) -> np.ndarray:
-        """After each piece, the least among the later pieces of this side."""
-        per_cent = np.append(np.where(side, self.doubt / np.abs(self.spend), np.inf), np.inf)
-        return np.minimum.accumulate(per_cent[::-1])[::-1][1:]
+    def cost(self, slack: np.ndarray) -> np.ndarray:
+        unspent = np.maximum(slack - self.slacks[-1], 0)
+        return np.interp(slack, self.slacks, self.doubts, left=np.inf) + self.rate * unspent
 
 
 class _States(NamedTuple):
@@ -172,47 +212,50 @@ class _States(NamedTuple):
         return np.concatenate(kept)
 
 
-def _search(pieces: _Pieces, start: Start, most_added: int) -> tuple[list[int], float] | None:
-    drops = pieces.spend < 0
-    to_fill = np.minimum(pieces.least_doubt_per_cent(~drops), start.rate)
-    to_repay = np.nan_to_num(pieces.least_doubt_per_cent(drops), posinf=0.0)
-    repayable = -int(pieces.spend[drops].sum())
-    droppable = np.zeros((len(drops) + 1, len(start.spare)), int)
-    droppable[np.flatnonzero(drops), pieces.segment[drops]] = pieces.offers[drops]
-    droppable_from = np.cumsum(droppable[::-1], axis=0)[::-1]
-
-    # What the pieces must supply for each segment's minimum, counting those that stay undropped.
-    needed, nothing = droppable_from[0] - start.spare, np.zeros(1)
-    unsecured = np.zeros((1, len(needed)), int)
-    states = _States(np.array([start.slack]), nothing, nothing, unsecured, np.full(1, None))
-    best_gain, best = -np.inf, None
-    for place in range(len(drops) + 1):
-        meets_minimums = (states.secured >= needed - droppable_from[place]).all(axis=1)
-        gains = np.where((states.slack >= 0) & meets_minimums, states.gain, -np.inf)
-        if gains.max(initial=-np.inf) > best_gain + TOLERANCE:
-            best_gain, best = gains.max(), states.chosen[gains.argmax()]
-        room = start.ceiling - best_gain - TOLERANCE
-        out_of_reach = np.searchsorted(pieces.regret, room)
-        if place >= out_of_reach or len(gains) == 0:
-            break
-
-        # Beyond what the minimum can still need, to have secured more is no advantage.
-        grown = states.with_and_without(pieces, place)
-        np.minimum(grown.secured, (needed - droppable_from[out_of_reach]).clip(0), grown.secured)
-        repayable += min(int(pieces.spend[place]), 0)
-        to_settle = np.where(grown.slack >= 0, to_fill[place], -to_repay[place]) * grown.slack
-        lowest = max(-repayable, start.slack - most_added)
-        hopeful = (grown.doubt + to_settle < room) & (grown.slack >= lowest)
-        kept = grown.undominated(np.flatnonzero(hopeful))
-        if len(kept) > MAX_STATES:
-            raise SearchTooLarge
-        states, departed = grown.take(kept), kept >= len(gains)
-        states.chosen[departed] = np.fromiter(zip(repeat(place), states.chosen[departed]), object)
+class _Search:
+    """The best selection found so far, which `run` improves on."""
 
-    if best_gain == -np.inf:
-        return None
-    chosen = []
-    while best:
-        place, best = best
-        chosen.append(place)
-    return chosen, float(best_gain)
+    def __init__(self, start: Start, most_added: int):
+        self._start, self._least_slack = start, start.slack - most_added
+        self.best_gain, self.best = -np.inf, None
+
+    @property
+    def room(self) -> float:
+        """A better selection must fall short of the ceiling by less than this."""
+        return self._start.ceiling - self.best_gain - TOLERANCE
+
+    def run(self, pieces: _Pieces, most_states: int) -> bool:
+        """Weigh the pieces in their order. False if that came to more states than allowed."""
+        start, count, drops = self._start, len(pieces.lot), np.flatnonzero(pieces.spend < 0)
+        least_regret_from = np.minimum.accumulate(pieces.regret[::-1])[::-1].copy()
+        droppable = np.zeros((count + 1, len(start.spare)), int)
+        droppable[drops, pieces.segment[drops]] = pieces.offers[drops]
+        # What the pieces before each place must secure, if none from there on is dropped.
+        needed = np.cumsum(droppable, axis=0) - droppable - start.spare
+
+        nothing, unsecured = np.zeros(1), np.zeros_like(needed[:1])
+        states = _States(np.array([start.slack]), nothing, nothing, unsecured, np.full(1, None))
+        for place in range(count + 1):
+            self._note_the_best(states, needed[place])
+            out_of_reach = np.searchsorted(least_regret_from, self.room)
+            if place >= out_of_reach or len(states.gain) == 0:
+                return True
+            if place % (count // _BOUND_UPDATES + 1) == 0:
+                settling = _Settling.by(pieces.take(np.s_[place + 1 :]), start.rate)
+
+            # Beyond what the minimum can still need, to have secured more is no advantage.
+            grown = states.with_and_without(pieces, place)
+            np.minimum(grown.secured, needed[out_of_reach].clip(0), out=grown.secured)
+            hopeful = grown.doubt + settling.cost(grown.slack) < self.room
+            kept = grown.undominated(np.flatnonzero(hopeful & (grown.slack >= self._least_slack)))
+            if len(kept) > most_states:
+                return False
+            departed, states = kept >= len(states.gain), grown.take(kept)
+            links = zip(repeat((pieces.lot[place], pieces.offers[place])), states.chosen[departed])
+            states.chosen[departed] = np.fromiter(links, object)
+
+    def _note_the_best(self, states: _States, needed: np.ndarray) -> None:
+        allowed = (states.slack >= 0) & (states.secured >= needed).all(axis=1)
+        gains = np.where(allowed, states.gain, -np.inf)
+        if gains.max(initial=-np.inf) > self.best_gain + TOLERANCE:
+            self.best_gain, self.best = gains.max(), states.chosen[gains.argmax()]

@@ -89,8 +89,11 @@ def tied_teams() -> list[tuple]:
     return rows
 
 
-@pytest.mark.parametrize(("minimum", "core"), [(0, 1_000), (1, 2), (4, 5)])
-def test_ties_and_near_ties_reach_the_optimum_of_every_cent(spark, monkeypatch, minimum, core):
+@pytest.mark.parametrize(
+    ("minimum", "core", "states"), [(0, 1_000, 10**6), (1, 2, 10**6), (4, 5, 10**6), (3, 1_000, 1)]
+)
+def test_ties_and_near_ties_reach_the_optimum(spark, monkeypatch, minimum, core, states):
+    monkeypatch.setattr(lots, "FIRST_STATES", states)
     monkeypatch.setattr(knapsack, "FIRST_CORE", core)
     given = spark.createDataFrame(tied_teams(), OFFERS)
     for offers in by_team(knapsack.select_priced(given, 19.97, ["team"], minimum)):
@@ -142,6 +145,18 @@ def test_any_number_of_tied_offers_is_solved_exactly(spark, offers, budget, jitt
     assert (dear.last, cheap.last) == (f"C{2 * dear.taken - 2:07d}", f"C{2 * cheap.taken - 1:07d}")
 
 
+def test_a_million_dear_offers_of_equal_return_use_the_last_cent(spark):
+    offers = spark.range(1_000_000).selectExpr(
+        "string(id) AS customer_id",
+        "string(id % 3) AS segment",
+        "array(250.01D, 199.97D, 310.13D)[id % 3] AS treatment_cost",
+        "2 * treatment_cost AS incremental_value",
+    )
+    chosen = knapsack.select_priced(offers, 90_000_000.07).where("selected")
+    spent = chosen.groupBy("status").agg(F.sum(F.round(100 * F.col("treatment_cost"))))
+    assert spent.collect() == [("optimal", 9_000_000_007)]
+
+
 def test_a_search_that_outgrows_memory_says_so(spark, monkeypatch, caplog):
     monkeypatch.setattr(lots, "MAX_STATES", 2)
     rows = rows_of(knapsack.select_priced(two_kinds(spark, 400), 999).where("selected"))
