@@ -91,36 +91,13 @@ def _classes(texts: DataFrame, likeness: Likeness) -> DataFrame:
     signed = with_group_summary(
         pin(_signed(texts, likeness)), ["digest"], ["key"], F.min("key").alias("original")
     )
-    banded = signed.where("key = original").select("key", F.explode("buckets").alias("bucket"))
-    # Leaders are chosen by hash, so that the leader of a large bucket outranks those of small ones.
-    members = with_group_summary(
-        banded,
-        ["bucket"],
-        ["key"],
-        F.min_by("key", F.xxhash64("key")).alias("leader"),
-        F.count("*").alias("size"),
-        having=F.col("size") > 1,
-    )
-    members = pin(members.drop("size"))
-
+    members = pin(_bucket_members(signed.where("key = original")))
     homes = members.groupBy("key").agg(F.min_by("leader", F.xxhash64("leader")).alias("home"))
     weight = F.octet_length("text").cast("long") + _ROW_BYTES
     candidates = pin_and_release(texts.join(homes, "key").distinct().withColumn("bytes", weight))
-    sized = candidates.groupBy("key", "home").agg(F.sum("bytes").alias("bytes"))
-    placed = pin(_in_cells(sized, likeness.block_bytes))
-    leads = (F.col("key") == F.col("home")).cast("long").alias("standing")
-    with_leaders = placed.select("cell", "home", F.explode(F.array("key", "home")).alias("key"))
-    cells = with_leaders.select("cell", "key", F.col("key").alias("class"), leads)
-    links = pin(_links(cells, candidates, likeness))
-    classed = _moved(placed.withColumns({"class": F.col("key"), "standing": F.lit(0)}), links)
-    size = F.count("*").alias("standing")
-    classed = pin(with_group_summary(classed.drop("standing"), ["class"], ["key"], size))
 
-    any_partner = F.lit(0.0).alias("total"), F.lit(math.inf).alias("reach")
-    in_doubt = _open_entries(members.select("bucket", "key", *any_partner), classed)
-    in_doubt = in_doubt.select("key", "class", "cell").distinct()
-    in_doubt = in_doubt.join(candidates.select("key", "text").hint("merge"), "key")
-    lists = pin_and_release(prefix_lists(in_doubt, likeness))
+    links, classed = _around_leaders(candidates, likeness)
+    lists = pin_and_release(prefix_lists(_in_doubt(members, classed, candidates), likeness))
     for panel in (True, False):
         entries, count = pin_counted(_open_entries(lists, classed))
         if count == 0:
@@ -152,6 +129,46 @@ def _signed(texts: DataFrame, likeness: Likeness) -> DataFrame:
     return texts.mapInArrow(sign, "key long, digest binary, buckets array<long>")
 
 
+def _bucket_members(signed: DataFrame) -> DataFrame:
+    """Each `key` in each `bucket` that it shares with another, and the bucket's `leader`."""
+    # Leaders are chosen by hash, so that the leader of a large bucket outranks those of small ones.
+    members = with_group_summary(
+        signed.select("key", F.explode("buckets").alias("bucket")),
+        ["bucket"],
+        ["key"],
+        F.min_by("key", F.xxhash64("key")).alias("leader"),
+        F.count("*").alias("size"),
+        having=F.col("size") > 1,
+    )
+    return members.drop("size")
+
+
+def _around_leaders(candidates: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame]:
+    """The links in the cells of each `home`, and each document's `cell`, `class` and `standing`.
+
+    The leader has the highest standing in its cells. From then on, it is the size of one's class.
+    """
+    sized = candidates.groupBy("key", "home").agg(F.sum("bytes").alias("bytes"))
+    placed = pin(_in_cells(sized, likeness.block_bytes))
+    alone = {"class": F.col("key"), "standing": (F.col("key") == F.col("home")).cast("long")}
+    with_leaders = placed.select("cell", "home", F.explode(F.array("key", "home")).alias("key"))
+    links = pin(_links(with_leaders.withColumns(alone).drop("home"), candidates, likeness))
+    classed = _moved(placed.withColumns(alone), links).drop("standing")
+    size = F.count("*").alias("standing")
+    return links, pin(with_group_summary(classed, ["class"], ["key"], size))
+
+
+def _in_doubt(members: DataFrame, classed: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The texts that share a bucket with one that they are neither connected nor compared with."""
+    any_partner = F.lit(0.0).alias("total"), F.lit(math.inf).alias("reach")
+    entries = _open_entries(members.select("bucket", "key", *any_partner), classed)
+    return _with_texts(entries.select("key", "class", "cell"), candidates)
+
+
+def _with_texts(rows: DataFrame, candidates: DataFrame) -> DataFrame:
+    return rows.distinct().join(candidates.select("key", "text").hint("merge"), "key")
+
+
 def _in_cells(documents: DataFrame, block_bytes: int) -> DataFrame:
     """Add `cell`, an id for about `block_bytes` of the documents of one `home`."""
     homed = with_group_summary(documents, ["home"], ["key"], F.sum("bytes").alias("home_bytes"))
@@ -174,7 +191,7 @@ def _links(cells: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataF
         moved = cell.select(["class", "standing"]).take(heads).add_column(0, "key", cell["key"])
         return moved.filter(moved["class"].to_numpy() != cell["class"].to_numpy())
 
-    filled = cells.distinct().join(candidates.select("key", "text").hint("merge"), "key")
+    filled = _with_texts(cells, candidates)
     return filled.groupBy("cell").applyInArrow(compare, "key long, class long, standing long")
 
 
