@@ -35,7 +35,7 @@ from holdfast.llm.stages import pin_and_release, use_small_batches
 from holdfast.operators.reshaping import spare_name
 from holdfast.operators.skew import salt, salted_join, salts_in_use, with_group_summary
 from holdfast.operators.summaries import attach
-from holdfast.sources.scratch import pin
+from holdfast.sources.scratch import pin, unpin
 
 # The most bytes of sampled vectors that are collected, to choose the pivots from.
 _SAMPLE_BYTES = 128 << 20
@@ -70,21 +70,24 @@ def link_similar_vectors(
     usable = with_group_summary(usable, ["digest"], ["key"], *counted, spread)
     usable = pin_and_release(usable.drop("digest"))
 
-    firsts = usable.where("key = original")
-    originals = firsts.select("key", "vector", "copies")
+    originals = usable.where("key = original").select("key", "vector", "copies")
     pivots, index = _fit_index(originals, dtype, threshold, index)
     entries = pin(_describe(originals, dtype, pivots, index))
+    members = pin(usable.drop("vector"))
+    unpin(usable)
     searches = (_search(wave, dtype, threshold, index) for wave in _waves(entries, index))
     found = reduce(DataFrame.union, map(pin_and_release, searches))
+    unpin(entries)
 
     per_original = (
-        firsts.selectExpr("key AS node", "spread AS salts")
+        members.where("key = original")
+        .selectExpr("key AS node", "spread AS salts")
         .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node")
         .join(connected_components(found.select("node", "parent")), "node", "left")
     )
     node, degree, root = (spare_name(vectors, stem) for stem in ("node", "degree", "root"))
     of_original = [F.col("original") == F.col("node")]
-    results = salted_join(usable, salt("key"), per_original, of_original, "left").select(
+    results = salted_join(members, salt("key"), per_original, of_original, "left").select(
         F.col("key").alias(node),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias(degree),
         F.coalesce("parent", "original").alias(root),
