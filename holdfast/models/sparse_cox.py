@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from holdfast.errors import InvalidDataError
 from holdfast.functions.vectors import vector_entries
 from holdfast.models.cox import tie_fractions
-from holdfast.models.newton import maximise_without_hessian
+from holdfast.models.newton import dot, maximise_without_hessian
 from holdfast.models.training import add_up_tasks, chunks, outcome_cells, tasks_for
 from holdfast.operators.survival import event_times
 from holdfast.sources.folders import Folder
@@ -28,7 +28,7 @@ from holdfast.sources.scratch import pin_observed
 # The coefficients are broadcast, and the search keeps some twenty arrays of their size.
 MAX_FEATURES = 10_000_000
 # Fitting ends when the log-likelihood cannot rise by more than this.
-_TOLERANCE = 1e-14
+_TOLERANCE = 1e-13
 # A deviation below this share of the mean is the rounding of a constant.
 _CONSTANT = 1e-12
 _ROWS_PER_TASK = 5_000
@@ -65,13 +65,14 @@ class SparseCox:
         times = event_times(entries)
         with _Blocks.of(entries, times, tasks_for(size, _ROWS_PER_TASK)) as blocks:
             problem = _Problem.of(blocks, size, width, len(times), penalty)
-            best = maximise_without_hessian(problem.at, np.zeros(width), _TOLERANCE)
+            curvatures = problem.ridge, problem.ridge + problem.tie_weights.sum()
+            best = maximise_without_hessian(problem.at, np.zeros(width), _TOLERANCE, *curvatures)
         return cls(best * problem.scales, problem.means, problem.deviations)
 
     def risk(self, spark: SparkSession, features: Column | str = "features") -> Column:
         """The row's hazard relative to a customer at the training means."""
         shared = spark.sparkContext.broadcast(self.coefficients)
-        centre = float(self.coefficients @ self.means)
+        centre = dot(self.coefficients, self.means)
 
         @F.arrow_udf("double")
         def relative_hazard(indices: pa.Array, values: pa.Array) -> pa.Array:
@@ -219,11 +220,11 @@ class _Problem:
 
 
 class _Likelihood:
-    """The penalised log-likelihood at one point. Its slopes take a second pass, if asked for."""
+    """The penalised log-likelihood at one point. Its gradient takes a second pass, if asked for."""
 
     def __init__(self, problem: _Problem, point: np.ndarray):
         self._problem, self._point, self._coefficients = problem, point, point * problem.scales
-        self._centre = centre = float(self._coefficients @ problem.means)
+        self._centre = centre = dot(self._coefficients, problem.means)
 
         def add_hazards(rows: _Rows, coefficients: np.ndarray, total: np.ndarray) -> None:
             hazards = rows.hazards(coefficients, centre)
@@ -236,12 +237,11 @@ class _Likelihood:
         at_risk, time = np.cumsum((staying + leaving)[::-1])[::-1], problem.tie_times
         with np.errstate(divide="ignore", invalid="ignore"):
             self._totals = at_risk[time] - problem.tie_shares * leaving[time]
-            self.value = sums[-1] - problem.tie_weights @ np.log(self._totals)
-        self.value -= problem.ridge / 2 * point @ point
+            self.value = sums[-1] - dot(problem.tie_weights, np.log(self._totals))
+        self.value -= problem.ridge / 2 * dot(point, point)
 
     @cached_property
-    def slopes(self) -> tuple[np.ndarray, np.ndarray]:
-        """The gradient, and nearly the diagonal of the information."""
+    def gradient(self) -> np.ndarray:
         problem, centre = self._problem, self._centre
         steps, gone = (
             np.bincount(problem.tie_times, weights / self._totals, problem.cells // 2)
@@ -252,14 +252,8 @@ class _Likelihood:
 
         def add_residuals(rows: _Rows, coefficients: np.ndarray, total: np.ndarray) -> None:
             expected = rows.hazards(coefficients, centre) * exposures[rows.cells]
-            residuals = (rows.cells % 2 - expected).repeat(rows.counts)
-            weighted = rows.values * expected.repeat(rows.counts)
-            terms = rows.values * residuals, weighted, rows.values * weighted
-            for own, term in zip(total, terms, strict=True):
-                np.add.at(own, rows.indices, term)
-
-        shape, means = (3, len(self._point)), problem.means
-        score, first, second = problem.blocks.add_up(add_residuals, shape, self._coefficients)
-        spread = second - 2 * means * first + means**2 * problem.tie_weights.sum()
-        gradient = score * problem.scales - problem.ridge * self._point
-        return gradient, spread.clip(0) * problem.scales**2 + problem.ridge
+            residuals = rows.cells % 2 - expected
+            np.add.at(total, rows.indices, rows.values * residuals.repeat(rows.counts))
+
+        score = problem.blocks.add_up(add_residuals, self._point.shape, self._coefficients)
+        return score * problem.scales - problem.ridge * self._point
