@@ -33,36 +33,49 @@ class StepFunction(NamedTuple):
         return self.values[bisect_right(self.times, time)]
 
 
-def _accumulated(table: DataFrame, order: Column, by: Sequence[str], **terms: Column) -> DataFrame:
-    """Add each term's running sum, under the term's name, to a table with a row per duration."""
-    counted, size = pin_counted(table.withColumns(terms))
-    sums = (F.col(f"running_{name}").alias(name) for name in terms)
-    return running(counted, [order], by, list(terms), size).select(*table.columns, *sums)
-
-
-def _with_product_limit(table: DataFrame, by: Sequence[str], name: str, lost: Column) -> DataFrame:
-    """Add the share that remains if at each duration the share `lost` goes."""
-    terms = {"log_share": or_zero(F.log1p(-lost)), "wiped_out": flag(lost >= 1)}
-    remaining = F.when(F.col("wiped_out") == 0, F.exp("log_share")).otherwise(0.0)
-    return _accumulated(table, F.asc("duration"), by, **terms).select(
-        *table.columns, remaining.alias(name)
-    )
+class _Steps(NamedTuple):
+    """A table with a row per group and `duration`, and its number of rows."""
 
+    rows: DataFrame
+    by: Sequence[str]
+    size: int
 
-def life_table(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per group and duration: those still `at_risk`, and the `events` and `censored` among them."""
+    @classmethod
+    def of(cls, table: DataFrame, by: Sequence[str]) -> "_Steps":
+        rows, size = pin_counted(table)
+        return cls(rows, by, size)
+
+    def summed(self, order: Column, **terms: Column) -> "_Steps":
+        """Add each term's running sum, under the term's name."""
+        ranked = running(self.rows.withColumns(terms), [order], self.by, list(terms), self.size)
+        sums = (F.col(f"running_{name}").alias(name) for name in terms)
+        return self._replace(rows=ranked.select(*self.rows.columns, *sums))
+
+    def product_limit(self, name: str, lost: Column) -> DataFrame:
+        """The rows, with the share that remains if at each duration the share `lost` goes."""
+        terms = {"log_share": or_zero(F.log1p(-lost)), "wiped_out": flag(lost >= 1)}
+        remaining = F.when(F.col("wiped_out") == 0, F.exp("log_share")).otherwise(0.0)
+        so_far = self.summed(F.asc("duration"), **terms)
+        return so_far.rows.select(*self.rows.columns, remaining.alias(name))
+
+
+def _life_steps(df: DataFrame, by: Sequence[str]) -> _Steps:
     left = F.col("churned") == 1
     counts = df.groupBy(*by, "duration").agg(
         F.count_if(left).alias("events"), F.count_if(~left).alias("censored")
     )
-    ending = F.col("events") + F.col("censored")
-    table = _accumulated(counts, F.desc("duration"), by, at_risk=ending)
-    return table.select(*by, "duration", "at_risk", "events", "censored")
+    steps = _Steps.of(counts, by).summed(F.desc("duration"), at_risk=F.expr("events + censored"))
+    return steps._replace(rows=steps.rows.select(*by, "duration", "at_risk", "events", "censored"))
+
+
+def life_table(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per group and duration: those still `at_risk`, and the `events` and `censored` among them."""
+    return _life_steps(df, by).rows
 
 
 def kaplan_meier(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The life table with the product-limit estimate of `survival`."""
-    return _with_product_limit(life_table(df, by), by, "survival", ratio("events", "at_risk"))
+    return _life_steps(df, by).product_limit("survival", ratio("events", "at_risk"))
 
 
 def kaplan_meier_by_risk(df: DataFrame, by: Sequence[str] = (), bands: int = 10) -> DataFrame:
@@ -85,7 +98,7 @@ def censoring_curve(table: DataFrame) -> DataFrame:
     Events precede tied censorings.
     """
     lost = ratio("censored", F.col("at_risk") - F.col("events"))
-    curve = _with_product_limit(table, ["study_group"], "observed", lost)
+    curve = _Steps.of(table, ["study_group"]).product_limit("observed", lost)
     return curve.select("duration", "observed")
 
 
@@ -95,9 +108,9 @@ def baseline_hazard(train: DataFrame) -> DataFrame:
     table = train.groupBy(*by, "duration").agg(
         F.count_if(F.col("churned") == 1).alias("events"), F.sum("risk").alias("risk")
     )
-    table = _accumulated(table, F.desc("duration"), by, at_risk=F.col("risk"))
-    steps = _accumulated(table, F.asc("duration"), by, baseline_hazard=ratio("events", "at_risk"))
-    return steps.select("duration", "baseline_hazard")
+    steps = _Steps.of(table, by).summed(F.desc("duration"), at_risk=F.col("risk"))
+    steps = steps.summed(F.asc("duration"), baseline_hazard=ratio("events", "at_risk"))
+    return steps.rows.select("duration", "baseline_hazard")
 
 
 def hazard_at(baseline: DataFrame, horizons: Sequence[float]) -> StepFunction:

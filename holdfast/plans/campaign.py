@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,11 +134,13 @@ def optimal_select(
 ) -> DataFrame:
     """All candidates, with the most profitable affordable set among them marked `selected`."""
     pool, size = pin_counted(inputs.delivered_candidates(Tables(spark, data_dir)).drop("tau_se"))
-    chosen = selection.select(pool, [budget], size=size).pinned()
-    if fallen := chosen.quotas.where(F.col("status").isin(*FALLBACKS)).first():
-        log.warning("falling back to greedy at %s, since %s", budget, FALLBACKS[fallen.status])
+    chosen = selection.select(pool, [budget], size=size)
+    per_segment = chosen.quotas.collect()
+    for status in {row.status for row in per_segment} & FALLBACKS.keys():
+        log.warning("falling back to greedy at %s, since %s", budget, FALLBACKS[status])
     columns = ["customer_id", F.col("tau_hat").alias("tau"), "clv", *_PRICES]
-    members = chosen.members()
+    quotas = local_table(spark, per_segment, chosen.quotas.schema)
+    members = replace(chosen, quotas=quotas).members()
     with publish(spark, output) as folder:
         (folder / "selection").write_csv(members.select(*columns, "status"))
     marked = pool.join(members.select("customer_id", "status"), "customer_id", "left")

@@ -58,8 +58,9 @@ class BucketedTable:
     @classmethod
     def find(cls, folder: Folder) -> "BucketedTable | None":
         """The table in this folder, or None if what lies there has no buckets."""
-        layout = folder / _LAYOUT
-        return cls(folder, **layout.read_document("bucket layout")) if layout.exists() else None
+        if not folder.holds(_LAYOUT):
+            return None
+        return cls(folder, **(folder / _LAYOUT).read_document("bucket layout"))
 
     @cached_property
     def rows(self) -> DataFrame:

@@ -52,6 +52,11 @@ class Folder:
         files, path = self.locate()
         return files.exists(path)
 
+    def holds(self, name: str) -> bool:
+        """Whether this is a folder with that in it. Some file systems fail to look into a file."""
+        files, path = self.locate()
+        return files.isDirectory(path) and (self / name).exists()
+
     def require(self, what: str) -> "Folder":
         """This place, or an error that calls it `what`."""
         if not self.exists():
