@@ -39,6 +39,8 @@ log = logging.getLogger(__name__)
 # The lots in the first core. Up to this many, Spark cuts each task's rows down before it shuffles.
 FIRST_CORE = 1_000
 _CORE_GROWTH = 8
+# Dollars that cover the rounding of a shortfall, so that no lot is left out by a hair.
+_LEEWAY = 1e-6
 
 _AUDIENCE, _SEGMENT = ["audience"], ["audience", "segment"]
 
@@ -86,9 +88,10 @@ def with_campaign_net(selection: DataFrame, by: Sequence[str] = ()) -> DataFrame
 def _rated(offers: DataFrame, funds: int, by: Sequence[str], minimum: int) -> DataFrame:
     """The profitable offers with their `lot` and `doubt`, and their audience's going `rate`."""
     value, cost = F.col("incremental_value"), F.col("treatment_cost")
+    cents = F.least(F.round(cost * 100).try_cast("long"), F.lit(funds + 1))
     figures = {
         "audience": F.struct(*by) if by else F.lit(0),
-        "cents": F.least(F.round(cost * 100).try_cast("long"), F.lit(funds + 1)),
+        "cents": F.greatest(cents, F.lit(1)),
         "net": value - cost,
         "bang_per_buck": value / cost,
     }
@@ -136,7 +139,7 @@ def _stops(priced: DataFrame, funds: int, size: int) -> DataFrame:
         where_it_runs_out("cents", _greedy_place()).alias("stop"),
         where_it_runs_out("cents", left_over).alias("left_over"),
         where_it_runs_out("fitting", _greedy_place()).alias("fitting_stop"),
-        where_it_runs_out("fitting", F.try_divide("net", "cents")).alias("rate"),
+        where_it_runs_out("fitting", F.col("net") / F.col("cents")).alias("rate"),
     )
 
 
@@ -192,9 +195,9 @@ def _still_in_doubt(all_lots: DataFrame, unproven: DataFrame, funds: int) -> Dat
 
     To depart in a lot is to depart first in all less doubtful lots of its segment, price and side.
     """
-    within = F.col("shortfall") + lots.TOLERANCE
+    within = F.col("shortfall") + _LEEWAY
     near, size = pin_counted(attach(all_lots, unproven, _AUDIENCE).where(F.col("doubt") <= within))
-    prices = F.max("lot.cents"), F.greatest(F.min("lot.cents"), F.lit(1))
+    prices = F.max("lot.cents"), F.min("lot.cents")
     reach = lots.reach(*prices, F.abs(F.max("slack")), F.max("minimums")).alias("reach")
     near = attach(near, near.groupBy("audience").agg(reach), _AUDIENCE).withColumns(
         {"ladder": F.col("lot").dropFields("net"), "doubts": F.col("doubt") * F.col("offers")}
@@ -202,7 +205,7 @@ def _still_in_doubt(all_lots: DataFrame, unproven: DataFrame, funds: int) -> Dat
     climbed = running(near, ["doubt", "lot"], ["audience", "ladder"], ["offers", "doubts"], size)
     below = F.col("running_offers") - F.col("offers")
     regret = F.col("running_doubts") - F.col("doubts") + F.col("doubt")
-    most = F.least("reach", F.try_divide(F.lit(funds), "lot.cents"))
+    most = F.least("reach", funds / F.col("lot.cents"))
     matters = (regret <= within) & (below < most)
     return climbed.where(matters).select(*all_lots.columns, regret.alias("regret"))
 
