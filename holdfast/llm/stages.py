@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +21,12 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
+def release_memory() -> None:
+    """Inside a task: give back what the worker's allocators have kept from its earlier tasks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def costly_udf(data_type: str) -> Callable[[Callable], Callable[..., Column]]:
     """As `arrow_udf`, for a function that must run only once per row.
 

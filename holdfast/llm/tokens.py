@@ -15,13 +15,12 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from holdfast.errors import MissingInputError
 from holdfast.llm.arrays import from_binary, offsets_of, text_chunks, to_binary
-from holdfast.llm.stages import use_small_batches
+from holdfast.llm.stages import release_memory, use_small_batches
 from holdfast.llm.words import is_space, range_hashes
 
 # Token ids are stored as little-endian unsigned 32-bit integers.
 TOKEN = np.dtype("<u4")
 
-_CHUNK_BYTES = 2 << 20
 _PIECES_PER_CALL = 1_024
 # A worker's memory of pieces: its slots, and the size at which it starts afresh.
 _SLOT_BITS = 23
@@ -63,7 +62,8 @@ class Encoder:
 
         def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[Encoded]:
             kept = shared.value
-            for chunk in text_chunks(batches, _CHUNK_BYTES):
+            release_memory()
+            for chunk in text_chunks(batches):
                 if "memory" not in kept:
                     kept["memory"] = _Memory(kept["definition"], by_word, specials_as_text)
                 tokens, offsets = kept["memory"].encode(chunk["text"])
@@ -108,19 +108,19 @@ class _Memory:
 
     def _recall(self, data: np.ndarray, cuts: np.ndarray) -> pa.Array:
         """The tokens of each piece of `data` between two cuts, as bytes."""
-        if self._pieces.nbytes + self._tokens.nbytes > _MEMORY_BYTES:
+        if self._pieces.values.nbytes + self._tokens.values.nbytes > _MEMORY_BYTES:
             self._forget()
         pieces = to_binary(data, cuts)
         slots = (range_hashes(data, cuts[:-1], np.diff(cuts)) >> (64 - _SLOT_BITS)).view(np.int64)
         entries = self._slots[slots]
-        unknown = np.flatnonzero(pc.not_equal(self._pieces.take(entries), pieces))
+        unknown = np.flatnonzero(pc.not_equal(self._pieces.values.take(entries), pieces))
         if len(unknown):
             new = pieces.take(unknown).dictionary_encode()
-            self._tokens = _extended(self._tokens, self._tokenize(new.dictionary))
-            entries[unknown] = new.indices.to_numpy() + len(self._pieces)
-            self._pieces = _extended(self._pieces, new.dictionary)
+            self._tokens.extend(self._tokenize(new.dictionary))
+            entries[unknown] = new.indices.to_numpy() + len(self._pieces.values)
+            self._pieces.extend(new.dictionary)
             self._slots[slots[unknown]] = entries[unknown]
-        return self._tokens.take(entries)
+        return self._tokens.values.take(entries)
 
     def _tokenize(self, pieces: pa.Array) -> pa.Array:
         """Calls cost more than short words do, so pieces are joined where a cut would be safe."""
@@ -139,12 +139,37 @@ class _Memory:
     def _forget(self) -> None:
         # Every slot starts at the empty piece, which equals no other.
         self._slots = np.zeros(1 << _SLOT_BITS, np.int32)
-        self._pieces = self._tokens = pa.array([b""])
+        self._pieces, self._tokens = _Shelf(), _Shelf()
 
 
-def _extended(known: pa.Array, new: pa.Array) -> pa.Array:
-    # Arrow's own pool would keep each outgrown copy from the operating system.
-    return pa.concat_arrays([known, new], pa.system_memory_pool())
+class _Shelf:
+    """Byte strings that are added in place, from the empty one on. Room that is unused is free."""
+
+    def __init__(self):
+        self._data, self._bounds = np.empty(_MEMORY_BYTES, np.uint8), np.zeros(2, np.int32)
+        self._count = 1
+
+    @property
+    def values(self) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), self._count, buffers)
+
+    def extend(self, new: pa.Array) -> None:
+        data, bounds = from_binary(new, np.uint8)
+        used = int(self._bounds[self._count])
+        self._data = _written(self._data, used, data)
+        self._bounds = _written(self._bounds, self._count, used + bounds)
+        self._count += len(new)
+
+
+def _written(room: np.ndarray, start: int, values: np.ndarray) -> np.ndarray:
+    """The array with the values in it from `start`, or a larger copy if they do not fit."""
+    end = start + len(values)
+    if end > len(room):
+        outgrown, room = room, np.empty(2 * end, room.dtype)
+        room[:start] = outgrown[:start]
+    room[start:end] = values
+    return room
 
 
 def _splits_at_spaces(definition: dict) -> bool:

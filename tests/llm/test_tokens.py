@@ -26,7 +26,9 @@ def ids_of(row: dict) -> list[int]:
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_remembered_pieces_give_the_ids_of_the_whole_text(spark, tokenizer_path, name):
+@pytest.mark.parametrize("memory", [100, 1 << 20], ids=["outgrown", "ample"])
+def test_remembered_pieces_change_no_id(spark, tokenizer_path, monkeypatch, name, memory):
+    monkeypatch.setattr("holdfast.llm.tokens._MEMORY_BYTES", memory)
     path, draw = str(Path(tokenizer_path).with_name(name)), random.Random(3)
     parts = [*" \n\t\r\x1c\x85\xa0\u1680\u2003\u2028\u3000'sé1.😀語"]
     parts += [" ", "'ll", "word", "<|endoftext|>"]
