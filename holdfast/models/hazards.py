@@ -85,6 +85,8 @@ class HazardModel:
 
     def survival(self, horizon: float, risk: Column) -> Column:
         """The chance that a customer of this `risk` stays beyond the horizon."""
+        if self.baseline is None:
+            raise ValueError("the model has no baseline; `survival.hazard_at` gives it one")
         hazard = self.baseline.at(horizon)
         return F.exp(-hazard * risk) if hazard else F.lit(1.0)
 

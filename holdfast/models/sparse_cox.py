@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from holdfast.errors import InvalidDataError
 from holdfast.functions.vectors import vector_entries
-from holdfast.models.cox import tie_fractions
 from holdfast.models.newton import dot, maximise_without_hessian
+from holdfast.models.ties import tie_fractions
 from holdfast.models.training import add_up_tasks, chunks, outcome_cells, tasks_for
 from holdfast.operators.survival import event_times
 from holdfast.sources.folders import Folder

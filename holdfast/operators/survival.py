@@ -16,10 +16,10 @@ from holdfast.operators.as_of import as_of_join
 from holdfast.operators.ordering import rank_bin, running
 from holdfast.operators.reshaping import stacked
 from holdfast.operators.skew import spread_join
-from holdfast.operators.summaries import local_table, take_parameters
+from holdfast.operators.summaries import local_table, take_if_few, take_parameters
 from holdfast.sources.scratch import pin_counted
 
-# The most event times that a model is fitted on, since it keeps sums for each.
+# The most event times for which a model keeps sums or a step of its baseline.
 MAX_DURATIONS = 10_000
 
 
@@ -104,13 +104,17 @@ def censoring_curve(table: DataFrame) -> DataFrame:
 
 def baseline_hazard(train: DataFrame) -> DataFrame:
     """Per `duration` of one study group, Breslow's cumulative `baseline_hazard` at `risk` 1."""
+    return _breslow(train).select("duration", "baseline_hazard")
+
+
+def _breslow(train: DataFrame) -> DataFrame:
     by = ["study_group"]
     table = train.groupBy(*by, "duration").agg(
         F.count_if(F.col("churned") == 1).alias("events"), F.sum("risk").alias("risk")
     )
     steps = _Steps.of(table, by).summed(F.desc("duration"), at_risk=F.col("risk"))
     steps = steps.summed(F.asc("duration"), baseline_hazard=ratio("events", "at_risk"))
-    return steps.rows.select("duration", "baseline_hazard")
+    return steps.rows
 
 
 def hazard_at(baseline: DataFrame, horizons: Sequence[float]) -> StepFunction:
@@ -121,6 +125,15 @@ def hazard_at(baseline: DataFrame, horizons: Sequence[float]) -> StepFunction:
     return StepFunction([time for time, _ in found], [0.0, *(hazard for _, hazard in found)])
 
 
+def baseline_if_short(train: DataFrame) -> StepFunction | None:
+    """The whole `baseline_hazard` as a function, or None if it has too many steps for a model."""
+    rises = _breslow(train).where("events > 0").select("duration", "baseline_hazard")
+    if (found := take_if_few(rises, MAX_DURATIONS)) is None:
+        return None
+    found.sort()
+    return StepFunction([time for time, _ in found], [0.0, *(hazard for _, hazard in found)])
+
+
 def with_outlook(customers: DataFrame, baseline: DataFrame, ahead: float) -> DataFrame:
     """Add `outlook`: the chance, at the customer's `risk`, of lasting `ahead` beyond `duration`.
 

@@ -18,6 +18,7 @@ from holdfast.operators.preparation import in_group, targets
 from holdfast.plans.inputs import (
     ATTRIBUTES,
     KEYS,
+    Cohort,
     stored_model,
     survival_cohort,
     train_subscribers,
@@ -49,6 +50,21 @@ def significant_hazards(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_cox(cohort.train, for_survival(cohort.features)).notable_hazards(spark)
 
 
+def billing_hazards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Fit and save a Cox model of churn per dollar billed: what ends a customer's revenue early?
+
+    Time is here the billed total, to the cent. Customers without a readable total are left out.
+    """
+    billed = coerce_number("total_charges").alias("duration")
+    train = train_subscribers(Tables(spark, data_dir), *_BY, targets()[0], billed, *ATTRIBUTES)
+    cohort = Cohort.of(train)
+    fit = fit_cox(cohort.train.where("duration >= 0"), for_survival(cohort.features))
+    with publish(spark, output) as folder:
+        cohort.preprocessor.save(folder)
+        fit.save(folder / "cox")
+    return fit.summary(spark)
+
+
 def cox_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every subscriber's relative churn hazard under the stored model."""
     tables = Tables(spark, data_dir)

@@ -50,12 +50,12 @@ FROM timed ASOF LEFT JOIN steps now ON timed.t >= now.t
 WHERE churned = 0"""
 
 
-_BILLED = """
+BILLED = """
 if(regexp_full_match(total_charges, ' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *')
    AND isfinite(try_cast(total_charges AS DOUBLE)), try_cast(total_charges AS DOUBLE), NULL)"""
 
 RENEWAL_OUTLOOK = _outlook("duration", "tenure", 6)
-BILLING_OUTLOOK = _outlook(_BILLED, "billed", 500)
+BILLING_OUTLOOK = _outlook(BILLED, "billed", 500)
 
 COX_RISK = f"""
 WITH {MEMBERS}, {risks("members", "customer_id")}

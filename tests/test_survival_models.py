@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.errors import InvalidDataError, MissingInputError
 from holdfast.functions.draws import random_bits
-from holdfast.models import cox, training
+from holdfast.models import cox, ties, training
 from holdfast.models.features import Feature
 from holdfast.models.forest import ForestSettings, SurvivalForest
 from holdfast.models.hazards import HazardModel
@@ -115,7 +115,7 @@ def test_cox_is_the_same_with_the_methods_for_large_tables(spark, monkeypatch):
     train = spark.createDataFrame(planted(6000))
     usual = cox.fit_cox(train, [Feature("price")], penalty=1e-6)
     assert usual.model.terms[0].coefficient == pytest.approx(0.4, abs=0.1)
-    monkeypatch.setattr(cox, "_SINGLE_TIES", 200)
+    monkeypatch.setattr(ties, "SINGLE_TIES", 200)
     monkeypatch.setattr(training, "MAX_COLLECTED_VALUES", 0)
     large = cox.fit_cox(train, [Feature("price")], penalty=1e-6)
     assert large.model.terms[0].coefficient == pytest.approx(usual.model.terms[0].coefficient, 1e-9)
