@@ -20,8 +20,9 @@ _LEAST_ROWS_PER_TASK = 1_000
 _MOST_ROWS_PER_TASK = 1_000_000
 _ROWS_PER_CHUNK = 20_000
 _VALUES_PER_PIECE = 8_192
-# Partial sums of more values than this in all are added up on the cluster first.
-MAX_COLLECTED_VALUES = 4_000_000
+# A fit makes hundreds of passes, so each may collect only this many values more than its total has.
+# Beyond that, the tasks' partial sums are added up on the cluster first.
+MAX_COLLECTED_VALUES = 125_000
 _MAX_SUM_VALUES = 50_000_000
 
 
@@ -137,7 +138,7 @@ def add_up_tasks(
 
     schema = "start long, values array<double>"
     pieces = rows.mapInArrow(sum_task, schema)
-    if tasks * math.prod(shape) > MAX_COLLECTED_VALUES:
+    if (tasks - 1) * math.prod(shape) >= MAX_COLLECTED_VALUES:
         pieces = pieces.groupBy("start").applyInArrow(sum_piece, schema)
     total = np.zeros(math.prod(shape))
     for start, values in zip(*pieces.toArrow().columns, strict=True):

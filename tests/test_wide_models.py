@@ -10,6 +10,7 @@ from holdfast.jobs.wide_risk import learn_wide_risk, load_wide_model, wide_risk_
 from holdfast.models import vocabulary
 from holdfast.models.cox import fit_cox
 from holdfast.models.features import for_survival
+from holdfast.models.training import add_up_tasks
 from holdfast.models.vocabulary import SparseEncoder
 from holdfast.plans.inputs import survival_cohort
 from holdfast.sources.tables import Tables
@@ -139,3 +140,20 @@ def test_without_events_every_risk_is_one(outcome):
 def test_the_outcome_is_no_feature(spark, tiny_tables):
     with pytest.raises(ValueError, match="tenure"):
         wide_risk_job(spark, tiny_tables, numeric=["tenure"])
+
+
+@pytest.mark.parametrize("tasks", [6, 12])
+def test_a_pass_collects_one_value_per_feature_however_many_tasks(spark, monkeypatch, tasks):
+    frame, collected, width = type(spark.range(0)), [], 30_000
+
+    def weighed(df, action=frame.toArrow):
+        collected.append((table := action(df)).nbytes)
+        return table
+
+    def measure(batches) -> np.ndarray:
+        return np.arange(float(width)) * sum(map(len, batches))
+
+    monkeypatch.setattr(frame, "toArrow", weighed)
+    total = add_up_tasks(spark.range(60, numPartitions=tasks), tasks, measure, (width,))
+    assert np.array_equal(total, 60 * np.arange(width))
+    assert sum(collected) < 1.1 * total.nbytes
