@@ -1,6 +1,7 @@
 """What iterative fits share: a cached training set, and sums over it that come back as an array."""
 
 import math
+import zlib
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -124,23 +125,38 @@ def add_up_tasks(
             f"too many levels or durations for sums of shape {shape}; the sparse models take more"
         )
 
+    direct = (tasks - 1) * math.prod(shape) < MAX_COLLECTED_VALUES
+
     def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = measure(batches).ravel()
         starts = range(0, len(total), _VALUES_PER_PIECE)
         pieces = [total[start : start + _VALUES_PER_PIECE] for start in starts]
+        pieces = list(map(_deflated, pieces)) if direct else pieces
         yield pa.record_batch({"start": starts, "values": pieces})
 
     def sum_piece(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = 0.0
         for batch in batches:
             total += as_matrix(batch["values"]).sum(axis=0)
-        yield pa.record_batch({"start": batch["start"][:1], "values": [total]})
+        yield pa.record_batch({"start": batch["start"][:1], "values": [_deflated(total)]})
 
-    schema = "start long, values array<double>"
-    pieces = rows.mapInArrow(sum_task, schema)
-    if (tasks - 1) * math.prod(shape) >= MAX_COLLECTED_VALUES:
+    schema = "start long, values binary"
+    if direct:
+        pieces = rows.mapInArrow(sum_task, schema)
+    else:
+        pieces = rows.mapInArrow(sum_task, "start long, values array<double>")
         pieces = pieces.groupBy("start").applyInArrow(sum_piece, schema)
     total = np.zeros(math.prod(shape))
-    for start, values in zip(*pieces.toArrow().columns, strict=True):
-        total[start.as_py() :][: len(values)] += values.values.to_numpy()
+    for start, packed in zip(*pieces.toArrow().columns, strict=True):
+        values = _inflated(packed.as_py())
+        total[start.as_py() :][: len(values)] += values
     return total.reshape(shape)
+
+
+def _deflated(values: np.ndarray) -> bytes:
+    """Doubles without loss. Counts and sums on a grid end in zero bytes, which are put together."""
+    return zlib.compress(values.astype("<f8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _inflated(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), np.uint8).reshape(8, -1).T.ravel().view("<f8")
