@@ -202,3 +202,20 @@ def test_disk_and_cache_do_not_grow_with_the_rounds(spark, monkeypatch):
         monkeypatch.setattr(boosting, name, value)
     assert (examples.fit(settings).nodes.value == expected.nodes.value).all()
     assert list(np.max(held, axis=0)) == [1, 1] and new_pins_and_caches() == (0, 0)
+
+
+@pytest.mark.parametrize("classify", [False, True])
+def test_foreseen_levels_save_passes_and_change_no_tree(spark, monkeypatch, classify):
+    examples = Examples.of(cases(spark), FEATURES, "left", "trust", classify)
+    settings, passes = Boosting(rounds=10, learning_rate=0.03, min_leaf=4), []
+    expected = examples.fit_without_folds(settings, 2)
+
+    def counted(*arguments, add_up_tasks=boosting.add_up_tasks):
+        passes.append(arguments)
+        return add_up_tasks(*arguments)
+
+    monkeypatch.setattr(boosting, "FEW_PROFILES", 0)
+    monkeypatch.setattr(boosting, "add_up_tasks", counted)
+    for found, model in zip(examples.fit_without_folds(settings, 2), expected, strict=True):
+        assert all(map(np.array_equal, found.nodes, model.nodes))
+    assert len(passes) < 2 * settings.rounds
